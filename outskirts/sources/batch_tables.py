@@ -1,0 +1,91 @@
+"""Parquet tables that grow by numbered batches, so that repeating a batch, also after a stop, changes nothing.
+
+Each batch is a folder, and counts once Spark has left its success marker there. A table has one writer at a
+time, and batches are written in ascending order.
+"""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from outskirts.operators.frames import first_rows
+from outskirts.sources.filesystem import matching_paths
+
+SNAPSHOT_EVERY = 16
+
+
+class AppendTable:
+    """A table that holds all rows of all its batches."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
+
+    def batches(self) -> list[int]:
+        """The numbers of the complete batches, in ascending order."""
+        markers = matching_paths(self.spark, f"{self.path}/batch=*/_SUCCESS")
+        return sorted(int(re.search(r"batch=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Write a batch, unless it is complete already. What an interrupted attempt left is replaced."""
+        if batch not in self.batches():
+            writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.option("partitionOverwriteMode", "static").partitionBy(*self.partition_by).parquet(
+                f"{self.path}/batch={batch}"
+            )
+
+    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+        """The rows of some complete batches, with their number as ``batch``."""
+        reader = self.spark.read.schema(f"{self.schema}, batch bigint")
+        if batches:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
+
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        return self.read_batches(self.batches()).drop("batch")
+
+
+class KeyedTable:
+    """A table with one row per non-null key, in which later batches replace the rows of earlier ones.
+
+    A batch stores only the rows it changes, and deletes a key with a row that fails the SQL condition
+    ``live``. Every so often a full snapshot is added, which keeps reads short.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], live: str = "true"):
+        self.keys, self.live = list(keys), live
+        self.changes = AppendTable(spark, f"{path}/changes", schema)
+        self.snapshots = AppendTable(spark, f"{path}/snapshots", schema)
+
+    def has_batch(self, batch: int) -> bool:
+        return batch in self.changes.batches()
+
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Insert or replace rows, at most one per key, unless this batch is complete already."""
+        done = self.changes.batches()
+        if batch in done:
+            return
+        if done and batch < done[-1]:
+            raise ValueError(f"batch {batch} cannot be applied after batch {done[-1]}")
+        self.changes.append(rows, batch)
+        if (len(done) + 1) % SNAPSHOT_EVERY == 0:
+            self.snapshots.append(self.read(), batch)
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table now or ``before`` a batch; all of it, or only the keys that occur in ``matching``."""
+
+        def visible(table: AppendTable) -> list[int]:
+            return [batch for batch in table.batches() if before is None or batch < before]
+
+        snapshot = visible(self.snapshots)[-1:]
+        later = [batch for batch in visible(self.changes) if not snapshot or batch > snapshot[0]]
+        rows = self.changes.read_batches(later)
+        if snapshot:
+            rows = rows.unionByName(self.snapshots.read_batches(snapshot))
+        if matching is not None:
+            rows = rows.join(matching.select(self.keys), self.keys, "left_semi")
+        if len(snapshot + later) > 1:
+            rows = first_rows(rows, 1, [F.desc("batch")], self.keys)
+        return rows.where(self.live).drop("batch", "place")
