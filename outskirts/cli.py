@@ -30,20 +30,16 @@ def _checked(convert: Callable, check: Callable) -> Callable:
     return parse
 
 
+def _count(name: str, at_least: int) -> Callable:
+    return _checked(int, partial(require_integer, name, at_least=at_least))
+
+
 ARGUMENTS = {
     "path": {"help": "a file or a folder of files"},
-    "radius": {"metavar": "D", "type": _checked(float, require_radius), "help": "points closer than this are neighbors"},
+    "radius": {"metavar": "D", "type": _checked(float, require_radius), "help": "closer points are neighbors"},
     "min_neighbors": {"metavar": "M", "type": int, "help": "a point with fewer neighbors is an outlier"},
-    "limit": {
-        "metavar": "K",
-        "type": _checked(int, partial(require_integer, "the list length", at_least=0)),
-        "help": "how many outliers and cells to list",
-    },
-    "partitions": {
-        "metavar": "L",
-        "type": _checked(int, partial(require_integer, "the partition count", at_least=1)),
-        "help": "how many partitions to deal the input over",
-    },
+    "limit": {"metavar": "K", "type": _count("the list length", 0), "help": "how many outliers and cells to list"},
+    "partitions": {"metavar": "L", "type": _count("the partition count", 1), "help": "how many partitions to use"},
 }
 
 
@@ -52,23 +48,29 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="outskirts", description="Outlier and word count reports on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, summary: str, job: Callable, text: Callable, required: str, optional: str = ""):
-        command = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
-        command.set_defaults(job=job, text=text)
-        for argument in required.split():
+    def add(name: str, summary: str, required: Sequence[str], optional: Sequence[str] = ()):
+        command = commands.add_parser(name, help=summary, description=summary)
+        for argument in required:
             command.add_argument(argument, **ARGUMENTS[argument])
-        for argument in optional.split():
-            command.add_argument(argument, nargs="?", default=None, **ARGUMENTS[argument])
+        for argument in optional:
+            command.add_argument(argument, nargs="?", **ARGUMENTS[argument])
         command.add_argument("--output", help="write the report into this new folder instead of printing it")
         return command
 
-    full = add("report", "exact outliers and grid bounds", full_report, outlier_report_text, "path radius min_neighbors limit partitions")
-    full.add_argument("--exact-limit", type=int, help=f"skip the exact part from this many points on (default {EXACT_LIMIT})")
-    grid = add("grid", "grid bounds only (D=1, M=3)", grid_report, outlier_report_text, "limit path", "radius min_neighbors")
+    full = add("report", "exact outliers and grid bounds", ["path", "radius", "min_neighbors", "limit", "partitions"])
+    full.add_argument("--exact-limit", type=int, help=f"no exact part from this many points on (default {EXACT_LIMIT})")
+    full.set_defaults(job=full_report, text=outlier_report_text)
+
+    grid = add("grid", "grid bounds only (D=1, M=3)", ["limit", "path"], ["radius", "min_neighbors"])
     grid.add_argument("--rule", choices=CELL_RULES, help="how negative coordinates get their cell (default truncate)")
-    add("exact", "exact outliers only (D=0.02, M=10, K=5)", exact_report, outlier_report_text, "path", "radius min_neighbors limit")
-    words = add("words", "documents, distinct words and word length", report_on_documents, corpus_report_text, "partitions path")
+    grid.set_defaults(job=grid_report, text=outlier_report_text)
+
+    exact = add("exact", "exact outliers only (D=0.02, M=10, K=5)", ["path"], ["radius", "min_neighbors", "limit"])
+    exact.set_defaults(job=exact_report, text=outlier_report_text)
+
+    words = add("words", "documents, distinct words and word length", ["partitions", "path"])
     words.add_argument("--strategy", choices=STRATEGIES, help="how counts are summed (default direct)")
+    words.set_defaults(job=report_on_documents, text=corpus_report_text)
     return parser
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 # Above this many dimensions, a matrix product is faster than adding up one dimension at a time.
-MATRIX_PRODUCT_DIMS = 4
+MATRIX_PRODUCT_DIMS = 12
 
 
 def to_matrix(vectors: pa.ListArray, dims: int) -> np.ndarray:
@@ -44,7 +44,7 @@ def rebatch(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordB
 
 
 def compact_groups(coords: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """Halve the points along their most spread dimension until no group exceeds ``size``; yields indexes."""
+    """Split points along their most spread dimension into equal groups of up to ``size``; yields their indexes."""
     coords = np.nan_to_num(coords)
     pending = [np.arange(coords.shape[1])]
     while pending:
@@ -53,36 +53,64 @@ def compact_groups(coords: np.ndarray, size: int) -> Iterator[np.ndarray]:
             yield members
             continue
         axis = coords[:, members[:: 1 + len(members) // 256]].std(axis=1).argmax()
-        middle = len(members) // 2
+        groups = -(-len(members) // size)
+        middle = len(members) * (groups // 2) // groups
         members = members[np.argpartition(coords[axis, members], middle)]
         pending += [members[middle:], members[:middle]]
 
 
 def squared_distances(probes: np.ndarray, points: np.ndarray) -> np.ndarray:
     """A row per probe and a column per point, the squared differences added from first dimension to last."""
-    sums = np.zeros((probes.shape[1], points.shape[1]))
-    gaps = np.empty_like(sums)
-    for probe_values, point_values in zip(probes, points):
-        np.subtract(probe_values[:, None], point_values, out=gaps)
-        gaps[np.isnan(probe_values)] = 0
-        sums += np.square(gaps, out=gaps)
+    sums, spare = np.empty((2, probes.shape[1], points.shape[1]))
+    left_out = np.isnan(probes)
+    for axis, has_gaps in enumerate(left_out.any(axis=1)):
+        terms = np.subtract(probes[axis, :, None], points[axis], out=spare if axis else sums)
+        np.square(terms, out=terms)
+        if has_gaps:
+            terms[left_out[axis]] = 0
+        if axis:
+            sums += terms
     return sums
 
 
-def count_below(probes: np.ndarray, points: np.ndarray, limit: float) -> np.ndarray:
-    """For each probe, how many of its ``squared_distances`` are below the limit."""
-    if len(probes) <= MATRIX_PRODUCT_DIMS or np.isnan(probes).any():
-        return np.count_nonzero(squared_distances(probes, points) < limit, axis=1)
+def _rough_distances(probes: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``squared_distances`` by a matrix product, and for each probe how far off rounding can have put them."""
     probe_norms, point_norms = np.square(probes).sum(axis=0), np.square(points).sum(axis=0)
-    rough = point_norms - 2 * probes.T @ points
-    rounding = 8 * len(probes) * np.finfo(float).eps * (probe_norms + point_norms.max() + limit)
-    counts, at_most = (
-        np.count_nonzero(rough < (limit - probe_norms + margin)[:, None], axis=1)
-        for margin in (-rounding, rounding)
+    rough = np.vstack([-2 * probes, probe_norms, np.ones_like(probe_norms)]).T @ np.vstack(
+        [points, np.ones_like(point_norms), point_norms]
     )
-    # The product rounds differently, so probes with a point right at the limit are measured again.
+    return rough, 8 * len(probes) * np.finfo(float).eps * (probe_norms + point_norms.max())
+
+
+def upper_distances(points: np.ndarray) -> np.ndarray:
+    """The points' ``squared_distances`` to each other; in many dimensions a hair more, which is much faster."""
+    if len(points) <= MATRIX_PRODUCT_DIMS:
+        return squared_distances(points, points)
+    rough, rounding = _rough_distances(points, points)
+    return np.add(rough, rounding[:, None], out=rough)
+
+
+def count_true(mask: np.ndarray) -> np.ndarray:
+    """The number of true values in each row."""
+    return mask.view(np.uint8).sum(axis=1, dtype=np.uint32)
+
+
+def kth_smallest(values: np.ndarray, k: int) -> np.ndarray:
+    """The k-th smallest of each row, or infinity if rows are shorter. Reorders the rows in place."""
+    if values.shape[1] < k:
+        return np.full(len(values), np.inf)
+    values.partition(k - 1, axis=1)
+    return values[:, k - 1].copy()
+
+
+def count_below(probes: np.ndarray, points: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For each probe, how many of its ``squared_distances`` are below its limit."""
+    if len(probes) <= MATRIX_PRODUCT_DIMS or np.isnan(probes).any():
+        return count_true(squared_distances(probes, points) < limits[:, None])
+    rough, rounding = _rough_distances(probes, points)
+    counts, at_most = (count_true(rough < (limits + margin)[:, None]) for margin in (-rounding, rounding))
     if (doubtful := counts != at_most).any():
-        counts[doubtful] = np.count_nonzero(squared_distances(probes[:, doubtful], points) < limit, axis=1)
+        counts[doubtful] = count_true(squared_distances(probes[:, doubtful], points) < limits[doubtful, None])
     return counts
 
 

@@ -1,6 +1,6 @@
 """Positions, distances and grid cells in the plane.
 
-A radius may be a number or a column, so that one plan can work on several radii at once.
+The outlier grid's radius may be a number or a column, so that one plan can work on several radii at once.
 """
 
 import math
@@ -52,19 +52,20 @@ def cell_side(radius: Radius) -> Column:
     return radius_column(radius) / (2 * math.sqrt(2))
 
 
-def safe_cell_side(radius: Radius) -> Column:
-    """A little less than ``cell_side``, so that points in touching cells are neighbors despite rounding.
+def clique_side(radius: float) -> float:
+    """Side of the largest cells whose points are all neighbors of each other, even after rounding.
 
-    Dividing a coordinate by the side can move a cell's edge by one rounding step of that coordinate. Where
-    the radius is too small to give that much up, the side is a power of two, which divides exactly.
+    Dividing a coordinate by the side can move each edge of a cell by one rounding step of that coordinate.
+    Where the radius is too small to give that much up, the side is a power of two, which divides exactly.
     """
-    side = cell_side(radius) * (1 - 1e-9)
-    return F.greatest(side - math.ulp(COORDINATE_LIMIT), F.pow(2.0, F.floor(F.log2(side))))
+    require_radius(radius)
+    side = radius / math.sqrt(2) * (1 - 1e-9)
+    return max(side - 2 * math.ulp(COORDINATE_LIMIT), 2.0 ** math.floor(math.log2(side)))
 
 
-def clique_side(radius: Radius) -> Column:
-    """Side of the largest cells whose points are all neighbors of each other."""
-    return safe_cell_side(radius) * 2
+def clique_cells(radius: float) -> list[Column]:
+    """``cell_i`` and ``cell_j`` on the grid of ``clique_side``."""
+    return [bucket(F.col(axis), clique_side(radius)).alias(name) for axis, name in zip("xy", CELL)]
 
 
 def cell_index(value: Column, side: Column, rule: str = SIGNED) -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from outskirts.functions.clock import zoneless
 from outskirts.functions.geometry import CELL
 from outskirts.operators.frames import first_rows
-from outskirts.operators.grid import assign_cells, cell_sizes, join_cells, neighborhood_totals
+from outskirts.operators.grid import assign_cells, cell_sizes, neighborhood_totals
 from outskirts.operators.neighbors import capped_neighbor_counts
-from outskirts.operators.skew import lookup_join
+from outskirts.operators.skew import lookup_join, salted_join
 from outskirts.sources.scratch import materialize
 
 MIN_LABELS_PER_CLASS = 10
@@ -34,16 +34,14 @@ def position_features(pickups: DataFrame, radius: float, min_neighbors: int) ->
     The features are the density close by and a little farther out, how often the device sends outliers, how
     far the pickup lies from the device's usual area, and whether it is the (0, 0) of a missing fix.
     """
-    counted = materialize(
-        capped_neighbor_counts(pickups.select("pickup_id", "device_id", "x", "y"), radius, min_neighbors + 1).distinct()
-    )
-    is_outlier = F.col("neighbors") < min_neighbors
-    devices = counted.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(
+    counted = capped_neighbor_counts(pickups.select("pickup_id", "device_id", "x", "y"), radius, min_neighbors + 1)
+    counted = materialize(counted.distinct())
+    is_outlier, at_origin = F.col("neighbors") < min_neighbors, (F.col("x") == 0) & (F.col("y") == 0)
+    devices = counted.groupBy("device_id").agg(
         (F.count_if(is_outlier) / (F.count("*") + PRIOR_PICKUPS)).alias("outlier_rate"),
-        *(F.percentile_approx(axis, 0.5, 100).alias(f"usual_{axis}") for axis in "xy"),
+        *(F.avg(F.when(~is_outlier & ~at_origin, F.col(axis))).alias(f"usual_{axis}") for axis in "xy"),
     )
-    sizes = cell_sizes(counted, radius)
-    rows = join_cells(assign_cells(counted, radius), neighborhood_totals(sizes).select(*CELL, "n3", "n7"), sizes)
+    rows = salted_join(assign_cells(counted, radius), neighborhood_totals(cell_sizes(counted, radius)), CELL)
     rows = lookup_join(rows, materialize(devices), ["device_id"], "left")
     from_usual = F.hypot(F.col("x") - F.col("usual_x"), F.col("y") - F.col("usual_y")) / radius
     features = F.array(
@@ -52,8 +50,8 @@ def position_features(pickups: DataFrame, radius: float, min_neighbors: int) ->
         1 / F.sqrt("n7"),
         F.coalesce("outlier_rate", F.lit(0.0)),
         F.log1p(F.log1p(F.coalesce(from_usual, F.lit(0.0)))),
-        F.col("device_id").isNull().cast("double"),
-        ((F.col("x") == 0) & (F.col("y") == 0)).cast("double"),
+        from_usual.isNull().cast("double"),
+        at_origin.cast("double"),
     )
     return rows.select("pickup_id", "neighbors", features.alias("features"))
 
@@ -77,7 +75,8 @@ def score_positions(
     ``label_use`` tells whether a pickup's verdict was used ('train'), held out ('test') or missing ('none').
     """
     reviewed_at = F.col("reviewed_at")
-    label_use = F.when(reviewed_at.isNull(), "none").when(reviewed_at < zoneless(train_before), "train").otherwise("test")
+    is_early = reviewed_at < zoneless(train_before)
+    label_use = F.when(reviewed_at.isNull(), "none").when(is_early, "train").otherwise("test")
     rows = materialize(
         position_features(pickups, radius, min_neighbors)
         .join(latest_verdicts(reviews), "pickup_id", "left")

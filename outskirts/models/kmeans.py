@@ -50,6 +50,7 @@ def kmeans_scores(vectors: DataFrame, dims: int, clusters: int, tolerance: float
     require_integer("clusters", clusters, at_least=1)
     vectors = materialize(vectors)
     centers, previous = _seed_centers(vectors, dims, clusters, seed), None
+    vector_sum = F.array(*(F.sum(F.col("coords")[axis]) for axis in range(dims)))
     while True:
         moves = (
             vectors.select(
@@ -58,7 +59,7 @@ def kmeans_scores(vectors: DataFrame, dims: int, clusters: int, tolerance: float
                 _nearest_center(centers if previous is None else previous).alias("before"),
             )
             .groupBy("now", "before")
-            .agg(F.count("*").alias("n"), F.array(*(F.sum(F.col("coords")[axis]) for axis in range(dims))).alias("sums"))
+            .agg(F.count("*").alias("n"), vector_sum.alias("sums"))
             .collect()
         )
         sizes, sums = np.zeros(centers.shape[1]), np.zeros_like(centers)

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.geometry import CELL, cell_columns, clique_side
+from outskirts.functions.geometry import CELL, clique_cells
 from outskirts.operators.components import connected_components
-from outskirts.operators.grid import join_cells
 from outskirts.operators.neighbors import capped_neighbor_counts, points_within
 from outskirts.operators.points import extent
 from outskirts.operators.skew import salted_join
 from outskirts.operators.stencils import cells_near, square, totals_around
-from outskirts.operators.vectors import count_known_neighbors
+from outskirts.operators.tile_joins import count_within
+from outskirts.operators.tiles import along_curve, tile_points
 from outskirts.sources.scratch import materialize
 
 # Cells with more distinct positions than this are not joined point by point with each other.
@@ -41,8 +41,7 @@ def _links_between_heavy_cells(sites: DataFrame, cells: DataFrame, radius: float
     Every site that is close to another cell's bounding box asks whether that cell has a site within the
     radius. Two further coordinates, the target cell's indexes far apart, keep all other cells out of reach.
     """
-    nearby = cells_near(cells.select("node", *CELL), cells, reach=2).where(F.col("other_node") < F.col("node"))
-    pairs = materialize(nearby.withColumn("id", F.monotonically_increasing_id()))
+    pairs = cells_near(cells.select("node", *CELL), cells, reach=2).where(F.col("other_node") < F.col("node"))
 
     def aimed_at(prefix: str):
         return F.array("x", "y", *(F.col(prefix + index) * (2.0 * radius) for index in CELL)).alias("coords")
@@ -51,10 +50,11 @@ def _links_between_heavy_cells(sites: DataFrame, cells: DataFrame, radius: float
         F.greatest(F.col(f"other_min_{axis}") - F.col(axis), F.col(axis) - F.col(f"other_max_{axis}"), F.lit(0))
         for axis in "xy"
     )
-    askers = join_cells(sites.drop("node"), pairs, cells).where(gap_x * gap_x + gap_y * gap_y < radius * radius)
-    targets = sites.select(F.col("node").alias("id"), aimed_at(""))
-    answers = count_known_neighbors(askers.select("id", aimed_at("other_")), targets, 4, radius, cap=1)
-    return pairs.join(answers.where(F.col("neighbors") > 0), "id").select("node", "other_node", *CELL)
+    askers = salted_join(sites.drop("node"), pairs, CELL).where(gap_x * gap_x + gap_y * gap_y < radius * radius)
+    probes = materialize(askers.select("node", "other_node", aimed_at("other_")).toDF("id", "tag", "coords"))
+    targets = tile_points(sites.select(F.col("node").alias("id"), aimed_at("")), 4)
+    linked = count_within(targets, along_curve(probes, 4), radius, enough=1).where(F.col("found") > 0)
+    return linked.select("id", "tag").toDF("node", "other_node").join(cells.select("node", *CELL), "node")
 
 
 def _cluster_cells(cores: DataFrame, radius: float) -> DataFrame:
@@ -64,7 +64,7 @@ def _cluster_cells(cores: DataFrame, radius: float) -> DataFrame:
         positions.groupBy(*CELL).agg(F.min("point_id").alias("node"), F.count("*").alias("cell_size"), *extent())
     )
     is_heavy = F.col("cell_size") > LIGHT_CELL_SITES
-    sites = materialize(join_cells(positions.drop("point_id"), cells.select(*CELL, "node", "cell_size"), cells))
+    sites = materialize(salted_join(positions.drop("point_id"), cells.select(*CELL, "node", "cell_size"), CELL))
     links = (
         points_within(sites.where(~is_heavy).drop("cell_size"), sites.select("x", "y", "node"), radius)
         .where(F.col("node") != F.col("other_node"))
@@ -88,7 +88,7 @@ def density_clusters(points: DataFrame, radius: float, min_neighbors: int) -> Da
     cap = max(min_neighbors, 0)
     counted = materialize(capped_neighbor_counts(points.select("point_id", "x", "y"), radius, cap))
     is_core = F.col("neighbors") >= min_neighbors
-    cores = counted.where(is_core).select("point_id", "x", "y", *cell_columns(clique_side(radius)))
+    cores = counted.where(is_core).select("point_id", "x", "y", *clique_cells(radius))
     members = materialize(salted_join(cores, _cluster_cells(cores, radius), CELL).drop(*CELL))
 
     others = counted.where(~is_core).drop("neighbors")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from outskirts.functions.aggregates import distinct_sketch, total
 from outskirts.functions.geometry import CELL, SURE_OUTLIER, UNCERTAIN, cell_columns, radius_column
 from outskirts.operators.frames import add_up, count_rows, for_each, settings_table
-from outskirts.operators.grid import assign_cells, cell_sizes, classify_cells, join_cells
+from outskirts.operators.grid import assign_cells, cell_sizes, classify_cells
 from outskirts.operators.neighbors import count_neighbors
-from outskirts.operators.skew import lookup_join
+from outskirts.operators.skew import lookup_join, salted_join
 from outskirts.operators.stencils import cells_near, disc, totals_around
 from outskirts.sources.scratch import materialize
 
@@ -38,9 +38,8 @@ def estimate_neighbors(points: DataFrame, radius: float) -> DataFrame:
     true count at 0.75 times the radius, nor above that at 1.25 times.
     """
     placed = points.select("*", *cell_columns(radius_column(radius) / CELLS_PER_RADIUS))
-    sizes = count_rows(placed, "cell_size", CELL)
-    around = totals_around(sizes, n=disc(CELLS_PER_RADIUS))
-    return join_cells(placed, around.select(*CELL, (F.col("n") - 1).alias("neighbors")), sizes).drop(*CELL)
+    around = totals_around(count_rows(placed, "cell_size", CELL), n=disc(CELLS_PER_RADIUS))
+    return salted_join(placed, around.select(*CELL, (F.col("n") - 1).alias("neighbors")), CELL).drop(*CELL)
 
 
 def estimate_outlier_share(

@@ -40,13 +40,6 @@ def cell_sizes(points: DataFrame, radius: Radius, rule: str = SIGNED, by: Sequen
     return count_rows(assign_cells(points, radius, rule), "cell_size", [*by, *CELL])
 
 
-def join_cells(
-    points: DataFrame, cells: DataFrame, sizes: DataFrame, how: str = "inner", by: Sequence[str] = ()
-) -> DataFrame:
-    """Join points to facts about their cells, splitting the cells that ``sizes`` shows to be crowded."""
-    return salted_join(points, cells, [*CELL, *by], how, sizes.withColumnRenamed("cell_size", "size"))
-
-
 def neighborhood_totals(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``n3`` and ``n7``: the points in the 3x3 and 7x7 blocks centered on each cell."""
     return totals_around(cells, by, n3=square(1), n7=square(3))
@@ -94,23 +87,22 @@ def bounds_by_threshold(cells: DataFrame, thresholds: DataFrame, by: Sequence[st
 
 def suspect_points(points: DataFrame, radius: float, min_neighbors: int) -> DataFrame:
     """The points that the grid cannot clear, with their cell and its class. Every outlier is among them."""
-    sizes = cell_sizes(points, radius)
-    suspect = classify_cells(sizes, min_neighbors).where(F.col("cell_class") != INLIER)
-    return join_cells(assign_cells(points, radius), suspect.select(*CELL, "cell_class"), sizes)
+    suspect = classify_cells(cell_sizes(points, radius), min_neighbors).where(F.col("cell_class") != INLIER)
+    return salted_join(assign_cells(points, radius), suspect, CELL).select(*points.columns, *CELL, "cell_class")
 
 
 def suspect_probes(probes: DataFrame, cells: DataFrame, radius: float, min_neighbors: int) -> DataFrame:
     """The probes that a grid of known points cannot clear, each judged as the only point added to it."""
-    sizes = cell_sizes(probes, radius)
+    placed = assign_cells(probes, radius)
     touching = F.greatest(*(F.abs(F.col(index) - F.col(f"other_{index}")) for index in CELL)) <= 1
     suspect = (
-        cells_near(sizes.select(*CELL), cells, reach=3, how="left")
+        cells_near(placed.select(*CELL).distinct(), cells, reach=3, how="left")
         .groupBy(*CELL)
         .agg((total("other_cell_size", touching) + 1).alias("n3"), (total("other_cell_size") + 1).alias("n7"))
         .withColumn("cell_class", cell_class(F.col("n3"), F.col("n7"), min_neighbors))
         .where(F.col("cell_class") != INLIER)
     )
-    return join_cells(assign_cells(probes, radius), suspect, sizes)
+    return salted_join(placed, suspect, CELL)
 
 
 def smallest_cells(cells: DataFrame, limit: int, by: Sequence[str] = ()) -> DataFrame:

@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from outskirts.functions.aggregates import total
 from outskirts.operators.frames import add_up, first_rows, repeat_rows
 from outskirts.operators.tile_joins import bound_in_own_tile, nearest_candidates
 from outskirts.operators.tiles import TiledPoints, along_curve, tile_points
@@ -25,7 +26,7 @@ _WIDENING = 4
 def _ranked_distances(
     index: TiledPoints, probes: DataFrame, ranks: dict[str, int], stretch: float = 1.0
 ) -> DataFrame:
-    """For probes that are tiled points, the squared distance to the other point of each named rank."""
+    """For probes that are tiled points, the squared distance to the other point of each named rank, or infinity."""
     k = max(ranks.values()) + 1
     candidates = nearest_candidates(index, probes, k, with_ties=False, stretch=stretch)
     distance = F.col("squared_distance")
@@ -33,10 +34,10 @@ def _ranked_distances(
     def at_rank(rank: int) -> Column:
         # A bound stands for all the points at that distance which the search did not list.
         reached = (F.col("place") > rank) | F.col("other_id").isNull()
-        return F.min(F.when(reached & (distance < math.inf), distance))
+        return F.min(F.when(reached, distance))
 
     nearest = first_rows(candidates, k, [distance], ["id"])
-    return nearest.groupBy("id").agg(*(at_rank(rank).alias(name) for name, rank in ranks.items()))
+    return nearest.groupBy("id", "tag").agg(*(at_rank(rank).alias(name) for name, rank in ranks.items()))
 
 
 def neighbor_distances(points: DataFrame, dims: int, stretch: float = 1.0, **ranks: int) -> DataFrame:
@@ -50,36 +51,32 @@ def neighbor_distances(points: DataFrame, dims: int, stretch: float = 1.0, **ran
     k = max(ranks.values()) + 1
     index = tile_points(points, dims, k)
     squares = _ranked_distances(index, bound_in_own_tile(index, k), ranks, stretch)
-    return squares.select("id", *(F.sqrt(name).alias(name) for name in ranks))
+    return squares.select("id", *(F.nullif(F.sqrt(name), F.lit(math.inf)).alias(name) for name in ranks))
 
 
-def _highest_scores(index: TiledPoints, rank: int, needed: int) -> DataFrame:
-    """``id``, ``copies`` and ``score`` of every point down to some score that at least ``needed`` reach.
+def _highest_scores(index: TiledPoints, rank: int, needed: int, all_from: float = math.inf) -> DataFrame:
+    """``id``, ``copies`` and ``score`` of at least the ``needed`` highest scoring points and ``all_from`` a score.
 
-    The score is the squared distance to the other point of that rank. Only the points whose own tile gives
-    the largest bounds are searched, and more are taken in if too few of them live up to their bound.
+    The score is the squared distance to the other point of that rank. Only the points whose own tile gives the
+    largest bounds are searched, and more are taken in if too few of them live up to their bound.
     """
-    n_points = int(index.top.sizes.sum())
     bounds = materialize(bound_in_own_tile(index, rank + 1))
-    # Classes of bounds, four to each power of two: a few thousand at most.
-    classes = bounds.groupBy(F.floor(4 * F.log2("bound"))).agg(F.min("bound").alias("low"), F.count("*").alias("n"))
-    histogram = sorted(((row.low, row.n) for row in classes.collect()), reverse=True)
-    searched, wanted, cutoff = 0, needed * _FIRST_GUESS, 0.0
+    # Four classes of bounds to each power of two: a few thousand rows at most.
+    classes = bounds.groupBy(F.floor(4 * F.log2("bound"))).agg(F.min("bound"), F.count("*"))
+    unsearched = sorted((low, size) for _, low, size in classes.collect())
+    searched, wanted, cutoff = 0, needed * _FIRST_GUESS, all_from
     while True:
-        while histogram and searched < wanted:
-            cutoff, size = histogram.pop(0)
-            searched += size
-        probes = materialize(
+        while unsearched and searched < wanted:
+            low, size = unsearched.pop()
+            cutoff, searched = min(cutoff, low), searched + size
+        probes = (
             bounds.where(F.col("bound") >= cutoff)
             .groupBy("id", "coords")
-            .agg(F.min("bound").alias("bound"), F.count("*").alias("copies"))
+            .agg(F.min("bound").alias("bound"), F.count("*").alias("tag"))
         )
         scores = _ranked_distances(index, along_curve(probes, index.dims), {"score": rank})
-        scores = scores.join(probes.select("id", "copies"), "id").where(F.col("score").isNotNull())
-        if searched == n_points:
-            return scores
-        confirmed = materialize(scores.where(F.col("score") >= cutoff))
-        if (confirmed.agg(F.sum("copies")).first()[0] or 0) >= needed:
+        confirmed = materialize(scores.where(F.col("score") >= cutoff).withColumnRenamed("tag", "copies"))
+        if not unsearched or confirmed.agg(total("copies")).first()[0] >= needed:
             return confirmed
         wanted = searched * _WIDENING
 
@@ -91,7 +88,8 @@ def most_distant(points: DataFrame, dims: int, rank: int, limit: int) -> DataFra
     """
     require_integer("rank", rank, at_least=1)
     order = [F.desc("score"), "id"]
-    leaders = first_rows(_highest_scores(tile_points(points, dims, rank + 1), rank, limit), limit, order)
+    scores = _highest_scores(tile_points(points, dims, rank + 1), rank, limit)
+    leaders = first_rows(scores.where(F.col("score") < math.inf), limit, order)
     rows = repeat_rows(leaders.withColumn("copies", F.least("copies", F.lit(limit))), "copies")
     return first_rows(rows, limit, order).select("place", "id", F.sqrt("score").alias("distance"))
 
@@ -107,16 +105,15 @@ def smallest_radius(
     """
     require_integer("min_neighbors", min_neighbors, at_least=1)
     index = tile_points(points, dims, min_neighbors + 1)
-    n_points = int(index.top.sizes.sum())
+    n_points = index.n_points
     allowed = math.floor(share * n_points)
 
     def is_outlier_at(step: Column) -> Column:
         return F.col("score") >= (step / per_unit) * (step / per_unit)
 
     guess = F.round(F.least(F.sqrt("score") * per_unit, F.lit(steps))).cast("long")
-    last_steps = _highest_scores(index, min_neighbors, allowed + 1).select(
-        F.when(is_outlier_at(guess), guess).otherwise(guess - 1).alias("step"), "copies"
-    )
+    scores = _highest_scores(index, min_neighbors, allowed + 1, all_from=(steps / per_unit) * (steps / per_unit))
+    last_steps = scores.select(F.when(is_outlier_at(guess), guess).otherwise(guess - 1).alias("step"), "copies")
     # Counts at the small steps lack the unsearched points, but exceed the allowance even so.
     candidates = add_up(last_steps, points.sparkSession.range(1, steps + 1, 1, 1).toDF("step"), by=["step"])
     counted = candidates.withColumn("n_outliers", F.sum("copies").over(Window.orderBy(F.desc("step"))))
@@ -170,5 +167,5 @@ def local_outlier_factors(points: DataFrame, dims: int, k: int) -> DataFrame:
         .join(reaches, "id")
     )
     factor = F.coalesce(F.col("reach") * F.col("density_around"), F.lit(1.0))
-    enough_points = F.lit(bool(index.top.sizes.sum() > k))
+    enough_points = F.lit(index.n_points > k)
     return points.where(enough_points).join(factors, "id", "left").select("id", factor.alias("factor"))

@@ -4,59 +4,87 @@ Two points are neighbors if they are strictly closer than the radius; points at
 outlier has fewer than ``min_neighbors`` of them. Columns other than ``x`` and ``y`` are carried along, and
 each group of the ``by`` columns is a point set of its own.
 
-Counting never measures distances inside a crowd. Cell counts clear the points that have enough company in
-their 3x3 block. What is left is sparse, at most ``cap`` points to a cell, so joining it with all points
-meets each of those a bounded number of times: the work stays linear however dense the data gets.
+Counting never measures distances inside a crowd. In a cell whose diagonal is the radius all points are
+neighbors, so a cell with enough of them needs no further look. What is left is sparse, a few points to a
+cell, and joining it with all points meets each of those a bounded number of times. The work thus stays linear
+however dense the data gets.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.functions.clock import epoch_seconds
-from outskirts.functions.geometry import (
-    CELL,
-    Radius,
-    bucket,
-    buckets_between,
-    cell_columns,
-    clique_side,
-    radius_column,
-    safe_cell_side,
-    squared_distance,
-)
+from outskirts.functions.geometry import CELL, bucket, buckets_between, clique_cells, clique_side, squared_distance
 from outskirts.operators.frames import count_rows, first_rows, repeat_rows
-from outskirts.operators.grid import join_cells
-from outskirts.operators.skew import salted_join
-from outskirts.operators.stencils import square, totals_around
+from outskirts.operators.skew import Slicing, largest_groups, sample_rows
+from outskirts.sources.scratch import materialize
 from outskirts.validation import require_integer
 
-_BLOCK = ("block_x", "block_y")
-
-
-def points_within(probes: DataFrame, points: DataFrame, radius: Radius, by: Sequence[str] = ()) -> DataFrame:
+# A block of 3x3 cells is a little over twice the radius wide, so a circle touches at most four blocks.
+BLOCK_CELLS = 3
+# Together these name one slice of one cell of a group exactly.
+_SLICE = ("_cell", "_i", "_slice")
+
+
+class _Layout:
+    """Points placed in cells, and cells in blocks, with the cells that a sample shows to be hot cut into slices."""
+
+    def __init__(self, points: DataFrame, radius: float, by: Sequence[str]):
+        self.points, self.radius, self.by = points, radius, by
+        cell_i, cell_j = clique_cells(radius)
+        block = self._key(bucket(cell_i, BLOCK_CELLS), bucket(cell_j, BLOCK_CELLS))
+        placed = points.select("*", cell_i.alias("_i"), self._key(cell_i, cell_j).alias("_cell"), block.alias("_block"))
+        hot = largest_groups(sample_rows(placed), "_cell", "_block")
+        self.block_slicing = Slicing((block, size) for _, block, size in hot)
+        cell_slicing = Slicing((cell, size) for cell, _, size in hot)
+        self.placed = placed.withColumn("_slice", cell_slicing.one_slice("_cell", points))
+
+    def _key(self, i: Column, j: Column) -> Column:
+        """One number to shuffle and sort by. Close places never share it; distant ones and other groups may."""
+        key = F.shiftleft(i, 32).bitwiseXOR(j)
+        return key.bitwiseXOR(F.xxhash64(*self.by)) if self.by else key
+
+    def mark_crowds(self, cap: int) -> DataFrame:
+        """The placed points, ``_crowded`` if their slice of their cell alone gives them ``cap`` neighbors."""
+        return self.placed.withColumn("_crowded", F.count("*").over(Window.partitionBy(*_SLICE, *self.by)) > cap)
+
+    def sparse_rows(self, marked: DataFrame) -> DataFrame:
+        """The distinct points that are not crowded, with their ``_copies``. Grouping by slice saves a shuffle."""
+        return count_rows(marked.where("NOT _crowded"), "_copies", [*_SLICE, *self.points.columns]).drop(*_SLICE)
+
+    def pairs(self, probes: DataFrame) -> DataFrame:
+        """An equi-join on blocks: each point lies in one, and each probe visits those that its circle touches."""
+        side = clique_side(self.radius)
+        for axis in "xy":
+            ends = (bucket(F.col(axis) + step, side) for step in (-self.radius, self.radius))
+            probes = probes.withColumn(f"_block_{axis}", buckets_between(*ends, BLOCK_CELLS))
+        visits = probes.withColumn("_block", self._key(F.col("_block_x"), F.col("_block_y")))
+        visits = visits.withColumn("_slice", self.block_slicing.every_slice("_block"))
+
+        place = F.col("_block").bitwiseXOR(F.shiftleft("_slice", 48))
+        renamed = [F.col(name).alias(f"other_{name}") for name in self.points.columns]
+        others = self.placed.select(place.alias("_place"), *renamed)
+        distance = squared_distance(*map(F.col, ("x", "y", "other_x", "other_y")))
+        same_group = [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in self.by]
+        close = [F.col("_place") == place, distance < self.radius * self.radius, *same_group]
+        pairs = others.join(visits.hint("merge"), close).withColumn("squared_distance", distance)
+        return pairs.drop("_place", "_block", "_block_x", "_block_y", "_slice")
+
+    def count(self, probes: DataFrame) -> DataFrame:
+        """Add ``neighbors`` to distinct points, and repeat each as often as its ``_copies``."""
+        counted = self.pairs(probes).groupBy(probes.columns).agg((F.count("*") - 1).alias("neighbors"))
+        return repeat_rows(counted, "_copies")
+
+
+def points_within(probes: DataFrame, points: DataFrame, radius: float, by: Sequence[str] = ()) -> DataFrame:
     """Pair each probe with the points closer than the radius, itself included if it is one of them.
 
-    The point's columns are prefixed ``other_``, and ``squared_distance`` is added. This is an equi-join on
-    blocks twice the radius wide: a point lies in one, and a probe visits the four that its circle touches.
+    The point's columns are prefixed ``other_``, and ``squared_distance`` is added.
     """
-    reach = radius_column(radius)
-    visits = probes
-    for axis, block in zip("xy", _BLOCK):
-        visits = visits.withColumn(block, buckets_between(F.col(axis) - reach, F.col(axis) + reach, reach * 2))
-    placed = points.select(
-        *by,
-        *(bucket(F.col(axis), reach * 2).alias(block) for axis, block in zip("xy", _BLOCK)),
-        *(F.col(name).alias(f"other_{name}") for name in points.columns if name not in by),
-    )
-    return (
-        salted_join(placed, visits, [*_BLOCK, *by], hint="merge")
-        .withColumn("squared_distance", squared_distance(*map(F.col, ("x", "y", "other_x", "other_y"))))
-        .where(F.col("squared_distance") < reach * reach)
-        .drop(*_BLOCK)
-    )
+    return _Layout(points, radius, by).pairs(probes)
 
 
 def neighbor_pairs(points: DataFrame, radius: float) -> DataFrame:
@@ -72,45 +100,26 @@ def neighbor_pairs(points: DataFrame, radius: float) -> DataFrame:
     )
 
 
-def _split_by_crowding(
-    subset: DataFrame, points: DataFrame, radius: Radius, cap: int, by: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``subset`` that may have fewer than ``cap`` neighbors, and those that surely do not."""
-    cell = cell_columns(safe_cell_side(radius))
-    sizes = count_rows(points.select(*by, *cell), "cell_size", [*by, *CELL])
-    sparse = totals_around(sizes, by, n3=square(1)).where(F.col("n3") <= cap)
-    marked = join_cells(
-        subset.select("*", *cell), sparse.select(*by, *CELL, F.lit(True).alias("_sparse")), sizes, "left", by
-    )
-    return (
-        marked.where(F.col("_sparse").isNotNull()).select(subset.columns),
-        marked.where(F.col("_sparse").isNull()).select(subset.columns),
-    )
-
-
-def count_neighbors(subset: DataFrame, points: DataFrame, radius: Radius, by: Sequence[str] = ()) -> DataFrame:
+def count_neighbors(subset: DataFrame, points: DataFrame, radius: float, by: Sequence[str] = ()) -> DataFrame:
     """Add the full count of ``neighbors`` to a sparse subset of the points."""
-    probes = count_rows(subset, "_copies", subset.columns)
-    pairs = points_within(probes, points.select(*by, "x", "y"), radius, by)
-    return repeat_rows(pairs.groupBy(probes.columns).agg((F.count("*") - 1).alias("neighbors")), "_copies")
+    return _Layout(points, radius, by).count(count_rows(subset, "_copies", subset.columns))
 
 
-def capped_neighbor_counts(
-    points: DataFrame, radius: Radius, cap: int, by: Sequence[str] = (), subset: DataFrame | None = None
-) -> DataFrame:
-    """Add ``neighbors``, counted up to ``cap``, to every point or to a ``subset`` of them."""
+def capped_neighbor_counts(points: DataFrame, radius: float, cap: int, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``neighbors``, counted up to ``cap``, to every point."""
     require_integer("cap", cap, at_least=0)
-    sparse, crowded = _split_by_crowding(points if subset is None else subset, points, radius, cap, by)
-    limit = F.lit(cap).cast("long")
-    counted = count_neighbors(sparse, points, radius, by).withColumn("neighbors", F.least("neighbors", limit))
-    return counted.unionByName(crowded.withColumn("neighbors", limit))
+    layout, limit = _Layout(points, radius, by), F.lit(cap).cast("long")
+    marked = materialize(layout.mark_crowds(cap).drop("_block"))
+    counted = layout.count(layout.sparse_rows(marked)).withColumn("neighbors", F.least("neighbors", limit))
+    return counted.unionByName(marked.where("_crowded").select(*points.columns, limit.alias("neighbors")))
 
 
-def outliers(points: DataFrame, radius: Radius, min_neighbors: int, by: Sequence[str] = ()) -> DataFrame:
+def outliers(points: DataFrame, radius: float, min_neighbors: int, by: Sequence[str] = ()) -> DataFrame:
     """The points with fewer than ``min_neighbors`` neighbors, with their count as ``neighbors``."""
     require_integer("min_neighbors", min_neighbors)
-    sparse, _ = _split_by_crowding(points, points, radius, min_neighbors, by)
-    return count_neighbors(sparse, points, radius, by).where(F.col("neighbors") < min_neighbors)
+    layout = _Layout(points, radius, by)
+    sparse = layout.sparse_rows(layout.mark_crowds(min_neighbors))
+    return layout.count(sparse).where(F.col("neighbors") < min_neighbors)
 
 
 def lacking_predecessors(points: DataFrame, radius: float, min_neighbors: int, span: timedelta) -> DataFrame:
@@ -122,7 +131,7 @@ def lacking_predecessors(points: DataFrame, radius: float, min_neighbors: int, s
     seconds = int(span.total_seconds())
     require_integer("span in seconds", seconds, at_least=1)
     period = bucket(epoch_seconds(F.col("event_time")), seconds).alias("period")
-    placed = points.select("*", *cell_columns(clique_side(radius)), period)
+    placed = points.select("*", *clique_cells(radius), period)
     # Ordering by all columns keeps the choice among simultaneous points the same in a retried task.
     order = ["event_time", *(name for name in points.columns if name != "event_time")]
     return first_rows(placed, max(min_neighbors, 0), order, [*CELL, "period"]).select(points.columns)

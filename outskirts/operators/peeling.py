@@ -13,15 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.geometry import CELL, bucket, buckets_between, cell_columns, clique_side
+from outskirts.functions.geometry import CELL, bucket, buckets_between, clique_cells
 from outskirts.operators.frames import count_rows, stack
-from outskirts.operators.grid import join_cells
 from outskirts.operators.neighbors import points_within
+from outskirts.operators.skew import salted_join
 from outskirts.sources.scratch import materialize
 from outskirts.validation import require_integer
 
 PATCH_RADII = 128
 _PATCH = ["patch_x", "patch_y"]
+_REMOVAL_SCHEMA = "point_id bigint, x double, y double, removed_in bigint"
 
 
 def _peel_patch(points: pa.Table, notices: pa.Table) -> pa.Table:
@@ -52,10 +53,10 @@ def _points_at_risk(points: DataFrame, radius: float, min_neighbors: int) -> Dat
     More than ``min_neighbors`` points in a small cell hold each other up for good. The others are sparse,
     which bounds both a point's list of ``supports`` and the number of points in a patch.
     """
-    placed = points.select("point_id", "x", "y", *cell_columns(clique_side(radius)))
+    placed = points.select("point_id", "x", "y", *clique_cells(radius))
     sizes = count_rows(placed, "cell_size", CELL)
     marks = sizes.select(*CELL, (F.col("cell_size") <= min_neighbors).alias("sparse"))
-    marked = materialize(join_cells(placed, marks, sizes).drop(*CELL))
+    marked = materialize(salted_join(placed, marks, CELL).drop(*CELL))
     may_go = F.col("other_sparse") & (F.col("other_point_id") != F.col("point_id"))
     return (
         points_within(marked.where("sparse").drop("sparse"), marked, radius)
@@ -81,11 +82,11 @@ def peel_outliers(points: DataFrame, radius: float, min_neighbors: int) -> DataF
         abroad = (F.col("patch_x") != home["patch_x"]) | (F.col("patch_y") != home["patch_y"])
         return removed.where(abroad).select(*_PATCH, "point_id", "removed_in")
 
-    notices = points.sparkSession.range(0).select(*(F.col("id").alias(name) for name in (*_PATCH, "point_id", "removed_in")))
+    notices = points.sparkSession.range(0).select(["id"] * 4).toDF(*_PATCH, "point_id", "removed_in")
     inputs, passes = (at_risk, notices), []
     while True:
         patches = inputs[0].groupBy(_PATCH).cogroup(inputs[1].groupBy(_PATCH))
-        passes.append(materialize(patches.applyInArrow(_peel_patch, "point_id bigint, x double, y double, removed_in bigint")))
+        passes.append(materialize(patches.applyInArrow(_peel_patch, _REMOVAL_SCHEMA)))
         notices = materialize(
             stack(notices.withColumn("known", F.col("removed_in")), notices_of(passes[-1]))
             .groupBy(*_PATCH, "point_id")

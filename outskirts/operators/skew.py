@@ -1,59 +1,81 @@
-"""Joins that stay balanced when one key holds a large share of the rows. Null keys match each other."""
+"""Keep shuffles balanced when one key holds a large share of the rows, by cutting such keys into slices."""
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_ROWS = 20_000
-MAX_SLICES = 8192
-# A key outside the largest 10,000 holds under 0.01% of the rows, and joins correctly without a salt.
+SLICE_ROWS = 50_000
+SAMPLE_RATE = 0.002
+MAX_SLICES = 4**7
+# A key outside the largest 10,000 holds under 0.01% of the rows, and is processed whole.
 MAX_HOT_KEYS = 10_000
 BROADCAST_ROWS = 500_000
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which null is a key like any other."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    equal = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+def largest_groups(sample: DataFrame, *keys: Column) -> list[tuple]:
+    """The keys that a ``sample_rows`` shows to need more than one slice, each followed by its likely size."""
+    sizes = sample.groupBy(*keys).agg((F.count("*") / SAMPLE_RATE).alias("size"))
+    return sizes.where(F.col("size") > SLICE_ROWS).orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect()
+
+
+def sample_rows(rows: DataFrame) -> DataFrame:
+    """A sample for finding hot keys. It only steers how work is divided, never what the result is."""
+    return rows.sample(SAMPLE_RATE, seed=0)
+
+
+class Slicing:
+    """How many slices each 64-bit key is cut into: a power of four for the hot ones, else one."""
+
+    def __init__(self, sizes: Iterable[tuple[int, float]]):
+        self._keys_by_slices = defaultdict(list)
+        for key, size in sizes:
+            slices = 4
+            while slices * SLICE_ROWS < size and slices < MAX_SLICES:
+                slices *= 4
+            self._keys_by_slices[slices].append(f"{key}L")
+
+    def _slices(self, key: str) -> Column:
+        tiers = sorted(self._keys_by_slices.items(), reverse=True)
+        cases = " ".join(f"WHEN {key} IN ({', '.join(keys)}) THEN {slices}L" for slices, keys in tiers)
+        return F.expr(f"CASE {cases} ELSE 1L END")
+
+    def one_slice(self, key: str, rows: DataFrame) -> Column:
+        """The slice that a row with its key in column ``key`` goes to.
+
+        The partition number spreads identical rows and, unlike a random salt, is the same in a retried task.
+        """
+        if not self._keys_by_slices:
+            return F.expr("0L")
+        return F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), self._slices(key))
+
+    def every_slice(self, key: str) -> Column:
+        """A copy of the row for each slice of its key."""
+        if not self._keys_by_slices:
+            return F.expr("0L")
+        return F.explode(F.sequence(F.lit(0), self._slices(key) - 1))
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    sizes: DataFrame | None = None,
-    hint: str | None = None,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sample: DataFrame | None = None
 ) -> DataFrame:
-    """Join with the hot keys of ``rows`` cut into slices, and their ``lookup`` rows copied to each slice.
+    """An inner or left join with the hot keys of ``rows`` sliced, and their ``lookup`` rows copied to each slice.
 
-    ``sizes`` has one row per key, with its number of ``rows`` as ``size``; pass it if it is at hand, to save
-    counting. ``hint`` names a join strategy.
+    Pass a ``sample`` if there is a cheaper way to one than computing all ``rows``.
     """
-    if sizes is None:
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
-    hot = F.broadcast(
-        sizes.where(F.col("size") > SLICE_ROWS)
-        .orderBy(F.desc("size"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("size") / SLICE_ROWS), F.lit(MAX_SLICES)).alias("_slices"))
-    )
-    slices = F.coalesce("_slices", F.lit(1))
-    # The partition number spreads identical rows and, unlike a random salt, is the same in a retried task.
-    salt = F.hash(*rows.columns).cast("long") + F.spark_partition_id()
-    sliced = join_on(rows, hot, keys, "left").select(*rows.columns, F.pmod(salt, slices).alias("_slice"))
-    copied = join_on(lookup, hot, keys, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
-    )
-    return join_on(sliced, copied.hint(hint) if hint else copied, [*keys, "_slice"], how).drop("_slice")
+    key = F.xxhash64(*keys)
+    hot = largest_groups(sample_rows(rows) if sample is None else sample, key)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    slicing = Slicing(hot)
+    sliced = rows.withColumn("_key", key).withColumn("_slice", slicing.one_slice("_key", rows))
+    copied = lookup.withColumn("_key", key).withColumn("_slice", slicing.every_slice("_key"))
+    return sliced.drop("_key").join(copied.drop("_key"), [*keys, "_slice"], how).drop("_slice")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join with a stored table of short rows: by broadcast if a count shows it is small, else salted."""
     if lookup.count() <= BROADCAST_ROWS:
-        return join_on(rows, F.broadcast(lookup), keys, how)
+        return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)

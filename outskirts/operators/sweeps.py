@@ -2,18 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.operators.frames import add_up, count_rows, first_rows, for_each, settings_table
 from outskirts.operators.grid import bounds_by_threshold, cell_sizes
-from outskirts.operators.neighbors import capped_neighbor_counts, outliers
+from outskirts.operators.tile_joins import bound_in_own_tile, count_within
+from outskirts.operators.tiles import along_curve, planar, tile_points
+from outskirts.sources.scratch import materialize
+from outskirts.validation import require_radius
 
 
 def _all_settings(points: DataFrame, radii: Sequence[float], thresholds: Sequence[int]) -> DataFrame:
+    for radius in radii:
+        require_radius(radius)
     return settings_table(points.sparkSession, d=radii, m=thresholds).withColumn("m", F.col("m").cast("long"))
 
 
+def _tagged_radius(radii: Sequence[float]) -> Column:
+    return F.lit(list(map(float, radii)))[F.col("tag").cast("int")]
+
+
 def sweep_bounds(points: DataFrame, radii: Sequence[float], thresholds: Sequence[int]) -> DataFrame:
     """The number of cells and the grid's outlier bounds for every setting."""
     cells = cell_sizes(for_each(points, d=radii), F.col("d"), by=["d"])
@@ -21,11 +30,17 @@ def sweep_bounds(points: DataFrame, radii: Sequence[float], thresholds: Sequence
 
 
 def sweep_outliers(points: DataFrame, radii: Sequence[float], thresholds: Sequence[int]) -> DataFrame:
-    """The exact number of outliers for every setting."""
-    found = outliers(for_each(points.select("x", "y"), d=radii), F.col("d"), max(thresholds), ["d"])
-    histogram = for_each(count_rows(found, "n_outliers", ["d", "neighbors"]), m=thresholds)
-    below = histogram.where(F.col("neighbors") < F.col("m")).drop("neighbors")
-    return add_up(_all_settings(points, radii, thresholds), below, by=["d", "m"])
+    """The exact number of outliers for every setting.
+
+    The points are tiled once for all radii, and each is only counted at those its own tile leaves in doubt.
+    """
+    settings, radii, enough = _all_settings(points, radii, thresholds), sorted(set(radii)), max(*thresholds, 0) + 1
+    index, radius = tile_points(planar(points, F.lit(0)), 2, enough), _tagged_radius(radii)
+    bounded = bound_in_own_tile(index, enough, radii[0] * radii[0]).withColumn("id", F.monotonically_increasing_id())
+    probes = for_each(bounded, tag=range(len(radii))).where(F.col("bound") >= radius * radius)
+    counts = count_within(index, probes, radius, enough).withColumn("d", radius)
+    histogram = for_each(count_rows(counts, "n_outliers", ["d", "found"]), m=thresholds)
+    return add_up(settings, histogram.where(F.col("found") <= F.col("m")).drop("found"), by=["d", "m"])
 
 
 def score_settings(
@@ -35,15 +50,15 @@ def score_settings(
 
     The setting with the highest F1 score is ``chosen``; ties go to the lowest radius, then threshold.
     """
-    counts = capped_neighbor_counts(
-        for_each(points.select("x", "y"), d=radii),
-        F.col("d"),
-        max(thresholds),
-        by=["d"],
-        subset=for_each(labeled.select("x", "y", "is_bad"), d=radii),
-    )
-    flagged, bad, n = F.col("neighbors") < F.col("m"), F.col("is_bad"), F.col("n")
-    outcomes = for_each(count_rows(counts, "n", ["d", "neighbors", "is_bad"]), m=thresholds).select(
+    settings, radii = _all_settings(points, radii, thresholds), sorted(set(radii))
+    radius = _tagged_radius(radii)
+    # A probe's id is odd if its label is bad, which brings the label through the search without a join.
+    numbered = materialize(planar(labeled, F.monotonically_increasing_id() * 2 + F.col("is_bad").cast("int")))
+    probes = for_each(along_curve(numbered, 2), tag=range(len(radii)))
+    counts = count_within(tile_points(planar(points, F.lit(0)), 2), probes, radius, max(thresholds) + 1)
+    histogram = counts.groupBy(radius.alias("d"), "found", (F.col("id") % 2 == 1).alias("is_bad")).count()
+    flagged, bad, n = F.col("found") <= F.col("m"), F.col("is_bad"), F.col("count")
+    outcomes = for_each(histogram, m=thresholds).select(
         "d",
         "m",
         F.when(flagged & bad, n).alias("hits"),
@@ -52,6 +67,6 @@ def score_settings(
     )
     hits = F.col("hits")
     f1 = F.when(hits > 0, 2 * hits / (2 * hits + F.col("false_alarms") + F.col("misses"))).otherwise(0.0)
-    scored = add_up(_all_settings(points, radii, thresholds), outcomes, by=["d", "m"]).withColumn("f1", f1)
+    scored = add_up(settings, outcomes, by=["d", "m"]).withColumn("f1", f1)
     ranked = first_rows(scored, len(radii) * len(thresholds), [F.desc("f1"), "d", "m"])
     return ranked.withColumn("chosen", F.col("place") == 1).drop("place")

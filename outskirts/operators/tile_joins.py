@@ -1,34 +1,42 @@
-"""Distance joins between probes (rows of ``id`` and ``coords``) and tiled points.
+"""Distance joins between probes and tiled points.
 
 Probes travel in small packs. At each level a pack is split among the boxes that can still matter to its
 probes, and is joined with those tiles. A task therefore holds one pack and one tile at a time, whatever the
 size of the table, and pairs of points never become rows unless they are part of the answer.
+
+Probes should come straight from tiles or from ``along_curve``: packs are then compact, and a retried task forms
+the same ones again.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.arrays import (
     box_distances,
     compact_groups,
     count_below,
+    count_true,
     from_matrix,
+    kth_smallest,
     list_column,
     rebatch,
     squared_distances,
     to_matrix,
+    upper_distances,
 )
-from outskirts.operators.tiles import TILE_POINTS, Boxes, TiledPoints
+from outskirts.functions.geometry import Radius, radius_column
+from outskirts.operators.tiles import Boxes, TiledPoints
 
-_PACK_SCHEMA = "tile bigint, ids array<bigint>, coords array<double>, values array<double>"
-_HIT_SCHEMA = "id bigint, other_id bigint, value double"
+PACK_PROBES = 1024
+_PACK_SCHEMA = "tile bigint, ids array<bigint>, tags array<bigint>, coords array<double>, values array<double>"
+_HIT_SCHEMA = "id bigint, tag bigint, other_id bigint, value double"
 _PACKS_PER_BATCH = 256
 _ROWS_PER_BATCH = 16_384
 
@@ -37,25 +45,88 @@ class Pack(NamedTuple):
     """Some probes, each with a number that the search keeps for it."""
 
     ids: np.ndarray
+    tags: np.ndarray
     coords: np.ndarray
     values: np.ndarray
 
     def take(self, chosen: np.ndarray) -> "Pack":
-        return Pack(*(values[..., chosen] for values in self))
+        return Pack(self.ids[chosen], self.tags[chosen], self.coords[:, chosen], self.values[chosen])
+
+    def reporting(self, values: np.ndarray) -> "Pack":
+        """The same probes with a result each, and without the coordinates that they no longer need."""
+        return Pack(self.ids, self.tags, self.coords[:0], values.astype(float))
+
+
+class Verdict(NamedTuple):
+    """What a look at some boxes gave: values to report, the pack to send on, and which probe visits which box."""
+
+    reported: Pack
+    onward: Pack
+    visits: np.ndarray
+
+
+class Search(Protocol):
+    """The three decisions of a search. All distances are squared."""
+
+    def horizon(self, pack: Pack, far: np.ndarray, sizes: np.ndarray) -> float:
+        """The distance beyond which no box matters to any probe of the pack."""
+
+    def judge(self, pack: Pack, near: np.ndarray, far: np.ndarray, sizes: np.ndarray) -> Verdict:
+        """Weigh each probe's least and greatest distances to some boxes."""
+
+    def scan(self, pack: Pack, ids: np.ndarray, coords: np.ndarray) -> pa.RecordBatch:
+        """The hits of a pack among the points of a tile."""
+
+
+def _hits(pack: Pack, other_ids: np.ndarray | None = None) -> pa.RecordBatch:
+    others = pa.nulls(len(pack.ids), pa.int64()) if other_ids is None else other_ids
+    return pa.record_batch([pack.ids, pack.tags, others, pack.values], names=["id", "tag", "other_id", "value"])
 
 
-# From the probes' values, their least and greatest distances to some boxes, and the boxes' sizes: the new
-# values, and which probe has to look inside which box.
-Judge = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-# From the same facts about a whole pack: the squared distance beyond which no box matters to it.
-Horizon = Callable[[np.ndarray, np.ndarray, np.ndarray], float]
-# From a pack and the ids and coordinates of a tile's points: the hits.
-Scan = Callable[[Pack, np.ndarray, np.ndarray], pa.RecordBatch]
+class _Counting(NamedTuple):
+    """A probe carries its squared radius, and reports counts."""
 
+    enough: float
 
-def _hits(ids: np.ndarray, values: np.ndarray, other_ids: np.ndarray | None = None) -> pa.RecordBatch:
-    others = pa.nulls(len(ids), pa.int64()) if other_ids is None else other_ids
-    return pa.record_batch([ids, others, values.astype(float)], names=["id", "other_id", "value"])
+    def horizon(self, pack, far, sizes):
+        return pack.values.max()
+
+    def judge(self, pack, near, far, sizes):
+        limits = pack.values[:, None]
+        inside = far < limits
+        found = inside @ sizes.astype(float)
+        visits = (near < limits) & ~inside & (found < self.enough)[:, None]
+        return Verdict(pack.reporting(found).take((found > 0) | ~visits.any(axis=1)), pack, visits)
+
+    def scan(self, pack, ids, coords):
+        return _hits(pack.reporting(count_below(pack.coords, coords, pack.values)))
+
+
+class _Nearest(NamedTuple):
+    """A probe carries and reports a bound on the distance of its ``k`` nearest points."""
+
+    k: int
+    within: np.ufunc
+    stretch: float
+
+    def _tighten(self, bounds, far, sizes):
+        return np.minimum(bounds, far[..., sizes >= self.k].min(axis=-1, initial=np.inf))
+
+    def horizon(self, pack, far, sizes):
+        return self._tighten(pack.values.max(), far, sizes)
+
+    def judge(self, pack, near, far, sizes):
+        bounds = self._tighten(pack.values, far, sizes)
+        visits = self.within(near * self.stretch**2, bounds[:, None])
+        return Verdict(pack.reporting(bounds), pack._replace(values=bounds), visits)
+
+    def scan(self, pack, ids, coords):
+        distances = squared_distances(pack.coords, coords)
+        close = self.within(distances, pack.values[:, None])
+        if (excess := count_true(close) > self.k).any():
+            close[excess] = distances[excess] <= kth_smallest(distances[excess], self.k)[:, None]
+        probe, point = np.divmod(np.flatnonzero(close), len(ids))
+        return _hits(pack.take(probe).reporting(distances[probe, point]), ids[point])
 
 
 def _array_rows(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple[np.ndarray, ...]]:
@@ -67,8 +138,8 @@ def _array_rows(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tupl
 
 
 def _unpack(batches: Iterable[pa.RecordBatch], *tile_columns: str) -> Iterator[tuple]:
-    for ids, coords, values, *tile in _array_rows(batches, *Pack._fields, *tile_columns):
-        yield Pack(ids, coords.reshape(-1, len(ids)), values), *tile
+    for ids, tags, coords, values, *tile in _array_rows(batches, *Pack._fields, *tile_columns):
+        yield Pack(ids, tags, coords.reshape(-1, len(ids)), values), *tile
 
 
 def _pack_batches(routed: Iterator[tuple[int, Pack]]) -> Iterator[pa.RecordBatch]:
@@ -77,45 +148,48 @@ def _pack_batches(routed: Iterator[tuple[int, Pack]]) -> Iterator[pa.RecordBatch
         yield pa.record_batch([np.array(tiles), *map(list_column, zip(*packs))], names=["tile", *Pack._fields])
 
 
-def _report(pack: Pack) -> tuple[int, Pack]:
-    """Address a pack's values to no tile. The number varies so that such packs spread over the joins."""
-    return -1 - (int(pack.ids[0]) & 0xFFFFFFFF), pack._replace(coords=pack.coords[:0])
+def _to_no_tile(pack: Pack) -> tuple[int, Pack]:
+    """Address results so that they pass through the joins. The number varies to spread them over tasks."""
+    return -1 - (int(pack.ids[0]) & 0xFFFFFFFF), pack
 
 
-def _search(index: TiledPoints, probes: DataFrame, horizon: Horizon, judge: Judge, scan: Scan) -> DataFrame:
-    """The hits of ``scan``, and with a null ``other_id`` every value that ``judge`` gave on the way."""
-    dims, top = index.dims, index.top
+def _route(search: Search, pack: Pack, boxes: Boxes) -> Iterator[tuple[int, Pack]]:
+    extent = pack.coords.min(axis=1, keepdims=True), pack.coords.max(axis=1, keepdims=True)
+    (near,), (far,) = box_distances(*extent, boxes.low, boxes.high)
+    boxes = boxes.take(near <= search.horizon(pack, far, boxes.sizes))
+    near, far = box_distances(pack.coords, pack.coords, boxes.low, boxes.high)
+    reported, onward, visits = search.judge(pack, near, far, boxes.sizes)
+    if len(reported.ids):
+        yield _to_no_tile(reported)
+    for box in np.flatnonzero(visits.any(axis=0)):
+        yield boxes.tiles[box], onward.take(np.flatnonzero(visits[:, box]))
+
 
-    def route(pack: Pack, boxes: Boxes) -> Iterator[tuple[int, Pack]]:
-        extent = pack.coords.min(axis=1, keepdims=True), pack.coords.max(axis=1, keepdims=True)
-        (near,), (far,) = box_distances(*extent, boxes.low, boxes.high)
-        boxes = boxes.take(near <= horizon(pack.values, far, boxes.sizes))
-        values, visits = judge(pack.values, *box_distances(pack.coords, pack.coords, boxes.low, boxes.high), boxes.sizes)
-        pack = pack._replace(values=values.astype(float))
-        yield _report(pack)
-        for box in np.flatnonzero(visits.any(axis=0)):
-            yield boxes.tiles[box], pack.take(np.flatnonzero(visits[:, box]))
+def _run(search: Search, index: TiledPoints, probes: DataFrame, value: Column) -> DataFrame:
+    """The search's hits and, with a null ``other_id``, the values that it reported on the way."""
+    dims, top = index.dims, index.top
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Pack]]:
         for batch in rebatch(batches, _ROWS_PER_BATCH):
-            arrivals = Pack(batch["id"].to_numpy(), to_matrix(batch["coords"], dims), batch["value"].to_numpy())
-            for group in compact_groups(arrivals.coords, TILE_POINTS):
-                yield from route(arrivals.take(group), top)
+            ids, tags, coords, values = batch.columns
+            arrivals = Pack(ids.to_numpy(), tags.to_numpy(), to_matrix(coords, dims), values.to_numpy())
+            for group in compact_groups(arrivals.coords, PACK_PROBES):
+                yield from _route(search, arrivals.take(group), top)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Pack]]:
         for pack, tiles, corners, sizes in _unpack(batches, "member_ids", "member_coords", "member_sizes"):
             if len(tiles):
-                yield from route(pack, Boxes(tiles, *corners.reshape(2, dims, -1), sizes))
+                yield from _route(search, pack, Boxes(tiles, *corners.reshape(2, dims, -1), sizes))
             else:
-                yield _report(pack)
+                yield _to_no_tile(pack)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pack, ids, coords in _unpack(batches, "member_ids", "member_coords"):
-            yield scan(pack, ids, coords.reshape(dims, -1)) if len(ids) else _hits(pack.ids, pack.values)
+            yield search.scan(pack, ids, coords.reshape(dims, -1)) if len(ids) else _hits(pack)
 
-    packs = probes.select(F.col("id").cast("long"), "coords", F.col("value").cast("double")).mapInArrow(
-        lambda batches: _pack_batches(enter(batches)), _PACK_SCHEMA
-    )
+    tag = F.col("tag") if "tag" in probes.columns else F.lit(0)
+    arrivals = probes.select(F.col("id").cast("long"), tag.cast("long"), "coords", value.cast("double"))
+    packs = arrivals.toDF(*Pack._fields).mapInArrow(lambda batches: _pack_batches(enter(batches)), _PACK_SCHEMA)
     for level in index.upper_levels:
         arrived = packs.join(level.select("tile", "member_ids", "member_coords", "member_sizes"), "tile", "left")
         packs = arrived.mapInArrow(lambda batches: _pack_batches(descend(batches)), _PACK_SCHEMA)
@@ -123,87 +197,45 @@ def _search(index: TiledPoints, probes: DataFrame, horizon: Horizon, judge: Judg
     return arrived.mapInArrow(lambda batches: rebatch(finish(batches), _ROWS_PER_BATCH), _HIT_SCHEMA)
 
 
-def _measure_in_tiles(index: TiledPoints, name: str, measure: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def bound_in_own_tile(index: TiledPoints, k: int, at_least: float = 0.0) -> DataFrame:
+    """The tiled points, each with a ``bound``: a squared distance that holds ``k`` points, itself included.
+
+    This takes no shuffle. Points with a bound below ``at_least`` are left out: with the squared radius there,
+    all that remain are those that may have fewer than ``k - 1`` neighbors.
+    """
     dims = index.dims
 
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, flat in _array_rows(batches, "member_ids", "member_coords"):
             coords = flat.reshape(dims, -1)
-            yield pa.record_batch([ids, from_matrix(coords), measure(coords).astype(float)], names=["id", "coords", name])
+            bounds = kth_smallest(upper_distances(coords), k)
+            kept = bounds >= at_least
+            yield pa.record_batch({"id": ids[kept], "coords": from_matrix(coords[:, kept]), "bound": bounds[kept]})
 
     return index.tiles.select("member_ids", "member_coords").mapInArrow(
-        lambda batches: rebatch(measured(batches), _ROWS_PER_BATCH), f"id bigint, coords array<double>, {name} double"
+        lambda batches: rebatch(measure(batches), _ROWS_PER_BATCH), "id bigint, coords array<double>, bound double"
     )
 
 
-def count_in_own_tile(index: TiledPoints, radius: float) -> DataFrame:
-    """Every tiled point with ``found``: a lower bound on its ``count_within`` that takes no shuffle."""
-    return _measure_in_tiles(index, "found", lambda coords: count_below(coords, coords, radius * radius))
+def count_within(index: TiledPoints, probes: DataFrame, radius: Radius, enough: float = math.inf) -> DataFrame:
+    """For each ``id`` and ``tag`` of the probes, the points ``found`` closer than the radius, itself included.
 
-
-def count_within(index: TiledPoints, probes: DataFrame, radius: float, enough: float = math.inf) -> DataFrame:
-    """For each probe ``id``, the number of points ``found`` closer than the radius, itself included.
-
-    A box that lies wholly inside a probe's ball is counted without being opened. Counts below ``enough`` are
-    exact; any other may stop short, at ``enough`` or more.
+    Probes have ``coords``; the ``tag`` is optional. A box that lies wholly inside a probe's ball is counted
+    without being opened. Counts below ``enough`` are exact; any other may stop short, at ``enough`` or more.
     """
-    limit = radius * radius
-
-    def judge(_, near: np.ndarray, far: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        inside = far < limit
-        found = inside @ sizes
-        return found, (near < limit) & ~inside & (found < enough)[:, None]
-
-    def scan(pack: Pack, _, coords: np.ndarray) -> pa.RecordBatch:
-        found = count_below(pack.coords, coords, limit)
-        return _hits(pack.ids[found > 0], found[found > 0])
-
-    hits = _search(index, probes.withColumn("value", F.lit(0)), lambda *_: limit, judge, scan)
-    return hits.groupBy("id").agg(F.sum(F.col("value").cast("long")).alias("found"))
-
-
-def bound_in_own_tile(index: TiledPoints, k: int) -> DataFrame:
-    """Every tiled point with ``bound``: a squared distance that holds ``k`` points, itself included."""
-
-    def kth_smallest(coords: np.ndarray) -> np.ndarray:
-        if coords.shape[1] < k:
-            return np.full(coords.shape[1], np.inf)
-        distances = squared_distances(coords, coords)
-        distances.partition(k - 1, axis=1)
-        return distances[:, k - 1]
-
-    return _measure_in_tiles(index, "bound", kth_smallest)
+    hits = _run(_Counting(enough), index, probes, radius_column(radius) * radius_column(radius))
+    return hits.groupBy("id", "tag").agg(F.sum(F.col("value").cast("long")).alias("found"))
 
 
 def nearest_candidates(
     index: TiledPoints, probes: DataFrame, k: int, with_ties: bool, stretch: float = 1.0
 ) -> DataFrame:
-    """Rows of ``id``, ``other_id`` and ``squared_distance`` that cover each probe's ``k`` nearest points.
+    """Rows of ``id``, ``tag``, ``other_id`` and ``squared_distance`` that cover each probe's ``k`` nearest points.
 
     A probe starts with a ``bound``, which may be infinite, and tightens it with every box of ``k`` points
     that it sees. Each bound it held is a row with a null ``other_id``. Points exactly at the bound are only
     listed ``with_ties``; without, a crowd at one position is never opened. A ``stretch`` above 1 also skips
     boxes that could not shorten the distance by more than that factor.
     """
-    within = np.less_equal if with_ties else np.less
-
-    def tighten(bounds: np.ndarray, far: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        return np.minimum(bounds, far[..., sizes >= k].min(axis=-1, initial=np.inf))
-
-    def judge(bounds: np.ndarray, near: np.ndarray, far: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        bounds = tighten(bounds, far, sizes)
-        return bounds, within(near * stretch**2, bounds[:, None])
-
-    def scan(pack: Pack, ids: np.ndarray, coords: np.ndarray) -> pa.RecordBatch:
-        distances = squared_distances(pack.coords, coords)
-        close = within(distances, pack.values[:, None])
-        if (excess := np.count_nonzero(close, axis=1) > k).any():
-            close[excess] = distances[excess] <= np.partition(distances[excess], k - 1, axis=1)[:, [k - 1]]
-        probe, point = np.divmod(np.flatnonzero(close), len(ids))
-        return _hits(pack.ids[probe], distances[probe, point], ids[point])
-
-    def horizon(bounds: np.ndarray, far: np.ndarray, sizes: np.ndarray) -> float:
-        return tighten(bounds.max(), far, sizes)
-
-    hits = _search(index, probes.withColumnRenamed("bound", "value"), horizon, judge, scan)
-    return hits.withColumnRenamed("value", "squared_distance")
+    search = _Nearest(k, np.less_equal if with_ties else np.less, stretch)
+    return _run(search, index, probes, F.col("bound")).withColumnRenamed("value", "squared_distance")

@@ -5,9 +5,8 @@ bounding box. The boxes are tiled in turn until few enough remain to send to eve
 on how well the tiles fit the data; a search is exact for any tiling.
 """
 
-import operator
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from outskirts.functions.arrays import compact_groups, list_column, rebatch, to_matrix
 from outskirts.sources.scratch import materialize
 
-TILE_POINTS = 384
+TILE_POINTS = 256
 MAX_TOP_BOXES = 2048
 _TILES_PER_BATCH = 256
 _MAX_BATCH_VALUES = 1 << 22
@@ -49,29 +48,40 @@ class TiledPoints(NamedTuple):
     upper_levels: list[DataFrame]
     top: Boxes
 
+    @property
+    def n_points(self) -> int:
+        return int(self.top.sizes.sum())
+
 
 def planar(points: DataFrame, key: Column | str) -> DataFrame:
     """Points with ``x`` and ``y`` in the form that this module works on: ``id`` and ``coords``."""
     return points.select(key, F.array("x", "y")).toDF("id", "coords")
 
 
-def along_curve(points: DataFrame, dims: int) -> DataFrame:
-    """Order points along a Z-curve in ranges of equal population, so that close rows are close in space.
+def _with_curve_position(points: DataFrame, dims: int) -> DataFrame:
+    """Add ``_curve``: the interleaved bits of the first few coordinates, which is the position on a Z-curve.
 
-    Coordinates are scaled logarithmically, which gives far strays a place without costing the rest their
-    resolution. Ties are broken by all other columns, so even a crowd at one position is divided.
+    Coordinates are scaled logarithmically, which gives far strays a place without costing the rest their resolution.
     """
-    used = min(dims, _CURVE_DIMS)
-    steps = 2 ** (60 // max(used, 2))
+    axes = range(min(dims, _CURVE_DIMS))
+    bits = 60 // max(len(axes), 2)
+    scaled = "bigint(least(greatest(asinh(coords[{}]) / 64 + 0.5D, 0), 1) * {})"
+    points = points.withColumns({f"_bits{axis}": F.expr(scaled.format(axis, 2**bits - 1)) for axis in axes})
+    # Move ever shorter runs of bits apart, until there is room between all of them for the other dimensions.
+    for run in (run for run in (16, 8, 4, 2, 1) if run < bits):
+        shift, mask = run * (len(axes) - 1), sum(1 << (bit + bit // run * run * (len(axes) - 1)) for bit in range(bits))
+        moved = {f"_bits{axis}": F.expr(f"(_bits{axis} | shiftleft(_bits{axis}, {shift})) & {mask}") for axis in axes}
+        points = points.withColumns(moved)
+    return points.withColumn("_curve", F.expr(" | ".join(f"shiftleft(_bits{axis}, {axis})" for axis in axes)))
 
-    def spaced_bits(axis: int) -> Column:
-        share = F.least(F.greatest(F.asinh(F.col("coords")[axis]) / 64 + 0.5, F.lit(0.0)), F.lit(1.0))
-        # Reading binary digits in a larger base leaves gaps for the bits of the other dimensions.
-        return F.shiftleft(F.conv(F.bin((share * (steps - 1)).cast("long")), 2**used, 10).cast("long"), axis)
 
-    placed = points.withColumns(
-        {"_curve": reduce(operator.add, map(spaced_bits, range(used))), "_origin": F.spark_partition_id()}
-    )
+def along_curve(points: DataFrame, dims: int) -> DataFrame:
+    """Order points along a Z-curve in ranges of equal population, so that close rows are close in space.
+
+    Ties are broken by position, id and partition, so even a crowd of identical rows is divided.
+    """
+    origin = F.spark_partition_id().alias("_origin")
+    placed = _with_curve_position(points, dims).select(*points.columns, "_curve", origin)
     order = ["_curve", "coords", "id", "_origin"]
     return placed.repartitionByRange(*order).sortWithinPartitions(*order).select(points.columns)
 
@@ -117,3 +127,11 @@ def tile_points(points: DataFrame, dims: int, at_least: int = 1) -> TiledPoints:
     """Tile rows of ``id`` and finite ``coords``, aiming for ``at_least`` points or more in every tile."""
     members = points.select(F.col("id").cast("long"), "coords", F.lit(1).cast("long").alias("size"))
     return with_upper_levels(_tile(members, dims, dims, max(TILE_POINTS, 2 * at_least)), dims)
+
+
+def tiled_rows(index: TiledPoints) -> DataFrame:
+    """The tiled points as rows of ``id`` and ``coords`` again, tile by tile."""
+    coords = ", ".join(f"member_coords[{axis} * size(member_ids) + member]" for axis in range(index.dims))
+    return index.tiles.selectExpr(f"inline(transform(member_ids, (id, member) -> struct(id, array({coords}))))").toDF(
+        "id", "coords"
+    )

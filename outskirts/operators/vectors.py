@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import COORDINATE_LIMIT, in_range
-from outskirts.operators.frames import stack
-from outskirts.operators.tile_joins import count_in_own_tile, count_within
-from outskirts.operators.tiles import TiledPoints, along_curve, tile_points, with_upper_levels
+from outskirts.operators.frames import for_each
+from outskirts.operators.tile_joins import bound_in_own_tile, count_within
+from outskirts.operators.tiles import TiledPoints, along_curve, tile_points, tiled_rows, with_upper_levels
 from outskirts.sources.scratch import materialize
 from outskirts.validation import require_integer, require_radius
 
@@ -53,7 +53,7 @@ def _short_of_neighbors(index: TiledPoints, radius: float, wanted: int) -> DataF
         counts = count_within(among, probes, radius, enough=wanted + 1)
         return probes.select("id", "coords").join(counts.where(F.col("found") <= wanted), "id")
 
-    probes = materialize(count_in_own_tile(index, radius).where(F.col("found") <= wanted))
+    probes = materialize(bound_in_own_tile(index, max(wanted, 0) + 1, at_least=radius * radius))
     if index.dims > HIGH_DIMS:
         one_in = index.tiles.count() // SCREEN_GROWTH
         while one_in > 1:
@@ -70,7 +70,8 @@ def vector_outliers(vectors: DataFrame, dims: int, radius: float, min_neighbors:
 
 def capped_vector_counts(vectors: DataFrame, dims: int, radius: float, cap: int) -> DataFrame:
     """Every vector's ``id`` with its ``neighbors``, counted up to ``cap``."""
-    return vectors.select("id").join(vector_outliers(vectors, dims, radius, cap), "id", "left").fillna(cap, ["neighbors"])
+    below_cap = vector_outliers(vectors, dims, radius, cap)
+    return vectors.select("id").join(below_cap, "id", "left").fillna(cap, ["neighbors"])
 
 
 def explain_outliers(vectors: DataFrame, dims: int, radius: float, min_neighbors: int) -> DataFrame:
@@ -79,19 +80,15 @@ def explain_outliers(vectors: DataFrame, dims: int, radius: float, min_neighbors
     ``neighbors`` is the count without that dimension, up to ``min_neighbors + 1``.
     """
     index = _tile_for_counting(vectors, dims)
-    found = materialize(_short_of_neighbors(index, radius, min_neighbors))
-
-    def without(dimension: int) -> DataFrame:
-        blanked = F.transform("coords", lambda value, axis: F.when(axis + 1 == dimension, math.nan).otherwise(value))
-        return along_curve(found, dims).select(
-            F.col("id").alias("outlier"), F.lit(dimension).cast("long").alias("left_out"), blanked.alias("coords")
-        )
-
-    probes = materialize(stack(*map(without, range(1, dims + 1))).withColumn("id", F.monotonically_increasing_id()))
+    found = along_curve(materialize(_short_of_neighbors(index, radius, min_neighbors)), dims)
+    blanked = F.transform("coords", lambda value, axis: F.when(axis + 1 == F.col("tag"), math.nan).otherwise(value))
+    # Probes that leave out the same dimension travel together, so that a pack stays narrow in the others.
+    repeated = for_each(found.withColumn("row", F.monotonically_increasing_id()), tag=range(1, dims + 1))
+    probes = repeated.sortWithinPartitions("tag", "row").withColumn("coords", blanked)
     neighbors = F.least(F.col("found") - 1, F.lit(min_neighbors + 1))
-    return probes.join(count_within(index, probes, radius, enough=min_neighbors + 2), "id").select(
-        F.col("outlier").alias("id"),
-        "left_out",
+    return count_within(index, probes, radius, enough=min_neighbors + 2).select(
+        "id",
+        F.col("tag").alias("left_out"),
         neighbors.alias("neighbors"),
         (neighbors >= min_neighbors).alias("explains"),
     )
@@ -107,9 +104,7 @@ def count_known_neighbors(probes: DataFrame, known: DataFrame, dims: int, radius
 def neighbor_count_distribution(vectors: DataFrame, dims: int, radius: float) -> DataFrame:
     """For each uncapped count of ``neighbors``, the points with exactly and with at most that many."""
     require_radius(radius)
-    sites = materialize(
-        along_curve(vectors.groupBy("coords").agg(F.min("id").alias("id"), F.count("*").alias("copies")), dims)
-    )
-    counts = count_within(_tile_for_counting(vectors, dims), sites, radius).join(sites.drop("coords"), "id")
-    histogram = counts.groupBy((F.col("found") - 1).alias("neighbors")).agg(F.sum("copies").alias("n_points"))
+    index = _tile_for_counting(vectors, dims)
+    counts = count_within(index, tiled_rows(index), radius)
+    histogram = counts.groupBy((F.col("found") - 1).alias("neighbors")).agg(F.count("*").alias("n_points"))
     return histogram.withColumn("n_at_most", F.sum("n_points").over(Window.orderBy("neighbors")))

@@ -91,10 +91,9 @@ def frequent_words(documents: DataFrame, share: float = 0.001, error: float = 0.
         .groupBy("sketch_group")
         .agg(F.count("*").alias("n_tokens"), F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"))
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for no input, where combining no sketches at all would fail.
+    merged = sketches.groupBy(F.lit("corpus")).agg(
         total("n_tokens").alias("n_tokens"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
-    return (
-        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")).alias("word", "n"), "n_tokens")
-        .where(F.col("n") / F.col("n_tokens") >= share)
-    )
+    leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")).alias("word", "n")
+    return merged.select(leaders, "n_tokens").where(F.col("n") / F.col("n_tokens") >= share)

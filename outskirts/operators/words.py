@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from outskirts.functions.aggregates import total
 from outskirts.functions.text import distinct_tokens, split_tokens
 from outskirts.operators.frames import count_rows, first_rows
-from outskirts.operators.skew import salted_join
+from outskirts.operators.skew import salted_join, sample_rows
 from outskirts.validation import require_integer
 
 DIRECT = "direct"
@@ -99,8 +99,7 @@ def term_weights(documents: DataFrame) -> DataFrame:
     usage = count_rows(documents.select(F.explode(distinct_tokens()).alias("word")), "n_documents", ["word"])
     n_texts = documents.agg(F.count("text")).scalar()
     rarity = usage.withColumn("rarity", F.log(n_texts / F.col("n_documents")))
-    sizes = usage.withColumnRenamed("n_documents", "size")
-    terms = salted_join(term_counts(documents), rarity, ["word"], sizes=sizes)
+    terms = salted_join(term_counts(documents), rarity, ["word"], sample=term_counts(sample_rows(documents)))
     return terms.select("doc_id", "word", "n", "n_documents", (F.col("n") * F.col("rarity")).alias("weight"))
 
 

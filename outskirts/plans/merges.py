@@ -17,8 +17,8 @@ STARTING_BATCH = 0
 def add_to_counts(table: KeyedTable, increments: DataFrame, count: str, batch: int) -> None:
     """Add to column ``count`` of a table, inserting the keys that are new. Other rows are not rewritten."""
     stored = table.read(before=batch, matching=increments).withColumnRenamed(count, "stored")
-    summed = increments.join(stored, table.keys, "left").withColumn(count, F.col(count) + F.coalesce("stored", F.lit(0)))
-    table.upsert(summed.drop("stored"), batch)
+    summed = F.col(count) + F.coalesce("stored", F.lit(0))
+    table.upsert(increments.join(stored, table.keys, "left").withColumn(count, summed).drop("stored"), batch)
 
 
 class WordCountStore:
@@ -51,7 +51,8 @@ class PointStore:
         """Apply a batch of edits; batches count from 1."""
         self.quarantine.upsert(edits.where(~is_valid_edit()).distinct(), batch)
         winners, version = winning_edits(edits), F.struct("edited_at", "edit_id")
-        stored = self.rows.read(before=batch, matching=winners).select("point_id", "is_original", version.alias("stored"))
+        stored = self.rows.read(before=batch, matching=winners)
+        stored = stored.select("point_id", "is_original", version.alias("stored"))
         newer = winners.join(stored, "point_id", "left").where(F.col("stored").isNull() | (version > F.col("stored")))
         self.rows.upsert(newer.drop("stored").fillna(False, ["is_original"]), batch)
 

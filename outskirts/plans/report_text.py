@@ -37,7 +37,8 @@ def outlier_report_text(report: DataFrame) -> DataFrame:
         if set(columns) <= set(report.columns)
     ]
     line_no = F.struct(F.array_position(F.lit(list(OUTLIER_LINES)), metric).alias("section"), "place")
-    return _with_printed_doubles(report).select("file_id", line_no.alias("line_no"), F.coalesce(*wordings).alias("text"))
+    text = F.coalesce(*wordings)
+    return _with_printed_doubles(report).select("file_id", line_no.alias("line_no"), text.alias("text"))
 
 
 def corpus_report_text(report: DataFrame) -> DataFrame:

@@ -32,8 +32,8 @@ def answer_requests(requests: DataFrame, lines: DataFrame) -> DataFrame:
         ).distinct()
     )
     settings = materialize(asked.drop("request_id").dropna().distinct())
-    wanted = lookup_join(lines.select("file_id", "raw_line"), settings.select("file_id").distinct(), ["file_id"], "left_semi")
-    points, files = load_point_files(wanted)
+    wanted = lookup_join(lines, settings.select("file_id").distinct(), ["file_id"], "left_semi")
+    points, files = load_point_files(wanted.select("file_id", "raw_line"))
 
     runs = lookup_join(settings, files.where(F.col("bad_lines") == 0), ["file_id"], "left_semi")
     grid = ["file_id", "d"]

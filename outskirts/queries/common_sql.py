@@ -29,12 +29,14 @@ def cell_index(value: str, radius: str, signed: bool = True, halvings: str = "0"
 
 def with_cells(points: str, radius: str, signed: bool = True) -> str:
     """The points with ``cell_i`` and ``cell_j``."""
-    return f"(SELECT *, {cell_index('x', radius, signed)} AS cell_i, {cell_index('y', radius, signed)} AS cell_j FROM {points})"
+    i, j = (cell_index(axis, radius, signed) for axis in "xy")
+    return f"(SELECT *, {i} AS cell_i, {j} AS cell_j FROM {points})"
 
 
 def cells(points: str, radius: str, signed: bool = True, group: str = "0") -> str:
     """The non-empty cells of each ``grp`` with their sizes."""
-    return f"(SELECT {group} AS grp, cell_i, cell_j, count(*) AS cell_size FROM {with_cells(points, radius, signed)} GROUP BY ALL)"
+    placed = with_cells(points, radius, signed)
+    return f"(SELECT {group} AS grp, cell_i, cell_j, count(*) AS cell_size FROM {placed} GROUP BY ALL)"
 
 
 def neighborhoods(points: str, radius: str, signed: bool = True, group: str = "0") -> str:
@@ -70,7 +72,9 @@ def close_pairs(first: str, second: str, radius: str) -> str:
      AND {SQUARED_DISTANCE} < {d} * {d}"""
 
 
-def with_neighbors(points: str, radius: str, trait: str = "0", match: str = "a.trait IS NOT DISTINCT FROM b.trait") -> str:
+def with_neighbors(
+    points: str, radius: str, trait: str = "0", match: str = "a.trait IS NOT DISTINCT FROM b.trait"
+) -> str:
     """The points with their full count of ``neighbors`` among those whose ``trait`` is a ``match``."""
     return f"""(
     WITH members AS MATERIALIZED (SELECT *, {trait} AS trait FROM {points}),

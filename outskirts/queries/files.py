@@ -50,7 +50,8 @@ def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid-only report on each point file, with that job's default settings."""
-    return _deliver(outlier_reports.grid_report(spark, SHORT_LIST, _as_point_files(spark, data_dir)), outlier_report_text)
+    report = outlier_reports.grid_report(spark, SHORT_LIST, _as_point_files(spark, data_dir))
+    return _deliver(report, outlier_report_text)
 
 
 def exact_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:

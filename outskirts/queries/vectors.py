@@ -37,7 +37,8 @@ def vector_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_outlier_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each outlying feature vector, whether leaving out one dimension would make it normal, and which."""
-    return _by_vector_id(vectors.explain_outliers(_features(spark, data_dir), FEATURE_DIMS, FEATURE_RADIUS, MIN_NEIGHBORS))
+    features = _features(spark, data_dir)
+    return _by_vector_id(vectors.explain_outliers(features, FEATURE_DIMS, FEATURE_RADIUS, MIN_NEIGHBORS))
 
 
 def embedding_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,8 @@ def embedding_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_vector_knn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature vector's distance to its third neighbor, never too short and at most a quarter too long."""
     features = _features(spark, data_dir)
-    return _by_vector_id(nearest.neighbor_distances(features, FEATURE_DIMS, ALLOWED_STRETCH, mth_distance=MIN_NEIGHBORS))
+    distances = nearest.neighbor_distances(features, FEATURE_DIMS, ALLOWED_STRETCH, mth_distance=MIN_NEIGHBORS)
+    return _by_vector_id(distances)
 
 
 def kmeans_vector_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from outskirts.operators.frames import spread, stack
 from outskirts.operators.points import parse_points
 from outskirts.sources.filesystem import require_path
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # monotonically_increasing_id counts the rows of a partition in its lowest 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 

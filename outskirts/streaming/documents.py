@@ -34,20 +34,24 @@ class HourlyVocabulary(PeriodReports):
         super().__init__(spark, folder)
         self.allowed_delay = allowed_delay
         counts = "hour_start timestamp_ntz, n_documents bigint, n_tokens bigint"
-        self.partials = AppendTable(spark, f"{folder}/partials", f"{counts}, word string, event_day date", ["event_day"])
+        self.partials = AppendTable(
+            spark, f"{folder}/partials", f"{counts}, word string, event_day date", ["event_day"]
+        )
         self.reports = KeyedTable(
             spark, f"{folder}/reports", f"{counts}, n_words bigint, avg_word_length double", ["hour_start"]
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.where(is_on_time(self.allowed_delay)).select(hour_start(F.col("event_time")).alias("hour_start"), "text")
+        on_time = feed.where(is_on_time(self.allowed_delay))
+        return on_time.select(hour_start(F.col("event_time")).alias("hour_start"), "text")
 
     def count(self, rows: DataFrame) -> DataFrame:
         # A document is counted at its first token, or at the null word that stands in for null text.
+        is_first = F.coalesce("position", F.lit(0)) == 0
         return (
             rows.select("hour_start", F.posexplode_outer(split_tokens()).alias("position", "word"))
             .groupBy("hour_start", "word")
-            .agg(F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("n_documents"), F.count("word").alias("n_tokens"))
+            .agg(F.count_if(is_first).alias("n_documents"), F.count("word").alias("n_tokens"))
             .withColumn("event_day", F.col("hour_start").cast("date"))
         )
 

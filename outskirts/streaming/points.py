@@ -30,7 +30,8 @@ class PointIntake(FeedJob):
         self.files = KeyedTable(
             spark,
             f"{folder}/files",
-            "file_id bigint, n_points bigint, n_bad_lines bigint, min_x double, max_x double, min_y double, max_y double",
+            "file_id bigint, n_points bigint, n_bad_lines bigint, "
+            "min_x double, max_x double, min_y double, max_y double",
             ["file_id"],
         )
 
@@ -108,8 +109,13 @@ class SlidingOutliers(FeedJob):
         self.key, self.radius, self.min_neighbors, self.span = key, radius, min_neighbors, span
         point = f"{key} bigint, x double, y double, event_time timestamp_ntz"
         self.history = AppendTable(spark, f"{folder}/history", f"{point}, event_day date", ["event_day"])
+        # With the time among the keys, a filter on it is applied before the latest rows are picked.
         self.flags = KeyedTable(
-            spark, f"{folder}/flags", f"{point}, neighbors bigint, copies bigint", [key, "event_time"], f"neighbors < {min_neighbors}"
+            spark,
+            f"{folder}/flags",
+            f"{point}, neighbors bigint, copies bigint",
+            keys=[key, "event_time"],
+            live=f"neighbors < {min_neighbors}",
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
