@@ -11,10 +11,15 @@ def zoneless(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def epoch_seconds(time: Column) -> Column:
-    """Whole seconds since 1970-01-01, rounded down."""
-    days = F.unix_date(time.cast("date")).cast("long")
-    return days * 86_400 + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+def micros(length: timedelta) -> int:
+    """A length of time in microseconds."""
+    return length // timedelta(microseconds=1)
+
+
+def epoch_micros(time: Column) -> Column:
+    """Microseconds since 1970-01-01."""
+    seconds = (time - zoneless(datetime(1970, 1, 1))).cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("long")
 
 
 def hour_start(time: Column) -> Column:

@@ -11,80 +11,19 @@ however dense the data gets.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.clock import epoch_seconds
-from outskirts.functions.geometry import CELL, bucket, buckets_between, clique_cells, clique_side, squared_distance
-from outskirts.operators.frames import count_rows, first_rows, repeat_rows
-from outskirts.operators.skew import Slicing, largest_groups, sample_rows
+from outskirts.operators.blocks import BlockLayout
+from outskirts.operators.frames import count_rows, repeat_rows
 from outskirts.sources.scratch import materialize
 from outskirts.validation import require_integer
 
-# A block of 3x3 cells is a little over twice the radius wide, so a circle touches at most four blocks.
-BLOCK_CELLS = 3
-# Together these name one slice of one cell of a group exactly.
-_SLICE = ("_cell", "_i", "_slice")
-
-
-class _Layout:
-    """Points placed in cells, and cells in blocks, with the cells that a sample shows to be hot cut into slices."""
-
-    def __init__(self, points: DataFrame, radius: float, by: Sequence[str]):
-        self.points, self.radius, self.by = points, radius, by
-        cell_i, cell_j = clique_cells(radius)
-        block = self._key(bucket(cell_i, BLOCK_CELLS), bucket(cell_j, BLOCK_CELLS))
-        placed = points.select("*", cell_i.alias("_i"), self._key(cell_i, cell_j).alias("_cell"), block.alias("_block"))
-        hot = largest_groups(sample_rows(placed), "_cell", "_block")
-        self.block_slicing = Slicing((block, size) for _, block, size in hot)
-        cell_slicing = Slicing((cell, size) for cell, _, size in hot)
-        self.placed = placed.withColumn("_slice", cell_slicing.one_slice("_cell", points))
-
-    def _key(self, i: Column, j: Column) -> Column:
-        """One number to shuffle and sort by. Close places never share it; distant ones and other groups may."""
-        key = F.shiftleft(i, 32).bitwiseXOR(j)
-        return key.bitwiseXOR(F.xxhash64(*self.by)) if self.by else key
-
-    def mark_crowds(self, cap: int) -> DataFrame:
-        """The placed points, ``_crowded`` if their slice of their cell alone gives them ``cap`` neighbors."""
-        return self.placed.withColumn("_crowded", F.count("*").over(Window.partitionBy(*_SLICE, *self.by)) > cap)
-
-    def sparse_rows(self, marked: DataFrame) -> DataFrame:
-        """The distinct points that are not crowded, with their ``_copies``. Grouping by slice saves a shuffle."""
-        return count_rows(marked.where("NOT _crowded"), "_copies", [*_SLICE, *self.points.columns]).drop(*_SLICE)
-
-    def pairs(self, probes: DataFrame) -> DataFrame:
-        """An equi-join on blocks: each point lies in one, and each probe visits those that its circle touches."""
-        side = clique_side(self.radius)
-        for axis in "xy":
-            ends = (bucket(F.col(axis) + step, side) for step in (-self.radius, self.radius))
-            probes = probes.withColumn(f"_block_{axis}", buckets_between(*ends, BLOCK_CELLS))
-        visits = probes.withColumn("_block", self._key(F.col("_block_x"), F.col("_block_y")))
-        visits = visits.withColumn("_slice", self.block_slicing.every_slice("_block"))
-
-        place = F.col("_block").bitwiseXOR(F.shiftleft("_slice", 48))
-        renamed = [F.col(name).alias(f"other_{name}") for name in self.points.columns]
-        others = self.placed.select(place.alias("_place"), *renamed)
-        distance = squared_distance(*map(F.col, ("x", "y", "other_x", "other_y")))
-        same_group = [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in self.by]
-        close = [F.col("_place") == place, distance < self.radius * self.radius, *same_group]
-        pairs = others.join(visits.hint("merge"), close).withColumn("squared_distance", distance)
-        return pairs.drop("_place", "_block", "_block_x", "_block_y", "_slice")
-
-    def count(self, probes: DataFrame) -> DataFrame:
-        """Add ``neighbors`` to distinct points, and repeat each as often as its ``_copies``."""
-        counted = self.pairs(probes).groupBy(probes.columns).agg((F.count("*") - 1).alias("neighbors"))
-        return repeat_rows(counted, "_copies")
-
 
 def points_within(probes: DataFrame, points: DataFrame, radius: float, by: Sequence[str] = ()) -> DataFrame:
-    """Pair each probe with the points closer than the radius, itself included if it is one of them.
-
-    The point's columns are prefixed ``other_``, and ``squared_distance`` is added.
-    """
-    return _Layout(points, radius, by).pairs(probes)
+    """The distance join: each probe with the ``other_`` points closer than the radius, itself included."""
+    return BlockLayout(points, radius, by).pairs(probes)
 
 
 def neighbor_pairs(points: DataFrame, radius: float) -> DataFrame:
@@ -100,73 +39,28 @@ def neighbor_pairs(points: DataFrame, radius: float) -> DataFrame:
     )
 
 
+def _count(layout: BlockLayout, probes: DataFrame) -> DataFrame:
+    counted = layout.pairs(probes).groupBy(probes.columns).agg((F.count("*") - 1).alias("neighbors"))
+    return repeat_rows(counted, "_copies")
+
+
 def count_neighbors(subset: DataFrame, points: DataFrame, radius: float, by: Sequence[str] = ()) -> DataFrame:
     """Add the full count of ``neighbors`` to a sparse subset of the points."""
-    return _Layout(points, radius, by).count(count_rows(subset, "_copies", subset.columns))
+    return _count(BlockLayout(points, radius, by), count_rows(subset, "_copies", subset.columns))
 
 
 def capped_neighbor_counts(points: DataFrame, radius: float, cap: int, by: Sequence[str] = ()) -> DataFrame:
     """Add ``neighbors``, counted up to ``cap``, to every point."""
     require_integer("cap", cap, at_least=0)
-    layout, limit = _Layout(points, radius, by), F.lit(cap).cast("long")
-    marked = materialize(layout.mark_crowds(cap).drop("_block"))
-    counted = layout.count(layout.sparse_rows(marked)).withColumn("neighbors", F.least("neighbors", limit))
-    return counted.unionByName(marked.where("_crowded").select(*points.columns, limit.alias("neighbors")))
+    layout, limit = BlockLayout(points, radius, by), F.lit(cap).cast("long")
+    marked = materialize(layout.mark_crowds(cap))
+    counted = _count(layout, layout.sparse_rows(marked)).withColumn("neighbors", F.least("neighbors", limit))
+    return counted.unionByName(marked.where("crowded").select(*points.columns, limit.alias("neighbors")))
 
 
 def outliers(points: DataFrame, radius: float, min_neighbors: int, by: Sequence[str] = ()) -> DataFrame:
     """The points with fewer than ``min_neighbors`` neighbors, with their count as ``neighbors``."""
     require_integer("min_neighbors", min_neighbors)
-    layout = _Layout(points, radius, by)
+    layout = BlockLayout(points, radius, by)
     sparse = layout.sparse_rows(layout.mark_crowds(min_neighbors))
-    return layout.count(sparse).where(F.col("neighbors") < min_neighbors)
-
-
-def lacking_predecessors(points: DataFrame, radius: float, min_neighbors: int, span: timedelta) -> DataFrame:
-    """Leave out points that surely have ``min_neighbors`` neighbors in the ``span`` before their ``event_time``.
-
-    Among points that share a small cell and a period, each has all earlier ones as neighbors, so only the
-    first few remain, however many there are.
-    """
-    seconds = int(span.total_seconds())
-    require_integer("span in seconds", seconds, at_least=1)
-    period = bucket(epoch_seconds(F.col("event_time")), seconds).alias("period")
-    placed = points.select("*", *clique_cells(radius), period)
-    # Ordering by all columns keeps the choice among simultaneous points the same in a retried task.
-    order = ["event_time", *(name for name in points.columns if name != "event_time")]
-    return first_rows(placed, max(min_neighbors, 0), order, [*CELL, "period"]).select(points.columns)
-
-
-def count_in_time(
-    probes: DataFrame, points: DataFrame, key: str, radius: float, before: timedelta, after: timedelta
-) -> DataFrame:
-    """Count the ``neighbors`` of distinct probes among the points from ``before`` to ``after`` their time.
-
-    Every probe must be among the points. Points with the same ``key`` are copies of one row; their number is
-    added as ``copies``.
-    """
-    width = (before + after).total_seconds()
-    time = F.col("event_time")
-    ends = {"earliest": time - F.lit(before), "latest": time + F.lit(after)}
-    visits = probes.withColumns(ends).withColumn(
-        "period", buckets_between(*(epoch_seconds(F.col(end)) for end in ends), width)
-    )
-    placed = points.select(key, "x", "y", time, bucket(epoch_seconds(time), width).alias("period"))
-    return (
-        points_within(visits, placed, radius, ["period"])
-        .where(F.col("other_event_time").between(F.col("earliest"), F.col("latest")))
-        .groupBy(probes.columns)
-        .agg(
-            (F.count("*") - 1).alias("neighbors"),
-            F.count_if(F.col(key) == F.col(f"other_{key}")).alias("copies"),
-        )
-    )
-
-
-def outliers_in_time(
-    points: DataFrame, key: str, radius: float, min_neighbors: int, before: timedelta, after: timedelta
-) -> DataFrame:
-    """The outliers when only points from ``before`` to ``after`` a point's ``event_time`` count for it."""
-    probes = lacking_predecessors(points, radius, min_neighbors, before).distinct()
-    counted = count_in_time(probes, points, key, radius, before, after)
-    return repeat_rows(counted.where(F.col("neighbors") < min_neighbors), "copies")
+    return _count(layout, sparse).where(F.col("neighbors") < min_neighbors)

@@ -10,6 +10,7 @@ from outskirts.operators import neighbors, outlier_summaries, sweeps, vectors
 from outskirts.operators.frames import count_rows, stack
 from outskirts.operators.points import usable_points
 from outskirts.operators.tiles import planar
+from outskirts.operators.timed import TimeSpan, outliers_in_time
 from outskirts.queries.inputs import (
     PICKUP_MIN_NEIGHBORS,
     PICKUP_RADIUS,
@@ -84,7 +85,7 @@ def spacetime_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickups with too few neighbors within twelve hours, and whether they have too few at any time."""
     points = pickup_points(spark, data_dir, "pickup_id", "event_time").where(F.col("event_time").isNotNull())
     settings = PICKUP_RADIUS, TIMED_MIN_NEIGHBORS
-    flagged = neighbors.outliers_in_time(points, "pickup_id", *settings, before=HALF_DAY, after=HALF_DAY)
+    flagged = outliers_in_time(points, "pickup_id", *settings, TimeSpan(before=HALF_DAY, after=HALF_DAY))
     marked = outlier_summaries.mark_overall_outliers(flagged, points, *settings, name="at_any_time")
     return marked.select("pickup_id", "neighbors", "at_any_time")
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts.functions.clock import epoch_seconds
+from outskirts.functions.clock import epoch_micros
 from outskirts.queries.inputs import PICKUP_MIN_NEIGHBORS, PICKUP_RADIUS, TIMED_MIN_NEIGHBORS, corpus, pickup_points
 from outskirts.sources.scratch import scratch_folder
 from outskirts.sources.tables import read_table
@@ -18,7 +18,7 @@ SLIDING_SPAN = timedelta(hours=24)
 
 
 def _as_it_arrived(table: DataFrame) -> DataFrame:
-    return replay(table, epoch_seconds(F.col("arrival_time")))
+    return replay(table, epoch_micros(F.col("arrival_time")))
 
 
 def stream_point_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

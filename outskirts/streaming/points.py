@@ -12,8 +12,8 @@ from outskirts.functions.clock import is_on_time
 from outskirts.functions.geometry import CELL
 from outskirts.operators.frames import add_up, count_rows, repeat_rows, stack
 from outskirts.operators.grid import CELL_SIZES_SCHEMA, assign_cells, cell_sizes, outlier_bounds, suspect_probes
-from outskirts.operators.neighbors import count_in_time, lacking_predecessors
 from outskirts.operators.points import extent, usable_points
+from outskirts.operators.timed import TimeSpan, count_in_time, possible_outliers
 from outskirts.plans.cleaning import sort_lines
 from outskirts.sources.batch_tables import AppendTable, KeyedTable
 from outskirts.streaming.feeds import FeedJob, PeriodReports, RunningTotals
@@ -106,7 +106,7 @@ class SlidingOutliers(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, key: str, radius: float, min_neighbors: int, span: timedelta):
         super().__init__(spark, folder)
-        self.key, self.radius, self.min_neighbors, self.span = key, radius, min_neighbors, span
+        self.key, self.radius, self.min_neighbors, self.span = key, radius, min_neighbors, TimeSpan(span)
         point = f"{key} bigint, x double, y double, event_time timestamp_ntz"
         self.history = AppendTable(spark, f"{folder}/history", f"{point}, event_day date", ["event_day"])
         # With the time among the keys, a filter on it is applied before the latest rows are picked.
@@ -128,15 +128,15 @@ class SlidingOutliers(FeedJob):
         first, last = arrived.agg(F.min(F.unix_date(day)), F.max(F.unix_date(day))).first()
         if first is None:
             return
-        reach = -(-self.span // timedelta(days=1))
+        reach = -(-self.span.before // timedelta(days=1))
         flagged = self.flags.read(before=batch).where(F.unix_date(day).between(first, last + reach))
         probes = (
-            stack(flagged, lacking_predecessors(arrived, self.radius, self.min_neighbors, self.span))
+            stack(flagged, possible_outliers(arrived, self.radius, self.min_neighbors, self.span))
             .groupBy(rows.columns)
             .agg((F.count("neighbors") > 0).alias("was_flagged"))
         )
         known = self.history.read().where(F.unix_date("event_day").between(first - reach, last + reach))
-        counted = count_in_time(probes, known, self.key, self.radius, self.span, timedelta(0))
+        counted = count_in_time(probes, known, self.key, self.radius, self.span)
         changes = counted.where(F.col("was_flagged") | (F.col("neighbors") < self.min_neighbors))
         self.flags.upsert(changes.drop("was_flagged"), batch)
 
