@@ -3,9 +3,7 @@
 import argparse
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import groupby
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import CELL_RULES
@@ -15,7 +13,6 @@ from outskirts.plans.outlier_reports import EXACT_LIMIT, exact_report, full_repo
 from outskirts.plans.report_text import corpus_report_text, outlier_report_text
 from outskirts.session import get_session
 from outskirts.sources.scratch import materialize, scratch_scope
-from outskirts.sources.text_files import write_numbered_lines
 from outskirts.validation import require_integer, require_radius
 
 
@@ -74,16 +71,6 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _print_lines(lines: DataFrame) -> None:
-    ordered = lines.orderBy("file_id", "line_no").toLocalIterator()
-    several_files = lines.select("file_id").distinct().count() > 1
-    for file_id, rows in groupby(ordered, key=lambda row: row.file_id):
-        if several_files:
-            print(f"File {file_id}")
-        for row in rows:
-            print(row.text)
-
-
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if a file had bad lines, and 2 for bad arguments or a missing path."""
     parser = build_parser()
@@ -96,7 +83,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         except FileNotFoundError as error:
             parser.error(str(error))
         if output:
-            write_numbered_lines(text(report), output, "text")
+            text(report).write.text(output)
         else:
-            _print_lines(text(report))
+            for line in text(report).toLocalIterator():
+                print(line.text)
         return int("metric" in report.columns and not report.where(F.col("metric") == "bad_lines").isEmpty())

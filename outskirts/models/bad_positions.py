@@ -8,15 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.clock import zoneless
-from outskirts.functions.geometry import CELL
 from outskirts.operators.frames import first_rows
-from outskirts.operators.grid import assign_cells, cell_sizes, neighborhood_totals
 from outskirts.operators.neighbors import capped_neighbor_counts
-from outskirts.operators.skew import lookup_join, salted_join
+from outskirts.operators.skew import lookup_join
 from outskirts.sources.scratch import materialize
 
 MIN_LABELS_PER_CLASS = 10
 REGULARIZATION = 0.01
+EXAMPLES_PER_TASK = 250_000
 # A device starts out with this many imagined normal pickups, so that one stray does not condemn it.
 PRIOR_PICKUPS = 10
 
@@ -31,8 +30,8 @@ def latest_verdicts(reviews: DataFrame) -> DataFrame:
 def position_features(pickups: DataFrame, radius: float, min_neighbors: int) -> DataFrame:
     """One row per ``pickup_id`` with its capped ``neighbors`` and an array of ``features``. No label is used.
 
-    The features are the density close by and a little farther out, how often the device sends outliers, how
-    far the pickup lies from the device's usual area, and whether it is the (0, 0) of a missing fix.
+    The features are the density around the pickup, how often its device sends outliers, how far it lies from the
+    device's usual area, and whether it is the (0, 0) of a missing fix.
     """
     counted = capped_neighbor_counts(pickups.select("pickup_id", "device_id", "x", "y"), radius, min_neighbors + 1)
     counted = materialize(counted.distinct())
@@ -41,13 +40,11 @@ def position_features(pickups: DataFrame, radius: float, min_neighbors: int) ->
         (F.count_if(is_outlier) / (F.count("*") + PRIOR_PICKUPS)).alias("outlier_rate"),
         *(F.avg(F.when(~is_outlier & ~at_origin, F.col(axis))).alias(f"usual_{axis}") for axis in "xy"),
     )
-    rows = salted_join(assign_cells(counted, radius), neighborhood_totals(cell_sizes(counted, radius)), CELL)
-    rows = lookup_join(rows, materialize(devices), ["device_id"], "left")
+    rows = lookup_join(counted, materialize(devices), ["device_id"], "left")
     from_usual = F.hypot(F.col("x") - F.col("usual_x"), F.col("y") - F.col("usual_y")) / radius
     features = F.array(
         F.log1p("neighbors"),
-        1 / F.sqrt("n3"),
-        1 / F.sqrt("n7"),
+        is_outlier.cast("double"),
         F.coalesce("outlier_rate", F.lit(0.0)),
         F.log1p(F.log1p(F.coalesce(from_usual, F.lit(0.0)))),
         from_usual.isNull().cast("double"),
@@ -59,9 +56,12 @@ def position_features(pickups: DataFrame, radius: float, min_neighbors: int) ->
 def _fit_score(training: DataFrame) -> Column:
     """A logistic regression as an expression; with too few labels to learn from, fewer neighbors score higher."""
     is_bad = F.col("is_bad")
-    if min(training.agg(F.count_if(is_bad), F.count_if(~is_bad)).first()) < MIN_LABELS_PER_CLASS:
+    class_sizes = training.agg(F.count_if(is_bad), F.count_if(~is_bad)).first()
+    if min(class_sizes) < MIN_LABELS_PER_CLASS:
         return 1 / (1 + F.col("neighbors"))
     examples = training.select(array_to_vector("features").alias("features"), is_bad.cast("double").alias("label"))
+    # Labels are thinly spread over the pickups, and every step of the fit visits every partition.
+    examples = examples.repartition(2 + sum(class_sizes) // EXAMPLES_PER_TASK)
     model = LogisticRegression(regParam=REGULARIZATION, tol=1e-3).fit(examples)
     margin = sum(F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-margin - model.intercept))

@@ -1,11 +1,12 @@
 """The connected areas where points are normal: as regions of grid cells, or exactly as density clusters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import CELL, clique_cells
 from outskirts.operators.components import connected_components
-from outskirts.operators.neighbors import capped_neighbor_counts, points_within
+from outskirts.operators.frames import stack
+from outskirts.operators.neighbors import outliers, points_within
 from outskirts.operators.points import extent
 from outskirts.operators.skew import salted_join
 from outskirts.operators.stencils import cells_near, square, totals_around
@@ -13,8 +14,8 @@ from outskirts.operators.tile_joins import count_within
 from outskirts.operators.tiles import along_curve, tile_points
 from outskirts.sources.scratch import materialize
 
-# Cells with more distinct positions than this are not joined point by point with each other.
-LIGHT_CELL_SITES = 64
+# Cells with more core points than this are not joined point by point with each other.
+LIGHT_CELL_POINTS = 64
 
 
 def dense_regions(cells: DataFrame, min_neighbors: int) -> DataFrame:
@@ -35,69 +36,62 @@ def dense_regions(cells: DataFrame, min_neighbors: int) -> DataFrame:
     )
 
 
-def _links_between_heavy_cells(sites: DataFrame, cells: DataFrame, radius: float) -> DataFrame:
-    """Link the crowded cells that hold a pair of neighbors, without listing such pairs.
+def _links_between_heavy_cells(cores: DataFrame, pairs: DataFrame, radius: float) -> DataFrame:
+    """Those ``pairs`` of crowded cells that hold two neighbors, found without listing pairs of points.
 
-    Every site that is close to another cell's bounding box asks whether that cell has a site within the
-    radius. Two further coordinates, the target cell's indexes far apart, keep all other cells out of reach.
+    Every position close to the other cell's bounding box asks whether that cell has a point within the radius.
+    Two further coordinates, the target cell's indexes set far apart, keep all other cells out of reach.
     """
-    pairs = cells_near(cells.select("node", *CELL), cells, reach=2).where(F.col("other_node") < F.col("node"))
 
-    def aimed_at(prefix: str):
+    def aimed_at(prefix: str) -> Column:
         return F.array("x", "y", *(F.col(prefix + index) * (2.0 * radius) for index in CELL)).alias("coords")
 
     gap_x, gap_y = (
         F.greatest(F.col(f"other_min_{axis}") - F.col(axis), F.col(axis) - F.col(f"other_max_{axis}"), F.lit(0))
         for axis in "xy"
     )
-    askers = salted_join(sites.drop("node"), pairs, CELL).where(gap_x * gap_x + gap_y * gap_y < radius * radius)
-    probes = materialize(askers.select("node", "other_node", aimed_at("other_")).toDF("id", "tag", "coords"))
+    sites = materialize(cores.select("node", *CELL, "x", "y").distinct())
+    askers = salted_join(sites, pairs, ["node", *CELL]).where(gap_x * gap_x + gap_y * gap_y < radius * radius)
+    probes = askers.select("node", "other_node", aimed_at("other_")).toDF("id", "tag", "coords")
     targets = tile_points(sites.select(F.col("node").alias("id"), aimed_at("")), 4)
     linked = count_within(targets, along_curve(probes, 4), radius, enough=1).where(F.col("found") > 0)
-    return linked.select("id", "tag").toDF("node", "other_node").join(cells.select("node", *CELL), "node")
-
-
-def _cluster_cells(cores: DataFrame, radius: float) -> DataFrame:
-    """The ``cluster_id`` of each cell that holds core points. All of a cell's points are mutual neighbors."""
-    positions = materialize(cores.groupBy(*CELL, "x", "y").agg(F.min("point_id").alias("point_id")))
-    cells = materialize(
-        positions.groupBy(*CELL).agg(F.min("point_id").alias("node"), F.count("*").alias("cell_size"), *extent())
-    )
-    is_heavy = F.col("cell_size") > LIGHT_CELL_SITES
-    sites = materialize(salted_join(positions.drop("point_id"), cells.select(*CELL, "node", "cell_size"), CELL))
-    links = (
-        points_within(sites.where(~is_heavy).drop("cell_size"), sites.select("x", "y", "node"), radius)
-        .where(F.col("node") != F.col("other_node"))
-        .select("node", "other_node", *CELL)
-        .distinct()
-    )
-    if cells.where(is_heavy).count() > 1:
-        heavy_sites = sites.where(is_heavy).drop("cell_size")
-        links = links.unionByName(_links_between_heavy_cells(heavy_sites, cells.where(is_heavy), radius))
-    labeled = cells.join(connected_components(links), "node", "left")
-    return labeled.select(*CELL, F.coalesce("component", "node").alias("cluster_id"))
+    return pairs.join(linked.toDF("node", "other_node", "found"), ["node", "other_node"], "left_semi")
 
 
 def density_clusters(points: DataFrame, radius: float, min_neighbors: int) -> DataFrame:
     """Give each unique ``point_id`` its ``point_role`` and ``cluster_id``, as DBSCAN does.
 
-    Inliers are 'core' points, and chains of neighboring ones form clusters named by their lowest id. An
-    outlier next to core points is a 'border' point of the lowest of their clusters; any other is 'noise'.
-    The graph has a node per cell, not per point (Gan and Tao, "DBSCAN Revisited", SIGMOD 2015).
+    Inliers are 'core' points, and chains of neighboring ones form clusters named by their lowest id. An outlier
+    next to core points is a 'border' point of the lowest of their clusters; any other is 'noise'. All points of a
+    small cell are neighbors, so the graph needs only one node per cell, named by its lowest core point (Gan and
+    Tao, "DBSCAN Revisited", SIGMOD 2015).
     """
-    cap = max(min_neighbors, 0)
-    counted = materialize(capped_neighbor_counts(points.select("point_id", "x", "y"), radius, cap))
-    is_core = F.col("neighbors") >= min_neighbors
-    cores = counted.where(is_core).select("point_id", "x", "y", *clique_cells(radius))
-    members = materialize(salted_join(cores, _cluster_cells(cores, radius), CELL).drop(*CELL))
-
-    others = counted.where(~is_core).drop("neighbors")
-    borders = (
-        points_within(others, members.drop("point_id"), radius)
-        .groupBy("point_id")
-        .agg(F.min("other_cluster_id").alias("cluster_id"))
+    points = points.select("point_id", "x", "y")
+    others = materialize(outliers(points, radius, min_neighbors).drop("neighbors"))
+    cores = points.join(others, "point_id", "left_anti").select("*", *clique_cells(radius))
+    cells = cores.groupBy(*CELL).agg(
+        F.min("point_id").alias("node"), (F.count("*") > LIGHT_CELL_POINTS).alias("heavy"), *extent()
     )
+    cells = materialize(cells)
+    cores = materialize(salted_join(cores, cells.select(*CELL, "node", "heavy"), CELL))
+
+    # One join finds the cells next to each light cell and, in the rows that have no cell, next to each outlier.
+    probes = stack(cores.where("NOT heavy").select("node", "x", "y", *CELL), others.toDF("node", "x", "y"))
+    touching = points_within(probes, cores.select("node", "x", "y"), radius).where("node != other_node")
+    touching = materialize(touching.select("node", "other_node", *CELL).distinct())
+    links = touching.where(F.col("cell_i").isNotNull())
+    heavy = cells.where("heavy")
+    heavy_pairs = cells_near(heavy.select("node", *CELL), heavy, reach=2).where("other_node < node")
+    if not heavy_pairs.isEmpty():
+        links = stack(links, _links_between_heavy_cells(cores.where("heavy"), heavy_pairs, radius))
+    components = connected_components(links)
+
+    reached = touching.where(F.col("cell_i").isNull()).select("node", "other_node").toDF("point_id", "node")
+    cluster = F.coalesce("component", "node")
+    borders = reached.join(components, "node", "left").groupBy("point_id").agg(F.min(cluster).alias("cluster_id"))
     role = F.when(F.col("cluster_id").isNull(), "noise").otherwise("border")
-    return members.select("point_id", F.lit("core").alias("point_role"), "cluster_id").unionByName(
-        others.join(borders, "point_id", "left").select("point_id", role.alias("point_role"), "cluster_id")
+    members = salted_join(cores.select("point_id", "node"), components, ["node"], "left")
+    return stack(
+        members.select("point_id", F.lit("core").alias("point_role"), cluster.alias("cluster_id")),
+        others.join(borders, "point_id", "left").select("point_id", role.alias("point_role"), "cluster_id"),
     )

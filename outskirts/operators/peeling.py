@@ -3,14 +3,15 @@
 A thin trail loses one point from each end per wave, so there can be thousands of waves, far too many to run
 as Spark jobs. Instead each patch of the map runs all its waves in one task, assuming that points outside it
 stay unless told when they go. Patches then exchange the removals along their edges, and those with news run
-again. A point's wave can only move earlier, and once nothing moves the waves are the true ones.
+again. A point's wave can only move earlier, and once nothing moves the waves are the true ones. Patches overlap
+a little, so that short chains across an edge cause no news.
 """
 
 import heapq
 from collections import defaultdict
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import CELL, bucket, buckets_between, clique_cells
@@ -20,9 +21,10 @@ from outskirts.operators.skew import salted_join
 from outskirts.sources.scratch import materialize
 from outskirts.validation import require_integer
 
-PATCH_RADII = 128
+PATCH_RADII = 192
+OVERLAP_RADII = 10
 _PATCH = ["patch_x", "patch_y"]
-_REMOVAL_SCHEMA = "point_id bigint, x double, y double, removed_in bigint"
+_REMOVAL_SCHEMA = "patch_x bigint, patch_y bigint, point_id bigint, x double, y double, removed_in bigint"
 
 
 def _peel_patch(points: pa.Table, notices: pa.Table) -> pa.Table:
@@ -43,7 +45,7 @@ def _peel_patch(points: pa.Table, notices: pa.Table) -> pa.Table:
             if spare[row] == -1:
                 waves[row] = wave + 1
                 heapq.heappush(removals, (wave + 1, ids[row]))
-    removed = points.select(["point_id", "x", "y"]).take(pa.array(list(waves), pa.int64()))
+    removed = points.select([*_PATCH, "point_id", "x", "y"]).take(pa.array(list(waves), pa.int64()))
     return removed.append_column("removed_in", pa.array(list(waves.values()), pa.int64()))
 
 
@@ -72,29 +74,35 @@ def _points_at_risk(points: DataFrame, radius: float, min_neighbors: int) -> Dat
 def peel_outliers(points: DataFrame, radius: float, min_neighbors: int) -> DataFrame:
     """Give each unique ``point_id`` the wave, from 1, that it is ``removed_in``, or null if it stays."""
     require_integer("min_neighbors", min_neighbors)
-    side = PATCH_RADII * radius
-    home = {patch: bucket(F.col(axis), side) for patch, axis in zip(_PATCH, "xy")}
-    at_risk = materialize(_points_at_risk(points, radius, min_neighbors).withColumns(home))
+    side, overlap = PATCH_RADII * radius, OVERLAP_RADII * radius
 
-    def notices_of(removed: DataFrame) -> DataFrame:
+    def copy_to_patches(rows: DataFrame, margin: float) -> DataFrame:
         for patch, axis in zip(_PATCH, "xy"):
-            removed = removed.withColumn(patch, buckets_between(F.col(axis) - radius, F.col(axis) + radius, side))
-        abroad = (F.col("patch_x") != home["patch_x"]) | (F.col("patch_y") != home["patch_y"])
-        return removed.where(abroad).select(*_PATCH, "point_id", "removed_in")
+            rows = rows.withColumn(patch, buckets_between(F.col(axis) - margin, F.col(axis) + margin, side))
+        return rows
 
+    def lies_within(margin: float) -> Column:
+        on_x, on_y = (
+            F.col(patch).between(bucket(F.col(axis) - margin, side), bucket(F.col(axis) + margin, side))
+            for patch, axis in zip(_PATCH, "xy")
+        )
+        return on_x & on_y
+
+    at_risk = materialize(copy_to_patches(_points_at_risk(points, radius, min_neighbors), overlap))
     notices = points.sparkSession.range(0).select(["id"] * 4).toDF(*_PATCH, "point_id", "removed_in")
-    inputs, passes = (at_risk, notices), []
+    due_points, due_notices, passes = at_risk, notices, []
     while True:
-        patches = inputs[0].groupBy(_PATCH).cogroup(inputs[1].groupBy(_PATCH))
-        passes.append(materialize(patches.applyInArrow(_peel_patch, _REMOVAL_SCHEMA)))
+        patches = due_points.groupBy(_PATCH).cogroup(due_notices.groupBy(_PATCH))
+        passes.append(materialize(patches.applyInArrow(_peel_patch, _REMOVAL_SCHEMA).where(lies_within(0))))
+        sent = copy_to_patches(passes[-1], overlap + 2 * radius).where(~lies_within(overlap))
         notices = materialize(
-            stack(notices.withColumn("known", F.col("removed_in")), notices_of(passes[-1]))
+            stack(notices.withColumn("known", F.col("removed_in")), sent)
             .groupBy(*_PATCH, "point_id")
             .agg(F.min("removed_in").alias("removed_in"), F.min("known").alias("known"))
         )
         with_news = notices.where(~F.col("known").eqNullSafe(F.col("removed_in"))).select(_PATCH)
-        if with_news.count() == 0:
+        if with_news.isEmpty():
             break
-        inputs = [table.join(with_news, _PATCH, "left_semi") for table in (at_risk, notices)]
+        due_points, due_notices = (table.join(with_news, _PATCH, "left_semi") for table in (at_risk, notices))
     waves = stack(*passes).groupBy("point_id").agg(F.min("removed_in").alias("removed_in"))
     return points.select("point_id").join(waves, "point_id", "left")

@@ -45,21 +45,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A null line gets neither.
     """
     line = F.col("raw_line")
-    numbers = lines.withColumns(
-        {
-            "x": F.substring_index(line, ",", 1).try_cast("double"),
-            "y": F.substring_index(line, ",", -1).try_cast("double"),
-        }
-    )
+    fields = [F.substring_index(line, ",", side).try_cast("double").alias(axis) for axis, side in (("x", 1), ("y", -1))]
+    # Filters cannot be pushed through a generator, so each line is matched and converted only once.
+    numbers = lines.select("*", F.inline(F.array(F.when(is_decimal_pair(line), F.struct(*fields)))))
     fault = (
-        F.when(is_decimal_pair(line), F.when(~has_position(), "out_of_range"))
+        F.when(has_position() | line.isNull(), None)
+        .when(F.col("x").isNotNull(), "out_of_range")
         .when(is_blank(line), "blank")
         .when(F.regexp_count(line, F.lit(",")) != 1, "wrong_fields")
-        .when(line.isNotNull(), "bad_number")
-    )
-    return numbers.withColumn("fault", fault).withColumns(
-        {axis: F.when(F.col("fault").isNull(), F.col(axis)) for axis in "xy"}
+        .otherwise("bad_number")
     )
+    return numbers.withColumns({**{axis: F.when(has_position(), F.col(axis)) for axis in "xy"}, "fault": fault})
 
 
 def parse_points(lines: DataFrame) -> DataFrame:

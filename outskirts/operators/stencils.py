@@ -39,6 +39,11 @@ def _copy_to_patches(cells: DataFrame, reach: int, bits: int) -> DataFrame:
     return cells
 
 
+def _lies_in(index: Column, patch: str) -> Column:
+    # A plain equality would push a null check into the cell counts, and other uses could no longer share them.
+    return F.shiftright(index, PATCH_BITS).eqNullSafe(F.col(patch))
+
+
 def summarize_around(
     cells: DataFrame,
     reach: int,
@@ -53,18 +58,20 @@ def summarize_around(
     with a narrow margin around each patch, and are only multiplied after that.
     """
     patches = _copy_to_patches(cells.select(*by, *CELL, "cell_size"), reach, PATCH_BITS)
+    # Partitioning by a hash lets the steps below reuse the shuffle even where a group is named by a double.
+    patches = patches.withColumn("share", F.hash(*by, *_PATCH)).repartition("share")
+    patch = ["share", *_PATCH, *by]
     center_j = F.col("cell_j") - F.col("dj")
     strips = (
-        patches.repartition(*by, *_PATCH)
-        .withColumn("dj", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
-        .where(F.shiftright(center_j, PATCH_BITS) == F.col("patch_j"))
-        .groupBy(*by, *_PATCH, "cell_i", center_j.alias("cell_j"))
+        patches.withColumn("dj", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+        .where(_lies_in(center_j, "patch_j"))
+        .groupBy(*patch, "cell_i", center_j.alias("cell_j"))
         .agg(F.max(F.when(F.col("dj") == 0, F.col("cell_size"))).alias("own_size"), *along_j)
     )
-    summaries = along_i(Window.partitionBy("cell_j", *_PATCH, *by).orderBy("cell_i"))
+    summaries = along_i(Window.partitionBy("cell_j", *patch).orderBy("cell_i"))
     return (
         strips.withColumns(summaries)
-        .where(F.col("own_size").isNotNull() & (F.shiftright("cell_i", PATCH_BITS) == F.col("patch_i")))
+        .where(F.col("own_size").isNotNull() & _lies_in(F.col("cell_i"), "patch_i"))
         .select(*by, *CELL, F.col("own_size").alias("cell_size"), *summaries)
     )
 

@@ -51,16 +51,15 @@ def possible_outliers(points: DataFrame, radius: float, min_neighbors: int, span
     layout = BlockLayout(_with_micros(points), radius)
     # Ordering by all columns keeps the choice among simultaneous points the same in a retried task.
     order = ["micros", *points.columns]
-    in_turn, time = layout.vicinity().orderBy(order), F.col("micros")
+    time, ahead = F.col("micros"), GLANCES * span.after // (span.before + span.after)
+    next_in_time = layout.vicinity().orderBy(order).rowsBetween(ahead - GLANCES, ahead)
 
-    def is_neighbor(steps_back: int) -> Column:
-        x, y, other_time = (F.lag(name, steps_back).over(in_turn) for name in ("x", "y", "micros"))
-        close = squared_distance(F.col("x"), F.col("y"), x, y) < radius * radius
-        return F.when(close & other_time.between(*span.ends(time)), 1).otherwise(0)
+    def is_close(other: Column) -> Column:
+        in_space = squared_distance(F.col("x"), F.col("y"), other.x, other.y) < radius * radius
+        return in_space & other.micros.between(*span.ends(time))
 
-    ahead = GLANCES * span.after // (span.before + span.after)
-    seen = sum(is_neighbor(step) for step in range(-ahead, GLANCES - ahead + 1) if step)
-    short = layout.placed.withColumn("seen", seen).where(F.col("seen") < min_neighbors)
+    seen = F.filter(F.collect_list(F.struct("x", "y", time)).over(next_in_time), is_close)
+    short = layout.placed.withColumn("seen", F.array_size(seen)).where(F.col("seen") <= min_neighbors)
     placed = short.select(*order, *clique_cells(radius), _period(time, span.before).alias("period"))
     return first_rows(placed, max(min_neighbors, 0), order, [*CELL, "period"]).select(points.columns)
 

@@ -1,12 +1,14 @@
-"""Reports as lines of text for people to read: rows of ``file_id``, ``line_no`` to sort by, and ``text``."""
+"""Reports as lines of text for people to read: one column ``text``, sorted in the order of printing."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.parsing import format_decimal
+from outskirts.operators.frames import stack
 
 # The wording of each metric of an outlier report, in the order of printing, and the columns that fill it in.
 OUTLIER_LINES = {
+    "heading": ("File %s", ["file_id"]),
     "bad_lines": ("Number of bad lines = %s", ["n"]),
     "points": ("Number of points = %s", ["n"]),
     "outliers": ("Number of outliers = %s", ["n"]),
@@ -29,19 +31,20 @@ def _with_printed_doubles(report: DataFrame) -> DataFrame:
 
 
 def outlier_report_text(report: DataFrame) -> DataFrame:
-    """One line for each row of any of the outlier reports."""
-    metric = F.col("metric")
+    """One line for each row of a stored outlier report, under a heading for each file if there are several."""
+    files = report.select("file_id").distinct()
+    several = report.agg(F.min("file_id") < F.max("file_id")).scalar()
+    rows = stack(files.where(several).withColumn("metric", F.lit("heading")), _with_printed_doubles(report))
     wordings = [
-        F.when(metric == name, F.format_string(wording, *columns))
-        for name, (wording, columns) in OUTLIER_LINES.items()
+        F.when(F.col("metric") == metric, F.format_string(wording, *columns))
+        for metric, (wording, columns) in OUTLIER_LINES.items()
         if set(columns) <= set(report.columns)
     ]
-    line_no = F.struct(F.array_position(F.lit(list(OUTLIER_LINES)), metric).alias("section"), "place")
-    text = F.coalesce(*wordings)
-    return _with_printed_doubles(report).select("file_id", line_no.alias("line_no"), text.alias("text"))
+    section = F.array_position(F.lit(list(OUTLIER_LINES)), F.col("metric"))
+    return rows.orderBy("file_id", section, "place").select(F.coalesce(*wordings).alias("text"))
 
 
 def corpus_report_text(report: DataFrame) -> DataFrame:
     """One line for each column of a corpus report."""
     lines = F.array(*(F.format_string(wording, name) for name, wording in CORPUS_LINES.items()))
-    return _with_printed_doubles(report).select(F.lit(0).alias("file_id"), F.posexplode(lines).alias("line_no", "text"))
+    return _with_printed_doubles(report).select(F.explode(lines).alias("text"))

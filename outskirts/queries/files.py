@@ -12,7 +12,7 @@ from outskirts.plans.run_queue import work_through_queue
 from outskirts.queries.inputs import PICKUP_MIN_NEIGHBORS, PICKUP_RADIUS, SHORT_LIST, plane_points
 from outskirts.sources.scratch import materialize, scratch_folder
 from outskirts.sources.tables import read_table
-from outskirts.sources.text_files import read_documents, write_documents, write_numbered_lines
+from outskirts.sources.text_files import read_documents, write_documents, write_point_lines
 
 EXPORT_FILES = 8
 MIN_PARTITIONS = 8
@@ -24,7 +24,7 @@ def _partitions(spark: SparkSession) -> int:
 
 def _as_point_files(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "point-files")
-    write_numbered_lines(read_table(spark, data_dir, "point_lines"), folder, "raw_line")
+    write_point_lines(read_table(spark, data_dir, "point_lines"), folder)
     return folder
 
 
@@ -36,7 +36,7 @@ def _as_document_files(spark: SparkSession, data_dir: str, table: str) -> str:
 
 def _deliver(report: DataFrame, as_text: Callable[[DataFrame], DataFrame]) -> DataFrame:
     report = materialize(report)
-    write_numbered_lines(as_text(report), scratch_folder(report.sparkSession, "report"), "text")
+    as_text(report).write.text(scratch_folder(report.sparkSession, "report"))
     return report
 
 

@@ -21,6 +21,10 @@ def _as_it_arrived(table: DataFrame) -> DataFrame:
     return replay(table, epoch_micros(F.col("arrival_time")))
 
 
+def _pickup_feed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return _as_it_arrived(read_table(spark, data_dir, "pickups").select(*columns, "x", "y", "arrival_time"))
+
+
 def stream_point_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's running totals after its lines have been sorted into points and quarantine."""
     job = PointIntake(spark, scratch_folder(spark, "intake"))
@@ -30,20 +34,20 @@ def stream_point_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cell_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell sizes of the pickup feed, with redelivered rows counted once."""
     job = LiveCellSizes(spark, scratch_folder(spark, "cell-sizes"), "pickup_id", PICKUP_RADIUS)
-    return job.catch_up(_as_it_arrived(read_table(spark, data_dir, "pickups")))
+    return job.catch_up(_pickup_feed(spark, data_dir, "pickup_id"))
 
 
 def stream_daily_outlier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid's outlier bounds for each day, from the pickups that came within an hour."""
     job = DailyOutlierBounds(spark, scratch_folder(spark, "daily"), PICKUP_RADIUS, TIMED_MIN_NEIGHBORS, ALLOWED_DELAY)
-    return job.catch_up(_as_it_arrived(read_table(spark, data_dir, "pickups")))
+    return job.catch_up(_pickup_feed(spark, data_dir, "event_time"))
 
 
 def stream_sliding_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickups with too few neighbors in the 24 hours up to them, late rows counted in full."""
     folder = scratch_folder(spark, "sliding")
     job = SlidingOutliers(spark, folder, "pickup_id", PICKUP_RADIUS, TIMED_MIN_NEIGHBORS, SLIDING_SPAN)
-    return job.catch_up(_as_it_arrived(read_table(spark, data_dir, "pickups")))
+    return job.catch_up(_pickup_feed(spark, data_dir, "pickup_id", "event_time"))
 
 
 def stream_probe_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,18 @@ from pyspark.sql import SparkSession
 
 # SQL settings, applied only where the cluster or the caller has not chosen a value.
 SUGGESTED_SETTINGS = {
-    # Choose hash joins from measured sizes. Estimates made before an explode are far too low.
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    # Skip the sorts of a join when one side's partitions measure small enough to hash.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Shuffled cells and points are small but costly to process, so keep their partitions apart for longer.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """True if the session has no executors on other machines."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def get_session(
     app_name: str = "outskirts", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
@@ -23,7 +27,11 @@ def get_session(
     if master:
         conf.setMaster(master)
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    for key, value in SUGGESTED_SETTINGS.items():
+    suggested = dict(SUGGESTED_SETTINGS)
+    if runs_locally(spark):
+        suggested["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        suggested["spark.sql.files.openCostInBytes"] = "128k"
+    for key, value in suggested.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from outskirts.session import runs_locally
 from outskirts.sources.filesystem import resolve
 
 _folders_made: ContextVar[list[str] | None] = ContextVar("folders_made", default=None)
@@ -18,7 +19,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not runs_locally(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="outskirts-"))
     return context.getCheckpointDir()

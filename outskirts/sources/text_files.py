@@ -66,13 +66,13 @@ def read_point_lines(spark: SparkSession, path: str) -> DataFrame:
     return stack(lines, spark.range(1, numPartitions=1).toDF("file_id"))
 
 
-def write_numbered_lines(lines: DataFrame, path: str, text: str) -> None:
-    """Write column ``text`` into a new folder, each ``file_id`` in a subfolder in order of ``line_no``.
+def write_point_lines(lines: DataFrame, path: str) -> None:
+    """Write every ``raw_line`` into a new folder, each ``file_id`` in a subfolder in order of ``line_no``.
 
     Lines are shared out in ranges, so a large file is written by many tasks as consecutive parts.
     """
     order = ["file_id", "line_no"]
     ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
     # A line break would split the line, and a byte order mark could vanish and make a bad line good.
-    one_line = F.regexp_replace(text, f"[\r\n{BYTE_ORDER_MARK}]", "\N{REPLACEMENT CHARACTER}")
+    one_line = F.regexp_replace("raw_line", f"[\r\n{BYTE_ORDER_MARK}]", "\N{REPLACEMENT CHARACTER}")
     ordered.select("file_id", one_line).write.partitionBy("file_id").text(path)

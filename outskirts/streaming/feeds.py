@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from outskirts.operators.frames import split_in_order
 from outskirts.sources.batch_tables import AppendTable, KeyedTable
-from outskirts.sources.filesystem import matching_paths
+from outskirts.sources.filesystem import stored_bytes
 from outskirts.sources.scratch import scratch_folder, scratch_scope
 
 
@@ -18,8 +18,9 @@ def replay(table: DataFrame, position: Column, deliveries: int = 3) -> DataFrame
     inbox = scratch_folder(spark, "inbox")
     for delivery in split_in_order(table, position, deliveries):
         delivery.write.mode("append").parquet(inbox)
-    files_per_batch = -(-len(matching_paths(spark, f"{inbox}/*.parquet")) // deliveries)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    # The margin keeps a delivery that is a little larger than the others in one batch.
+    batch_bytes = int(1.15 * stored_bytes(spark, inbox) / deliveries)
+    return spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
 
 
 class FeedJob(ABC):

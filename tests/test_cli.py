@@ -71,7 +71,7 @@ def test_the_word_report_can_be_written_to_a_folder(run, tmp_path, partitions, s
     (tmp_path / "documents.txt").write_text("to be or\n\nnot to be\n")
     options = "--strategy", strategy, "--output", tmp_path / "out"
     assert run("words", partitions, tmp_path / "documents.txt", *options) == []
-    assert "".join(part.read_text() for part in sorted(tmp_path.glob("out/*/part-*"))).splitlines() == [
+    assert "".join(part.read_text() for part in sorted(tmp_path.glob("out/part-*"))).splitlines() == [
         "Number of documents = 3",
         "Number of distinct words in the documents = 5",
         "Average word length = 1.8",

@@ -42,7 +42,7 @@ def test_components_across_many_levels_of_patches(spark, monkeypatch):
 
 
 def test_crowded_cells_are_linked_only_by_a_true_pair(spark, monkeypatch, tiny_slices):
-    monkeypatch.setattr(clusters, "LIGHT_CELL_SITES", 3)
+    monkeypatch.setattr(clusters, "LIGHT_CELL_POINTS", 3)
     rng = np.random.default_rng(0)
     positions = rng.uniform(-6, 6, (70, 2)).repeat(12, axis=0) + rng.uniform(0, 0.08, (840, 2))
     found = clusters.density_clusters(points_frame(spark, positions), 1.0, 3)

@@ -44,8 +44,9 @@ def test_line_order_survives_many_parts_and_splits(spark, tmp_path):
     fine_grained = spark.newSession()
     fine_grained.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     fine_grained.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    lines = fine_grained.range(3000).selectExpr("least(id % 5, 1) AS file_id", "id AS line_no", "string(id) AS text")
-    text_files.write_numbered_lines(lines.repartition(4), str(tmp_path / "files"), "text")
+    lines = fine_grained.range(3000).selectExpr("least(id % 5, 1)", "id", "string(id) AS text")
+    lines = lines.toDF("file_id", "line_no", "raw_line")
+    text_files.write_point_lines(lines.repartition(4), str(tmp_path / "files"))
     assert len(list(tmp_path.glob("files/file_id=1/part-*"))) > 1
     read = text_files.read_point_lines(fine_grained, str(tmp_path / "files")).orderBy("file_id", "line_order")
     assert [int(row.raw_line) for row in read.collect()] == sorted(range(3000), key=lambda n: n % 5 > 0)
