@@ -36,7 +36,7 @@ ARGUMENTS = {
     "radius": {"metavar": "D", "type": _checked(float, require_radius), "help": "closer points are neighbors"},
     "min_neighbors": {"metavar": "M", "type": int, "help": "a point with fewer neighbors is an outlier"},
     "limit": {"metavar": "K", "type": _count("the list length", 0), "help": "how many outliers and cells to list"},
-    "partitions": {"metavar": "L", "type": _count("the partition count", 1), "help": "how many partitions to use"},
+    "partitions": {"metavar": "L", "type": _count("the partition count", 1), "help": "partitions to use at least"},
 }
 
 

@@ -18,8 +18,7 @@ def micros(length: timedelta) -> int:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970-01-01."""
-    seconds = (time - zoneless(datetime(1970, 1, 1))).cast("decimal(20,6)")
-    return (seconds * 1_000_000).cast("long")
+    return F.call_function("div", time - zoneless(datetime(1970, 1, 1)), F.lit(timedelta(microseconds=1)))
 
 
 def hour_start(time: Column) -> Column:

@@ -16,4 +16,5 @@ def distinct_tokens(text: Column | str = "text") -> Column:
 
 def token_count(text: Column | str = "text") -> Column:
     """The number of tokens, which is 0 for null text."""
-    return F.coalesce(F.array_size(split_tokens(text)), F.lit(0)).cast("long")
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    return F.coalesce(spaces + 1, F.lit(0)).cast("long")

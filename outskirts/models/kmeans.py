@@ -13,9 +13,9 @@ SEED_SAMPLE_PER_CLUSTER = 32
 
 
 def _seed_centers(vectors: DataFrame, dims: int, clusters: int, seed: int) -> np.ndarray:
-    """Starting centers: from a small sample of distinct vectors, each time the one that helps it most."""
-    drawn = vectors.select("coords").distinct().orderBy(F.xxhash64("coords", F.lit(seed)))
-    sample = to_matrix(drawn.limit(SEED_SAMPLE_PER_CLUSTER * clusters).toArrow()["coords"].combine_chunks(), dims)
+    """Starting centers: from a small sample, each time the one that helps it most."""
+    drawn = vectors.orderBy(F.xxhash64("id", F.lit(seed))).limit(SEED_SAMPLE_PER_CLUSTER * clusters)
+    sample = to_matrix(drawn.toArrow()["coords"].combine_chunks(), dims)
     between = squared_distances(sample, sample)
     chosen, nearest = [], np.full(len(between), np.inf)
     while len(chosen) < min(clusters, len(between)):

@@ -30,8 +30,7 @@ class BlockLayout:
         placed = points.select("*", i.alias("_i"), cell.alias("_cell"), block.alias("_block"))
         hot = largest_groups(sample_rows(placed), "_cell", "_block")
         self._block_slicing = Slicing((block, size) for _, block, size in hot)
-        cell_slicing = Slicing((cell, size) for cell, _, size in hot)
-        self.placed = placed.withColumn("_slice", cell_slicing.one_slice("_cell", points))
+        self.placed = Slicing((cell, size) for cell, _, size in hot).deal(placed, "_cell")
 
     def _key(self, i: Column, j: Column) -> Column:
         """One number to shuffle and sort by. Close places never share it; distant ones and other groups may."""
@@ -48,8 +47,12 @@ class BlockLayout:
         return self.placed.select(*self.columns, *_SLICE, crowded.alias("crowded"))
 
     def sparse_rows(self, marked: DataFrame) -> DataFrame:
-        """The distinct points that are not crowded, with their ``_copies``. Grouping by slice saves a shuffle."""
-        return count_rows(marked.where("NOT crowded"), "_copies", [*_SLICE, *self.columns]).drop(*_SLICE)
+        """The points that are not crowded as distinct rows, with the number of their ``_copies``.
+
+        Grouping within slices needs no shuffle. Copies in different slices stay apart by their ``_home``.
+        """
+        sparse = count_rows(marked.where("NOT crowded"), "_copies", [*_SLICE, *self.columns])
+        return sparse.select(*self.columns, "_copies", F.col("_slice").alias("_home"))
 
     def pairs(self, probes: DataFrame) -> DataFrame:
         """Pair each probe with the points closer than the radius, itself included if it is one of them.
@@ -62,7 +65,7 @@ class BlockLayout:
             ends = (bucket(F.col(axis) + step, side) for step in (-self.radius, self.radius))
             probes = probes.withColumn(f"_block_{axis}", buckets_between(*ends, BLOCK_CELLS))
         visits = probes.withColumn("_block", self._key(F.col("_block_x"), F.col("_block_y")))
-        visits = visits.withColumn("_slice", self._block_slicing.every_slice("_block"))
+        visits = self._block_slicing.copy(visits, "_block")
 
         place = F.col("_block").bitwiseXOR(F.shiftleft("_slice", 48))
         renamed = [F.col(name).alias(f"other_{name}") for name in self.columns]

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from outskirts.functions.aggregates import total
 from outskirts.validation import require_integer
 
+_SPAN_BITS = 20
+
 
 def spread(rows: DataFrame, partitions: int | None = None, cache: bool = False) -> DataFrame:
     """The same rows, dealt evenly over partitions (one per core by default) and optionally cached."""
@@ -19,6 +21,12 @@ def spread(rows: DataFrame, partitions: int | None = None, cache: bool = False)
     return dealt.persist() if cache else dealt
 
 
+def spread_at_least(scan: DataFrame, partitions: int) -> DataFrame:
+    """Deal the rows of a file scan over ``partitions``, unless it has that many splits and needs no shuffle."""
+    require_integer("partitions", partitions, at_least=1)
+    return scan if scan.rdd.getNumPartitions() >= partitions else spread(scan, partitions)
+
+
 def count_rows(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
     """The number of rows, repeats included, of each group or of the whole table."""
     return rows.groupBy(*by).agg(F.count("*").alias(name))
@@ -73,11 +81,22 @@ def first_rows(
     return leading(rows, *by).withColumn("place", F.col("place").cast("long"))
 
 
-def split_in_order(rows: DataFrame, position: Column, parts: int) -> list[DataFrame]:
-    """Cut a table into consecutive parts of about equal size along a non-null whole number."""
+def running_total(rows: DataFrame, position: str, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` up to each row's unique whole-number ``position``, without using a single task."""
+    spans = rows.withColumn("_span", F.shiftright(position, _SPAN_BITS))
+    earlier = F.sum(value).over(Window.orderBy("_span")) - F.col(value)
+    offsets = add_up(spans.select("_span", value), by=["_span"]).select("_span", earlier.alias(name))
+    within = F.sum(value).over(Window.partitionBy("_span").orderBy(position))
+    return spans.join(offsets, "_span").select(*rows.columns, (F.col(name) + within).alias(name))
+
+
+def split_in_order(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
+    """Cut a table into consecutive parts of about equal size along a non-null number or time."""
     require_integer("parts", parts, at_least=2)
-    cuts = rows.agg(F.percentile_approx(position, [part / parts for part in range(1, parts)], 100)).first()[0]
-    cuts = cuts or [0] * (parts - 1)
-    starts = [F.lit(True), *(position > cut for cut in cuts)]
-    ends = [*(position <= cut for cut in cuts), F.lit(True)]
+    quantiles = F.percentile_approx(column, [part / parts for part in range(1, parts)], 100)
+    # As text, a time passes through Python untouched by any time zone.
+    texts = rows.agg(quantiles.cast("array<string>")).first()[0] or [None] * (parts - 1)
+    cuts = [F.lit(text).cast(rows.schema[column].dataType) for text in texts]
+    starts = [F.lit(True), *(F.col(column) > cut for cut in cuts)]
+    ends = [*(F.col(column) <= cut for cut in cuts), F.lit(True)]
     return [rows.where(start & end) for start, end in zip(starts, ends)]

@@ -24,7 +24,7 @@ from outskirts.functions.geometry import (
 )
 from outskirts.operators.frames import add_up, count_rows, first_rows, settings_table
 from outskirts.operators.skew import salted_join
-from outskirts.operators.stencils import cells_near, square, summarize_around, totals_around
+from outskirts.operators.stencils import cells_near, patches_around, square, summarize_around, totals_around
 from outskirts.validation import require_integer
 
 CELL_SIZES_SCHEMA = "cell_i bigint, cell_j bigint, cell_size bigint"
@@ -96,7 +96,7 @@ def suspect_probes(probes: DataFrame, cells: DataFrame, radius: float, min_neigh
     placed = assign_cells(probes, radius)
     touching = F.greatest(*(F.abs(F.col(index) - F.col(f"other_{index}")) for index in CELL)) <= 1
     suspect = (
-        cells_near(placed.select(*CELL).distinct(), cells, reach=3, how="left")
+        cells_near(placed.select(*CELL).distinct(), patches_around(placed, cells, reach=3), reach=3, how="left")
         .groupBy(*CELL)
         .agg((total("other_cell_size", touching) + 1).alias("n3"), (total("other_cell_size") + 1).alias("n7"))
         .withColumn("cell_class", cell_class(F.col("n3"), F.col("n7"), min_neighbors))

@@ -41,7 +41,7 @@ def neighbor_pairs(points: DataFrame, radius: float) -> DataFrame:
 
 def _count(layout: BlockLayout, probes: DataFrame) -> DataFrame:
     counted = layout.pairs(probes).groupBy(probes.columns).agg((F.count("*") - 1).alias("neighbors"))
-    return repeat_rows(counted, "_copies")
+    return repeat_rows(counted, "_copies").drop("_home")
 
 
 def count_neighbors(subset: DataFrame, points: DataFrame, radius: float, by: Sequence[str] = ()) -> DataFrame:

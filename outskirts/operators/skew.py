@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_ROWS = 50_000
+SLICE_ROWS = 25_000
 SAMPLE_RATE = 0.002
 MAX_SLICES = 4**7
 # A key outside the largest 10,000 holds under 0.01% of the rows, and is processed whole.
@@ -25,6 +25,17 @@ def sample_rows(rows: DataFrame) -> DataFrame:
     return rows.sample(SAMPLE_RATE, seed=0)
 
 
+def number_rows(rows: DataFrame, name: str, among: Column | None = None) -> DataFrame:
+    """Add a unique number that is safe to shuffle by, for all rows or those that meet the condition ``among``.
+
+    A task that is retried may get its rows in another order. Sorting them first, as Spark does before it deals rows
+    out, gives the same numbers again; with a random salt, a lost executor could drop or double rows.
+    """
+    content = F.xxhash64(*rows.columns, *(F.col(column).isNull() for column in rows.columns))
+    order = content if among is None else F.when(among, content)
+    return rows.sortWithinPartitions(order.asc_nulls_last()).withColumn(name, F.monotonically_increasing_id())
+
+
 class Slicing:
     """How many slices each 64-bit key is cut into: a power of four for the hot ones, else one."""
 
@@ -41,20 +52,19 @@ class Slicing:
         cases = " ".join(f"WHEN {key} IN ({', '.join(keys)}) THEN {slices}L" for slices, keys in tiers)
         return F.expr(f"CASE {cases} ELSE 1L END")
 
-    def one_slice(self, key: str, rows: DataFrame) -> Column:
-        """The slice that a row with its key in column ``key`` goes to.
-
-        The partition number spreads identical rows and, unlike a random salt, is the same in a retried task.
-        """
+    def deal(self, rows: DataFrame, key: str) -> DataFrame:
+        """Give each row a ``_slice`` of the key in column ``key``, in turn, so that identical rows part too."""
         if not self._keys_by_slices:
-            return F.expr("0L")
-        return F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), self._slices(key))
+            return rows.withColumn("_slice", F.expr("0L"))
+        slices = self._slices(key)
+        turn = F.col("_slice") + F.spark_partition_id()
+        return number_rows(rows, "_slice", among=slices > 1).withColumn("_slice", turn % slices)
 
-    def every_slice(self, key: str) -> Column:
-        """A copy of the row for each slice of its key."""
+    def copy(self, rows: DataFrame, key: str) -> DataFrame:
+        """Repeat each row for every ``_slice`` of the key in column ``key``."""
         if not self._keys_by_slices:
-            return F.expr("0L")
-        return F.explode(F.sequence(F.lit(0), self._slices(key) - 1))
+            return rows.withColumn("_slice", F.expr("0L"))
+        return rows.withColumn("_slice", F.explode(F.sequence(F.lit(0), self._slices(key) - 1)))
 
 
 def salted_join(
@@ -69,8 +79,8 @@ def salted_join(
     if not hot:
         return rows.join(lookup, list(keys), how)
     slicing = Slicing(hot)
-    sliced = rows.withColumn("_key", key).withColumn("_slice", slicing.one_slice("_key", rows))
-    copied = lookup.withColumn("_key", key).withColumn("_slice", slicing.every_slice("_key"))
+    sliced = slicing.deal(rows.withColumn("_key", key), "_key")
+    copied = slicing.copy(lookup.withColumn("_key", key), "_key")
     return sliced.drop("_key").join(copied.drop("_key"), [*keys, "_slice"], how).drop("_slice")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.aggregates import total
 from outskirts.functions.geometry import CELL
+from outskirts.operators.skew import lookup_join
 
 # How far a shape extends along i, at each distance 0, 1, 2, ... along j.
 Stencil = tuple[int, ...]
@@ -109,3 +110,10 @@ def cells_near(cells: DataFrame, others: DataFrame, reach: int, how: str = "inne
     conditions += [F.abs(F.col(index) - F.col(f"other_{index}")) <= reach for index in CELL]
     pairs = _copy_to_patches(cells, reach, bits).join(placed.hint("merge"), conditions, how)
     return pairs.select(*cells.columns, *(f"other_{name}" for name in others.columns))
+
+
+def patches_around(cells: DataFrame, others: DataFrame, reach: int) -> DataFrame:
+    """The ``others`` in the patches within ``reach`` of the cells. For few cells, ``others`` is not shuffled."""
+    wanted = _copy_to_patches(cells, reach, PATCH_BITS).select(*_PATCH).distinct()
+    placed = others.withColumns({patch: F.shiftright(index, PATCH_BITS) for index, patch in zip(CELL, _PATCH)})
+    return lookup_join(placed, wanted, _PATCH, "left_semi").select(others.columns)

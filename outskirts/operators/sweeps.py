@@ -20,6 +20,7 @@ def _all_settings(points: DataFrame, radii: Sequence[float], thresholds: Sequenc
 
 
 def _tagged_radius(radii: Sequence[float]) -> Column:
+    """The radius of a probe whose ``tag`` is a place in the list."""
     return F.lit(list(map(float, radii)))[F.col("tag").cast("int")]
 
 
@@ -34,8 +35,11 @@ def sweep_outliers(points: DataFrame, radii: Sequence[float], thresholds: Sequen
 
     The points are tiled once for all radii, and each is only counted at those its own tile leaves in doubt.
     """
-    settings, radii, enough = _all_settings(points, radii, thresholds), sorted(set(radii)), max(*thresholds, 0) + 1
-    index, radius = tile_points(planar(points, F.lit(0)), 2, enough), _tagged_radius(radii)
+    settings = _all_settings(points, radii, thresholds)
+    radii = sorted(set(radii))
+    radius = _tagged_radius(radii)
+    enough = max(*thresholds, 0) + 1
+    index = tile_points(planar(points), 2, enough)
     bounded = bound_in_own_tile(index, enough, radii[0] * radii[0]).withColumn("id", F.monotonically_increasing_id())
     probes = for_each(bounded, tag=range(len(radii))).where(F.col("bound") >= radius * radius)
     counts = count_within(index, probes, radius, enough).withColumn("d", radius)
@@ -50,12 +54,13 @@ def score_settings(
 
     The setting with the highest F1 score is ``chosen``; ties go to the lowest radius, then threshold.
     """
-    settings, radii = _all_settings(points, radii, thresholds), sorted(set(radii))
+    settings = _all_settings(points, radii, thresholds)
+    radii = sorted(set(radii))
     radius = _tagged_radius(radii)
     # A probe's id is odd if its label is bad, which brings the label through the search without a join.
     numbered = materialize(planar(labeled, F.monotonically_increasing_id() * 2 + F.col("is_bad").cast("int")))
     probes = for_each(along_curve(numbered, 2), tag=range(len(radii)))
-    counts = count_within(tile_points(planar(points, F.lit(0)), 2), probes, radius, max(thresholds) + 1)
+    counts = count_within(tile_points(planar(points), 2), probes, radius, max(thresholds) + 1)
     histogram = counts.groupBy(radius.alias("d"), "found", (F.col("id") % 2 == 1).alias("is_bad")).count()
     flagged, bad, n = F.col("found") <= F.col("m"), F.col("is_bad"), F.col("count")
     outcomes = for_each(histogram, m=thresholds).select(

@@ -35,6 +35,7 @@ from outskirts.functions.geometry import Radius, radius_column
 from outskirts.operators.tiles import Boxes, TiledPoints
 
 PACK_PROBES = 1024
+_FAR_SIGHTED = 16
 _PACK_SCHEMA = "tile bigint, ids array<bigint>, tags array<bigint>, coords array<double>, values array<double>"
 _HIT_SCHEMA = "id bigint, tag bigint, other_id bigint, value double"
 _PACKS_PER_BATCH = 256
@@ -148,6 +149,14 @@ def _pack_batches(routed: Iterator[tuple[int, Pack]]) -> Iterator[pa.RecordBatch
         yield pa.record_batch([np.array(tiles), *map(list_column, zip(*packs))], names=["tile", *Pack._fields])
 
 
+def _split_into_packs(probes: Pack) -> Iterator[Pack]:
+    """Pack close probes together. The few that look much farther than the rest get packs of their own."""
+    far_sighted = probes.values > _FAR_SIGHTED * np.median(probes.values)
+    for kind in np.unique(far_sighted):
+        alike = probes.take(far_sighted == kind)
+        yield from map(alike.take, compact_groups(alike.coords, PACK_PROBES))
+
+
 def _to_no_tile(pack: Pack) -> tuple[int, Pack]:
     """Address results so that they pass through the joins. The number varies to spread them over tasks."""
     return -1 - (int(pack.ids[0]) & 0xFFFFFFFF), pack
@@ -173,8 +182,8 @@ def _run(search: Search, index: TiledPoints, probes: DataFrame, value: Column) -
         for batch in rebatch(batches, _ROWS_PER_BATCH):
             ids, tags, coords, values = batch.columns
             arrivals = Pack(ids.to_numpy(), tags.to_numpy(), to_matrix(coords, dims), values.to_numpy())
-            for group in compact_groups(arrivals.coords, PACK_PROBES):
-                yield from _route(search, arrivals.take(group), top)
+            for pack in _split_into_packs(arrivals):
+                yield from _route(search, pack, top)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Pack]]:
         for pack, tiles, corners, sizes in _unpack(batches, "member_ids", "member_coords", "member_sizes"):

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.arrays import compact_groups, list_column, rebatch, to_matrix
+from outskirts.operators.skew import number_rows
 from outskirts.sources.scratch import materialize
 
 TILE_POINTS = 256
@@ -53,9 +54,9 @@ class TiledPoints(NamedTuple):
         return int(self.top.sizes.sum())
 
 
-def planar(points: DataFrame, key: Column | str) -> DataFrame:
-    """Points with ``x`` and ``y`` in the form that this module works on: ``id`` and ``coords``."""
-    return points.select(key, F.array("x", "y")).toDF("id", "coords")
+def planar(points: DataFrame, key: Column | str | None = None) -> DataFrame:
+    """Points with ``x`` and ``y`` in the form that this module works on: ``id`` (0 if no key) and ``coords``."""
+    return points.select(F.lit(0) if key is None else key, F.array("x", "y")).toDF("id", "coords")
 
 
 def _with_curve_position(points: DataFrame, dims: int) -> DataFrame:
@@ -69,7 +70,8 @@ def _with_curve_position(points: DataFrame, dims: int) -> DataFrame:
     points = points.withColumns({f"_bits{axis}": F.expr(scaled.format(axis, 2**bits - 1)) for axis in axes})
     # Move ever shorter runs of bits apart, until there is room between all of them for the other dimensions.
     for run in (run for run in (16, 8, 4, 2, 1) if run < bits):
-        shift, mask = run * (len(axes) - 1), sum(1 << (bit + bit // run * run * (len(axes) - 1)) for bit in range(bits))
+        shift = run * (len(axes) - 1)
+        mask = sum(1 << (bit + bit // run * shift) for bit in range(bits))
         moved = {f"_bits{axis}": F.expr(f"(_bits{axis} | shiftleft(_bits{axis}, {shift})) & {mask}") for axis in axes}
         points = points.withColumns(moved)
     return points.withColumn("_curve", F.expr(" | ".join(f"shiftleft(_bits{axis}, {axis})" for axis in axes)))
@@ -78,18 +80,17 @@ def _with_curve_position(points: DataFrame, dims: int) -> DataFrame:
 def along_curve(points: DataFrame, dims: int) -> DataFrame:
     """Order points along a Z-curve in ranges of equal population, so that close rows are close in space.
 
-    Ties are broken by position, id and partition, so even a crowd of identical rows is divided.
+    Ties are broken by position and then by row, so even a crowd of identical rows is divided.
     """
-    origin = F.spark_partition_id().alias("_origin")
-    placed = _with_curve_position(points, dims).select(*points.columns, "_curve", origin)
-    order = ["_curve", "coords", "id", "_origin"]
+    placed = _with_curve_position(number_rows(points, "_row"), dims).select(*points.columns, "_curve", "_row")
+    order = ["_curve", "coords", "_row"]
     return placed.repartitionByRange(*order).sortWithinPartitions(*order).select(points.columns)
 
 
-def _cut_tiles(batches: Iterator[pa.RecordBatch], width: int, tile_points: int) -> Iterator[pa.RecordBatch]:
-    for batch in rebatch(batches, min(tile_points * _TILES_PER_BATCH, _MAX_BATCH_VALUES // width)):
+def _cut_tiles(batches: Iterator[pa.RecordBatch], width: int, tile_size: int) -> Iterator[pa.RecordBatch]:
+    for batch in rebatch(batches, min(tile_size * _TILES_PER_BATCH, _MAX_BATCH_VALUES // width)):
         ids, sizes, coords = batch["id"].to_numpy(), batch["size"].to_numpy(), to_matrix(batch["coords"], width)
-        groups = list(compact_groups(coords, tile_points))
+        groups = list(compact_groups(coords, tile_size))
         members = [coords[:, group] for group in groups]
         yield pa.record_batch(
             {
@@ -103,8 +104,8 @@ def _cut_tiles(batches: Iterator[pa.RecordBatch], width: int, tile_points: int)
         )
 
 
-def _tile(members: DataFrame, dims: int, width: int, tile_points: int) -> DataFrame:
-    cut = partial(_cut_tiles, width=width, tile_points=tile_points)
+def _tile(members: DataFrame, dims: int, width: int, tile_size: int) -> DataFrame:
+    cut = partial(_cut_tiles, width=width, tile_size=tile_size)
     tiles = along_curve(members, dims).mapInArrow(cut, _TILE_SCHEMA)
     return materialize(tiles.withColumn("tile", F.monotonically_increasing_id()))
 
@@ -130,8 +131,10 @@ def tile_points(points: DataFrame, dims: int, at_least: int = 1) -> TiledPoints:
 
 
 def tiled_rows(index: TiledPoints) -> DataFrame:
-    """The tiled points as rows of ``id`` and ``coords`` again, tile by tile."""
+    """The tiled points as rows of ``id``, ``coords`` and ``copies``. A tile at a single position gives one row."""
     coords = ", ".join(f"member_coords[{axis} * size(member_ids) + member]" for axis in range(index.dims))
-    return index.tiles.selectExpr(f"inline(transform(member_ids, (id, member) -> struct(id, array({coords}))))").toDF(
-        "id", "coords"
+    listed = "slice(member_ids, 1, if(low = high, 1, size(member_ids)))"
+    return index.tiles.selectExpr(
+        f"inline(transform({listed}, (id, member) -> struct(id, array({coords})))) AS (id, coords)",
+        "if(low = high, size, 1) AS copies",
     )

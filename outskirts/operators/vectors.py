@@ -5,11 +5,11 @@ Two rows are neighbors if their squared differences, added first to last, are be
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import COORDINATE_LIMIT, in_range
-from outskirts.operators.frames import for_each
+from outskirts.operators.frames import for_each, running_total
 from outskirts.operators.tile_joins import bound_in_own_tile, count_within
 from outskirts.operators.tiles import TiledPoints, along_curve, tile_points, tiled_rows, with_upper_levels
 from outskirts.sources.scratch import materialize
@@ -105,6 +105,6 @@ def neighbor_count_distribution(vectors: DataFrame, dims: int, radius: float) ->
     """For each uncapped count of ``neighbors``, the points with exactly and with at most that many."""
     require_radius(radius)
     index = _tile_for_counting(vectors, dims)
-    counts = count_within(index, tiled_rows(index), radius)
-    histogram = counts.groupBy((F.col("found") - 1).alias("neighbors")).agg(F.count("*").alias("n_points"))
-    return histogram.withColumn("n_at_most", F.sum("n_points").over(Window.orderBy("neighbors")))
+    counts = count_within(index, tiled_rows(index).withColumnRenamed("copies", "tag"), radius)
+    histogram = counts.groupBy((F.col("found") - 1).alias("neighbors")).agg(F.sum("tag").alias("n_points"))
+    return running_total(histogram, "neighbors", "n_points", "n_at_most")

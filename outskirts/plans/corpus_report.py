@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outskirts.operators.frames import count_rows, spread
+from outskirts.operators.frames import count_rows, spread_at_least
 from outskirts.operators.vocabulary import vocabulary_summary
 from outskirts.operators.words import DIRECT, word_counts
 from outskirts.sources.text_files import read_documents
@@ -12,10 +12,10 @@ from outskirts.validation import require_integer
 def report_on_documents(spark: SparkSession, partitions: int, path: str, strategy: str = DIRECT) -> DataFrame:
     """One row: ``n_documents``, ``n_words`` and ``avg_word_length``, which is null without documents.
 
-    Documents are dealt over ``partitions``, which is also the number of buckets for a ``strategy`` that sums
-    in two stages. Neither changes the result.
+    Documents are counted in at least ``partitions`` parts, which is also the number of buckets for a
+    ``strategy`` that sums in two stages. Neither changes the result.
     """
     require_integer("partitions", partitions, at_least=1)
     documents = read_documents(spark, path)
-    summary = vocabulary_summary(word_counts(spread(documents, partitions), strategy, partitions))
+    summary = vocabulary_summary(word_counts(spread_at_least(documents, partitions), strategy, partitions))
     return summary.select(count_rows(documents, "n").scalar().alias("n_documents"), "n_words", "avg_word_length")

@@ -9,6 +9,7 @@ from outskirts.operators.frames import add_up
 from outskirts.operators.grid import CELL_SIZES_SCHEMA, assign_cells, cell_sizes
 from outskirts.operators.words import word_counts
 from outskirts.sources.batch_tables import KeyedTable
+from outskirts.sources.scratch import materialize
 from outskirts.sources.tables import SCHEMAS
 
 STARTING_BATCH = 0
@@ -16,6 +17,9 @@ STARTING_BATCH = 0
 
 def add_to_counts(table: KeyedTable, increments: DataFrame, count: str, batch: int) -> None:
     """Add to column ``count`` of a table, inserting the keys that are new. Other rows are not rewritten."""
+    if table.has_batch(batch):
+        return
+    increments = materialize(increments)
     stored = table.read(before=batch, matching=increments).withColumnRenamed(count, "stored")
     summed = F.col(count) + F.coalesce("stored", F.lit(0))
     table.upsert(increments.join(stored, table.keys, "left").withColumn(count, summed).drop("stored"), batch)
@@ -49,8 +53,10 @@ class PointStore:
 
     def merge(self, edits: DataFrame, batch: int) -> None:
         """Apply a batch of edits; batches count from 1."""
+        if self.rows.has_batch(batch):
+            return
         self.quarantine.upsert(edits.where(~is_valid_edit()).distinct(), batch)
-        winners, version = winning_edits(edits), F.struct("edited_at", "edit_id")
+        winners, version = materialize(winning_edits(edits)), F.struct("edited_at", "edit_id")
         stored = self.rows.read(before=batch, matching=winners)
         stored = stored.select("point_id", "is_original", version.alias("stored"))
         newer = winners.join(stored, "point_id", "left").where(F.col("stored").isNull() | (version > F.col("stored")))

@@ -93,7 +93,7 @@ def spacetime_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def probe_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each probe would be an outlier among the pickups; null for a probe without a position."""
     probes = read_table(spark, data_dir, "probe_points")
-    known = planar(pickup_points(spark, data_dir, "pickup_id"), "pickup_id")
+    known = planar(pickup_points(spark, data_dir))
     counts = vectors.count_known_neighbors(
         planar(usable_points(probes), "probe_id"), known, 2, PICKUP_RADIUS, PICKUP_MIN_NEIGHBORS + 1
     )

@@ -3,9 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from outskirts.functions.clock import epoch_micros
 from outskirts.queries.inputs import PICKUP_MIN_NEIGHBORS, PICKUP_RADIUS, TIMED_MIN_NEIGHBORS, corpus, pickup_points
 from outskirts.sources.scratch import scratch_folder
 from outskirts.sources.tables import read_table
@@ -17,18 +15,14 @@ ALLOWED_DELAY = timedelta(hours=1)
 SLIDING_SPAN = timedelta(hours=24)
 
 
-def _as_it_arrived(table: DataFrame) -> DataFrame:
-    return replay(table, epoch_micros(F.col("arrival_time")))
-
-
 def _pickup_feed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return _as_it_arrived(read_table(spark, data_dir, "pickups").select(*columns, "x", "y", "arrival_time"))
+    return replay(read_table(spark, data_dir, "pickups").select(*columns, "x", "y", "arrival_time"))
 
 
 def stream_point_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's running totals after its lines have been sorted into points and quarantine."""
     job = PointIntake(spark, scratch_folder(spark, "intake"))
-    return job.catch_up(replay(read_table(spark, data_dir, "point_lines"), F.col("line_id")))
+    return job.catch_up(replay(read_table(spark, data_dir, "point_lines"), "line_id"))
 
 
 def stream_cell_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,15 +48,15 @@ def stream_probe_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for probes that are sure or possible outliers on the stored grid of the pickups."""
     job = ProbeAlerts(spark, scratch_folder(spark, "alerts"), PICKUP_RADIUS, PICKUP_MIN_NEIGHBORS)
     job.learn(pickup_points(spark, data_dir))
-    return job.catch_up(_as_it_arrived(read_table(spark, data_dir, "probe_points")))
+    return job.catch_up(replay(read_table(spark, data_dir, "probe_points")))
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts of the document feed, with the time each word was first seen."""
-    return LiveWordCounts(spark, scratch_folder(spark, "word-counts")).catch_up(_as_it_arrived(corpus(spark, data_dir)))
+    return LiveWordCounts(spark, scratch_folder(spark, "word-counts")).catch_up(replay(corpus(spark, data_dir)))
 
 
 def stream_hourly_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus report for each hour, from the documents that came within an hour."""
     job = HourlyVocabulary(spark, scratch_folder(spark, "hourly"), ALLOWED_DELAY)
-    return job.catch_up(_as_it_arrived(corpus(spark, data_dir)))
+    return job.catch_up(replay(corpus(spark, data_dir)))

@@ -1,16 +1,22 @@
 """The nearest-neighbor queries in DuckDB SQL, by brute force, which only suits small tables."""
 
-from outskirts.queries.common_sql import PICKUPS, PLANE, SQUARED_DISTANCE
+from outskirts.queries.common_sql import PICKUPS, PLANE, SQUARED_DISTANCE, close_pairs
 from outskirts.queries.exact_sql import COUNTED_PLANE
 
 KNN_DISTANCES = f"""
 SELECT point_id, sqrt(closest[2]) AS nearest_distance, sqrt(closest[4]) AS mth_distance
 FROM (SELECT a.point_id, min({SQUARED_DISTANCE}, 4) AS closest FROM {PLANE} a, {PLANE} b GROUP BY a.point_id)"""
 
+# A pickup with ten others close by has its score among them; any other is compared with all pickups.
 _SCORED_PICKUPS = f"""(
-    SELECT pickup_id, score FROM {PICKUPS} JOIN (
+    WITH sites AS MATERIALIZED (SELECT DISTINCT x, y FROM {PICKUPS}),
+    crowded AS MATERIALIZED (
         SELECT a.x, a.y, min({SQUARED_DISTANCE}, 11)[11] AS score
-        FROM (SELECT DISTINCT x, y FROM {PICKUPS}) a, {PICKUPS} b GROUP BY a.x, a.y) USING (x, y))"""
+        FROM {close_pairs("sites", PICKUPS, "0.02")} GROUP BY a.x, a.y HAVING count(*) >= 11),
+    lonely AS (
+        SELECT a.x, a.y, min({SQUARED_DISTANCE}, 11)[11] AS score
+        FROM (FROM sites ANTI JOIN crowded USING (x, y)) a, {PICKUPS} b GROUP BY a.x, a.y)
+    SELECT pickup_id, score FROM {PICKUPS} JOIN (FROM crowded UNION ALL FROM lonely) USING (x, y))"""
 
 TOP_KNN_OUTLIERS = f"""
 SELECT row_number() OVER (ORDER BY score DESC, pickup_id) AS place, pickup_id, sqrt(score) AS mth_distance

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts.functions.clock import epoch_micros, zoneless
+from outskirts.functions.clock import zoneless
 from outskirts.functions.geometry import CELL
 from outskirts.operators.edits import apply_edits, status_changes, winning_edits
 from outskirts.operators.frames import add_up, split_in_order
@@ -29,7 +29,7 @@ COUNTED_BEFORE = datetime(2025, 3, 10)
 def _feed_edits(store: PointStore | CellSizeStore, spark: SparkSession, data_dir: str) -> None:
     store.start(plane_points(spark, data_dir))
     edits = read_table(spark, data_dir, "survey_edits")
-    for batch, arrived in enumerate(split_in_order(edits, epoch_micros(F.col("arrival_time")), EDIT_BATCHES), start=1):
+    for batch, arrived in enumerate(split_in_order(edits, "arrival_time", EDIT_BATCHES), start=1):
         store.merge(arrived, batch)
 
 

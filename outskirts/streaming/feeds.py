@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,11 +12,11 @@ from outskirts.sources.filesystem import stored_bytes
 from outskirts.sources.scratch import scratch_folder, scratch_scope
 
 
-def replay(table: DataFrame, position: Column, deliveries: int = 3) -> DataFrame:
-    """A stored table as a file stream that delivers it in several batches along ``position``, as in a backfill."""
+def replay(table: DataFrame, order: str = "arrival_time", deliveries: int = 3) -> DataFrame:
+    """A stored table as a file stream that delivers it in several batches along column ``order``, as in a backfill."""
     spark = table.sparkSession
     inbox = scratch_folder(spark, "inbox")
-    for delivery in split_in_order(table, position, deliveries):
+    for delivery in split_in_order(table, order, deliveries):
         delivery.write.mode("append").parquet(inbox)
     # The margin keeps a delivery that is a little larger than the others in one batch.
     batch_bytes = int(1.15 * stored_bytes(spark, inbox) / deliveries)

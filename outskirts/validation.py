@@ -5,13 +5,16 @@ from numbers import Integral, Real
 
 from pyspark.sql import Column
 
+# Below this, the cell index of a large coordinate would not fit in 64 bits.
+MIN_RADIUS = 1e-9
+
 
 def require_radius(radius: float | Column) -> None:
-    """Refuse a radius that is not a finite number above 0. A column of radii is the caller's to check."""
+    """Refuse a radius that is not a finite, positive number. A column of radii is the caller's to check."""
     if isinstance(radius, Column):
         return
-    if isinstance(radius, bool) or not isinstance(radius, Real) or not 0 < radius < math.inf:
-        raise ValueError(f"radius must be a finite number above 0, got {radius!r}")
+    if isinstance(radius, bool) or not isinstance(radius, Real) or not MIN_RADIUS <= radius < math.inf:
+        raise ValueError(f"radius must be a finite number of at least {MIN_RADIUS}, got {radius!r}")
 
 
 def require_integer(name: str, value: int, at_least: int | None = None) -> None:

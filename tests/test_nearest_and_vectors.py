@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from outskirts.functions import arrays as kernels
 from outskirts.operators import nearest, tiles, vectors
+from outskirts.operators.frames import repeat_rows
 from tests import brute_force
 from tests.odd_tables import awkward_positions
 from tests.support import by_key, rows_of, vectors_frame
@@ -33,7 +34,10 @@ def test_fast_arithmetic_and_box_bounds_agree_with_the_plain_sum(coords):
 
 def test_tiles_hold_every_point_once_and_stay_small_in_a_crowd(spark, tiny_tiles):
     index = tiles.tile_points(vectors_frame(spark, AWKWARD), 2)
-    assert by_key(tiles.tiled_rows(index)) == dict(enumerate(AWKWARD.tolist()))
+    assert rows_of(index.tiles.select(F.explode("member_ids"))) == {(i,): 1 for i in range(len(AWKWARD))}
+    rows = repeat_rows(tiles.tiled_rows(index), "copies").collect()
+    assert all(row.coords == AWKWARD[row.id].tolist() for row in rows)
+    assert sorted(row.coords for row in rows) == sorted(AWKWARD.tolist())
     assert index.tiles.agg(F.max("size")).first()[0] <= tiles.TILE_POINTS
     assert len(index.upper_levels) >= 2 and len(index.top.tiles) <= tiles.MAX_TOP_BOXES
     assert index.top.sizes.sum() == len(AWKWARD)

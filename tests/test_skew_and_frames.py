@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from outskirts.operators import skew
-from outskirts.operators.frames import add_up, first_rows, split_in_order, spread
+from outskirts.operators.frames import add_up, first_rows, running_total, split_in_order, spread
 from outskirts.sources.scratch import materialize
 from tests.support import by_key, frame, physical_plan, rows_of
 
@@ -23,12 +23,20 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, skewed, tiny_slices,
     assert rows_of(joined) == rows_of(skewed.join(lookup, "key", how))
 
 
-def test_identical_rows_of_a_hot_key_are_spread_over_slices(spark):
-    rows = spark.range(0, 900_000, 1, 16).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"))
+@pytest.mark.parametrize("is_hot", ["id % 3 = 0", "id < 300000"], ids=["scattered", "in one partition"])
+def test_identical_rows_of_a_hot_key_are_spread_over_slices(spark, is_hot):
+    rows = spark.range(0, 900_000, 1, 3).selectExpr(f"if({is_hot}, -1, id) AS key")
     hot = skew.largest_groups(skew.sample_rows(rows), "key")
     assert [key for key, _ in hot] == [-1]
-    sliced = rows.withColumn("slice", skew.Slicing(hot).one_slice("key", rows))
-    assert sliced.groupBy("key", "slice").count().agg(F.max("count")).first()[0] <= skew.SLICE_ROWS
+    sliced = skew.Slicing(hot).deal(rows, "key")
+    assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] <= skew.SLICE_ROWS
+
+
+def test_slices_do_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark):
+    rows = spark.range(0, 500, 1, 1).selectExpr("id % 3 AS key", "id % 7 AS n", "id")
+    forward, backward = (materialize(rows.sortWithinPartitions(order).drop("id")) for order in ("id", F.desc("id")))
+    slicing = skew.Slicing([(1, 10 * skew.SLICE_ROWS)])
+    assert rows_of(slicing.deal(forward, "key")) == rows_of(slicing.deal(backward, "key"))
 
 
 @pytest.mark.parametrize("limit", [0, 2, 1500])
@@ -53,6 +61,12 @@ def test_add_up_keeps_null_keys_and_fills_with_zero(spark, skewed):
     assert by_key(add_up(skewed, other, by=["key"])) == expected
 
 
+def test_a_running_total_carries_over_distant_positions(spark):
+    rows = frame(spark, [(-5, 1), (0, 2), (7, 3), (10**7, 4), (10**12, 5)], "position bigint, n bigint")
+    totals = running_total(rows, "position", "n", "so_far")
+    assert by_key(totals.select("n", "so_far")) == {1: 1, 2: 3, 3: 6, 4: 10, 5: 15}
+
+
 def test_split_in_order_loses_and_repeats_nothing(spark):
-    parts = [sorted(row.id for row in part.collect()) for part in split_in_order(spark.range(100), F.col("id"), 3)]
+    parts = [sorted(row.id for row in part.collect()) for part in split_in_order(spark.range(100), "id", 3)]
     assert all(parts) and sum(parts, []) == list(range(100))
