@@ -3,12 +3,22 @@
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Settings that only take effect at startup. The jobs run many short steps, and these cut the cost of each.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # SQL settings, applied only where the cluster or the caller has not chosen a value.
 SUGGESTED_SETTINGS = {
     # Skip the sorts of a join when one side's partitions measure small enough to hash.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Shuffled cells and points are small but costly to process, so keep their partitions apart for longer.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Describing the whole plan at every adaptive step takes longer than many of the steps.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -21,9 +31,8 @@ def get_session(
     app_name: str = "outskirts", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session; without ``master``, the launcher decides where it runs."""
-    conf = SparkConf().setAppName(app_name).set("spark.ui.enabled", "false")
-    conf.set("spark.python.sql.dataFrameDebugging.enabled", "false")
-    conf.setAll(list((settings or {}).items()))
+    conf = SparkConf().setAppName(app_name)
+    conf.setAll(list({**STARTUP_SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
     spark = SparkSession.builder.config(conf=conf).getOrCreate()

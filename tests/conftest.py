@@ -17,7 +17,7 @@ def session():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.shuffle.sort.bypassMergeThreshold": "0",
         # This zone skips an hour on 2025-03-09, which zoneless timestamps must not notice.
         "spark.sql.session.timeZone": "America/New_York",
     }
