@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import bucket, buckets_between, clique_cells, clique_side, squared_distance
@@ -37,9 +37,10 @@ class BlockLayout:
         key = F.shiftleft(i, 32).bitwiseXOR(j)
         return key.bitwiseXOR(F.xxhash64(*self.by)) if self.by else key
 
-    def vicinity(self) -> WindowSpec:
-        """A window over the ``placed`` points whose groups are of limited size and mostly close together."""
-        return Window.partitionBy("_block", "_slice", *self.by)
+    def sorted_in_blocks(self, order: Sequence[str]) -> DataFrame:
+        """The points, with those of each block, or of each slice of it, next to each other in the given order."""
+        together = self.placed.repartition("_block", "_slice")
+        return together.sortWithinPartitions("_block", *order).select(self.columns)
 
     def mark_crowds(self, cap: int) -> DataFrame:
         """The points, ``crowded`` if their slice of their cell alone gives them ``cap`` neighbors."""

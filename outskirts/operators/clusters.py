@@ -9,7 +9,7 @@ from outskirts.operators.frames import stack
 from outskirts.operators.neighbors import outliers, points_within
 from outskirts.operators.points import extent
 from outskirts.operators.skew import salted_join
-from outskirts.operators.stencils import cells_near, square, totals_around
+from outskirts.operators.stencils import cells_near, square, summarize_around
 from outskirts.operators.tile_joins import count_within
 from outskirts.operators.tiles import along_curve, tile_points
 from outskirts.sources.scratch import materialize
@@ -20,7 +20,7 @@ LIGHT_CELL_POINTS = 64
 
 def dense_regions(cells: DataFrame, min_neighbors: int) -> DataFrame:
     """Join inlier cells that share an edge or a corner. A region is named by its first cell."""
-    inliers = totals_around(cells, n3=square(1)).where(F.col("n3") > min_neighbors)
+    inliers = summarize_around(cells, n3=square(1)).where(F.col("n3") > min_neighbors)
     nodes = materialize(inliers.withColumn("node", F.monotonically_increasing_id()))
     places = nodes.select("node", *CELL)
     links = cells_near(places, places, reach=1).where(F.col("other_node") <= F.col("node"))

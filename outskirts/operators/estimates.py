@@ -12,7 +12,7 @@ from outskirts.operators.frames import add_up, count_rows, for_each, settings_ta
 from outskirts.operators.grid import assign_cells, cell_sizes, classify_cells
 from outskirts.operators.neighbors import count_neighbors
 from outskirts.operators.skew import lookup_join, salted_join
-from outskirts.operators.stencils import cells_near, disc, totals_around
+from outskirts.operators.stencils import cells_near, disc, summarize_around
 from outskirts.sources.scratch import materialize
 
 # At this many cells to the radius, a cell's diagonal is just under a quarter of the radius.
@@ -38,8 +38,10 @@ def estimate_neighbors(points: DataFrame, radius: float) -> DataFrame:
     true count at 0.75 times the radius, nor above that at 1.25 times.
     """
     placed = points.select("*", *cell_columns(radius_column(radius) / CELLS_PER_RADIUS))
-    around = totals_around(count_rows(placed, "cell_size", CELL), n=disc(CELLS_PER_RADIUS))
-    return salted_join(placed, around.select(*CELL, (F.col("n") - 1).alias("neighbors")), CELL).drop(*CELL)
+    parts = {f"part{number}": area for number, area in enumerate(disc(CELLS_PER_RADIUS))}
+    around = summarize_around(count_rows(placed, "cell_size", CELL), **parts)
+    neighbors = sum(map(F.col, parts)) - 1
+    return salted_join(placed, around.select(*CELL, neighbors.alias("neighbors")), CELL).drop(*CELL)
 
 
 def estimate_outlier_share(

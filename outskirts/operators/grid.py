@@ -7,7 +7,7 @@ Datasets", VLDB 1998). Where a function takes ``by``, each group of those column
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.functions.aggregates import total
@@ -24,7 +24,7 @@ from outskirts.functions.geometry import (
 )
 from outskirts.operators.frames import add_up, count_rows, first_rows, settings_table
 from outskirts.operators.skew import salted_join
-from outskirts.operators.stencils import cells_near, patches_around, square, summarize_around, totals_around
+from outskirts.operators.stencils import Area, cells_near, patches_around, square, summarize_around
 from outskirts.validation import require_integer
 
 CELL_SIZES_SCHEMA = "cell_i bigint, cell_j bigint, cell_size bigint"
@@ -42,7 +42,7 @@ def cell_sizes(points: DataFrame, radius: Radius, rule: str = SIGNED, by: Sequen
 
 def neighborhood_totals(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``n3`` and ``n7``: the points in the 3x3 and 7x7 blocks centered on each cell."""
-    return totals_around(cells, by, n3=square(1), n7=square(3))
+    return summarize_around(cells, by, n3=square(1), n7=square(3))
 
 
 def classify_cells(cells: DataFrame, min_neighbors: int, by: Sequence[str] = ()) -> DataFrame:
@@ -116,24 +116,14 @@ def hotspots(cells: DataFrame, limit: int) -> DataFrame:
     A spot is a cell that is the largest of its 7x7 block, ties going to the lowest indexes, so that one
     crowd does not fill the list with its own flanks.
     """
-    size = F.col("cell_size")
-    strips = [
-        F.sum(size).alias("strip_total"),
-        F.max(size).alias("strip_largest"),
-        F.max(F.when(F.col("dj") < 0, size)).alias("strip_earlier"),
-    ]
-
-    def combine(row: WindowSpec) -> dict[str, Column]:
-        in_earlier_strips = F.max("strip_largest").over(row.rangeBetween(-3, -1))
-        return {
-            "n7": F.sum("strip_total").over(row.rangeBetween(-3, 3)),
-            "largest": F.max("strip_largest").over(row.rangeBetween(-3, 3)),
-            "largest_earlier": F.greatest(in_earlier_strips, "strip_earlier", F.lit(0)),
-        }
-
-    peaks = summarize_around(cells, 3, strips, combine).where(
-        (size == F.col("largest")) & (size > F.col("largest_earlier"))
+    around = summarize_around(
+        cells,
+        n7=square(3),
+        largest=square(3, "max"),
+        at_lower_i=Area("max", range(-3, 0), range(-3, 4)),
+        at_lower_j=Area("max", range(0, 1), range(-3, 0)),
     )
+    peaks = around.where("cell_size = largest AND cell_size > greatest(at_lower_i, at_lower_j)")
     return first_rows(peaks, limit, [F.desc("n7"), *CELL]).select("place", *CELL, "cell_size", "n7")
 
 
@@ -150,7 +140,7 @@ def refined_bounds(points: DataFrame, radius: float, min_neighbors: int, halving
         F.struct("*").alias("fine"), *(F.shiftright(index, halvings).alias(index) for index in CELL)
     )
     coarse = nested.groupBy(*CELL).agg(F.sum("fine.cell_size").alias("cell_size"))
-    uncleared = totals_around(coarse, n3=square(1)).where(F.col("n3") <= min_neighbors)
+    uncleared = summarize_around(coarse, n3=square(1)).where(F.col("n3") <= min_neighbors)
     pairs = cells_near(nested.join(uncleared, list(CELL), "left_semi"), nested, reach=3)
 
     def totals_at(level: int) -> list[Column]:

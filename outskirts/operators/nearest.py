@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.aggregates import total
 from outskirts.operators.frames import add_up, first_rows, repeat_rows
-from outskirts.operators.tile_joins import bound_in_own_tile, nearest_candidates
+from outskirts.operators.tile_joins import bound_by_descent, bound_in_own_tile, nearest_candidates
 from outskirts.operators.tiles import TiledPoints, along_curve, tile_points
 from outskirts.sources.scratch import materialize
 from outskirts.validation import require_integer
@@ -23,6 +23,11 @@ _FIRST_GUESS = 3
 _WIDENING = 4
 
 
+def _axes(dims: int) -> dict[str, Column]:
+    """The coordinates as separate columns, which Spark groups and sorts much faster than an array."""
+    return {f"axis_{axis}": F.col("coords")[axis] for axis in range(dims)}
+
+
 def _ranked_distances(
     index: TiledPoints, probes: DataFrame, ranks: dict[str, int], stretch: float = 1.0
 ) -> DataFrame:
@@ -133,9 +138,15 @@ def smallest_radius(
 
 def nearest_point(probes: DataFrame, points: DataFrame, dims: int) -> DataFrame:
     """Each probe's nearest point (``other_id``, ties to the lowest) and its ``distance``; null without points."""
-    index = tile_points(points.groupBy("coords").agg(F.min("id").alias("id")), dims)
-    unbounded = along_curve(probes, dims).withColumn("bound", F.lit(math.inf))
-    candidates = nearest_candidates(index, unbounded, 1, with_ties=True)
+    axes = _axes(dims)
+    sites = points.withColumns(axes).groupBy(*axes).agg(F.min("id").alias("id"))
+    index = tile_points(sites.withColumn("coords", F.array(*axes)), dims)
+    if index.upper_levels:
+        # Boxes of boxes are too large to give a useful first bound.
+        probes = materialize(probes.join(bound_by_descent(index, along_curve(probes, dims)), "id"))
+    else:
+        probes = probes.withColumn("bound", F.lit(math.inf))
+    candidates = nearest_candidates(index, along_curve(probes, dims), 1, with_ties=True)
     best = first_rows(candidates, 1, ["squared_distance", F.asc_nulls_last("other_id")], ["id"])
     distance = F.when(F.col("other_id").isNotNull(), F.sqrt("squared_distance"))
     return best.select("id", "other_id", distance.alias("distance"))
@@ -149,7 +160,8 @@ def local_outlier_factors(points: DataFrame, dims: int, k: int) -> DataFrame:
     """
     require_integer("k", k, at_least=1)
     # Past the first k + 1 at a position, a point is nobody's neighbor and its own factor is exactly 1.
-    index = tile_points(first_rows(points, k + 1, ["id"], ["coords"]), dims, k + 1)
+    axes = _axes(dims)
+    index = tile_points(first_rows(points.withColumns(axes), k + 1, ["id"], list(axes)), dims, k + 1)
     candidates = nearest_candidates(index, bound_in_own_tile(index, k + 1), k + 1, with_ties=True)
     others = candidates.where(F.col("other_id") != F.col("id"))
     edges = materialize(first_rows(others, k, ["squared_distance", "other_id"], ["id"]))

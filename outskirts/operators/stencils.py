@@ -1,104 +1,103 @@
 """Look at the cells around each cell of a sparse grid.
 
-The input has one row per cell: ``cell_i``, ``cell_j`` and ``cell_size``. Work is divided into square patches
+The input has one row per non-empty cell: ``cell_i``, ``cell_j`` and ``cell_size``. Work is divided into square patches
 of cells, so no group outgrows a fixed size however many points a cell holds.
 """
 
 import math
-import operator
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.aggregates import total
 from outskirts.functions.geometry import CELL
 from outskirts.operators.skew import lookup_join
 
-# How far a shape extends along i, at each distance 0, 1, 2, ... along j.
-Stencil = tuple[int, ...]
-
 PATCH_BITS = 6
+BAND_BITS = 2
 _PATCH = ("patch_i", "patch_j")
 
 
-def square(reach: int) -> Stencil:
+class Area(NamedTuple):
+    """An SQL aggregate of ``cell_size`` over the cells at these offsets from a cell."""
+
+    aggregate: str
+    along_i: range
+    along_j: Sequence[int]
+
+
+def square(reach: int, aggregate: str = "sum") -> Area:
     """The cells up to ``reach`` steps away on both axes."""
-    return (reach,) * (reach + 1)
+    return Area(aggregate, range(-reach, reach + 1), range(-reach, reach + 1))
+
+
+def disc(reach: float) -> list[Area]:
+    """Areas that add up to the cells whose centers are at most ``reach`` cell sides away."""
+    rows_by_width = defaultdict(list)
+    for dj in range(-int(reach), int(reach) + 1):
+        rows_by_width[int(math.sqrt(reach * reach - dj * dj))].append(dj)
+    return [Area("sum", range(-width, width + 1), rows) for width, rows in rows_by_width.items()]
 
 
-def disc(reach: float) -> Stencil:
-    """The cells whose centers are up to ``reach`` cell sides away."""
-    return tuple(int(math.sqrt(reach * reach - step * step)) for step in range(int(reach) + 1))
+def _spans_within(index: str, reach: int, bits: int) -> Column:
+    """One row for each span of ``2 ** bits`` indexes that lies within ``reach``."""
+    return F.expr(f"explode(sequence(({index} - {reach}) >> {bits}, ({index} + {reach}) >> {bits}))")
 
 
 def _copy_to_patches(cells: DataFrame, reach: int, bits: int) -> DataFrame:
     for index, patch in zip(CELL, _PATCH):
-        ends = (F.shiftright(F.col(index) + step, bits) for step in (-reach, reach))
-        cells = cells.withColumn(patch, F.explode(F.sequence(*ends)))
+        cells = cells.withColumn(patch, _spans_within(index, reach, bits))
     return cells
 
 
-def _lies_in(index: Column, patch: str) -> Column:
-    # A plain equality would push a null check into the cell counts, and other uses could no longer share them.
-    return F.shiftright(index, PATCH_BITS).eqNullSafe(F.col(patch))
+def summarize_around(cells: DataFrame, by: Sequence[str] = (), **areas: Area) -> DataFrame:
+    """Give each cell a column for each named area around it, which is 0 where the area is empty.
 
-
-def summarize_around(
-    cells: DataFrame,
-    reach: int,
-    along_j: Sequence[Column],
-    along_i: Callable[[WindowSpec], dict[str, Column]],
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Summarize each cell's surroundings one axis at a time.
-
-    ``along_j`` aggregates the strip of cells within ``reach`` on the j axis, each of which has its offset as
-    ``dj``. ``along_i`` combines these strips over a window ordered by ``cell_i``. Cells are shuffled once,
-    with a narrow margin around each patch, and are only multiplied after that.
+    Cells are shuffled once, into patches with a narrow margin. An area is then summarized one axis at a time:
+    along j by grouping, and along i by a window. A band of several j shares one row, with columns for each, which
+    leaves far fewer rows to sort than a row per cell and offset would.
     """
-    patches = _copy_to_patches(cells.select(*by, *CELL, "cell_size"), reach, PATCH_BITS)
-    # Partitioning by a hash lets the steps below reuse the shuffle even where a group is named by a double.
-    patches = patches.withColumn("share", F.hash(*by, *_PATCH)).repartition("share")
-    patch = ["share", *_PATCH, *by]
-    center_j = F.col("cell_j") - F.col("dj")
-    strips = (
-        patches.withColumn("dj", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
-        .where(_lies_in(center_j, "patch_j"))
-        .groupBy(*patch, "cell_i", center_j.alias("cell_j"))
-        .agg(F.max(F.when(F.col("dj") == 0, F.col("cell_size"))).alias("own_size"), *along_j)
-    )
-    summaries = along_i(Window.partitionBy("cell_j", *patch).orderBy("cell_i"))
+    reach = max(abs(step) for area in areas.values() for step in (*area.along_i, *area.along_j))
+    lanes = range(2**BAND_BITS)
+    band = ["band", "share", *_PATCH, *by]
+
+    def along_j(aggregate: str, steps: Sequence[int], lane: int) -> str:
+        return f"{aggregate}(if(lane IN ({', '.join(str(lane + dj) for dj in steps)}), cell_size, 0))"
+
+    def along_i(name: str, area: Area, lane: int) -> str:
+        frame = f"RANGE BETWEEN {-area.along_i[0]} PRECEDING AND {area.along_i[-1]} FOLLOWING"
+        window = f"PARTITION BY {', '.join(f'`{key}`' for key in band)} ORDER BY cell_i {frame}"
+        return f"coalesce({area.aggregate}({name}_{lane}) OVER ({window}), 0) AS {name}_{lane}"
+
+    strips = [f"{along_j('max', [0], lane)} AS cell_size_{lane}" for lane in lanes]
+    summaries = [f"cell_size_{lane}" for lane in lanes]
+    for name, area in areas.items():
+        strips += [f"{along_j(area.aggregate, area.along_j, lane)} AS {name}_{lane}" for lane in lanes]
+        summaries += [along_i(name, area, lane) for lane in lanes]
+    names = ["cell_size", *areas]
+    by_lane = ", ".join(f"{lane}, " + ", ".join(f"{name}_{lane}" for name in names) for lane in lanes)
+
+    # Partitioning by a hash lets every later step reuse the shuffle, even where a group is named by a double.
+    # The filters are null-safe so that they push no null check into the cell counts, which other steps may share.
     return (
-        strips.withColumns(summaries)
-        .where(F.col("own_size").isNotNull() & _lies_in(F.col("cell_i"), "patch_i"))
-        .select(*by, *CELL, F.col("own_size").alias("cell_size"), *summaries)
+        _copy_to_patches(cells.select(*by, *CELL, "cell_size"), reach, PATCH_BITS)
+        .withColumn("share", F.hash(*by, *_PATCH))
+        .repartition("share")
+        .withColumn("band", _spans_within("cell_j", reach, BAND_BITS))
+        .where(f"(band >> {PATCH_BITS - BAND_BITS}) <=> patch_j")
+        .selectExpr("*", f"int(cell_j - band * {len(lanes)}) AS lane")
+        .groupBy(*band, "cell_i")
+        .agg(*map(F.expr, strips))
+        .select(*by, "band", "cell_i", "patch_i", *map(F.expr, summaries))
+        .where(f"(cell_i >> {PATCH_BITS}) <=> patch_i")
+        .selectExpr("*", f"stack({len(lanes)}, {by_lane}) AS (lane, {', '.join(names)})")
+        .where("cell_size > 0")
+        .select(*by, "cell_i", F.expr(f"band * {len(lanes)} + lane AS cell_j"), *names)
     )
 
 
-def totals_around(cells: DataFrame, by: Sequence[str] = (), **stencils: Stencil) -> DataFrame:
-    """Give each cell the number of points under each named stencil centered on it."""
-    strips = [
-        total("cell_size", F.abs("dj").isin([step for step, w in enumerate(stencil) if w == width])).alias(
-            f"{name}_{width}"
-        )
-        for name, stencil in stencils.items()
-        for width in set(stencil)
-    ]
-
-    def add_strips(row: WindowSpec) -> dict[str, Column]:
-        return {
-            name: reduce(
-                operator.add,
-                (F.sum(f"{name}_{width}").over(row.rangeBetween(-width, width)) for width in set(stencil)),
-            )
-            for name, stencil in stencils.items()
-        }
-
-    return summarize_around(cells, max(map(len, stencils.values())) - 1, strips, add_strips, by)
-
-
 def cells_near(cells: DataFrame, others: DataFrame, reach: int, how: str = "inner") -> DataFrame:
     """Pair each cell with the ``others`` up to ``reach`` steps away, whose columns are prefixed ``other_``."""
     bits = (2 * reach).bit_length()

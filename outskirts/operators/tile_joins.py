@@ -130,6 +130,20 @@ class _Nearest(NamedTuple):
         return _hits(pack.take(probe).reporting(distances[probe, point]), ids[point])
 
 
+class _Greedy:
+    """A probe follows only the closest box, and hits the nearest point there."""
+
+    def horizon(self, pack, far, sizes):
+        return far.min()
+
+    def judge(self, pack, near, far, sizes):
+        closest = np.where(near == near.min(axis=1, keepdims=True), far, np.inf).argmin(axis=1)
+        return Verdict(pack.take(slice(0)), pack, closest[:, None] == np.arange(len(sizes)))
+
+    def scan(self, pack, ids, coords):
+        return _hits(pack.reporting(squared_distances(pack.coords, coords).min(axis=1)))
+
+
 def _array_rows(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple[np.ndarray, ...]]:
     """The named list columns, row by row; a null list comes out empty."""
     for batch in batches:
@@ -226,6 +240,11 @@ def bound_in_own_tile(index: TiledPoints, k: int, at_least: float = 0.0) -> Data
     )
 
 
+def bound_by_descent(index: TiledPoints, probes: DataFrame) -> DataFrame:
+    """For each ``id`` of probes outside the tiles, a ``bound`` that holds one point. There must be points."""
+    return _run(_Greedy(), index, probes, F.lit(math.inf)).select("id", F.col("value").alias("bound"))
+
+
 def count_within(index: TiledPoints, probes: DataFrame, radius: Radius, enough: float = math.inf) -> DataFrame:
     """For each ``id`` and ``tag`` of the probes, the points ``found`` closer than the radius, itself included.
 

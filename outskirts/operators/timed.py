@@ -1,20 +1,24 @@
 """Exact neighbors in space and time: only points whose non-null ``event_time`` is close enough count."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.clock import epoch_micros, micros
-from outskirts.functions.geometry import CELL, clique_cells, squared_distance
+from outskirts.functions.geometry import CELL, clique_cells
 from outskirts.operators.blocks import BlockLayout
 from outskirts.operators.frames import first_rows, repeat_rows
 from outskirts.operators.neighbors import points_within
 from outskirts.validation import require_integer
 
-# How many points next in time a point looks at, before it is sent to the join.
-GLANCES = 10
+# How many points before and after it in time a point looks at, before it is sent to the join.
+GLANCES = 24
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,22 @@ def _with_micros(points: DataFrame) -> DataFrame:
     return points.withColumn("micros", epoch_micros(F.col("event_time")))
 
 
+def _drop_accompanied(
+    batches: Iterator[pa.RecordBatch], radius: float, min_neighbors: int, span: TimeSpan
+) -> Iterator[pa.RecordBatch]:
+    """Leave out the rows that have enough neighbors among the few rows before and after them."""
+    before, after = micros(span.before), micros(span.after)
+    for batch in batches:
+        columns = [batch[name].to_numpy() for name in ("x", "y", "micros")]
+        seen = np.zeros(batch.num_rows, np.int32)
+        for step in range(1, GLANCES + 1):
+            dx, dy, dt = (values[step:] - values[:-step] for values in columns)
+            close = dx * dx + dy * dy < radius * radius
+            seen[:-step] += close & (-before <= dt) & (dt <= after)
+            seen[step:] += close & (-after <= dt) & (dt <= before)
+        yield batch.filter(seen < min_neighbors)
+
+
 def possible_outliers(points: DataFrame, radius: float, min_neighbors: int, span: TimeSpan) -> DataFrame:
     """A sparse subset of the points that holds a copy of each with fewer than ``min_neighbors`` neighbors.
 
@@ -48,19 +68,12 @@ def possible_outliers(points: DataFrame, radius: float, min_neighbors: int, span
     a cell and a period have all earlier ones as neighbors, so only the first few remain, however many there are.
     """
     require_integer("min_neighbors", min_neighbors)
-    layout = BlockLayout(_with_micros(points), radius)
     # Ordering by all columns keeps the choice among simultaneous points the same in a retried task.
     order = ["micros", *points.columns]
-    time, ahead = F.col("micros"), GLANCES * span.after // (span.before + span.after)
-    next_in_time = layout.vicinity().orderBy(order).rowsBetween(ahead - GLANCES, ahead)
-
-    def is_close(other: Column) -> Column:
-        in_space = squared_distance(F.col("x"), F.col("y"), other.x, other.y) < radius * radius
-        return in_space & other.micros.between(*span.ends(time))
-
-    seen = F.filter(F.collect_list(F.struct("x", "y", time)).over(next_in_time), is_close)
-    short = layout.placed.withColumn("seen", F.array_size(seen)).where(F.col("seen") <= min_neighbors)
-    placed = short.select(*order, *clique_cells(radius), _period(time, span.before).alias("period"))
+    in_turn = BlockLayout(_with_micros(points), radius).sorted_in_blocks(order)
+    drop = partial(_drop_accompanied, radius=radius, min_neighbors=min_neighbors, span=span)
+    period = _period(F.col("micros"), span.before).alias("period")
+    placed = in_turn.mapInArrow(drop, in_turn.schema).select("*", *clique_cells(radius), period)
     return first_rows(placed, max(min_neighbors, 0), order, [*CELL, "period"]).select(points.columns)
 
 

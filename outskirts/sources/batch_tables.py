@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts.operators.frames import first_rows
 from outskirts.sources.filesystem import matching_paths
 
 SNAPSHOT_EVERY = 16
@@ -86,6 +85,8 @@ class KeyedTable:
             rows = rows.unionByName(self.snapshots.read_batches(snapshot))
         if matching is not None:
             rows = rows.join(matching.select(self.keys), self.keys, "left_semi")
+        columns = [name for name in rows.columns if name != "batch"]
         if len(snapshot + later) > 1:
-            rows = first_rows(rows, 1, [F.desc("batch")], self.keys)
-        return rows.where(self.live).drop("batch", "place")
+            latest = [F.max_by(name, "batch").alias(name) for name in columns if name not in self.keys]
+            rows = rows.groupBy(self.keys).agg(*latest)
+        return rows.where(self.live).select(columns)
