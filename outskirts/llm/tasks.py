@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 # Working arrays are some tens of times the size of the text, whatever batch size Spark is set to.
 BATCH_BYTES = 1 << 20
@@ -59,13 +60,13 @@ def small_batches(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
-def over_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, column: str = "text") -> Column:
-    """A column computed from small batches of a text column, with one result for each text."""
+def over_texts(compute: Callable[..., pa.Array], result: pa.DataType, column: str, *others: Column) -> Column:
+    """A column computed from small batches of a text column and of any others, with one result for each text."""
 
-    def in_batches(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in small_batches(texts)])
+    def in_batches(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(*(part[rows] for part in columns)) for rows in small_batches(columns[0])])
 
-    return F.arrow_udf(in_batches, result_type)(whole_text(column))
+    return F.arrow_udf(in_batches, from_arrow_type(result))(whole_text(column), *others)
 
 
 def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ A few distinct words make up most of any text, so whatever is costly per word is
 """
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 
 from outskirts.llm.tasks import bounds_of, utf8_bytes
 
-MEMO_BYTES = 96 << 20
-_MEMO_ENTRY_BYTES = 140
+# This much text shares one list of distinct chunks.
+DICTIONARY_BYTES = 64 << 20
 
 
 def byte_table(members: str) -> np.ndarray:
@@ -31,14 +31,6 @@ ALPHANUMERIC = byte_table(string.ascii_letters + string.digits)
 _IN_WORD = ALPHANUMERIC | (np.arange(256) >= 0x80)
 
 
-class Chunks(NamedTuple):
-    """Text ``i`` consists of ``distinct[codes[bounds[i]:bounds[i + 1]]]``."""
-
-    distinct: list[str]
-    codes: np.ndarray
-    bounds: np.ndarray
-
-
 class Words(NamedTuple):
     """Text ``i`` has the words ``distinct[codes[bounds[i]:bounds[i + 1]]]``, at these bytes of the batch."""
 
@@ -49,20 +41,8 @@ class Words(NamedTuple):
     ends: np.ndarray
 
 
-def _encode_slices(data: np.ndarray, bounds: np.ndarray) -> pa.DictionaryArray:
-    slices = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
-    return slices.dictionary_encode()
-
-
-def cut_chunks(texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray]) -> Chunks:
-    """Cut texts before the byte positions that ``find_cuts`` picks. Nothing is dropped, and no chunk is empty."""
-    data, text_bounds = utf8_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[find_cuts(data)] = is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    encoded = _encode_slices(data, cuts)
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return Chunks(distinct, encoded.indices.to_numpy(), np.searchsorted(cuts, text_bounds))
+def _slices(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
 
 
 def _word_bytes(data: np.ndarray) -> np.ndarray:
@@ -83,25 +63,44 @@ def split_words(texts: pa.Array) -> Words:
     continues[1:-1] = inside[1:] & inside[:-1]
     continues[text_bounds] = False
     starts, ends = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
-    spelled = _encode_slices(data[inside], bounds_of(ends - starts))
+    spelled = _slices(data[inside], bounds_of(ends - starts)).dictionary_encode()
     folded = pc.utf8_lower(spelled.dictionary).dictionary_encode()
     codes = folded.indices.take(spelled.indices).to_numpy()
-    return Words(folded.dictionary.cast(pa.string()), codes, np.searchsorted(starts, text_bounds), starts, ends)
-
-
-class Memo:
-    """The results of a function over lists of chunks, remembered until they fill about ``MEMO_BYTES``."""
-
-    def __init__(self, compute: Callable[[list[str]], list]):
-        self._compute, self._known, self._bytes = compute, {}, 0
-
-    def __call__(self, chunks: list[str]) -> list:
-        if self._bytes > MEMO_BYTES:
-            self._known, self._bytes = {}, 0
-        results = list(map(self._known.get, chunks))
-        places = [place for place, result in enumerate(results) if result is None]
-        new = [chunks[place] for place in places]
-        for place, chunk, result in zip(places, new, self._compute(new)):
-            results[place] = self._known[chunk] = result
-        self._bytes += _MEMO_ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
-        return results
+    return Words(folded.dictionary, codes, np.searchsorted(starts, text_bounds), starts, ends)
+
+
+def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    group, size = [], 0
+    for batch in batches:
+        group.append(batch)
+        size += batch.nbytes
+        if size >= DICTIONARY_BYTES:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def map_chunks(
+    batches: Iterable[pa.RecordBatch],
+    find_cuts: Callable[[np.ndarray], np.ndarray],
+    compute: Callable[[pa.Array], pa.Array],
+) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray]]:
+    """Cut each ``text`` before the bytes that ``find_cuts`` picks, and ``compute`` a value per distinct chunk.
+
+    Yields each batch with the values of all its chunks in order, and the bounds between its texts among them.
+    """
+
+    def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        data, text_bounds = utf8_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[find_cuts(data)] = is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return _slices(data, cuts), np.searchsorted(cuts, text_bounds)
+
+    for group in _groups(batches):
+        chunks, bounds = zip(*(cut(batch["text"]) for batch in group))
+        chunks = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+        values, firsts = compute(chunks.dictionary), bounds_of([own[-1] for own in bounds])
+        for batch, own, first in zip(group, bounds, firsts):
+            yield batch, values.take(chunks.indices[first : first + own[-1]]), own
