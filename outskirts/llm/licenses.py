@@ -64,7 +64,8 @@ def _hits(documents: DataFrame, templates: DataFrame) -> DataFrame:
     if sizes[0] == 0:
         raise ValueError("every template needs at least one word")
     places = templates.select("*", F.posexplode("words").alias("position", "word"))
-    places = places.groupBy(_gram().alias("gram")).agg(
+    complete = places.where(F.col("position") + F.col("gram_words") <= F.size("words"))
+    places = complete.groupBy(_gram().alias("gram")).agg(
         F.collect_list(F.struct("template", "drift", F.col("position").alias("offset"))).alias("places")
     )
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _words(whole_text()).alias("words"))

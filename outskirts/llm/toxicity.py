@@ -89,7 +89,7 @@ def _log_likelihood(present: Column, n_texts: int) -> Column:
     return sum(count * F.log(F.greatest(count, F.lit(1)) / n_texts) for count in (present, n_texts - present))
 
 
-def _log_count_ratios(examples: DataFrame, n_toxic: int, n_clean: int, max_features: int) -> pa.Table:
+def log_count_ratios(examples: DataFrame, n_toxic: int, n_clean: int, max_features: int) -> pa.Table:
     """The ``bucket`` and ``ratio`` of the n-grams that tell the classes apart best, by the G-test."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +146,7 @@ def fit_toxicity(
     require_integer("max_features", max_features, at_least=1)
     examples = _sample_examples(documents, labels, max_examples)
     n_toxic, n_clean = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-    features = _log_count_ratios(examples, n_toxic, n_clean, max_features) if n_toxic and n_clean else []
+    features = log_count_ratios(examples, n_toxic, n_clean, max_features) if n_toxic and n_clean else []
     if len(features) == 0:
         log_odds = float(np.log((n_toxic + 1) / (n_clean + 1))) if n_toxic else -np.inf
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), log_odds)
