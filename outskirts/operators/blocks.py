@@ -8,73 +8,82 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import bucket, buckets_between, clique_cells, clique_side, squared_distance
-from outskirts.operators.frames import count_rows
+from outskirts.operators.frames import count_rows, first_rows
 from outskirts.operators.skew import Slicing, largest_groups, sample_rows
 
 # A block of 3x3 cells is a little over twice the radius wide, so a circle touches at most four blocks.
 BLOCK_CELLS = 3
-# Together these name one slice of one cell of a group exactly.
-_SLICE = ("_cell", "_i", "_slice")
 
 
 class BlockLayout:
-    """Points placed in cells whose diagonal is the radius, and cells in blocks, for each group of ``by``.
+    """Cells whose diagonal is the radius, and blocks of such cells, for each group of ``by``."""
 
-    Making a layout samples the points, and the cells that turn out to be hot are cut into slices.
-    """
-
-    def __init__(self, points: DataFrame, radius: float, by: Sequence[str] = ()):
-        self.columns, self.radius, self.by = points.columns, radius, by
+    def __init__(self, radius: float, by: Sequence[str] = ()):
+        self.radius, self.by = radius, list(by)
         i, j = clique_cells(radius)
-        cell, block = self._key(i, j), self._key(bucket(i, BLOCK_CELLS), bucket(j, BLOCK_CELLS))
-        placed = points.select("*", i.alias("_i"), cell.alias("_cell"), block.alias("_block"))
-        hot = largest_groups(sample_rows(placed), "_cell", "_block")
-        self._block_slicing = Slicing((block, size) for _, block, size in hot)
-        self.placed = Slicing((cell, size) for cell, _, size in hot).deal(placed, "_cell")
+        # With the group, these two name a cell exactly.
+        self._cell = {"_cell": self._key(i, j), "_i": i}
+        self._block = self._key(bucket(i, BLOCK_CELLS), bucket(j, BLOCK_CELLS))
 
     def _key(self, i: Column, j: Column) -> Column:
         """One number to shuffle and sort by. Close places never share it; distant ones and other groups may."""
         key = F.shiftleft(i, 32).bitwiseXOR(j)
         return key.bitwiseXOR(F.xxhash64(*self.by)) if self.by else key
 
-    def sorted_in_blocks(self, order: Sequence[str]) -> DataFrame:
+    def sorted_in_blocks(self, points: DataFrame, order: Sequence[str]) -> DataFrame:
         """The points, with those of each block, or of each slice of it, next to each other in the given order."""
-        together = self.placed.repartition("_block", "_slice")
-        return together.sortWithinPartitions("_block", *order).select(self.columns)
-
-    def mark_crowds(self, cap: int) -> DataFrame:
-        """The points, ``crowded`` if their slice of their cell alone gives them ``cap`` neighbors."""
-        crowded = F.count("*").over(Window.partitionBy(*_SLICE, *self.by)) > cap
-        return self.placed.select(*self.columns, *_SLICE, crowded.alias("crowded"))
+        slicing = Slicing(largest_groups(sample_rows(points), self._cell["_cell"]))
+        dealt = slicing.deal(points.withColumns({**self._cell, "_block": self._block}), "_cell")
+        return dealt.repartition("_block", "_slice").sortWithinPartitions("_block", *order).select(points.columns)
 
-    def sparse_rows(self, marked: DataFrame) -> DataFrame:
-        """The points that are not crowded as distinct rows, with the number of their ``_copies``.
+    def sparse_rows(self, points: DataFrame, cap: int) -> DataFrame:
+        """The distinct rows of the cells with at most ``cap`` points, each with the number of its ``_copies``.
 
-        Grouping within slices needs no shuffle. Copies in different slices stay apart by their ``_home``.
+        No task passes on more than ``cap + 1`` rows of a cell, so a crowd is cut down before the shuffle.
         """
-        sparse = count_rows(marked.where("NOT crowded"), "_copies", [*_SLICE, *self.columns])
-        return sparse.select(*self.columns, "_copies", F.col("_slice").alias("_home"))
-
-    def pairs(self, probes: DataFrame) -> DataFrame:
+        cell = [*self._cell, *self.by]
+        leading = first_rows(points.withColumns(self._cell), max(cap, 0) + 1, ["_i"], cell)
+        sized = leading.withColumn("_size", F.count("*").over(Window.partitionBy(cell)))
+        sparse = sized.where(F.col("_size") <= cap)
+        return count_rows(sparse, "_copies", [*self._cell, *points.columns]).drop(*self._cell)
+
+    def mark_crowds(self, points: DataFrame, cap: int) -> DataFrame:
+        """All points, ``crowded`` if their cell, or their slice of a hot one, alone gives them ``cap`` neighbors."""
+        placed = points.withColumns(self._cell)
+        dealt = Slicing(largest_groups(sample_rows(placed), "_cell")).deal(placed, "_cell")
+        crowded = F.count("*").over(Window.partitionBy(*self._cell, "_slice", *self.by)) > cap
+        return dealt.select(*points.columns, crowded.alias("crowded"))
+
+    def pairs(self, probes: DataFrame, points: DataFrame, sample: DataFrame | None = None) -> DataFrame:
         """Pair each probe with the points closer than the radius, itself included if it is one of them.
 
         A point lies in one block, and a probe visits those that its circle touches. The point's columns are
-        prefixed ``other_``, and ``squared_distance`` is added.
+        prefixed ``other_``, and ``squared_distance`` is added. Hot blocks are found in a ``sample`` of the points
+        and sliced. Both sides go by the same key for that, so it does not matter which blocks share one.
         """
+        slicing = Slicing(largest_groups(sample_rows(points) if sample is None else sample, self._block))
+        place = F.col("_block").bitwiseXOR(F.shiftleft("_slice", 48))
+        visits = slicing.copy(self._visits(probes), "_block")
+        placed = slicing.deal(points.withColumn("_block", self._block), "_block")
+        return self._meet(*(side.withColumn("_block", place).drop("_slice") for side in (visits, placed)))
+
+    def broadcast_pairs(self, probes: DataFrame, points: DataFrame) -> DataFrame:
+        """``pairs`` for probes that are known to be few. The points stay where they are."""
+        return self._meet(F.broadcast(self._visits(probes)), points.withColumn("_block", self._block))
+
+    def _visits(self, probes: DataFrame) -> DataFrame:
         side = clique_side(self.radius)
         for axis in "xy":
             ends = (bucket(F.col(axis) + step, side) for step in (-self.radius, self.radius))
             probes = probes.withColumn(f"_block_{axis}", buckets_between(*ends, BLOCK_CELLS))
-        visits = probes.withColumn("_block", self._key(F.col("_block_x"), F.col("_block_y")))
-        visits = self._block_slicing.copy(visits, "_block")
+        return probes.withColumn("_block", self._key(F.col("_block_x"), F.col("_block_y"))).drop("_block_x", "_block_y")
 
-        place = F.col("_block").bitwiseXOR(F.shiftleft("_slice", 48))
-        renamed = [F.col(name).alias(f"other_{name}") for name in self.columns]
-        others = self.placed.select(place.alias("_place"), *renamed)
+    def _meet(self, visits: DataFrame, placed: DataFrame) -> DataFrame:
+        others = placed.toDF(*(f"other_{name}" for name in placed.columns))
         distance = squared_distance(*map(F.col, ("x", "y", "other_x", "other_y")))
         if self.by:
             # Tested like this the group is no join key, which leaves a single number for Spark's radix sort.
             same_group = reduce(operator.and_, (F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in self.by))
             distance = F.when(same_group, distance)
-        pairs = others.join(visits.hint("merge"), [F.col("_place") == place, distance < self.radius * self.radius])
-        return pairs.withColumn("squared_distance", distance).drop("_place", "_block", "_block_x", "_block_y", "_slice")
+        pairs = others.join(visits, [F.col("other__block") == F.col("_block"), distance < self.radius * self.radius])
+        return pairs.withColumn("squared_distance", distance).drop("other__block", "_block")

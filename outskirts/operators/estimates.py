@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.aggregates import distinct_sketch, total
-from outskirts.functions.geometry import CELL, SURE_OUTLIER, UNCERTAIN, cell_columns, radius_column
+from outskirts.functions.geometry import CELL, cell_columns, radius_column
+from outskirts.operators.blocks import BlockLayout
 from outskirts.operators.frames import add_up, count_rows, for_each, settings_table
-from outskirts.operators.grid import assign_cells, cell_sizes, classify_cells
-from outskirts.operators.neighbors import count_neighbors
-from outskirts.operators.skew import lookup_join, salted_join
-from outskirts.operators.stencils import cells_near, disc, summarize_around
+from outskirts.operators.grid import assign_cells
+from outskirts.operators.skew import salted_join
+from outskirts.operators.stencils import disc, summarize_around
 from outskirts.sources.scratch import materialize
+from outskirts.validation import require_integer
 
 # At this many cells to the radius, a cell's diagonal is just under a quarter of the radius.
 CELLS_PER_RADIUS = 5.7
-_HASH_RANGE = 1 << 40
+# A smaller sample would give up accuracy and save no time, since the scans cost more than it does.
+MIN_SAMPLE = 25_000
+MAX_SAMPLE = 2_000_000
 
 
 def occupied_cells(points: DataFrame, radii: Sequence[float]) -> DataFrame:
@@ -49,30 +52,17 @@ def estimate_outlier_share(
 ) -> DataFrame:
     """``n_points`` and an ``outlier_share`` that is within ``tolerance`` except with probability ``risk``.
 
-    The grid settles most points. Of the uncertain cells only a sample is checked exactly, at a rate taken
-    from Bernstein's inequality; the sample's size does not grow with the table.
+    A sample of the size that Hoeffding's inequality asks for is judged exactly. That size does not grow with the
+    table, so the sample is broadcast, and the points are only scanned: none is shuffled or stored.
     """
-    cells = materialize(classify_cells(cell_sizes(points, radius), min_neighbors))
-    is_uncertain = F.col("cell_class") == UNCERTAIN
-    n_points, sure, uncertain = cells.agg(
-        total("cell_size"),
-        total("cell_size", F.col("cell_class") == SURE_OUTLIER),
-        total("cell_size", is_uncertain),
-    ).first()
-    slack = tolerance * max(n_points, 1)
-    rate = min(1.0, 2 * max(min_neighbors, 1) * math.log(2 / risk) * (uncertain + slack / 3) / slack**2)
-
-    drawn = cells.where(is_uncertain & (F.pmod(F.xxhash64(*CELL), _HASH_RANGE) < rate * _HASH_RANGE))
-    wanted = (
-        cells_near(drawn.select(*CELL), cells.select(*CELL), reach=3)
-        .groupBy(*(f"other_{index}" for index in CELL))
-        .agg(F.bool_or(F.expr("cell_i = other_cell_i AND cell_j = other_cell_j")))
-        .toDF(*CELL, "drawn")
-    )
-    nearby = materialize(lookup_join(assign_cells(points.select("x", "y"), radius), materialize(wanted), CELL))
-    counted = count_neighbors(nearby.where("drawn").select("x", "y"), nearby, radius)
-    estimate = sure + F.least(F.count_if(F.col("neighbors") < min_neighbors) / rate, F.lit(uncertain))
-    return counted.agg(
-        F.lit(n_points).cast("long").alias("n_points"),
-        F.try_divide(estimate, F.lit(n_points)).alias("outlier_share"),
-    )
+    require_integer("min_neighbors", min_neighbors)
+    wanted = max(MIN_SAMPLE, math.log(2 / risk) / (2 * tolerance**2))
+    if wanted > MAX_SAMPLE:
+        raise ValueError(f"this tolerance and risk need a sample of over {MAX_SAMPLE} points; count exactly instead")
+    layout, points = BlockLayout(radius), points.select("x", "y")
+    n_points = points.count()
+    drawn = materialize(points.sample(min(1.0, wanted / max(n_points, 1)), seed=0))
+    probes = layout.sparse_rows(drawn, min_neighbors)
+    counted = count_rows(layout.broadcast_pairs(probes, points), "found", probes.columns)
+    share = F.try_divide(total("_copies", F.col("found") <= min_neighbors), F.lit(drawn.count()))
+    return counted.agg(F.lit(n_points).cast("long").alias("n_points"), share.alias("outlier_share"))

@@ -6,8 +6,8 @@ each group of the ``by`` columns is a point set of its own.
 
 Counting never measures distances inside a crowd. In a cell whose diagonal is the radius all points are
 neighbors, so a cell with enough of them needs no further look. What is left is sparse, a few points to a
-cell, and joining it with all points meets each of those a bounded number of times. The work thus stays linear
-however dense the data gets.
+cell, and joining it with all distinct positions meets each of those a bounded number of times. The work thus stays
+linear however dense the data gets.
 """
 
 from collections.abc import Sequence
@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from outskirts.operators.blocks import BlockLayout
 from outskirts.operators.frames import count_rows, repeat_rows
+from outskirts.operators.skew import sample_rows
 from outskirts.sources.scratch import materialize
 from outskirts.validation import require_integer
 
 
 def points_within(probes: DataFrame, points: DataFrame, radius: float, by: Sequence[str] = ()) -> DataFrame:
     """The distance join: each probe with the ``other_`` points closer than the radius, itself included."""
-    return BlockLayout(points, radius, by).pairs(probes)
+    return BlockLayout(radius, by).pairs(probes, points)
 
 
 def neighbor_pairs(points: DataFrame, radius: float) -> DataFrame:
@@ -39,28 +40,26 @@ def neighbor_pairs(points: DataFrame, radius: float) -> DataFrame:
     )
 
 
-def _count(layout: BlockLayout, probes: DataFrame) -> DataFrame:
-    counted = layout.pairs(probes).groupBy(probes.columns).agg((F.count("*") - 1).alias("neighbors"))
-    return repeat_rows(counted, "_copies").drop("_home")
-
-
-def count_neighbors(subset: DataFrame, points: DataFrame, radius: float, by: Sequence[str] = ()) -> DataFrame:
-    """Add the full count of ``neighbors`` to a sparse subset of the points."""
-    return _count(BlockLayout(points, radius, by), count_rows(subset, "_copies", subset.columns))
+def _count(layout: BlockLayout, probes: DataFrame, points: DataFrame) -> DataFrame:
+    """Add ``neighbors`` to distinct probes that are among the points, and repeat each for its ``_copies``."""
+    position = [*layout.by, "x", "y"]
+    spots, sample = count_rows(points, "points", position), sample_rows(points).select(position).distinct()
+    counted = layout.pairs(probes, spots, sample).groupBy(probes.columns)
+    return repeat_rows(counted.agg((F.sum("other_points") - 1).alias("neighbors")), "_copies")
 
 
 def capped_neighbor_counts(points: DataFrame, radius: float, cap: int, by: Sequence[str] = ()) -> DataFrame:
     """Add ``neighbors``, counted up to ``cap``, to every point."""
     require_integer("cap", cap, at_least=0)
-    layout, limit = BlockLayout(points, radius, by), F.lit(cap).cast("long")
-    marked = materialize(layout.mark_crowds(cap))
-    counted = _count(layout, layout.sparse_rows(marked)).withColumn("neighbors", F.least("neighbors", limit))
+    layout, limit = BlockLayout(radius, by), F.lit(cap).cast("long")
+    marked = materialize(layout.mark_crowds(points, cap))
+    sparse = count_rows(marked.where("NOT crowded"), "_copies", points.columns)
+    counted = _count(layout, sparse, points).withColumn("neighbors", F.least("neighbors", limit))
     return counted.unionByName(marked.where("crowded").select(*points.columns, limit.alias("neighbors")))
 
 
 def outliers(points: DataFrame, radius: float, min_neighbors: int, by: Sequence[str] = ()) -> DataFrame:
     """The points with fewer than ``min_neighbors`` neighbors, with their count as ``neighbors``."""
     require_integer("min_neighbors", min_neighbors)
-    layout = BlockLayout(points, radius, by)
-    sparse = layout.sparse_rows(layout.mark_crowds(min_neighbors))
-    return _count(layout, sparse).where(F.col("neighbors") < min_neighbors)
+    layout = BlockLayout(radius, by)
+    return _count(layout, layout.sparse_rows(points, min_neighbors), points).where(F.col("neighbors") < min_neighbors)

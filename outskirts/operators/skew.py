@@ -1,23 +1,29 @@
 """Keep shuffles balanced when one key holds a large share of the rows, by cutting such keys into slices."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_ROWS = 25_000
 SAMPLE_RATE = 0.002
-MAX_SLICES = 4**7
-# A key outside the largest 10,000 holds under 0.01% of the rows, and is processed whole.
-MAX_HOT_KEYS = 10_000
+# A slice also holds at least one part in this many of the table, so there are fewer hot keys than that.
+TABLE_PARTS = 10_000
 BROADCAST_ROWS = 500_000
 
 
-def largest_groups(sample: DataFrame, *keys: Column) -> list[tuple]:
-    """The keys that a ``sample_rows`` shows to need more than one slice, each followed by its likely size."""
-    sizes = sample.groupBy(*keys).agg((F.count("*") / SAMPLE_RATE).alias("size"))
-    return sizes.where(F.col("size") > SLICE_ROWS).orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect()
+def _slice_rows(n_rows: float) -> float:
+    return max(SLICE_ROWS, n_rows / TABLE_PARTS)
+
+
+def largest_groups(sample: DataFrame, key: Column | str) -> list[tuple[int, float]]:
+    """Every non-null key that a ``sample_rows`` shows to need more than one slice, with its likely size."""
+    sizes = sample.select(key).toDF("key").rollup("key").agg((F.count("*") / SAMPLE_RATE).alias("size"))
+    # The total has the null key. With it, the keys that are larger than a slice fit the limit.
+    largest = dict(sizes.where(F.col("size") > SLICE_ROWS).orderBy(F.desc("size")).limit(TABLE_PARTS).collect())
+    slice_rows = _slice_rows(largest.pop(None, 0))
+    return [(key, size) for key, size in largest.items() if size > slice_rows]
 
 
 def sample_rows(rows: DataFrame) -> DataFrame:
@@ -39,11 +45,11 @@ def number_rows(rows: DataFrame, name: str, among: Column | None = None) -> Data
 class Slicing:
     """How many slices each 64-bit key is cut into: a power of four for the hot ones, else one."""
 
-    def __init__(self, sizes: Iterable[tuple[int, float]]):
-        self._keys_by_slices = defaultdict(list)
+    def __init__(self, sizes: Sequence[tuple[int, float]]):
+        self._keys_by_slices, slice_rows = defaultdict(list), _slice_rows(sum(size for _, size in sizes))
         for key, size in sizes:
             slices = 4
-            while slices * SLICE_ROWS < size and slices < MAX_SLICES:
+            while slices * slice_rows < size:
                 slices *= 4
             self._keys_by_slices[slices].append(f"{key}L")
 
@@ -52,11 +58,16 @@ class Slicing:
         cases = " ".join(f"WHEN {key} IN ({', '.join(keys)}) THEN {slices}L" for slices, keys in tiers)
         return F.expr(f"CASE {cases} ELSE 1L END")
 
-    def deal(self, rows: DataFrame, key: str) -> DataFrame:
-        """Give each row a ``_slice`` of the key in column ``key``, in turn, so that identical rows part too."""
+    def deal(self, rows: DataFrame, key: str, salt: str | None = None) -> DataFrame:
+        """Give each row a ``_slice`` of the key in column ``key``, in turn, so that identical rows part too.
+
+        That takes a sort, which a column ``salt`` saves if its values differ among the rows of a key.
+        """
         if not self._keys_by_slices:
             return rows.withColumn("_slice", F.expr("0L"))
         slices = self._slices(key)
+        if salt:
+            return rows.withColumn("_slice", F.pmod(F.xxhash64(salt), slices))
         turn = F.col("_slice") + F.spark_partition_id()
         return number_rows(rows, "_slice", among=slices > 1).withColumn("_slice", turn % slices)
 
@@ -68,18 +79,23 @@ class Slicing:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sample: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sample: DataFrame | None = None,
+    salt: str | None = None,
 ) -> DataFrame:
     """An inner or left join with the hot keys of ``rows`` sliced, and their ``lookup`` rows copied to each slice.
 
-    Pass a ``sample`` if there is a cheaper way to one than computing all ``rows``.
+    Pass a ``sample`` if there is a cheaper way to one than computing all ``rows``. For ``salt``, see ``deal``.
     """
     key = F.xxhash64(*keys)
     hot = largest_groups(sample_rows(rows) if sample is None else sample, key)
     if not hot:
         return rows.join(lookup, list(keys), how)
     slicing = Slicing(hot)
-    sliced = slicing.deal(rows.withColumn("_key", key), "_key")
+    sliced = slicing.deal(rows.withColumn("_key", key), "_key", salt)
     copied = slicing.copy(lookup.withColumn("_key", key), "_key")
     return sliced.drop("_key").join(copied.drop("_key"), [*keys, "_slice"], how).drop("_slice")
 

@@ -70,7 +70,7 @@ def possible_outliers(points: DataFrame, radius: float, min_neighbors: int, span
     require_integer("min_neighbors", min_neighbors)
     # Ordering by all columns keeps the choice among simultaneous points the same in a retried task.
     order = ["micros", *points.columns]
-    in_turn = BlockLayout(_with_micros(points), radius).sorted_in_blocks(order)
+    in_turn = BlockLayout(radius).sorted_in_blocks(_with_micros(points), order)
     drop = partial(_drop_accompanied, radius=radius, min_neighbors=min_neighbors, span=span)
     period = _period(F.col("micros"), span.before).alias("period")
     placed = in_turn.mapInArrow(drop, in_turn.schema).select("*", *clique_cells(radius), period)

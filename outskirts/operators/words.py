@@ -99,7 +99,8 @@ def term_weights(documents: DataFrame) -> DataFrame:
     usage = count_rows(documents.select(F.explode(distinct_tokens()).alias("word")), "n_documents", ["word"])
     n_texts = documents.agg(F.count("text")).scalar()
     rarity = usage.withColumn("rarity", F.log(n_texts / F.col("n_documents")))
-    terms = salted_join(term_counts(documents), rarity, ["word"], sample=term_counts(sample_rows(documents)))
+    sample = term_counts(sample_rows(documents))
+    terms = salted_join(term_counts(documents), rarity, ["word"], sample=sample, salt="doc_id")
     return terms.select("doc_id", "word", "n", "n_documents", (F.col("n") * F.col("rarity")).alias("weight"))
 
 

@@ -7,7 +7,7 @@ from outskirts.operators import estimates, vocabulary
 from outskirts.queries import exact_sql, grid, grid_sql, words, words_sql
 from outskirts.queries.common_sql import PICKUPS, with_neighbors
 from outskirts.queries.inputs import pickup_points
-from tests.support import by_key, run_sql
+from tests.support import by_key, physical_plan, run_sql
 
 
 def sql_rows(data_dir, sql):
@@ -49,6 +49,12 @@ def test_outlier_share_from_a_true_sample(spark, larger_dir):
     assert 0 < abs(estimate.outlier_share - share) < 0.005
 
 
+def test_the_outlier_share_shuffles_no_point_of_the_table(spark, standard_dir):
+    plan = physical_plan(grid.estimated_outlier_share(spark, standard_dir))
+    from_join_to_scan = plan[plan.index("BroadcastHashJoin") :].partition("FileScan")
+    assert "Exchange" not in from_join_to_scan[0] and "pickups" in from_join_to_scan[2].splitlines()[0]
+
+
 def test_vocabulary_sizes(spark, data_dir):
     sources = sql_rows(data_dir, f"SELECT source, n_tokens, n_words FROM ({words_sql.VOCABULARY_BY_SOURCE})")
     ((n_words,),) = sql_rows(data_dir, words_sql.DISTINCT_WORDS)

@@ -1,6 +1,7 @@
 """The meaning of cells, neighbors and outliers on cases worked out by hand, and laws that hold for any input."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -149,7 +150,28 @@ def test_a_huge_crowd_is_not_compared_pair_by_pair(spark):
     assert by_key(neighbors.outliers(points, 1.0, 3).select("point_id", "neighbors")) == {1: 1, 2: 0}
 
 
+@pytest.mark.parametrize("by", [(), ("group",)], ids=["one set", "by group"])
+@pytest.mark.parametrize("hot", [70, -71], ids=["positive", "negative"])
+def test_far_cells_that_share_the_key_of_a_hot_cell_lose_nothing(spark, hot, by):
+    # Along x, along y upward and along y downward, these cells have the same 64-bit key as the cell (hot, hot).
+    twins = [(hot + 2**32, hot), (hot ^ 1, hot ^ 2**32), (~hot, hot ^ -(2**32))]
+    side, sizes = clique_side(0.02), [4, 4, 1]
+    far = [((i + 0.5) * side, (j + 0.5) * side) for (i, j), size in zip(twins, sizes) for _ in range(size)]
+    center = F.lit((hot + 0.5) * side)
+    crowd = spark.range(100, 60_100).select("id", center + F.col("id") * 1e-9, center)
+    points = points_frame(spark, far).union(crowd).withColumn("group", F.lit("a"))
+    expected = dict(enumerate(size - 1 for size in sizes for _ in range(size)))
+    assert by_key(neighbors.outliers(points, 0.02, 10, by).select("point_id", "neighbors")) == expected
+    capped = neighbors.capped_neighbor_counts(points, 0.02, 11, by).select("point_id", "neighbors")
+    assert by_key(capped) == expected | dict.fromkeys(range(100, 60_100), 11)
+
+
 def test_exact_outliers_stay_in_the_jvm_and_read_only_what_they_need(spark, standard_dir):
-    plan = physical_plan(exact_outliers(spark, standard_dir))
+    as_if_large = spark.newSession()
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = physical_plan(exact_outliers(as_if_large, standard_dir))
     assert "Python" not in plan and "Arrow" not in plan and "Broadcast" not in plan
     assert "PushedFilters: [IsNotNull(x)" in plan and "fleet" not in plan
+    # Both sides are cut down before their first shuffle: cells to a few rows, and equal positions to one.
+    assert re.search(r"WindowGroupLimit .* 11, Partial", plan)
+    assert re.search(r"HashAggregate\(keys=\[[^\]]*x#[^\]]*y#[^\]]*\], functions=\[partial_count", plan)

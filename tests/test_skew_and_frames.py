@@ -32,6 +32,16 @@ def test_identical_rows_of_a_hot_key_are_spread_over_slices(spark, is_hot):
     assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] <= skew.SLICE_ROWS
 
 
+def test_no_key_is_left_larger_than_a_slice_however_many_are_large(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr(skew, "TABLE_PARTS", 20)
+    sizes = [1000, 300, *[130] * 5, *[15] * 30]
+    rows = frame(spark, [(key,) for key, size in enumerate(sizes) for _ in range(size)], "key bigint")
+    hot = skew.largest_groups(skew.sample_rows(rows), "key")
+    assert sorted(key for key, _ in hot) == list(range(7))
+    largest = skew.Slicing(hot).deal(rows, "key").groupBy("key", "_slice").count().agg(F.max("count")).first()[0]
+    assert largest <= sum(sizes) / skew.TABLE_PARTS
+
+
 def test_slices_do_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark):
     rows = spark.range(0, 500, 1, 1).selectExpr("id % 3 AS key", "id % 7 AS n", "id")
     forward, backward = (materialize(rows.sortWithinPartitions(order).drop("id")) for order in ("id", F.desc("id")))
