@@ -13,7 +13,6 @@ from outskirts.operators.neighbors import capped_neighbor_counts
 from outskirts.operators.skew import lookup_join
 from outskirts.sources.scratch import materialize
 
-MIN_LABELS_PER_CLASS = 10
 REGULARIZATION = 0.01
 EXAMPLES_PER_TASK = 250_000
 # A device starts out with this many imagined normal pickups, so that one stray does not condemn it.
@@ -54,10 +53,10 @@ def position_features(pickups: DataFrame, radius: float, min_neighbors: int) ->
 
 
 def _fit_score(training: DataFrame) -> Column:
-    """A logistic regression as an expression; with too few labels to learn from, fewer neighbors score higher."""
+    """A logistic regression as an expression."""
     is_bad = F.col("is_bad")
     class_sizes = training.agg(F.count_if(is_bad), F.count_if(~is_bad)).first()
-    if min(class_sizes) < MIN_LABELS_PER_CLASS:
+    if min(class_sizes) == 0:
         return 1 / (1 + F.col("neighbors"))
     examples = training.select(array_to_vector("features").alias("features"), is_bad.cast("double").alias("label"))
     # Labels are thinly spread over the pickups, and every step of the fit visits every partition.
@@ -73,6 +72,7 @@ def score_positions(
     """Give each ``pickup_id`` a ``score`` from 0 to 1, learned only from verdicts before ``train_before``.
 
     ``label_use`` tells whether a pickup's verdict was used ('train'), held out ('test') or missing ('none').
+    If no used verdict is bad, or none is good, there is nothing to tell apart, and fewer neighbors score higher.
     """
     reviewed_at = F.col("reviewed_at")
     is_early = reviewed_at < zoneless(train_before)

@@ -1,7 +1,6 @@
 """Score vectors by their distance from the nearest of a few learned centers."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +26,15 @@ def _seed_centers(vectors: DataFrame, dims: int, clusters: int, seed: int) -> np
 
 
 def _nearest_center(centers: np.ndarray) -> Column:
-    @F.arrow_udf("bigint")
-    def nearest(coords: pa.Array) -> pa.Array:
-        return pa.array(squared_distances(centers, to_matrix(coords, len(centers))).argmin(axis=0))
+    def squared_distance(center: list[float]) -> str:
+        return " + ".join(f"power(coords[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(center))
 
-    return nearest("coords")
+    options = [f"struct({squared_distance(center)} AS gap, {n}L AS n)" for n, center in enumerate(centers.T.tolist())]
+    return F.expr(f"array_min(array({', '.join(options)})).n" if options else "0L")
 
 
 def _score(vectors: DataFrame, centers: np.ndarray, means: np.ndarray) -> DataFrame:
-    own_mean = F.lit(means.T.tolist()).cast("array<array<double>>")[F.col("cluster_no").cast("int")]
+    own_mean = F.get(F.lit(means.T.tolist()).cast("array<array<double>>"), F.col("cluster_no").cast("int"))
     gaps = [F.col("coords")[axis] - own_mean[axis] for axis in range(len(means))]
     distance = F.sqrt(sum(gap * gap for gap in gaps))
     return vectors.withColumn("cluster_no", _nearest_center(centers)).withColumn("distance", distance)

@@ -10,9 +10,9 @@ from outskirts.functions.clock import zoneless
 from outskirts.models import bad_positions, isolation, kmeans, mahalanobis
 from outskirts.queries import exact_sql, learning, learning_sql, vectors
 from outskirts.queries.inputs import pickup_points
-from outskirts.sources.tables import read_table
+from outskirts.sources.tables import SCHEMAS, read_table
 from tests import brute_force
-from tests.support import by_key, run_sql, vectors_frame
+from tests.support import by_key, frame, run_sql, vectors_frame
 
 
 def feature_vectors(data_dir):
@@ -131,6 +131,17 @@ def test_the_classifier_beats_neighbor_counts_on_held_out_verdicts(spark, larger
     assert brute_force.area_under_roc(held_out.score.to_numpy(), is_bad) > baseline
 
 
+def test_three_labels_of_each_class_already_move_the_scores(spark):
+    crowd, strays = [(i, 1, 1.0, 1.0) for i in range(20)], [(i, 2, float(i), 5.0) for i in range(20, 24)]
+    pickups = frame(spark, crowd + strays, "pickup_id bigint, device_id bigint, x double, y double")
+    for strays_are_bad in (True, False):
+        verdicts = [(i, i, (i >= 20) == strays_are_bad, datetime(2025, 3, 4)) for i in range(17, 23)]
+        reviews = frame(spark, verdicts, SCHEMAS["pickup_reviews"])
+        scored = bad_positions.score_positions(pickups, reviews, 0.02, 10, datetime(2025, 3, 13))
+        scores = by_key(scored.drop("label_use"))
+        assert (scores[23] > 0.5 > scores[0]) if strays_are_bad else (scores[23] < 0.5 < scores[0])
+
+
 def test_held_out_verdicts_do_not_influence_scores(spark, standard_dir):
     cutoff = datetime(2025, 3, 13)
     pickups = pickup_points(spark, standard_dir, "pickup_id", "device_id")
