@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from outskirts.operators.frames import add_up, count_rows, first_rows, for_each, settings_table
 from outskirts.operators.grid import bounds_by_threshold, cell_sizes
+from outskirts.operators.skew import sample_rows
 from outskirts.operators.tile_joins import bound_in_own_tile, count_within
 from outskirts.operators.tiles import along_curve, planar, tile_points
 from outskirts.sources.scratch import materialize
@@ -59,8 +60,9 @@ def score_settings(
     radius = _tagged_radius(radii)
     # A probe's id is odd if its label is bad, which brings the label through the search without a join.
     numbered = materialize(planar(labeled, F.monotonically_increasing_id() * 2 + F.col("is_bad").cast("int")))
-    probes = for_each(along_curve(numbered, 2), tag=range(len(radii)))
-    counts = count_within(tile_points(planar(points), 2), probes, radius, max(thresholds) + 1)
+    tags = range(len(radii))
+    probes, sample = (for_each(rows, tag=tags) for rows in (along_curve(numbered, 2), sample_rows(numbered)))
+    counts = count_within(tile_points(planar(points), 2), probes, radius, max(thresholds) + 1, sample)
     histogram = counts.groupBy(radius.alias("d"), "found", (F.col("id") % 2 == 1).alias("is_bad")).count()
     flagged, bad, n = F.col("found") <= F.col("m"), F.col("is_bad"), F.col("count")
     outcomes = for_each(histogram, m=thresholds).select(

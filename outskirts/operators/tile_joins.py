@@ -32,6 +32,7 @@ from outskirts.functions.arrays import (
     upper_distances,
 )
 from outskirts.functions.geometry import Radius, radius_column
+from outskirts.operators.skew import salted_join
 from outskirts.operators.tiles import Boxes, TiledPoints
 
 PACK_PROBES = 1024
@@ -188,7 +189,9 @@ def _route(search: Search, pack: Pack, boxes: Boxes) -> Iterator[tuple[int, Pack
         yield boxes.tiles[box], onward.take(np.flatnonzero(visits[:, box]))
 
 
-def _run(search: Search, index: TiledPoints, probes: DataFrame, value: Column) -> DataFrame:
+def _run(
+    search: Search, index: TiledPoints, probes: DataFrame, value: Column, sample: DataFrame | None = None
+) -> DataFrame:
     """The search's hits and, with a null ``other_id``, the values that it reported on the way."""
     dims, top = index.dims, index.top
 
@@ -210,13 +213,26 @@ def _run(search: Search, index: TiledPoints, probes: DataFrame, value: Column) -
         for pack, ids, coords in _unpack(batches, "member_ids", "member_coords"):
             yield search.scan(pack, ids, coords.reshape(dims, -1)) if len(ids) else _hits(pack)
 
-    tag = F.col("tag") if "tag" in probes.columns else F.lit(0)
-    arrivals = probes.select(F.col("id").cast("long"), tag.cast("long"), "coords", value.cast("double"))
-    packs = arrivals.toDF(*Pack._fields).mapInArrow(lambda batches: _pack_batches(enter(batches)), _PACK_SCHEMA)
+    def packed(rows: DataFrame) -> DataFrame:
+        tag = F.col("tag") if "tag" in rows.columns else F.lit(0)
+        arrivals = rows.select(F.col("id").cast("long"), tag.cast("long"), "coords", value.cast("double"))
+        return arrivals.toDF(*Pack._fields).mapInArrow(lambda batches: _pack_batches(enter(batches)), _PACK_SCHEMA)
+
+    def sent_on(arrived: DataFrame) -> DataFrame:
+        return arrived.mapInArrow(lambda batches: _pack_batches(descend(batches)), _PACK_SCHEMA)
+
+    def meet(packs: DataFrame, scouts: DataFrame | None, tiles: DataFrame) -> DataFrame:
+        if scouts is None:
+            return packs.join(tiles, "tile", "left")
+        return salted_join(packs, tiles, ["tile"], "left", sample=scouts.select("tile", F.explode("ids")))
+
+    # The sample goes ahead of the probes, and shows at each level which tiles will be hot.
+    packs, scouts = packed(probes), None if sample is None else packed(sample)
     for level in index.upper_levels:
-        arrived = packs.join(level.select("tile", "member_ids", "member_coords", "member_sizes"), "tile", "left")
-        packs = arrived.mapInArrow(lambda batches: _pack_batches(descend(batches)), _PACK_SCHEMA)
-    arrived = packs.join(index.tiles.select("tile", "member_ids", "member_coords"), "tile", "left")
+        boxes = level.select("tile", "member_ids", "member_coords", "member_sizes")
+        packs = sent_on(meet(packs, scouts, boxes))
+        scouts = None if scouts is None else sent_on(meet(scouts, None, boxes))
+    arrived = meet(packs, scouts, index.tiles.select("tile", "member_ids", "member_coords"))
     return arrived.mapInArrow(lambda batches: rebatch(finish(batches), _ROWS_PER_BATCH), _HIT_SCHEMA)
 
 
@@ -245,13 +261,16 @@ def bound_by_descent(index: TiledPoints, probes: DataFrame) -> DataFrame:
     return _run(_Greedy(), index, probes, F.lit(math.inf)).select("id", F.col("value").alias("bound"))
 
 
-def count_within(index: TiledPoints, probes: DataFrame, radius: Radius, enough: float = math.inf) -> DataFrame:
+def count_within(
+    index: TiledPoints, probes: DataFrame, radius: Radius, enough: float = math.inf, sample: DataFrame | None = None
+) -> DataFrame:
     """For each ``id`` and ``tag`` of the probes, the points ``found`` closer than the radius, itself included.
 
     Probes have ``coords``; the ``tag`` is optional. A box that lies wholly inside a probe's ball is counted
     without being opened. Counts below ``enough`` are exact; any other may stop short, at ``enough`` or more.
+    Probes from another table may crowd where points are sparse; given their ``sample_rows``, hot tiles are sliced.
     """
-    hits = _run(_Counting(enough), index, probes, radius_column(radius) * radius_column(radius))
+    hits = _run(_Counting(enough), index, probes, radius_column(radius) * radius_column(radius), sample)
     return hits.groupBy("id", "tag").agg(F.sum(F.col("value").cast("long")).alias("found"))
 
 

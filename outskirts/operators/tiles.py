@@ -59,15 +59,25 @@ def planar(points: DataFrame, key: Column | str | None = None) -> DataFrame:
     return points.select(F.lit(0) if key is None else key, F.array("x", "y")).toDF("id", "coords")
 
 
+def widest_axes(points: DataFrame, dims: int) -> list[int]:
+    """The few axes that a curve can follow: all of them, or else those along which the points spread most."""
+    if dims <= _CURVE_DIMS:
+        return list(range(dims))
+    values = points.select(F.posexplode(F.slice("coords", 1, dims)).alias("axis", "value"))
+    spreads = values.groupBy("axis").agg(F.stddev_pop(F.asinh("value")).cast("float").alias("spread"))
+    return [row.axis for row in spreads.orderBy(F.desc("spread"), "axis").take(_CURVE_DIMS)] or [0]
+
+
 def _with_curve_position(points: DataFrame, dims: int) -> DataFrame:
-    """Add ``_curve``: the interleaved bits of the first few coordinates, which is the position on a Z-curve.
+    """Add ``_curve``: the interleaved bits of the ``widest_axes``, which is the position on a Z-curve.
 
     Coordinates are scaled logarithmically, which gives far strays a place without costing the rest their resolution.
     """
-    axes = range(min(dims, _CURVE_DIMS))
+    chosen = widest_axes(points, dims)
+    axes = range(len(chosen))
     bits = 60 // max(len(axes), 2)
     scaled = "bigint(least(greatest(asinh(coords[{}]) / 64 + 0.5D, 0), 1) * {})"
-    points = points.withColumns({f"_bits{axis}": F.expr(scaled.format(axis, 2**bits - 1)) for axis in axes})
+    points = points.withColumns({f"_bits{axis}": F.expr(scaled.format(chosen[axis], 2**bits - 1)) for axis in axes})
     # Move ever shorter runs of bits apart, until there is room between all of them for the other dimensions.
     for run in (run for run in (16, 8, 4, 2, 1) if run < bits):
         shift = run * (len(axes) - 1)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import COORDINATE_LIMIT, in_range
 from outskirts.operators.frames import for_each, running_total
+from outskirts.operators.shells import count_in_shells
+from outskirts.operators.skew import sample_rows
 from outskirts.operators.tile_joins import bound_in_own_tile, count_within
-from outskirts.operators.tiles import TiledPoints, along_curve, tile_points, tiled_rows, with_upper_levels
+from outskirts.operators.tiles import TiledPoints, along_curve, tile_points, tiled_rows
 from outskirts.sources.scratch import materialize
 from outskirts.validation import require_integer, require_radius
 
@@ -40,32 +42,33 @@ def _tile_for_counting(vectors: DataFrame, dims: int) -> TiledPoints:
     return tile_points(vectors, dims, HIGH_DIMS_TILE_POINTS if dims > HIGH_DIMS else 1)
 
 
-def _short_of_neighbors(index: TiledPoints, radius: float, wanted: int) -> DataFrame:
-    """The tiled vectors with fewer than ``wanted`` neighbors: ``id``, ``coords`` and ``neighbors``.
+def _short_of_neighbors(vectors: DataFrame, index: TiledPoints, radius: float, wanted: int) -> DataFrame:
+    """Those of the tiled vectors with fewer than ``wanted`` neighbors: ``id``, ``coords`` and ``neighbors``.
 
-    Most vectors find enough in their own tile. In high dimensions the rest would have to meet every tile, so
-    they are first screened against growing shares of the tiles; only those still short meet them all.
+    Most vectors find enough in their own tile. In high dimensions boxes cannot guide the rest, so they are counted
+    in shells: first against growing shares of the vectors, and against all only if they are still short.
     """
     require_radius(radius)
     require_integer("number of neighbors", wanted)
 
-    def still_short(probes: DataFrame, among: TiledPoints) -> DataFrame:
-        counts = count_within(among, probes, radius, enough=wanted + 1)
-        return probes.select("id", "coords").join(counts.where(F.col("found") <= wanted), "id")
+    def still_short(probes: DataFrame, counts: DataFrame) -> DataFrame:
+        short = counts.select("id", (F.col("found") - 1).alias("neighbors")).where(F.col("neighbors") < wanted)
+        return probes.select("id", "coords").join(short, "id")
 
     probes = materialize(bound_in_own_tile(index, max(wanted, 0) + 1, at_least=radius * radius))
-    if index.dims > HIGH_DIMS:
-        one_in = index.tiles.count() // SCREEN_GROWTH
-        while one_in > 1:
-            some_tiles = index.tiles.where(F.pmod(F.xxhash64("tile"), one_in) == 0)
-            probes = materialize(still_short(probes, with_upper_levels(some_tiles, index.dims)))
-            one_in //= SCREEN_GROWTH
-    return still_short(probes, index).select("id", "coords", (F.col("found") - 1).alias("neighbors"))
+    if index.dims <= HIGH_DIMS:
+        return still_short(probes, count_within(index, probes, radius, enough=wanted + 1))
+    one_in = index.tiles.count() // SCREEN_GROWTH
+    while one_in > 1:
+        share = vectors.where(F.pmod(F.hash("id"), one_in) == 0)
+        probes = materialize(still_short(probes, count_in_shells(probes, share, index.dims, radius, wanted + 1)))
+        one_in //= SCREEN_GROWTH
+    return still_short(probes, count_in_shells(probes, vectors, index.dims, radius, wanted + 1))
 
 
 def vector_outliers(vectors: DataFrame, dims: int, radius: float, min_neighbors: int) -> DataFrame:
     """The vectors with fewer than ``min_neighbors`` neighbors: ``id`` and ``neighbors``."""
-    return _short_of_neighbors(_tile_for_counting(vectors, dims), radius, min_neighbors).drop("coords")
+    return _short_of_neighbors(vectors, _tile_for_counting(vectors, dims), radius, min_neighbors).drop("coords")
 
 
 def capped_vector_counts(vectors: DataFrame, dims: int, radius: float, cap: int) -> DataFrame:
@@ -80,7 +83,7 @@ def explain_outliers(vectors: DataFrame, dims: int, radius: float, min_neighbors
     ``neighbors`` is the count without that dimension, up to ``min_neighbors + 1``.
     """
     index = _tile_for_counting(vectors, dims)
-    found = along_curve(materialize(_short_of_neighbors(index, radius, min_neighbors)), dims)
+    found = along_curve(materialize(_short_of_neighbors(vectors, index, radius, min_neighbors)), dims)
     blanked = F.transform("coords", lambda value, axis: F.when(axis + 1 == F.col("tag"), math.nan).otherwise(value))
     # Probes that leave out the same dimension travel together, so that a pack stays narrow in the others.
     repeated = for_each(found.withColumn("row", F.monotonically_increasing_id()), tag=range(1, dims + 1))
@@ -97,7 +100,7 @@ def explain_outliers(vectors: DataFrame, dims: int, radius: float, min_neighbors
 def count_known_neighbors(probes: DataFrame, known: DataFrame, dims: int, radius: float, cap: int) -> DataFrame:
     """Each probe's ``neighbors`` among the known points, up to ``cap``. Both sides may be crowded."""
     require_radius(radius)
-    counts = count_within(_tile_for_counting(known, dims), along_curve(probes, dims), radius, enough=cap)
+    counts = count_within(_tile_for_counting(known, dims), along_curve(probes, dims), radius, cap, sample_rows(probes))
     return counts.select("id", F.least("found", F.lit(cap)).alias("neighbors"))
 
 

@@ -10,7 +10,7 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from outskirts.functions import arrays as kernels
-from outskirts.operators import nearest, tiles, vectors
+from outskirts.operators import nearest, shells, tile_joins, tiles, vectors
 from outskirts.operators.frames import repeat_rows
 from tests import brute_force
 from tests.odd_tables import awkward_positions
@@ -79,6 +79,8 @@ def test_stretched_distances_stay_within_their_factor(spark, tiny_tiles):
 def test_screening_in_high_dimensions_keeps_counts_exact(spark, monkeypatch):
     monkeypatch.setattr(tiles, "TILE_POINTS", 8)
     monkeypatch.setattr(vectors, "HIGH_DIMS_TILE_POINTS", 4)
+    monkeypatch.setattr(shells, "BLOCK_VALUES", 32 * 200)
+    monkeypatch.setattr(shells, "TILE_VECTORS", 16)
     points = np.random.default_rng(2).integers(0, 2, (700, 32)).astype(float)
     expected = np.minimum(brute_force.neighbor_counts(points, 3.0), 4)
     assert len(set(expected)) == 5
@@ -91,3 +93,49 @@ def test_a_crowd_of_probes_at_the_rim_of_a_crowd_of_points(spark):
     probes = spark.range(100_000).select("id", F.array(0.99500005 + step, F.lit(0.0)).alias("coords"))
     counts = vectors.count_known_neighbors(probes, known, 2, 1.0, cap=3)
     assert by_key(counts.groupBy("neighbors").count()) == {3: 49_998, 2: 1, 1: 1, 0: 50_000}
+
+
+def with_far_vectors():
+    """Unit vectors, of which the first forty are stretched, and then a few that are close across a shell's edge."""
+    points = np.random.default_rng(3).normal(size=(4000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[:40] *= np.geomspace(2.3, 1e30, 40)[:, None]
+    points[40:44] = points[40] * np.array([[11.99], [12.01], [13.2], [14.5]])
+    return points
+
+
+def test_far_vectors_match_brute_force(spark):
+    points = with_far_vectors()[:1200]
+    expected = np.minimum(brute_force.neighbor_counts(points, 1.2), 4)
+    assert expected[38:44].tolist() == [0, 0, 1, 2, 1, 0]
+    assert by_key(vectors.capped_vector_counts(vectors_frame(spark, points), 64, 1.2, 4)) == dict(enumerate(expected))
+
+
+def test_far_vectors_meet_only_the_tile_that_holds_them():
+    coords = with_far_vectors().T
+    visited = [mask.any() for _, mask in shells.tile_visits(coords[:, :44], coords, 1.2)]
+    assert len(visited) == 8 and sum(visited) == 1
+
+
+def test_the_curve_follows_the_axes_with_the_most_spread(spark):
+    points = np.random.default_rng(0).normal(size=(200, 7)) * [0, 0.01, 0.01, 1, 30, 3, 10]
+    assert tiles.widest_axes(vectors_frame(spark, points), 7) == [4, 6, 5, 3]
+
+
+def test_a_crowd_of_probes_at_a_sparse_spot_is_spread_over_tasks(spark, monkeypatch):
+    as_if_large, joins, join = spark.newSession(), [], tile_joins.salted_join
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    as_if_large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def watched_join(*arguments, **options):
+        joins.append(join(*arguments, **options))
+        return joins[-1]
+
+    monkeypatch.setattr(tile_joins, "salted_join", watched_join)
+    probes = as_if_large.range(300_000).select("id", F.array(F.lit(0.1), F.lit(0.0)).alias("coords"))
+    known = vectors_frame(as_if_large, [(3 * i, 0) for i in range(80)])
+    counts = vectors.count_known_neighbors(probes, known, 2, 1.0, cap=5)
+    assert by_key(counts.groupBy("neighbors").count()) == {1: 300_000}
+    at_tiles = joins[-1].select(F.spark_partition_id().alias("task"), "tile", F.size("ids").alias("n"))
+    loads = by_key(at_tiles.where("tile >= 0").groupBy("task").sum("n")).values()
+    assert sum(loads) >= 300_000 and max(loads) < 0.4 * sum(loads)
