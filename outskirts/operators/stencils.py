@@ -17,6 +17,7 @@ from outskirts.operators.skew import lookup_join
 
 PATCH_BITS = 6
 BAND_BITS = 2
+PATCH_OF_CELL = tuple(f"{index} >> {PATCH_BITS}" for index in CELL)
 _PATCH = ("patch_i", "patch_j")
 
 

@@ -1,4 +1,9 @@
-"""Stored tables that take in numbered batches of news. Merging a batch again changes nothing."""
+"""Stored tables that take in numbered batches of news. Merging a batch again changes nothing.
+
+A store has a fixed number of ``buckets``, and a merge reads and rewrites only those that its keys fall into.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,32 +12,33 @@ from outskirts.functions.geometry import CELL
 from outskirts.operators.edits import is_valid_edit, winning_edits
 from outskirts.operators.frames import add_up
 from outskirts.operators.grid import CELL_SIZES_SCHEMA, assign_cells, cell_sizes
+from outskirts.operators.stencils import PATCH_OF_CELL
 from outskirts.operators.words import word_counts
-from outskirts.sources.batch_tables import KeyedTable
+from outskirts.sources.batch_tables import DEFAULT_BUCKETS, AppendTable, BucketedTable, KeyedTable, hash_bucket
 from outskirts.sources.scratch import materialize
 from outskirts.sources.tables import SCHEMAS
 
 STARTING_BATCH = 0
 
 
-def add_to_counts(table: KeyedTable, increments: DataFrame, count: str, batch: int) -> None:
-    """Add to column ``count`` of a table, inserting the keys that are new. Other rows are not rewritten."""
+def add_to_counts(table: BucketedTable, increments: DataFrame, keys: Sequence[str], count: str, batch: int) -> None:
+    """Add to column ``count`` of a table. New keys are inserted, and those that reach zero are removed."""
     if table.has_batch(batch):
         return
     increments = materialize(increments)
-    stored = table.read(before=batch, matching=increments).withColumnRenamed(count, "stored")
-    summed = F.col(count) + F.coalesce("stored", F.lit(0))
-    table.upsert(increments.join(stored, table.keys, "left").withColumn(count, summed).drop("stored"), batch)
+    touched = table.buckets_of(increments)
+    table.write(add_up(table.read(batch, touched), increments, by=keys).where(F.col(count) > 0), batch, touched)
 
 
 class WordCountStore:
     """Word counts that grow by new documents, without counting the old ones again."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.counts = KeyedTable(spark, f"{folder}/word_counts", "word string, n bigint", ["word"])
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+        bucket = hash_bucket(buckets, "word")
+        self.counts = BucketedTable(spark, f"{folder}/word_counts", "word string, n bigint", bucket)
 
     def merge(self, documents: DataFrame, batch: int) -> None:
-        add_to_counts(self.counts, word_counts(documents), "n", batch)
+        add_to_counts(self.counts, word_counts(documents), ["word"], "n", batch)
 
 
 class PointStore:
@@ -42,14 +48,15 @@ class PointStore:
     edit that arrives later has no effect. Invalid edits go to the ``quarantine``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         schema = "point_id bigint, x double, y double, edited_at timestamp_ntz, edit_id bigint, is_original boolean"
-        self.rows = KeyedTable(spark, f"{folder}/points", schema, ["point_id"])
+        self.rows = BucketedTable(spark, f"{folder}/points", schema, hash_bucket(buckets, "point_id"))
+        self.moves = AppendTable(spark, f"{folder}/moves", f"{schema}, old_x double, old_y double")
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", SCHEMAS["survey_edits"], ["edit_id"])
 
     def start(self, points: DataFrame) -> None:
         """Store the points as they are before any edit."""
-        self.rows.upsert(points.select("point_id", "x", "y", F.lit(True).alias("is_original")), STARTING_BATCH)
+        self.rows.write(points.select("point_id", "x", "y", F.lit(True).alias("is_original")), STARTING_BATCH, ())
 
     def merge(self, edits: DataFrame, batch: int) -> None:
         """Apply a batch of edits; batches count from 1."""
@@ -57,17 +64,17 @@ class PointStore:
             return
         self.quarantine.upsert(edits.where(~is_valid_edit()).distinct(), batch)
         winners, version = materialize(winning_edits(edits)), F.struct("edited_at", "edit_id")
-        stored = self.rows.read(before=batch, matching=winners)
-        stored = stored.select("point_id", "is_original", version.alias("stored"))
+        stored = self.rows.read(batch, self.rows.buckets_of(winners)).select(
+            "point_id", "is_original", version.alias("stored"), F.col("x").alias("old_x"), F.col("y").alias("old_y")
+        )
         newer = winners.join(stored, "point_id", "left").where(F.col("stored").isNull() | (version > F.col("stored")))
-        self.rows.upsert(newer.drop("stored").fillna(False, ["is_original"]), batch)
+        self.moves.append(newer.drop("stored").fillna(False, ["is_original"]), batch)
+        self.rows.upsert(self.moves.read_batches([batch]).drop("old_x", "old_y", "batch"), ["point_id"], batch)
 
     def positions_changed(self, batch: int) -> DataFrame:
         """The positions that a merged batch took away (``change`` is -1) and put in place (1)."""
-        new = self.rows.changes.read_batches([batch])
-        old = self.rows.read(before=batch, matching=new)
-        taken, put = (rows.select("x", "y", F.lit(change).alias("change")) for rows, change in ((old, -1), (new, 1)))
-        return taken.unionByName(put).where(F.col("x").isNotNull())
+        both = self.moves.read_batches([batch]).selectExpr("stack(2, old_x, old_y, -1, x, y, 1) AS (x, y, change)")
+        return both.where(F.col("x").isNotNull())
 
     def points(self) -> DataFrame:
         """The current points, each with its ``origin``: 'kept', 'moved' or 'added'."""
@@ -78,23 +85,23 @@ class PointStore:
 class CellSizeStore:
     """The cell sizes of a ``PointStore``, adjusted by the positions that each batch of edits changes."""
 
-    def __init__(self, spark: SparkSession, folder: str, radius: float):
-        self.radius = radius
-        self.point_store = PointStore(spark, folder)
-        self._sizes = KeyedTable(spark, f"{folder}/cell_sizes", CELL_SIZES_SCHEMA, CELL, live="cell_size > 0")
+    def __init__(self, spark: SparkSession, folder: str, radius: float, buckets: int = DEFAULT_BUCKETS):
+        self.radius, self.point_store = radius, PointStore(spark, folder, buckets)
+        bucket = hash_bucket(buckets, *PATCH_OF_CELL)
+        self.cells = BucketedTable(spark, f"{folder}/cell_sizes", CELL_SIZES_SCHEMA, bucket)
 
     def start(self, points: DataFrame) -> None:
         """Store the points and their cell sizes as they are before any edit."""
         self.point_store.start(points)
-        self._sizes.upsert(cell_sizes(points, self.radius), STARTING_BATCH)
+        self.cells.append(cell_sizes(points, self.radius), STARTING_BATCH)
 
     def merge(self, edits: DataFrame, batch: int) -> None:
         """Apply a batch of edits. If a stop falls between the two tables, repeating the batch completes it."""
         self.point_store.merge(edits, batch)
         moved = assign_cells(self.point_store.positions_changed(batch), self.radius)
         increments = add_up(moved.select(*CELL, F.col("change").alias("cell_size")), by=CELL)
-        add_to_counts(self._sizes, increments, "cell_size", batch)
+        add_to_counts(self.cells, increments, CELL, "cell_size", batch)
 
     def sizes(self, before: int | None = None) -> DataFrame:
         """The non-empty cells, now or ``before`` a batch."""
-        return self._sizes.read(before)
+        return self.cells.read(before)

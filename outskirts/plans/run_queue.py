@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.parsing import parse_decimal, parse_short_integer
+from outskirts.operators.frames import split_in_order
 from outskirts.operators.grid import bounds_by_threshold, cell_sizes
 from outskirts.operators.skew import lookup_join
 from outskirts.plans.outlier_reports import load_point_files
@@ -55,14 +56,17 @@ def answer_requests(requests: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def work_through_queue(requests: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+def work_through_queue(requests: DataFrame, lines: DataFrame, folder: str, commits: int = 2) -> DataFrame:
     """Answer the requests that the result table in ``folder`` lacks, and return that table.
 
-    Run it again after a stop, or when more requests have come: no result is lost or doubled.
+    They are stored in up to ``commits`` batches, each for a range of files and reading only the lines of those. Run
+    it again after a stop, or when more requests have come: it goes on after the last batch, and doubles no result.
     """
     results = AppendTable(requests.sparkSession, f"{folder}/results", RESULT_SCHEMA)
-    done = results.batches()
-    pending = requests.distinct().join(results.read(), "request_id", "left_anti") if done else requests
-    if not pending.isEmpty():
-        results.append(answer_requests(pending, lines), max(done, default=-1) + 1)
+    pending = materialize(requests.distinct().join(results.read(), "request_id", "left_anti"))
+    for some in split_in_order(pending.withColumn("turn", F.coalesce("file_id", F.lit(0))), "turn", commits):
+        n_requests, first, last = some.agg(F.count("*"), F.min("file_id"), F.max("file_id")).first()
+        if n_requests:
+            answers = answer_requests(some, lines.where(F.col("file_id").between(first, last)))
+            results.append(answers, next(results.newest_first(), -1) + 1)
     return results.read()

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.operators.points import usable_points
+from outskirts.sources.batch_tables import DEFAULT_BUCKETS
+from outskirts.sources.filesystem import stored_bytes
 from outskirts.sources.tables import read_table, read_text_table
 
 PICKUP_RADIUS = 0.02
@@ -18,6 +20,8 @@ PLANE_MIN_NEIGHBORS = 3
 SHORT_LIST = 5
 LONG_LIST = 100
 
+BUCKET_BYTES = 1 << 30
+
 
 def pickup_points(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The pickups that have a position, redeliveries included: the given columns, ``x`` and ``y``."""
@@ -32,3 +36,8 @@ def plane_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``corpus_lines``, each one document."""
     return read_text_table(spark, data_dir, "corpus_lines")
+
+
+def buckets_for(spark: SparkSession, data_dir: str, table: str) -> int:
+    """A number of buckets for a stored table that is made from this input."""
+    return DEFAULT_BUCKETS + stored_bytes(spark, f"{data_dir}/{table}.parquet") // BUCKET_BYTES

@@ -4,7 +4,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outskirts.queries.inputs import PICKUP_MIN_NEIGHBORS, PICKUP_RADIUS, TIMED_MIN_NEIGHBORS, corpus, pickup_points
+from outskirts.queries.inputs import (
+    PICKUP_MIN_NEIGHBORS,
+    PICKUP_RADIUS,
+    TIMED_MIN_NEIGHBORS,
+    buckets_for,
+    corpus,
+    pickup_points,
+)
 from outskirts.sources.scratch import scratch_folder
 from outskirts.sources.tables import read_table
 from outskirts.streaming.documents import HourlyVocabulary, LiveWordCounts
@@ -46,7 +53,8 @@ def stream_sliding_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_probe_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for probes that are sure or possible outliers on the stored grid of the pickups."""
-    job = ProbeAlerts(spark, scratch_folder(spark, "alerts"), PICKUP_RADIUS, PICKUP_MIN_NEIGHBORS)
+    buckets = buckets_for(spark, data_dir, "pickups")
+    job = ProbeAlerts(spark, scratch_folder(spark, "alerts"), PICKUP_RADIUS, PICKUP_MIN_NEIGHBORS, buckets)
     job.learn(pickup_points(spark, data_dir))
     return job.catch_up(replay(read_table(spark, data_dir, "probe_points")))
 

@@ -16,6 +16,7 @@ from outskirts.queries.inputs import (
     PICKUP_RADIUS,
     PLANE_MIN_NEIGHBORS,
     PLANE_RADIUS,
+    buckets_for,
     corpus,
     plane_points,
 )
@@ -41,14 +42,15 @@ def outlier_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edited_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored point table after all edits have been merged into it, batch by batch as they arrived."""
-    store = PointStore(spark, scratch_folder(spark, "points"))
+    store = PointStore(spark, scratch_folder(spark, "points"), buckets_for(spark, data_dir, "survey_points"))
     _feed_edits(store, spark, data_dir)
     return store.points()
 
 
 def cell_size_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's stored size before any edit and after all have been merged."""
-    store = CellSizeStore(spark, scratch_folder(spark, "cell-sizes"), PLANE_RADIUS)
+    buckets = buckets_for(spark, data_dir, "survey_points")
+    store = CellSizeStore(spark, scratch_folder(spark, "cell-sizes"), PLANE_RADIUS, buckets)
     _feed_edits(store, spark, data_dir)
     return add_up(store.sizes(before=1).toDF(*CELL, "size_before"), store.sizes().toDF(*CELL, "size_after"), by=CELL)
 
@@ -62,7 +64,7 @@ def outlier_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's stored count for the first week, and after the later documents have been merged in."""
-    store = WordCountStore(spark, scratch_folder(spark, "word-counts"))
+    store = WordCountStore(spark, scratch_folder(spark, "word-counts"), buckets_for(spark, data_dir, "corpus_lines"))
     documents, is_early = corpus(spark, data_dir), F.col("arrival_time") < zoneless(COUNTED_BEFORE)
     store.merge(documents.where(is_early), batch=0)
     store.merge(documents.where(~is_early), batch=1)

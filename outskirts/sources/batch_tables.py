@@ -1,45 +1,84 @@
 """Parquet tables that grow by numbered batches, so that repeating a batch, also after a stop, changes nothing.
 
-Each batch is a folder, and counts once Spark has left its success marker there. A table has one writer at a
-time, and batches are written in ascending order.
+Each batch is a folder, and counts once its success marker is there. The folders are nested by hundreds, so finding the
+latest ones lists few of them. A table has one writer at a time, batches are written in ascending order, and none is
+ever removed.
 """
 
-import re
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Iterator, Sequence
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts.sources.filesystem import matching_paths
+from outskirts.sources.filesystem import child_names, path_exists, read_small_file, write_small_file
 
 SNAPSHOT_EVERY = 16
+MAX_PARTS = 16
+DEFAULT_BUCKETS = 8
+# The levels of folders from the top down, and how many batches each holds.
+_LEVELS = (("myriad", 10_000), ("hundred", 100), ("batch", 1))
+
+
+def _numbered(spark: SparkSession, path: str, level: str) -> list[int]:
+    """The numbers of the subfolders named ``<level>=<number>``."""
+    return [int(name.partition("=")[2]) for name in child_names(spark, path) if name.startswith(f"{level}=")]
 
 
 class AppendTable:
     """A table that holds all rows of all its batches."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
-        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def folder(self, batch: int) -> str:
+        """Where a batch lies."""
+        return "/".join([self.path, *(f"{name}={batch // size}" for name, size in _LEVELS)])
+
+    def has_batch(self, batch: int) -> bool:
+        return path_exists(self.spark, f"{self.folder(batch)}/_SUCCESS")
+
+    def newest_first(self, before: int | None = None) -> Iterator[int]:
+        """The complete batches, or those ``before`` one. Folders are listed only as far as the caller reads."""
+
+        def under(path: str, levels: Sequence[tuple[str, int]]) -> Iterator[int]:
+            (level, size), *lower = levels
+            for number in sorted(_numbered(self.spark, path, level), reverse=True):
+                if before is None or number * size < before:
+                    yield from under(f"{path}/{level}={number}", lower) if lower else [number]
+
+        return filter(self.has_batch, under(self.path, _LEVELS))
 
     def batches(self) -> list[int]:
-        """The numbers of the complete batches, in ascending order."""
-        markers = matching_paths(self.spark, f"{self.path}/batch=*/_SUCCESS")
-        return sorted(int(re.search(r"batch=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+        """The numbers of all complete batches, in ascending order."""
+        return sorted(self.newest_first())
+
+    def stage(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> bool:
+        """Write a batch's files, replacing what an interrupted attempt left. False if it is complete already."""
+        if self.has_batch(batch):
+            return False
+        if batch < (latest := next(self.newest_first(), batch)):
+            raise ValueError(f"batch {batch} cannot be applied after batch {latest}")
+        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(self.folder(batch))
+        return True
+
+    def complete(self, batch: int) -> None:
+        """Make a staged batch count."""
+        write_small_file(self.spark, f"{self.folder(batch)}/_SUCCESS", "")
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Write a batch, unless it is complete already. What an interrupted attempt left is replaced."""
-        if batch not in self.batches():
-            writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.option("partitionOverwriteMode", "static").partitionBy(*self.partition_by).parquet(
-                f"{self.path}/batch={batch}"
-            )
+        """Write a batch, unless it is complete already."""
+        if self.stage(rows, batch):
+            self.complete(batch)
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some complete batches, with their number as ``batch``."""
         reader = self.spark.read.schema(f"{self.schema}, batch bigint")
         if batches:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
+        return reader.parquet(*map(self.folder, batches)).drop(*(name for name, _ in _LEVELS[:-1]))
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
@@ -47,46 +86,102 @@ class AppendTable:
 
 
 class KeyedTable:
-    """A table with one row per non-null key, in which later batches replace the rows of earlier ones.
+    """A table with one row per non-null key that is cheap to write: a batch stores only the rows it changes.
 
-    A batch stores only the rows it changes, and deletes a key with a row that fails the SQL condition
-    ``live``. Every so often a full snapshot is added, which keeps reads short.
+    Every so often a full snapshot is added, which keeps reads short.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], live: str = "true"):
-        self.keys, self.live = list(keys), live
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        self.keys = list(keys)
         self.changes = AppendTable(spark, f"{path}/changes", schema)
         self.snapshots = AppendTable(spark, f"{path}/snapshots", schema)
 
     def has_batch(self, batch: int) -> bool:
-        return batch in self.changes.batches()
+        return self.changes.has_batch(batch)
+
+    def _current(self, before: int | None = None) -> tuple[list[int], list[int]]:
+        """The latest snapshot if there is one, and the batches of changes since."""
+        snapshot = list(islice(self.snapshots.newest_first(before), 1))
+        return snapshot, list(takewhile(lambda batch: batch not in snapshot, self.changes.newest_first(before)))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace rows, at most one per key, unless this batch is complete already."""
-        done = self.changes.batches()
-        if batch in done:
-            return
-        if done and batch < done[-1]:
-            raise ValueError(f"batch {batch} cannot be applied after batch {done[-1]}")
         self.changes.append(rows, batch)
-        if (len(done) + 1) % SNAPSHOT_EVERY == 0:
-            self.snapshots.append(self.read(), batch)
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table now or ``before`` a batch; all of it, or only the keys that occur in ``matching``."""
-
-        def visible(table: AppendTable) -> list[int]:
-            return [batch for batch in table.batches() if before is None or batch < before]
+        _, later = self._current()
+        if len(later) >= SNAPSHOT_EVERY:
+            self.snapshots.append(self.read(), later[0])
 
-        snapshot = visible(self.snapshots)[-1:]
-        later = [batch for batch in visible(self.changes) if not snapshot or batch > snapshot[0]]
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now or ``before`` a batch."""
+        snapshot, later = self._current(before)
         rows = self.changes.read_batches(later)
         if snapshot:
             rows = rows.unionByName(self.snapshots.read_batches(snapshot))
-        if matching is not None:
-            rows = rows.join(matching.select(self.keys), self.keys, "left_semi")
         columns = [name for name in rows.columns if name != "batch"]
         if len(snapshot + later) > 1:
             latest = [F.max_by(name, "batch").alias(name) for name in columns if name not in self.keys]
             rows = rows.groupBy(self.keys).agg(*latest)
-        return rows.where(self.live).select(columns)
+        return rows.select(columns)
+
+
+def hash_bucket(buckets: int, *values: str) -> str:
+    """SQL that deals rows into a fixed number of buckets by some SQL values."""
+    return f"pmod(xxhash64({', '.join(values)}), {buckets})"
+
+
+class BucketedTable:
+    """A table that is cheap to read in part: a batch rewrites, or adds to, only the buckets that it touches.
+
+    ``bucket`` is SQL that gives each row a whole number, of which there must be few enough to list. Each batch
+    notes which batches hold the current files of every bucket.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, bucket: str):
+        self.spark, self.schema, self.bucket = spark, schema, bucket
+        self.parts = AppendTable(spark, path, schema)
+
+    def has_batch(self, batch: int) -> bool:
+        return self.parts.has_batch(batch)
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets that some rows fall into."""
+        return {row[0] for row in rows.selectExpr(self.bucket).distinct().collect()}
+
+    def _holders(self, before: int | None) -> dict[int, list[int]]:
+        latest = next(self.parts.newest_first(before), None)
+        if latest is None:
+            return {}
+        note = json.loads(read_small_file(self.spark, f"{self.parts.folder(latest)}/_buckets.json"))
+        if note["bucket"] != self.bucket:
+            raise ValueError(f"{self.parts.path} is bucketed by {note['bucket']}, not by {self.bucket}")
+        return dict(note["holders"])
+
+    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table now or ``before`` a batch; all of it, or only some buckets."""
+        holders = self._holders(before)
+        wanted = holders.keys() if buckets is None else holders.keys() & buckets
+        folders = (f"{self.parts.folder(batch)}/bucket={bucket}" for bucket in wanted for batch in holders[bucket])
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def write(self, rows: DataFrame, batch: int, replacing: Collection[int]) -> None:
+        """Add rows in place of all that some buckets held, unless this batch is complete already."""
+        placed, folder = rows.withColumn("bucket", F.expr(self.bucket)), self.parts.folder(batch)
+        if not self.parts.stage(placed.hint("rebalance", "bucket"), batch, ["bucket"]):
+            return
+        holders = {bucket: own for bucket, own in self._holders(batch).items() if bucket not in replacing}
+        for bucket in _numbered(self.spark, folder, "bucket"):
+            holders.setdefault(bucket, []).append(batch)
+        note = json.dumps({"bucket": self.bucket, "holders": list(holders.items())})
+        write_small_file(self.spark, f"{folder}/_buckets.json", note)
+        self.parts.complete(batch)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: int, live: str = "true") -> None:
+        """Insert or replace rows, at most one per key. One that fails the SQL condition ``live`` deletes its key."""
+        touched = self.buckets_of(rows)
+        others = self.read(batch, touched).join(rows, list(keys), "left_anti")
+        self.write(others.unionByName(rows.where(live)), batch, touched)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add rows. A bucket that has come to lie in ``MAX_PARTS`` batches is gathered into this one."""
+        scattered = {bucket for bucket, own in self._holders(batch).items() if len(own) >= MAX_PARTS}
+        self.write(rows.unionByName(self.read(batch, scattered)), batch, scattered)

@@ -1,5 +1,7 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -9,19 +11,53 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The existing paths that match a glob pattern."""
-    filesystem, location = resolve(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.exists(location)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, or none if it does not exist."""
+    filesystem, location = resolve(spark, path)
+    children = filesystem.listStatus(location) if filesystem.exists(location) else []
+    return [child.getPath().getName() for child in children]
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or name.startswith("_") and "=" not in name or name.endswith("._COPYING_")
 
 
 def require_path(spark: SparkSession, path: str) -> None:
-    """Refuse a path, or glob pattern, that names nothing."""
+    """Refuse a path, or glob pattern, that names nothing, or only data that Spark would skip without a word."""
     if not path:
         raise FileNotFoundError("no path given")
     filesystem, location = resolve(spark, path)
-    if not filesystem.globStatus(location):
+    matches = filesystem.globStatus(location)
+    if not matches:
         raise FileNotFoundError(f"no such file or folder: {path}")
+    skipped = None
+    for entry in (entry for match in matches for entry in filesystem.listStatus(match.getPath())):
+        if not _is_hidden(name := entry.getPath().getName()):
+            return
+        if entry.isFile() and entry.getLen() and name != "_SUCCESS":
+            skipped = name
+    if skipped:
+        raise FileNotFoundError(f"cannot read {path}: Spark hides files named like {skipped!r}; rename the file")
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a file that fits in memory."""
+    filesystem, location = resolve(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file."""
+    filesystem, location = resolve(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:

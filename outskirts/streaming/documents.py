@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from outskirts.functions.aggregates import total
 from outskirts.functions.clock import hour_start, is_on_time
 from outskirts.functions.text import split_tokens
-from outskirts.operators.frames import add_up
 from outskirts.operators.words import occurrences
-from outskirts.sources.batch_tables import AppendTable, KeyedTable
+from outskirts.sources.batch_tables import BucketedTable, KeyedTable
 from outskirts.streaming.feeds import PeriodReports, RunningTotals
 
 
@@ -30,13 +29,14 @@ class LiveWordCounts(RunningTotals):
 class HourlyVocabulary(PeriodReports):
     """Documents, tokens and distinct words for each clock hour of ``event_time``, from the rows on time."""
 
+    partial_keys = ("hour_start", "word")
+
     def __init__(self, spark: SparkSession, folder: str, allowed_delay: timedelta):
         super().__init__(spark, folder)
         self.allowed_delay = allowed_delay
         counts = "hour_start timestamp_ntz, n_documents bigint, n_tokens bigint"
-        self.partials = AppendTable(
-            spark, f"{folder}/partials", f"{counts}, word string, event_day date", ["event_day"]
-        )
+        hour_number = "unix_date(date(hour_start)) * 24L + hour(hour_start)"
+        self.partials = BucketedTable(spark, f"{folder}/partials", f"{counts}, word string", hour_number)
         self.reports = KeyedTable(
             spark, f"{folder}/reports", f"{counts}, n_words bigint, avg_word_length double", ["hour_start"]
         )
@@ -52,17 +52,12 @@ class HourlyVocabulary(PeriodReports):
             rows.select("hour_start", F.posexplode_outer(split_tokens()).alias("position", "word"))
             .groupBy("hour_start", "word")
             .agg(F.count_if(is_first).alias("n_documents"), F.count("word").alias("n_tokens"))
-            .withColumn("event_day", F.col("hour_start").cast("date"))
         )
 
     def report(self, partials: DataFrame) -> DataFrame:
-        return (
-            add_up(partials.drop("event_day"), by=["hour_start", "word"])
-            .groupBy("hour_start")
-            .agg(
-                total("n_documents").alias("n_documents"),
-                total("n_tokens").alias("n_tokens"),
-                F.count("word").alias("n_words"),
-                F.avg(F.length("word")).alias("avg_word_length"),
-            )
+        return partials.groupBy("hour_start").agg(
+            total("n_documents").alias("n_documents"),
+            total("n_tokens").alias("n_tokens"),
+            F.count("word").alias("n_words"),
+            F.avg(F.length("word")).alias("avg_word_length"),
         )

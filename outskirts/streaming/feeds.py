@@ -3,13 +3,20 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from outskirts.operators.frames import split_in_order
-from outskirts.sources.batch_tables import AppendTable, KeyedTable
+from outskirts.operators.frames import add_up, split_in_order
+from outskirts.sources.batch_tables import BucketedTable, KeyedTable
 from outskirts.sources.filesystem import stored_bytes
-from outskirts.sources.scratch import scratch_folder, scratch_scope
+from outskirts.sources.scratch import materialize, scratch_folder, scratch_scope
+
+# State on the executors' disks and not on their heaps, of which each batch uploads only the changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def replay(table: DataFrame, order: str = "arrival_time", deliveries: int = 3) -> DataFrame:
@@ -66,11 +73,26 @@ class FeedJob(ABC):
 
 
 class RunningTotals(FeedJob):
-    """A job in which Spark's state store holds the totals, and each batch upserts those that changed."""
+    """A job in which Spark's state store holds the totals, and each batch upserts those that changed.
+
+    The state grows with the keys, so it is kept in RocksDB unless the session names another store.
+    """
 
     output_mode = "update"
     totals: KeyedTable
 
+    def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
+        # A query copies the session's settings when it starts.
+        conf = feed.sparkSession.conf
+        unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
+        try:
+            for key in unset:
+                conf.set(key, STATE_SETTINGS[key])
+            return super().start(feed, **trigger)
+        finally:
+            for key in unset:
+                conf.unset(key)
+
     def store(self, rows: DataFrame, batch: int) -> None:
         if self.totals.has_batch(batch):
             # The state store only moves on if a repeated batch is computed again.
@@ -85,12 +107,13 @@ class RunningTotals(FeedJob):
 class PeriodReports(FeedJob):
     """A job with one report per period of event time.
 
-    Each batch appends its partial counts, and the reports of the periods it touches are made again from all
-    their partial counts. Nothing is held in memory, so no watermark is needed: the newest period is always
+    The partial counts are stored with a bucket for each period. A batch adds its own to the periods it touches, and
+    reports on those again. Nothing is held in memory, so no watermark is needed: the newest period is always
     reported, and files that come out of order lose no rows.
     """
 
-    partials: AppendTable
+    partial_keys: tuple[str, ...]
+    partials: BucketedTable
     reports: KeyedTable
 
     @abstractmethod
@@ -102,11 +125,12 @@ class PeriodReports(FeedJob):
         """The reports of some periods from all their partial counts."""
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.partials.append(self.count(rows), batch)
-        day = F.col("event_day")
-        arrived = self.partials.read_batches([batch])
-        touched = self.partials.read().where(day.between(*arrived.agg(F.min(day), F.max(day)).first()))
-        self.reports.upsert(self.report(touched), batch)
+        if self.reports.has_batch(batch):
+            return
+        arrived = materialize(self.count(rows))
+        touched = self.partials.buckets_of(arrived)
+        self.partials.write(add_up(self.partials.read(batch, touched), arrived, by=self.partial_keys), batch, touched)
+        self.reports.upsert(self.report(self.partials.read(buckets=touched)), batch)
 
     def result(self) -> DataFrame:
         return self.reports.read()

@@ -9,30 +9,36 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.aggregates import total
 from outskirts.functions.clock import is_on_time
-from outskirts.functions.geometry import CELL
-from outskirts.operators.frames import add_up, count_rows, repeat_rows, stack
+from outskirts.functions.geometry import CELL, bucket, buckets_between
+from outskirts.operators.frames import count_rows, for_each, repeat_rows, stack
 from outskirts.operators.grid import CELL_SIZES_SCHEMA, assign_cells, cell_sizes, outlier_bounds, suspect_probes
 from outskirts.operators.points import extent, usable_points
+from outskirts.operators.skew import lookup_join
+from outskirts.operators.stencils import PATCH_OF_CELL
 from outskirts.operators.timed import TimeSpan, count_in_time, possible_outliers
 from outskirts.plans.cleaning import sort_lines
-from outskirts.sources.batch_tables import AppendTable, KeyedTable
+from outskirts.sources.batch_tables import DEFAULT_BUCKETS, AppendTable, BucketedTable, KeyedTable, hash_bucket
+from outskirts.sources.scratch import materialize
 from outskirts.streaming.feeds import FeedJob, PeriodReports, RunningTotals
 
+# Sliding flags and history are cut down to the square areas of this many radii that a batch comes near.
+AREA_RADII = 8
+
 
 class PointIntake(FeedJob):
     """Append good point lines to ``points`` and bad ones to ``quarantine``, and keep totals for each file."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
         line = "file_id bigint, line_no bigint"
         self.points = AppendTable(spark, f"{folder}/points", f"{line}, x double, y double")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{line}, raw_line string, fault string")
-        self.files = KeyedTable(
+        self.files = BucketedTable(
             spark,
             f"{folder}/files",
             "file_id bigint, n_points bigint, n_bad_lines bigint, "
             "min_x double, max_x double, min_y double, max_y double",
-            ["file_id"],
+            hash_bucket(buckets, "file_id"),
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
@@ -42,12 +48,13 @@ class PointIntake(FeedJob):
             self.points.read_batches([batch]).groupBy("file_id").agg(F.count("*").alias("n_points"), *extent()),
             count_rows(self.quarantine.read_batches([batch]), "n_bad_lines", ["file_id"]),
         )
-        totals = stack(arrived, self.files.read(before=batch, matching=arrived)).groupBy("file_id").agg(
+        touched = self.files.buckets_of(arrived)
+        totals = stack(arrived, self.files.read(batch, touched)).groupBy("file_id").agg(
             *(total(name).alias(name) for name in ("n_points", "n_bad_lines")),
             *(F.min(name).alias(name) for name in ("min_x", "min_y")),
             *(F.max(name).alias(name) for name in ("max_x", "max_y")),
         )
-        self.files.upsert(totals, batch)
+        self.files.write(totals, batch, touched)
 
     def result(self) -> DataFrame:
         return self.files.read()
@@ -59,10 +66,7 @@ def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 class LiveCellSizes(RunningTotals):
-    """The grid's cell sizes, counting rows with the same ``key`` once however far apart they come.
-
-    That takes one state entry per key, so use the RocksDB state store for a large feed.
-    """
+    """The grid's cell sizes, counting rows with the same ``key`` once however far apart they come."""
 
     def __init__(self, spark: SparkSession, folder: str, key: str, radius: float):
         super().__init__(spark, folder)
@@ -79,10 +83,13 @@ class LiveCellSizes(RunningTotals):
 class DailyOutlierBounds(PeriodReports):
     """The grid's outlier bounds for each day of ``event_time`` as a point set of its own, from the rows on time."""
 
+    partial_keys = ("event_day", *CELL)
+
     def __init__(self, spark: SparkSession, folder: str, radius: float, min_neighbors: int, allowed_delay: timedelta):
         super().__init__(spark, folder)
         self.radius, self.min_neighbors, self.allowed_delay = radius, min_neighbors, allowed_delay
-        self.partials = AppendTable(spark, f"{folder}/partials", f"{CELL_SIZES_SCHEMA}, event_day date", ["event_day"])
+        cells = f"{CELL_SIZES_SCHEMA}, event_day date"
+        self.partials = BucketedTable(spark, f"{folder}/partials", cells, "unix_date(event_day)")
         schema = "event_day date, n_points bigint, sure_outliers bigint, uncertain_points bigint"
         self.reports = KeyedTable(spark, f"{folder}/reports", schema, ["event_day"])
 
@@ -94,63 +101,74 @@ class DailyOutlierBounds(PeriodReports):
         return cell_sizes(rows, self.radius, by=["event_day"])
 
     def report(self, partials: DataFrame) -> DataFrame:
-        return outlier_bounds(add_up(partials, by=["event_day", *CELL]), self.min_neighbors, ["event_day"])
+        return outlier_bounds(partials, self.min_neighbors, ["event_day"])
 
 
 class SlidingOutliers(FeedJob):
     """Flag the points with too few neighbors in the ``span`` of ``event_time`` up to their own.
 
     A late row can withdraw a flag, but no row can raise one on an earlier point. So each batch counts again
-    only its own points and the flags within their reach, against the days of ``history`` that they need.
+    only its own points and the flags within their reach. Flags and ``history`` are stored by day; a batch reads
+    the days that it needs, and cuts them down to its own areas of the map before anything is shuffled.
     """
 
+    _DAY = "unix_date(date(event_time))"
+
     def __init__(self, spark: SparkSession, folder: str, key: str, radius: float, min_neighbors: int, span: timedelta):
         super().__init__(spark, folder)
         self.key, self.radius, self.min_neighbors, self.span = key, radius, min_neighbors, TimeSpan(span)
         point = f"{key} bigint, x double, y double, event_time timestamp_ntz"
-        self.history = AppendTable(spark, f"{folder}/history", f"{point}, event_day date", ["event_day"])
-        # With the time among the keys, a filter on it is applied before the latest rows are picked.
-        self.flags = KeyedTable(
-            spark,
-            f"{folder}/flags",
-            f"{point}, neighbors bigint, copies bigint",
-            keys=[key, "event_time"],
-            live=f"neighbors < {min_neighbors}",
-        )
+        self.history = BucketedTable(spark, f"{folder}/history", point, self._DAY)
+        self.flags = BucketedTable(spark, f"{folder}/flags", f"{point}, neighbors bigint, copies bigint", self._DAY)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return usable_points(feed).where(F.col("event_time").isNotNull()).select(self.key, "x", "y", "event_time")
 
+    def near(self, table: BucketedTable, points: DataFrame, day_steps: range) -> DataFrame:
+        """The stored rows in the areas that the points' circles touch, on the days at these steps from theirs."""
+        side, place = AREA_RADII * self.radius, ["day", "area_x", "area_y"]
+        wanted = for_each(points, step=day_steps).withColumn("day", F.expr(self._DAY) + F.col("step"))
+        for axis in "xy":
+            ends = F.col(axis) - self.radius, F.col(axis) + self.radius
+            wanted = wanted.withColumn(f"area_{axis}", buckets_between(*ends, side))
+        wanted = materialize(wanted.select(place).distinct())
+        stored = table.read(buckets={row.day for row in wanted.select("day").distinct().collect()})
+        own = dict(zip(place, [F.expr(self._DAY), bucket(F.col("x"), side), bucket(F.col("y"), side)]))
+        return lookup_join(stored.withColumns(own), wanted, place, "left_semi").select(stored.columns)
+
     def store(self, rows: DataFrame, batch: int) -> None:
-        day = F.col("event_time").cast("date")
-        self.history.append(rows.withColumn("event_day", day), batch)
-        arrived = self.history.read_batches([batch]).select(rows.columns)
-        first, last = arrived.agg(F.min(F.unix_date(day)), F.max(F.unix_date(day))).first()
-        if first is None:
+        if self.flags.has_batch(batch):
             return
-        reach = -(-self.span.before // timedelta(days=1))
-        flagged = self.flags.read(before=batch).where(F.unix_date(day).between(first, last + reach))
-        probes = (
+        arrived, reach = materialize(rows), -(-self.span.before // timedelta(days=1))
+        self.history.append(arrived, batch)
+        flagged = self.near(self.flags, arrived, range(reach + 1))
+        probes = materialize(
             stack(flagged, possible_outliers(arrived, self.radius, self.min_neighbors, self.span))
             .groupBy(rows.columns)
-            .agg((F.count("neighbors") > 0).alias("was_flagged"))
+            .agg(F.max("neighbors").alias("flagged_with"))
         )
-        known = self.history.read().where(F.unix_date("event_day").between(first - reach, last + reach))
+        known = self.near(self.history, probes, range(-reach, 1))
         counted = count_in_time(probes, known, self.key, self.radius, self.span)
-        changes = counted.where(F.col("was_flagged") | (F.col("neighbors") < self.min_neighbors))
-        self.flags.upsert(changes.drop("was_flagged"), batch)
+        is_outlier = f"neighbors < {self.min_neighbors}"
+        changes = counted.where(f"coalesce(neighbors != flagged_with, {is_outlier})").drop("flagged_with")
+        self.flags.upsert(materialize(changes), [self.key, "event_time"], batch, live=is_outlier)
 
     def result(self) -> DataFrame:
         return repeat_rows(self.flags.read(), "copies").select(self.key, "neighbors")
 
 
 class ProbeAlerts(FeedJob):
-    """Raise an ``alert`` for each arriving probe that the stored grid of known points cannot clear."""
+    """Raise an ``alert`` for each arriving probe that the stored grid of known points cannot clear.
 
-    def __init__(self, spark: SparkSession, folder: str, radius: float, min_neighbors: int):
+    The grid is stored in ``buckets`` of square patches, and a batch reads only those that its probes come near.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, radius: float, min_neighbors: int, buckets: int = DEFAULT_BUCKETS
+    ):
         super().__init__(spark, folder)
         self.radius, self.min_neighbors = radius, min_neighbors
-        self.grid = AppendTable(spark, f"{folder}/cell_sizes", CELL_SIZES_SCHEMA)
+        self.grid = BucketedTable(spark, f"{folder}/grid", CELL_SIZES_SCHEMA, hash_bucket(buckets, *PATCH_OF_CELL))
         schema = "probe_id bigint, cell_i bigint, cell_j bigint, n3 bigint, n7 bigint, alert string"
         self.alerts = AppendTable(spark, f"{folder}/alerts", schema)
 
@@ -159,12 +177,18 @@ class ProbeAlerts(FeedJob):
         self.grid.append(cell_sizes(known, self.radius), batch=0)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        if not self.grid.batches():
+        if not self.grid.has_batch(0):
             raise RuntimeError("no stored grid: call learn() with the known points first")
         return usable_points(feed).select("probe_id", "x", "y")
 
+    def grid_near(self, probes: DataFrame) -> DataFrame:
+        """The buckets of the grid that hold a corner of the 7x7 cells around some probe."""
+        corners = for_each(assign_cells(probes, self.radius), step_i=(-3, 3), step_j=(-3, 3))
+        cells = corners.selectExpr("cell_i + step_i AS cell_i", "cell_j + step_j AS cell_j")
+        return self.grid.read(buckets=self.grid.buckets_of(cells))
+
     def store(self, rows: DataFrame, batch: int) -> None:
-        suspects = suspect_probes(rows, self.grid.read(), self.radius, self.min_neighbors)
+        suspects = suspect_probes(rows, self.grid_near(rows), self.radius, self.min_neighbors)
         self.alerts.append(suspects.drop("x", "y").withColumnRenamed("cell_class", "alert"), batch)
 
     def result(self) -> DataFrame:
