@@ -11,6 +11,7 @@ OUTLIER_LINES = {
     "heading": ("File %s", ["file_id"]),
     "bad_lines": ("Number of bad lines = %s", ["n"]),
     "points": ("Number of points = %s", ["n"]),
+    "no_exact_part": ("Exact outliers are left out: the file has too many points", []),
     "outliers": ("Number of outliers = %s", ["n"]),
     "outlier": ("Point: (%s, %s)", ["x", "y"]),
     "sure": ("Number of sure outliers = %s", ["n"]),
@@ -31,10 +32,16 @@ def _with_printed_doubles(report: DataFrame) -> DataFrame:
 
 
 def outlier_report_text(report: DataFrame) -> DataFrame:
-    """One line for each row of a stored outlier report, under a heading for each file if there are several."""
-    files = report.select("file_id").distinct()
+    """One line for each row of a stored outlier report, under a heading for each file if there are several.
+
+    A file whose points were counted but not its outliers gets a line that says so.
+    """
+    counted, searched = (F.bool_or(F.col("metric") == metric) for metric in ("points", "outliers"))
+    files = report.groupBy("file_id").agg((counted & ~searched).alias("left_out"))
     several = report.agg(F.min("file_id") < F.max("file_id")).scalar()
-    rows = stack(files.where(several).withColumn("metric", F.lit("heading")), _with_printed_doubles(report))
+    remarks = F.array_compact(F.array(F.when(several, "heading"), F.when(F.col("left_out"), "no_exact_part")))
+    added = files.withColumn("metric", remarks).select("file_id", F.explode("metric").alias("metric"))
+    rows = stack(added, _with_printed_doubles(report))
     wordings = [
         F.when(F.col("metric") == metric, F.format_string(wording, *columns))
         for metric, (wording, columns) in OUTLIER_LINES.items()

@@ -1,5 +1,6 @@
 """The jobs that read and write text files, run on tables that are exported to such files first."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,9 @@ def _as_document_files(spark: SparkSession, data_dir: str, table: str) -> str:
 
 
 def _deliver(report: DataFrame, as_text: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    report = materialize(report)
-    as_text(report).write.text(scratch_folder(report.sparkSession, "report"))
+    report, folder = materialize(report), scratch_folder(report.sparkSession, "report")
+    as_text(report).write.text(folder)
+    logging.getLogger(__name__).info("the report's text is in %s", folder)
     return report
 
 

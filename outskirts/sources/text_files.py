@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from outskirts.operators.frames import spread, stack
 from outskirts.operators.points import parse_points
-from outskirts.sources.filesystem import require_path
+from outskirts.sources.filesystem import child_names, require_path, write_small_file
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # monotonically_increasing_id counts the rows of a partition in its lowest 33 bits.
@@ -43,6 +43,10 @@ def read_points(spark: SparkSession, path: str) -> DataFrame:
 def write_points(points: DataFrame, path: str, files: int, mode: str = "error") -> None:
     """Deal points evenly over a number of point files, with enough digits to read the same doubles back."""
     spread(points.select("x", "y"), files).select(F.concat_ws(",", "x", "y")).write.mode(mode).text(path)
+    # Spark writes no file for a partition without rows.
+    written = sum(name.startswith("part-") for name in child_names(points.sparkSession, path))
+    for number in range(written, files):
+        write_small_file(points.sparkSession, f"{path}/part-{number:05}-empty.txt", "")
 
 
 def read_point_lines(spark: SparkSession, path: str) -> DataFrame:

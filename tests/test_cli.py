@@ -36,7 +36,8 @@ def test_the_full_report_is_the_same_for_any_partition_count(run, village, parti
 
 
 def test_the_exact_part_is_left_out_from_the_limit_on(run, village):
-    assert run("report", village, 1, 3, 2, 2, "--exact-limit", 9) == ["Number of points = 9", *GRID_PART]
+    remark = "Exact outliers are left out: the file has too many points"
+    assert run("report", village, 1, 3, 2, 2, "--exact-limit", 9) == ["Number of points = 9", remark, *GRID_PART]
 
 
 def test_the_grid_report_has_defaults_and_truncates(run, village):
@@ -98,3 +99,13 @@ def test_bad_arguments_and_missing_paths_are_refused(run, village, arguments):
     with pytest.raises(SystemExit) as stop:
         run(*arguments.format(village).split())
     assert stop.value.code == 2
+
+
+@pytest.mark.parametrize("name", ["_pts.txt", ".pts.txt"])
+@pytest.mark.parametrize("arguments", ["report {} 1 3 5 2", "grid 5 {}", "exact {}", "words 2 {}"])
+def test_a_file_that_spark_hides_is_refused_and_not_read_as_empty(run, tmp_path, capsys, arguments, name):
+    (tmp_path / name).write_text("1,2\n3,4\n")
+    for path in (tmp_path / name, tmp_path, tmp_path / "*pts.txt"):
+        with pytest.raises(SystemExit) as stop:
+            run(*arguments.format(path).split())
+        assert stop.value.code == 2 and "rename the file" in capsys.readouterr().err

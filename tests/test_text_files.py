@@ -40,6 +40,12 @@ def test_an_export_is_even_exact_and_replaced_by_a_rerun(spark, tmp_path):
     assert [len(part.read_text().splitlines()) for part in tmp_path.glob("point_files/part-*")] == [100] * 4
 
 
+def test_an_export_of_fewer_points_than_files_still_has_all_files(spark, tmp_path):
+    points = points_frame(spark, [(1, 2), (3, 4), (5, 6)])
+    assert rows_of(export_points(points, str(tmp_path), files=8)) == rows_of(points.select("x", "y"))
+    assert len(list(tmp_path.glob("point_files/part-*"))) == 8
+
+
 def test_line_order_survives_many_parts_and_splits(spark, tmp_path):
     fine_grained = spark.newSession()
     fine_grained.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
