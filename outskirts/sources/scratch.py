@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,15 +15,19 @@ from outskirts.sources.filesystem import resolve
 _folders_made: ContextVar[list[str] | None] = ContextVar("folders_made", default=None)
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder for sessions on one machine that name none. It is removed when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="outskirts-", ignore_cleanup_errors=True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not runs_locally(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="outskirts-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_folder().name}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
