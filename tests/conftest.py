@@ -33,14 +33,20 @@ def spark(session):
         yield session
 
 
+def _tables_at(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def standard_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables_at("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables_at("sf0.01")
 
 
 @pytest.fixture(scope="session")
