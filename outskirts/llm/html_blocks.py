@@ -27,7 +27,7 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 # Tags, and words in a class, id or role, that say an element surrounds the article and is no part of it.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice "
@@ -44,11 +44,13 @@ class Element:
     """A block element. ``path`` is the same number for all that have the same tags and classes from the root down."""
 
     tag: str
+    classes: str = ""
     parent: "Element | None" = None
-    path: int = 0
     article: "Element | None" = None
-    is_furniture: bool = False
     in_main: bool = False
+    is_furniture: bool = False
+    n_blocks: int = 0
+    path: int = 0
 
 
 class Block(NamedTuple):
@@ -59,25 +61,28 @@ class Block(NamedTuple):
     linked: int
 
 
-def _is_furniture(tag: str, names: list[list[str]], parent: Element) -> bool:
-    words = {word for name in names if name and name[0] not in _QUALIFIERS for word in name}
-    if tag == "header" or "header" in words:
-        return not parent.in_main and tag not in HEADINGS or bool(words & _FURNITURE_WORDS)
-    return tag in _FURNITURE_TAGS or tag == "form" or tag != "main" and bool(words & _FURNITURE_WORDS)
+def _is_furniture(element: Element, attributes: dict[str, str | None]) -> bool:
+    # The id of a heading repeats its words, whatever they are.
+    tag, keys = element.tag, ("class",) if element.tag in HEADINGS else ("class", "id", "role")
+    names = (_NAME_WORD.findall(name) for key in keys for name in (attributes.get(key) or "").split())
+    words = {word.lower() for name in names if name and name[0] not in _QUALIFIERS for word in name}
+    is_page_header = (tag == "header" or "header" in words) and not element.in_main and tag not in HEADINGS
+    return is_page_header or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.elements, self.blocks = [Element("body")], []
-        self._current, self._open, self._paths = self.elements[0], Counter(), {}
+        self._current, self._open = self.elements[0], Counter()
         self._parts, self._linked, self._in_link, self._after_break = [], 0, False, False
-        self._unseen_tag, self._unseen_depth = None, 0
+        self._unseen_tag, self._open_unseen = None, Counter()
 
     def end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 self.blocks.append(Block(self._current, text, min(self._linked, len(text))))
+                self._current.n_blocks += 1
             self._parts, self._linked = [], 0
         self._after_break = False
 
@@ -98,25 +103,17 @@ class _BlockReader(HTMLParser):
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         parent = self._current
-        labels = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
-        names = [[word.lower() for word in _NAME_WORD.findall(label)] for label in labels]
-        step = (parent.path, tag, *map(tuple, names))
-        element = Element(tag, parent, self._paths.setdefault(step, len(self._paths) + 1))
+        element = Element(tag, attributes.get("class") or "", parent)
         element.article = element if tag == "article" else parent.article
-        element.is_furniture = hidden or _is_furniture(tag, names, parent)
         element.in_main = parent.in_main or tag in ("article", "main") or attributes.get("role") == "main"
-        if tag == "main" or tag in ("article", "h1") and self._open["form"]:
-            # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
-            while parent:
-                parent.is_furniture &= tag != "main" and parent.tag != "form"
-                parent = parent.parent
+        element.is_furniture = hidden or _is_furniture(element, attributes)
         self.elements.append(element)
         self._current = element
         self._open[tag] += 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unseen_tag:
-            self._unseen_depth += tag == self._unseen_tag
+            self._open_unseen[tag] += 1
             return
         attributes = dict(attrs)
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
@@ -129,16 +126,18 @@ class _BlockReader(HTMLParser):
             self._parts.append(" ")
             self._after_break = True
         elif tag in _UNSEEN or hidden and tag not in _VOID and tag not in ("html", "body"):
-            self._unseen_tag, self._unseen_depth = tag, 1
+            self._unseen_tag, self._open_unseen = tag, Counter([tag])
         elif tag == "a":
             self._in_link = "href" in attributes
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen_tag:
-            self._unseen_depth -= tag == self._unseen_tag
-            if self._unseen_depth == 0:
+        if self._unseen_tag and self._open_unseen[tag]:
+            self._open_unseen[tag] -= 1
+            if not self._open_unseen[self._unseen_tag]:
                 self._unseen_tag = None
         elif tag in _SHAPES or tag in REGIONS:
+            # This also ends an unseen element that was left open inside the block.
+            self._unseen_tag = None
             self.end_block()
             self._close(HEADINGS if tag in HEADINGS else {tag})
         elif tag == "a":
@@ -152,6 +151,25 @@ class _BlockReader(HTMLParser):
                 self._linked += len(data.strip())
 
 
+def _settle(elements: list[Element]) -> None:
+    """Work out what depends on the whole page: the number of blocks in each element, its role and its path."""
+    around_main, around_article = set(), set()
+    for element in reversed(elements[1:]):
+        element.parent.n_blocks += element.n_blocks
+        for around, tags in ((around_main, ("main",)), (around_article, ("article", "h1"))):
+            if element.tag in tags or element in around:
+                around.update((element, element.parent))
+    paths: dict[tuple, int] = {}
+    for place, element in enumerate(elements[1:]):
+        # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
+        is_wrapper = element in around_main or element.tag == "form" and element in around_article
+        element.is_furniture = element.parent.is_furniture or element.is_furniture and not is_wrapper
+        # Nameless containers would all look alike, so those with several blocks are told apart by their place.
+        is_nameless = element.tag in ("div", "td") and not element.classes and element.n_blocks > 1
+        step = (element.parent.path, element.tag, place if is_nameless else element.classes)
+        element.path = paths.setdefault(step, len(paths) + 1)
+
+
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """A page's block elements, parents first, and its visible blocks of text in page order.
 
@@ -163,6 +181,5 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
     reader.end_block()
-    for element in reader.elements[1:]:
-        element.is_furniture |= element.parent.is_furniture
+    _settle(reader.elements)
     return reader.elements, reader.blocks

@@ -9,6 +9,7 @@ the paths to keep.
 import math
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,63 +18,95 @@ from outskirts.llm.html_blocks import HEADINGS, REGIONS, Block, Element, read_bl
 from outskirts.llm.tasks import over_texts
 
 # The share of a ratio that passes to the blocks beside it, and again into each region nested there.
-SMOOTHING = 0.7
-# The weight of paths outside <article> and <main>, on a page that has text inside them.
+SMOOTHING = 0.9
+# The weight of paths that share the headline's container, and of those outside the page's <article> or <main>.
+HEADLINE_WEIGHT = 3.0
 OUTSIDE_WEIGHT = 0.05
+THRESHOLD = 0.4
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 
 
-def _path_ratios(blocks: list[Block], amounts: list[float]) -> list[float]:
-    """For each block, the geometric mean of its path's total amount and amount per block."""
-    totals, sizes = defaultdict(float), Counter(block.element.path for block in blocks)
+def _outside_menus(blocks: list[Block]) -> list[Block]:
+    """The blocks that are no furniture, by name or by lying on a path that is mostly links."""
+    lengths, linked = Counter(), Counter()
+    for element, text, n_linked in blocks:
+        lengths[element.path] += len(text)
+        linked[element.path] += 0 if element.tag == "h1" else n_linked
+    menus = {path for path in lengths if 3 * linked[path] >= 2 * lengths[path]}
+    return [block for block in blocks if not block.element.is_furniture and block.element.path not in menus]
+
+
+def _weights(blocks: list[Block]) -> list[float]:
+    """How far the page's own markup speaks for each block."""
+    titles = [block for block in blocks if block.element.tag == "h1"]
+    headline = max(titles, key=lambda block: (block.element.in_main, len(block.text))).element if titles else None
+    has_main = headline.in_main if headline else any(block.element.in_main for block in blocks)
+
+    def weight(element: Element) -> float:
+        if headline and (element.article or element.parent) is (headline.article or headline.parent):
+            return HEADLINE_WEIGHT
+        return OUTSIDE_WEIGHT if has_main and not element.in_main else 1.0
+
+    return [weight(block.element) for block in blocks]
+
+
+def _path_ratios(paths: dict[int, list[Element]], blocks: list[Block], amounts: Iterable[float]) -> dict[int, float]:
+    """For each path, the geometric mean of its total amount, its amount per block and its amount per parent."""
+    totals = Counter()
     for block, amount in zip(blocks, amounts):
         totals[block.element.path] += amount
-    return [totals[block.element.path] / math.sqrt(sizes[block.element.path]) for block in blocks]
+    spread = {path: len(own) * len({element.parent for element in own}) for path, own in paths.items()}
+    return {path: totals[path] / spread[path] ** (1 / 3) for path in paths}
+
 
+def _container(on_path: list[Element]) -> Element:
+    """The smallest region around all elements of a path."""
+    level = set(on_path)
+    while len(level) > 1:
+        level = {element.parent for element in level}
+    (element,) = level
+    while element.parent and element.tag not in REGIONS and element.tag != "td":
+        element = element.parent
+    return element
 
-def _smoothed(elements: list[Element], blocks: list[Block], ratios: list[float]) -> list[float]:
-    """Raise each ratio toward the best one in the same container, and a heading's toward that of the next block."""
+
+def _smoothed(
+    ratios: dict[int, float], paths: dict[int, list[Element]], elements: list[Element], blocks: list[Block]
+) -> list[float]:
+    """Each block's ratio, raised toward the best one of its container, and a heading's toward the next block's."""
     around = defaultdict(float)
-    for block, ratio in zip(blocks, ratios):
-        element = block.element
-        holder = element if element.tag in REGIONS or element.tag in ("body", "td") else element.parent
-        for container in (holder, element.article or holder):
-            around[container] = max(around[container], SMOOTHING * ratio)
+    for path, ratio in ratios.items():
+        container = _container(paths[path])
+        for holder in (container, container.article or container):
+            around[holder] = max(around[holder], SMOOTHING * ratio)
     for element in elements[1:]:
-        inherited = around[element.parent] * (SMOOTHING if element.tag in REGIONS else 1)
-        around[element] = max(around[element], inherited)
+        around[element] = max(around[element], around[element.parent] * (SMOOTHING if element.tag in REGIONS else 1))
 
     smoothed, following = [], 0.0
-    for block, ratio in zip(reversed(blocks), reversed(ratios)):
-        introduced = SMOOTHING * following if block.element.tag in HEADINGS else 0.0
-        following = max(ratio, around[block.element], introduced)
+    for element, _, _ in reversed(blocks):
+        following = max(ratios[element.path], around[element], SMOOTHING * following * (element.tag in HEADINGS))
         smoothed.append(following)
     return smoothed[::-1]
 
 
-def page_main_text(html: str, threshold: float = 0.25) -> str:
+def page_main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks of one page whose fused ratio reaches ``threshold`` times the best, joined by blank lines."""
     elements, blocks = read_blocks(html)
-    lengths, linked = Counter(), Counter()
+    blocks, paths = _outside_menus(blocks), defaultdict(list)
     for block in blocks:
-        lengths[block.element.path] += len(block.text)
-        linked[block.element.path] += 0 if block.element.tag == "h1" else block.linked
-    # A path that is mostly links is a menu, whatever it is called.
-    menus = {path for path in lengths if 3 * linked[path] >= 2 * lengths[path]}
-    blocks = [block for block in blocks if not block.element.is_furniture and block.element.path not in menus]
-    if not blocks:
-        return ""
-    outside = OUTSIDE_WEIGHT if any(block.element.in_main for block in blocks) else 1.0
-    weights = [1.0 if block.element.in_main else outside for block in blocks]
-    characters = [weight * (len(block.text) - block.linked) for block, weight in zip(blocks, weights)]
-    marks = [weight * (len(_PUNCTUATION.findall(block.text)) + 0.5) for block, weight in zip(blocks, weights)]
-    by_text, by_marks = (_smoothed(elements, blocks, _path_ratios(blocks, amounts)) for amounts in (characters, marks))
+        paths[block.element.path].append(block.element)
+    weights = _weights(blocks)
+    characters = (weight * (len(block.text) - block.linked) for block, weight in zip(blocks, weights))
+    marks = (weight * (len(_PUNCTUATION.findall(block.text)) + 0.5) for block, weight in zip(blocks, weights))
+    by_text, by_marks = (
+        _smoothed(_path_ratios(paths, blocks, amounts), paths, elements, blocks) for amounts in (characters, marks)
+    )
     fused = [math.sqrt(text_ratio * mark_ratio) for text_ratio, mark_ratio in zip(by_text, by_marks)]
-    least = threshold * max(fused)
+    least = threshold * max(fused, default=0)
     return "\n\n".join(block.text for block, score in zip(blocks, fused) if score >= least)
 
 
-def main_text(column: str = "html", threshold: float = 0.25) -> Column:
+def main_text(column: str = "html", threshold: float = THRESHOLD) -> Column:
     """The article in a column of pages, without menus, headers, footers, sidebars, adverts, forms and comments."""
     if not 0 <= threshold <= 1:
         raise ValueError(f"threshold must be from 0 to 1, got {threshold!r}")
@@ -84,7 +117,7 @@ def main_text(column: str = "html", threshold: float = 0.25) -> Column:
     return over_texts(extract, pa.string(), column)
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.25) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The pages with their main ``text`` in place of ``html`` and of any earlier ``text``.
 
     It is empty for a null page and for one without an article. Each row stands alone, so repeated rows come out

@@ -28,6 +28,15 @@ LAYOUTS = {
     "ratios alone": f"""<div class="a"><ul>{LINKS}</ul></div><div class="b"><p>Buy now, and save.</p></div>
         <h1>Title</h1><div class="c">{BODY}<ol>{LINKS}</ol></div>
         <div class="d"><h3>About</h3><p>We write things.</p></div><div class="e">(c) 2020, somebody.</div>""",
+    "nameless containers": f"""<div><p>We use cookies, and so on.</p></div><div><ul>{LINKS}</ul></div>
+        <div><h1>Title</h1>{BODY}</div><div><h3>About</h3><p>{CHATTER}</p></div>
+        <div><h3>Replies</h3>{f"<div><p>Somebody, at noon:</p><p>{CHATTER}</p></div>" * 8}</div>""",
+    "meaningless names": f"""<div class="c1"><h1>Title</h1>{BODY}</div>
+        <div class="c2">{f'<div class="c3"><p>{CHATTER}</p></div>' * 8}</div><div class="c4"><p>{CHATTER}</p></div>""",
+    "a wrapper for each block": "<div><h1>Title</h1>"
+    + "".join(f'<div class="w"><p>{text}</p></div>' for text in ARTICLE[1:])
+    + "</div><div>(c) 2020, somebody.</div>",
+    "table cells": f"<table><tr><td><ul>{LINKS}</ul><p>Hello, you.<td><h1>Title</h1>{BODY}<tr><td>(c) 2020.</table>",
     "inside a form": f"""<form><div class="x"><ul>{LINKS}</ul></div><div class="y"><h1>Title</h1>{BODY}</div></form>""",
     "inside a sidebar layout": f"""<div class="sidebar-left"><main><h1>Title</h1>{BODY}</main></div>""",
 }
@@ -51,10 +60,11 @@ def test_the_threshold_is_what_drops_unnamed_boilerplate():
         ('<p>See <a href="/">this</a> for more.</p><p style="display: none">Hidden.</p>', "See this for more."),
         ("<nav>Home</nav><article></article><footer>Bye.</footer>", ""),
         ("plain text", "plain text"),
+        ('<p>a<button>left open</p><h2 id="cookie-recipes">b</h2><svg><p>c</p></svg>', "a\n\nb"),
         ("</div></p><![if x]><p><b>open", "open"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_markup_is_read_as_a_browser_shows_it(page, text):
     assert page_main_text(page) == text
