@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from outskirts.llm.pivot_index import (
     shared_pivots,
     unit_rows,
 )
+from outskirts.llm.tasks import bounds_of, owners
 from outskirts.operators.skew import salted_join
 from outskirts.sources.scratch import materialize
 from outskirts.validation import require_integer
@@ -32,28 +34,27 @@ _ROWS_AT_ONCE = 64
 _FOUND = "node bigint, other_node bigint, n_links bigint"
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lists as rows that are padded with zeros or cut to ``width``, and their true lengths."""
-    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    lengths, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
-    places = (np.cumsum(lengths) - lengths)[:, None] + np.arange(width)
-    return np.where(np.arange(width) < lengths[:, None], values.take(places, mode="clip"), 0), lengths
+def _matrix(lists: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """Lists of one length as rows."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
-class _Vectors:
+def _folded(lists: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
+    """Lists of any length as rows of one width: a shorter list is padded, and a longer one wraps around."""
+    bounds = bounds_of(pc.list_value_length(lists).to_numpy())
+    rows = owners(bounds)
+    places = rows * width + (np.arange(len(rows)) - bounds[rows]) % width
+    return np.bincount(places, pc.list_flatten(lists).to_numpy(), len(lists) * width).reshape(-1, width)
+
+
+def _scaled(lists: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Vectors in double precision, each scaled by a power of two so that its squares cannot overflow."""
+    values = _matrix(lists).astype(np.float64)
+    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
-    def __init__(self, lists: pa.Array | pa.ChunkedArray, width: int):
-        values, self.lengths = _matrix(lists, width)
-        _, exponents = np.frexp(np.abs(values).max(axis=1, keepdims=True))
-        self.values = np.ldexp(values.astype(np.float64), -exponents)
-        self.squares = np.einsum("ij,ij->i", self.values, self.values)
 
-    def linked(self, rows, other: "_Vectors", columns, min_cosine: float) -> np.ndarray:
-        """Which of these rows have the same length as, and are close enough to, which of the other's."""
-        norms = np.sqrt(self.squares[rows, None] * other.squares[columns])
-        cosines = self.values[rows] @ other.values[columns].T / norms
-        return (cosines >= min_cosine) & (self.lengths[rows, None] == other.lengths[columns])
+def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left @ right.T / np.sqrt(np.outer(*(np.einsum("ij,ij->i", side, side) for side in (left, right))))
 
 
 def _usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def _described(nodes: DataFrame, index: PivotIndex) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def nearest_pivots(vectors: pa.Array) -> pa.Array:
-        nearest = describe(unit_rows(_matrix(vectors, shared.value.shape[1])[0]), shared.value)
+        nearest = describe(unit_rows(_folded(vectors, shared.value.shape[1])), shared.value)
         return pa.ListArray.from_arrays(np.arange(len(nearest) + 1) * nearest.shape[1], nearest.ravel())
 
     return materialize(nodes.select("node", "copies", "vector", nearest_pivots("vector").alias("pivots")))
@@ -85,13 +86,12 @@ def _candidates(left: np.ndarray, right: np.ndarray, pivot: int, listed: int, mi
 
 def _search_lists(nodes: DataFrame, index: PivotIndex, min_cosine: float) -> DataFrame:
     """Rows of a ``node``, an ``other_node`` that it is connected to, and a part of its ``n_links``."""
-    listed, min_shared, width = index.listed, index.min_shared, index.pivots.shape[1]
+    listed, min_shared = index.listed, index.min_shared
 
     def search(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        pivot, low, high = (part.as_py() for part in key)
+        pivot, _, low, high = (part.as_py() for part in key)
         node, copies, tile = (members[name].to_numpy() for name in ("node", "copies", "tile"))
-        vectors = _Vectors(members["vector"], width)
-        pivots, _ = _matrix(members["pivots"], len(members["pivots"][0]))
+        vectors, pivots = _scaled(members["vector"]), _matrix(members["pivots"])
         left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
         candidates = _candidates(pivots[left], pivots[right], pivot, listed, min_shared)
         if low == high:
@@ -102,7 +102,7 @@ def _search_lists(nodes: DataFrame, index: PivotIndex, min_cosine: float) -> Dat
             some = candidates[start : start + _ROWS_AT_ONCE]
             wanted = some.any(axis=0)
             rows, columns = left[start : start + _ROWS_AT_ONCE], right[wanted]
-            links = some[:, wanted] & vectors.linked(rows, vectors, columns, min_cosine)
+            links = some[:, wanted] & (_cosines(vectors[rows], vectors[columns]) >= min_cosine)
             n_links[rows] += links @ copies[columns]
             n_links[columns] += copies[rows] @ links
             first, second = np.nonzero(links & (forest.root[rows, None] != forest.root[columns]))
@@ -112,9 +112,17 @@ def _search_lists(nodes: DataFrame, index: PivotIndex, min_cosine: float) -> Dat
     postings = _described(nodes, index).withColumn("pivot", F.explode(F.slice("pivots", 1, listed)))
     dealt = Tiling(postings, ["pivot"], TILE_VECTORS).deal(postings, "node")
     meetings = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    pairs = meetings.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-    keys = ["pivot", "low", "high"]
-    return spread_work(pairs.drop("tiles", "other"), keys).groupBy(keys).applyInArrow(search, _FOUND)
+    keys = {"length": F.size("vector"), "low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
+    pairs = spread_work(meetings.withColumns(keys).drop("tiles", "other"), ["pivot", *keys])
+    return pairs.groupBy("pivot", *keys).applyInArrow(search, _FOUND)
+
+
+def _fitted_index(nodes: DataFrame, n_nodes: int, min_cosine: float, recall: float, max_pivots: int) -> PivotIndex:
+    n_pivots = pivot_count(n_nodes, max_pivots)
+    draw, wanted = F.pmod(F.xxhash64("vector"), F.lit(n_nodes)), n_pivots + TRIAL_VECTORS
+    sample = nodes.where(draw < 2 * wanted).orderBy(draw, "vector").limit(wanted).select("vector").toArrow()["vector"]
+    usual_length = pc.mode(pc.list_value_length(sample))[0]["mode"].as_py()
+    return fit_index(_folded(sample, usual_length), n_pivots, min_cosine, recall)
 
 
 def embedding_groups(
@@ -135,14 +143,10 @@ def embedding_groups(
     rows = _usable_vectors(embeddings)
     distinct = rows.groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     nodes = materialize(distinct.dropna(subset="vector").withColumn("node", F.monotonically_increasing_id()))
-    n_nodes, width = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
 
     found = nodes.select("node", F.col("node").alias("other_node"), F.lit(0).alias("n_links"))
-    if n_nodes > 1:
-        n_pivots = pivot_count(n_nodes, max_pivots)
-        draw, wanted = F.pmod(F.xxhash64("vector"), F.lit(n_nodes)), n_pivots + TRIAL_VECTORS
-        sample = nodes.where(draw < 2 * wanted).orderBy(draw, "vector").limit(wanted).select("vector").toArrow()
-        index = fit_index(_matrix(sample["vector"], width)[0], n_pivots, min_cosine, recall)
+    if (n_nodes := nodes.count()) > 1:
+        index = _fitted_index(nodes, n_nodes, min_cosine, recall, max_pivots)
         found = materialize(_search_lists(nodes, index, min_cosine))
 
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -162,18 +166,22 @@ def measure_recall(embeddings: DataFrame, groups: DataFrame, min_cosine: float =
     Those are compared with all rows by brute force, a block at a time. Without any true link the result is None.
     """
     rows, is_query = _usable_vectors(embeddings).dropna(subset="vector"), F.col("vec_id") % every == 0
-    n_queries, width = rows.agg(F.count_if(is_query), F.max(F.size("vector"))).first()
-    n_blocks = -(-n_queries // QUERY_BLOCK)
+    n_blocks = -(-rows.where(is_query).count() // QUERY_BLOCK)
+
+    def by_length(lists: pa.ChunkedArray | pa.Array) -> dict[int, np.ndarray]:
+        lengths = pc.list_value_length(lists).to_numpy()
+        return {length: _scaled(lists.filter(lengths == length)) for length in np.unique(lengths)}
 
     def links_of(block: int) -> int:
         queries = rows.where(is_query & (F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)) == block)).toArrow()["vector"]
+        asked = by_length(queries)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            asked = _Vectors(queries, width)
-            for batch in batches:
-                vectors, starts = _Vectors(batch["vector"], width), range(0, len(batch), _ROWS_AT_ONCE)
-                links = [vectors.linked(slice(at, at + _ROWS_AT_ONCE), asked, slice(None), min_cosine) for at in starts]
-                yield pa.record_batch({"n_links": [sum(map(np.count_nonzero, links))]})
+            n_links = 0
+            for length, vectors in (own for batch in batches for own in by_length(batch["vector"]).items()):
+                for start in range(0, len(asked.get(length, ())), _ROWS_AT_ONCE):
+                    n_links += (_cosines(asked[length][start : start + _ROWS_AT_ONCE], vectors) >= min_cosine).sum()
+            yield pa.record_batch({"n_links": [n_links]})
 
         return rows.mapInArrow(count, "n_links bigint").agg(F.sum("n_links")).first()[0] - len(queries)
 

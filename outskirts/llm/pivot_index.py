@@ -17,8 +17,9 @@ _CANDIDATES_AT_ONCE = 512
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
-    """Non-zero vectors at length 1, in single precision."""
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    """Vectors at length 1, in single precision. Those without a direction all get the same."""
+    with np.errstate(invalid="ignore"):
+        scaled = np.nan_to_num(vectors / np.abs(vectors).max(axis=1, keepdims=True), nan=1.0)
     return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
 
 

@@ -137,8 +137,10 @@ def test_odd_vectors(spark):
     unusable = [None, [], [0, 0, 0], [0, 0, 0], [3, 1, None], [3, 1, np.nan], [3, 1, np.nan], [-np.inf, 1, 0], [3, 1]]
     # The first two lie at a cosine of exactly 0.9.
     usable = [(10, [3, 1, 0]), (11, [3, 0, 1]), *[(12, [0, -1e300, 0])] * 2, (None, [0, -1e-300, 0]), (None, None)]
+    usable += [(20, [1, 0, 0, -1, 0, 0] * 50_000), (21, [2, 0, 0, -2, 0, 0] * 50_000)]
     embeddings = frame(spark, [*enumerate(unusable), *usable], EMBEDDINGS).selectExpr("*", "1 AS vector", "2 AS node")
     linked = [(10, 1, 10, True), (11, 1, 10, False), *[(12, 2, 12, True)] * 2, (None, 2, 12, False)]
+    linked += [(20, 1, 20, True), (21, 1, 20, False)]
     alone = [(i, 0, i, True) for i in [*range(len(unusable)), None]]
     assert rows_of(embedding_dedup.embedding_groups(embeddings)) == Counter(linked + alone)
 
