@@ -63,6 +63,7 @@ class Encoder:
 
     Texts are cut where the tokenizer would cut them anyway, and it sees each distinct chunk once. A chunk that is one
     plain word goes straight to its model. A tokenizer of an unknown make gets whole texts, which is much slower.
+    As in the library, a special token that is spelled out in a text gets its own id.
     """
 
     def __init__(self, config: str):

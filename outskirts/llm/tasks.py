@@ -1,11 +1,14 @@
 """Running NumPy code over a text column: batches of bounded size, and state that a worker builds once."""
 
+import pickle
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -80,12 +83,13 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) ->
 
     The arguments are broadcast, so their size must be bounded.
     """
-    shared = spark.sparkContext.broadcast({"arguments": arguments})
+    # A plain broadcast would name the arguments' classes, which executors need not have installed.
+    shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(partial(build, *arguments))})
 
     def built() -> Built:
         state = shared.value
         if "built" not in state:
-            state["built"] = build(*state["arguments"])
+            state["built"] = pickle.loads(state["recipe"])()
         return state["built"]
 
     return built
