@@ -183,11 +183,11 @@ def _with_own_terms(documents: DataFrame, revealing: DataFrame, policy: Policy,
         own = {row: terms.names.take(terms.among(terms.of_row(place)[0])) for place, row in enumerate(rows)}
         return pa.array([own[row].to_pylist() if row in own else [] for row in range(len(texts))], _TERMS)
 
-    key = unused_name(documents, "text_hash")
-    keyed = documents.withColumn(key, F.xxhash64("text"))
-    held = keyed.select(key, F.explode(over_texts(terms_of, _TERMS, "text")).alias("term"))
-    lists = salted_join(materialize(held), revealing, ["term"]).groupBy(key).agg(F.collect_set("term").alias(name))
-    return salted_join(keyed, lists, [key], "left").drop(key)
+    key = F.xxhash64("text").alias("text_hash")
+    held = materialize(documents.select(key, F.explode(over_texts(terms_of, _TERMS, "text")).alias("term")))
+    lists = salted_join(held, revealing, ["term"]).groupBy("text_hash").agg(F.collect_set("term").alias("terms"))
+    joined = salted_join(documents.select(key, F.struct("*").alias("row")), lists, ["text_hash"], "left")
+    return joined.select("row.*", F.col("terms").alias(name))
 
 
 def sanitize(documents: DataFrame, policy: Policy = Policy(), spans: str = "spans") -> DataFrame:
