@@ -122,7 +122,8 @@ def find_contamination(
     Case and punctuation are ignored. Null and empty texts match nothing, on either side; repeated documents come out
     repeated, and repeated items count once. Other columns pass through.
 
-    The benchmark is broadcast in blocks of about ``BLOCK_BYTES``, and each takes one pass over the corpus.
+    The benchmark is broadcast in blocks of about ``BLOCK_BYTES``. Each takes one pass over the corpus, which is
+    stored between passes.
     """
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"), answer.alias("answer"))

@@ -6,11 +6,11 @@ from collections import Counter
 
 import pytest
 
-from outskirts.llm import queries
+from outskirts.llm import licenses, queries
 from outskirts.llm.license_templates import FAMILIES, NOTICES, STANDARD
 from outskirts.llm.licenses import Template, scan_licenses
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents_of, prose, stored_rows
-from tests.support import by_key
+from tests.support import by_key, physical_plan
 
 
 def words_of(text):
@@ -59,6 +59,12 @@ def test_every_standard_template_finds_itself(spark):
     assert all(i in found for i, found in by_key(result.select("doc_id", "matches.template")).items())
 
 
+def test_the_scan_runs_no_python_in_tasks(spark, standard_dir, monkeypatch):
+    monkeypatch.setattr(licenses, "materialize", lambda rows: rows)
+    plan = physical_plan(queries.license_mentions(spark, standard_dir))
+    assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", plan)
+
+
 def test_no_documents_and_no_templates(spark):
     assert scan_licenses(documents_of(spark, []), FAMILIES).isEmpty()
     for templates in ([], [Template("blank", "...")]):
