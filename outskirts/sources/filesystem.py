@@ -24,26 +24,24 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [child.getPath().getName() for child in children]
 
 
-def _is_hidden(name: str) -> bool:
-    return name.startswith(".") or name.startswith("_") and "=" not in name or name.endswith("._COPYING_")
-
-
 def require_path(spark: SparkSession, path: str) -> None:
-    """Refuse a path, or glob pattern, that names nothing, or only data that Spark would skip without a word."""
+    """Refuse a path, or glob pattern, that names nothing."""
     if not path:
         raise FileNotFoundError("no path given")
     filesystem, location = resolve(spark, path)
-    matches = filesystem.globStatus(location)
-    if not matches:
+    if not filesystem.globStatus(location):
         raise FileNotFoundError(f"no such file or folder: {path}")
-    skipped = None
-    for entry in (entry for match in matches for entry in filesystem.listStatus(match.getPath())):
-        if not _is_hidden(name := entry.getPath().getName()):
-            return
-        if entry.isFile() and entry.getLen() and name != "_SUCCESS":
-            skipped = name
-    if skipped:
-        raise FileNotFoundError(f"cannot read {path}: Spark hides files named like {skipped!r}; rename the file")
+
+
+def first_file_with_data(spark: SparkSession, pattern: str) -> str | None:
+    """Some file at any depth under a path or glob pattern that is neither empty nor a success marker."""
+    filesystem, location = resolve(spark, pattern)
+    for match in filesystem.globStatus(location):
+        files = filesystem.listFiles(match.getPath(), True)
+        while files.hasNext():
+            if (file := files.next()).getLen() and file.getPath().getName() != "_SUCCESS":
+                return file.getPath().toString()
+    return None
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:

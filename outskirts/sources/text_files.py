@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from outskirts.operators.frames import spread, stack
 from outskirts.operators.points import parse_points
-from outskirts.sources.filesystem import child_names, require_path, write_small_file
+from outskirts.sources.filesystem import child_names, first_file_with_data, require_path, write_small_file
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # monotonically_increasing_id counts the rows of a partition in its lowest 33 bits.
@@ -17,7 +17,11 @@ _ROW_IN_PARTITION = (1 << 33) - 1
 
 def _read_text(spark: SparkSession, path: str) -> DataFrame:
     require_path(spark, path)
-    return spark.read.text(path)
+    text = spark.read.text(path)
+    if not text.inputFiles() and (skipped := first_file_with_data(spark, path)):
+        hidden = "names that start with '_' or '.', and subfolders not named like 'file_id=1'"
+        raise FileNotFoundError(f"cannot read {skipped}: Spark skips {hidden}; move or rename the file")
+    return text
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

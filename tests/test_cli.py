@@ -109,3 +109,10 @@ def test_a_file_that_spark_hides_is_refused_and_not_read_as_empty(run, tmp_path,
         with pytest.raises(SystemExit) as stop:
             run(*arguments.format(path).split())
         assert stop.value.code == 2 and "rename the file" in capsys.readouterr().err
+
+
+def test_a_folder_with_files_only_in_plain_subfolders_is_refused(run, tmp_path):
+    (tmp_path / "march").mkdir()
+    (tmp_path / "march" / "pts.txt").write_text("1,2\n")
+    with pytest.raises(SystemExit):
+        run("exact", tmp_path)
