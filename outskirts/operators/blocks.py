@@ -42,7 +42,7 @@ class BlockLayout:
         No task passes on more than ``cap + 1`` rows of a cell, so a crowd is cut down before the shuffle.
         """
         cell = [*self._cell, *self.by]
-        leading = first_rows(points.withColumns(self._cell), max(cap, 0) + 1, ["_i"], cell)
+        leading = first_rows(points.withColumns(self._cell), max(cap, 0) + 1, ["_i"], cell, "_place")
         sized = leading.withColumn("_size", F.count("*").over(Window.partitionBy(cell)))
         sparse = sized.where(F.col("_size") <= cap)
         return count_rows(sparse, "_copies", [*self._cell, *points.columns]).drop(*self._cell)

@@ -61,9 +61,9 @@ def add_up(*tables: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def first_rows(
-    rows: DataFrame, limit: int, order: Sequence[Column | str], by: Sequence[str] = ()
+    rows: DataFrame, limit: int, order: Sequence[Column | str], by: Sequence[str] = (), name: str = "place"
 ) -> DataFrame:
-    """The first ``limit`` rows of each group, numbered from 1 as ``place``.
+    """The first ``limit`` rows of each group, numbered from 1 in the column ``name``.
 
     Each partition is cut down before the groups are brought together, so a huge group never reaches one
     task. Spark does that by itself for small limits.
@@ -72,13 +72,13 @@ def first_rows(
 
     def leading(table: DataFrame, *group: Column | str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return table.withColumn("place", place).where(F.col("place") <= limit)
+        return table.withColumn(name, place).where(F.col(name) <= limit)
 
     if not by:
         rows = rows.orderBy(*order).limit(limit)
     elif limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         rows = leading(rows, *by, F.spark_partition_id())
-    return leading(rows, *by).withColumn("place", F.col("place").cast("long"))
+    return leading(rows, *by).withColumn(name, F.col(name).cast("long"))
 
 
 def running_total(rows: DataFrame, position: str, value: str, name: str) -> DataFrame:

@@ -88,6 +88,11 @@ def test_identical_rows_are_neighbors_and_come_out_repeated(spark):
     assert rows_of(neighbors.outliers(points, 1.0, 3)) == Counter({(1.0, 1.0, 2): 3, (9.0, 9.0, 0): 1})
 
 
+def test_other_columns_are_carried_along(spark):
+    points = points_frame(spark, [(1, 1)]).selectExpr("x", "y", "'pier' AS place", "7 AS points")
+    assert list(rows_of(neighbors.outliers(points, 1.0, 3))) == [(1.0, 1.0, "pier", 7, 0)]
+
+
 @pytest.mark.parametrize(
     "rule, expected", [("signed", [-3, -2, -1, 0, 0, 0, 1]), ("truncate", [-2, -1, 0, 0, 0, 0, 1])]
 )
