@@ -24,10 +24,8 @@ from outskirts.llm.simhash import simhash_groups
 from outskirts.llm.token_counts import count_tokens
 from outskirts.llm.token_files import read_tokens, write_tokens
 from outskirts.llm.toxicity import ToxicityModel, fit_toxicity
-from outskirts.sources.filesystem import stored_bytes
 from outskirts.sources.scratch import scratch_folder
 
-SHARD_BYTES = 32 << 20
 SEQUENCE_LENGTH = 1024
 TOXIC_SCORE = 0.3
 SHINGLE_WORDS = 4
@@ -42,11 +40,9 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and read back each one's ``start``, ``n_tokens`` and ``ids_crc32``."""
-    path = scratch_folder(spark, "tokens")
-    by_size = stored_bytes(spark, f"{data_dir}/documents.parquet") // SHARD_BYTES + 1
-    shards = max(by_size, spark.sparkContext.defaultParallelism)
-    documents = corpus_table(spark, data_dir, "documents")
-    write_tokens(documents, path, vocabulary_path("word_bpe_49k.json"), end_id=1, shards=shards)
+    path, documents = scratch_folder(spark, "tokens"), corpus_table(spark, data_dir, "documents")
+    input_splits = max(1, documents.rdd.getNumPartitions())
+    write_tokens(documents, path, vocabulary_path("word_bpe_49k.json"), end_id=1, shards=input_splits)
 
     def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

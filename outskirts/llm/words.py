@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from outskirts.llm.tasks import bounds_of, utf8_bytes
 
 # This much text shares one list of distinct chunks.
-DICTIONARY_BYTES = 64 << 20
+DICTIONARY_BYTES = 32 << 20
 
 
 def byte_table(members: str) -> np.ndarray:
