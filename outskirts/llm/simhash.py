@@ -114,7 +114,7 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 4, radius: int = 4
     repeated.
     """
     rows = materialize(documents.select("doc_id", fingerprint(shingle_words).alias("node")))
-    grouped = salted_join(rows, _group_fingerprints(rows, "doc_id", radius), ["node"])
+    grouped = salted_join(rows, materialize(_group_fingerprints(rows, "doc_id", radius).drop("first")), ["node"])
     return grouped.select("doc_id", F.col("node").alias("fingerprint"), F.col("leader").alias("component_id"))
 
 
