@@ -31,6 +31,7 @@ from outskirts.validation import require_integer
 TILE_VECTORS = 2048
 QUERY_BLOCK = 4096
 _ROWS_AT_ONCE = 64
+_DIGEST = ["digest_low", "digest_high"]
 _FOUND = "node bigint, other_node bigint, n_links bigint"
 
 
@@ -150,9 +151,11 @@ def embedding_groups(
         found = materialize(_search_lists(nodes, index, min_cosine))
 
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    groups = add_leaders(nodes, found).join(counts, "node", "left")
+    # Rows find their vector's group by a 128-bit digest, so that the vectors are not shuffled again.
+    digest = [F.xxhash64(F.lit(half), "vector").alias(name) for half, name in enumerate(_DIGEST)]
+    groups = add_leaders(nodes.select("node", "first", "copies", *digest), found).join(counts, "node", "left")
     component_id = F.coalesce("leader", "vec_id")
-    return salted_join(rows, groups, ["vector"], "left").select(
+    return salted_join(rows.select("vec_id", *digest), materialize(groups), _DIGEST, "left").select(
         "vec_id",
         (F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
         component_id.alias("component_id"),
