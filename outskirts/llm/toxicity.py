@@ -25,6 +25,8 @@ from outskirts.validation import require_integer
 GRAM_LENGTHS = range(3, 8)
 BUCKET_BITS = 23
 EXAMPLES_PER_TASK = 5000
+# There are few buckets, and each task that ranks them sends on its own best.
+_RANKING_TASKS = 8
 # An odd multiplier near 2^32 divided by the golden ratio, which spreads an n-gram over the top bits.
 _MIXER = np.uint32(0x9E3779B1)
 
@@ -78,7 +80,8 @@ class ToxicityModel:
 def _sample_examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """Distinct pairs of ``text`` and ``label``, so that a large group of copies is one example."""
     known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("double").alias("label")).dropna()
-    drawn = materialize(known.orderBy(F.xxhash64("doc_id"), "label").limit(max_examples))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, known.count())))
+    drawn = materialize(known.where(draw < 2 * max_examples).orderBy(draw, "doc_id", "label").limit(max_examples))
     examples = lookup_join(documents.select("doc_id", "text"), drawn, ["doc_id"])
     tasks = 1 + drawn.count() // EXAMPLES_PER_TASK
     return materialize(examples.select(whole_text().alias("text"), "label").distinct().coalesce(tasks))
@@ -109,7 +112,7 @@ def log_count_ratios(examples: DataFrame, n_toxic: int, n_clean: int, max_featur
     ratio = F.log((toxic / n_toxic + smoothing) / (clean / n_clean + smoothing))
     pooled = _log_likelihood(toxic + clean, n_toxic + n_clean)
     evidence = 2 * (_log_likelihood(toxic, n_toxic) + _log_likelihood(clean, n_clean) - pooled)
-    best = counts.orderBy(evidence.desc(), "bucket").limit(max_features)
+    best = counts.coalesce(_RANKING_TASKS).orderBy(evidence.desc(), "bucket").limit(max_features)
     return best.select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
 
 
