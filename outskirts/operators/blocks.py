@@ -54,17 +54,21 @@ class BlockLayout:
         crowded = F.count("*").over(Window.partitionBy(*self._cell, "_slice", *self.by)) > cap
         return dealt.select(*points.columns, crowded.alias("crowded"))
 
-    def pairs(self, probes: DataFrame, points: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    def pairs(self, probes: DataFrame, points: DataFrame, by_position: bool = False) -> DataFrame:
         """Pair each probe with the points closer than the radius, itself included if it is one of them.
 
         A point lies in one block, and a probe visits those that its circle touches. The point's columns are
-        prefixed ``other_``, and ``squared_distance`` is added. Hot blocks are found in a ``sample`` of the points
-        and sliced. Both sides go by the same key for that, so it does not matter which blocks share one.
+        prefixed ``other_``, and ``squared_distance`` is added. With ``by_position``, the points at one position
+        are one row, which has their number as ``other_points``.
+
+        Both sides of a hot block are sliced by the same key, so it does not matter which blocks share one.
         """
-        slicing = Slicing(largest_groups(sample_rows(points) if sample is None else sample, self._block))
-        place = F.col("_block").bitwiseXOR(F.shiftleft("_slice", 48))
+        slicing, salt = Slicing(largest_groups(sample_rows(points), self._block)), None
+        if by_position:
+            points, salt = count_rows(points, "points", [*self.by, "x", "y"]), F.xxhash64("x", "y")
         visits = slicing.copy(self._visits(probes), "_block")
-        placed = slicing.deal(points.withColumn("_block", self._block), "_block")
+        placed = slicing.deal(points.withColumn("_block", self._block), "_block", salt)
+        place = F.expr("_block ^ shiftleft(_slice, 48)")
         return self._meet(*(side.withColumn("_block", place).drop("_slice") for side in (visits, placed)))
 
     def broadcast_pairs(self, probes: DataFrame, points: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from outskirts.operators.blocks import BlockLayout
 from outskirts.operators.frames import count_rows, repeat_rows
-from outskirts.operators.skew import sample_rows
 from outskirts.sources.scratch import materialize
 from outskirts.validation import require_integer
 
@@ -33,8 +32,9 @@ def neighbor_pairs(points: DataFrame, radius: float) -> DataFrame:
     The result itself grows with the square of a crowd; to count neighbors, use the functions below.
     """
     points = points.select("point_id", "x", "y")
+    # Every point is a probe, so neither side is the small one that a broadcast needs.
     return (
-        points_within(points, points, radius)
+        points_within(points.hint("merge"), points, radius)
         .where(F.col("point_id") != F.col("other_point_id"))
         .select("point_id", F.col("other_point_id").alias("neighbor_id"), "squared_distance")
     )
@@ -42,9 +42,7 @@ def neighbor_pairs(points: DataFrame, radius: float) -> DataFrame:
 
 def _count(layout: BlockLayout, probes: DataFrame, points: DataFrame) -> DataFrame:
     """Add ``neighbors`` to distinct probes that are among the points, and repeat each for its ``_copies``."""
-    position = [*layout.by, "x", "y"]
-    spots, sample = count_rows(points, "points", position), sample_rows(points).select(position).distinct()
-    counted = layout.pairs(probes, spots, sample).groupBy(probes.columns)
+    counted = layout.pairs(probes, points, by_position=True).groupBy(probes.columns)
     return repeat_rows(counted.agg((F.sum("other_points") - 1).alias("neighbors")), "_copies")
 
 

@@ -58,7 +58,7 @@ class Slicing:
         cases = " ".join(f"WHEN {key} IN ({', '.join(keys)}) THEN {slices}L" for slices, keys in tiers)
         return F.expr(f"CASE {cases} ELSE 1L END")
 
-    def deal(self, rows: DataFrame, key: str, salt: str | None = None) -> DataFrame:
+    def deal(self, rows: DataFrame, key: str, salt: Column | str | None = None) -> DataFrame:
         """Give each row a ``_slice`` of the key in column ``key``, in turn, so that identical rows part too.
 
         That takes a sort, which a column ``salt`` saves if its values differ among the rows of a key.
@@ -66,7 +66,7 @@ class Slicing:
         if not self._keys_by_slices:
             return rows.withColumn("_slice", F.expr("0L"))
         slices = self._slices(key)
-        if salt:
+        if salt is not None:
             return rows.withColumn("_slice", F.pmod(F.xxhash64(salt), slices))
         turn = F.col("_slice") + F.spark_partition_id()
         return number_rows(rows, "_slice", among=slices > 1).withColumn("_slice", turn % slices)
