@@ -3,8 +3,12 @@
 Equal vectors are combined first. Each distinct one is sent to the lists of its nearest pivots, and long lists are cut
 into tiles. A task takes one pair of tiles, picks candidates by the pivots they share, and verifies those in double
 precision. It passes on counts of links and a spanning forest, never all the pairs of a group.
+
+A large crowd of near-copies has a pivot among its members, and needs no comparisons at all. Vectors within half the
+link angle of a pivot, called inner, are all linked to each other, and too far from the inner ones of any other pivot.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +35,7 @@ from outskirts.validation import require_integer
 TILE_VECTORS = 2048
 QUERY_BLOCK = 4096
 _ROWS_AT_ONCE = 64
+_SINGLE_PRECISION_MARGIN = 1e-4
 _DIGEST = ["digest_low", "digest_high"]
 _FOUND = "node bigint, other_node bigint, n_links bigint"
 
@@ -65,15 +70,45 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
     return embeddings.select(F.col("vec_id").cast("long"), F.when(usable, F.col("embedding")).alias("vector"))
 
 
-def _described(nodes: DataFrame, index: PivotIndex) -> DataFrame:
+def _described(nodes: DataFrame, index: PivotIndex, min_cosine: float) -> DataFrame:
+    """The nodes with their nearest ``pivots``, and whether they are ``inner`` to the first."""
     shared = nodes.sparkSession.sparkContext.broadcast(index.pivots)
+    inner_cosine = math.sqrt((1 + min_cosine) / 2) + _SINGLE_PRECISION_MARGIN
+
+    @F.arrow_udf("struct<pivots: array<int>, inner: boolean>")
+    def place(vectors: pa.Array) -> pa.Array:
+        pivots = shared.value
+        units = unit_rows(_folded(vectors, pivots.shape[1]))
+        nearest, is_whole = describe(units, pivots), pc.list_value_length(vectors).to_numpy() == pivots.shape[1]
+        inner = is_whole & ((units * pivots[nearest[:, 0]]).sum(axis=1) >= inner_cosine)
+        lists = pa.ListArray.from_arrays(np.arange(len(nearest) + 1) * nearest.shape[1], nearest.ravel())
+        return pa.StructArray.from_arrays([lists, inner], ["pivots", "inner"])
+
+    return materialize(nodes.withColumn("place", place("vector")).select("node", "copies", "vector", "place.*"))
+
 
-    @F.arrow_udf("array<int>")
-    def nearest_pivots(vectors: pa.Array) -> pa.Array:
-        nearest = describe(unit_rows(_folded(vectors, shared.value.shape[1])), shared.value)
-        return pa.ListArray.from_arrays(np.arange(len(nearest) + 1) * nearest.shape[1], nearest.ravel())
+def _inner_links(described: DataFrame) -> DataFrame:
+    inner = described.where("inner").select("node", "copies", F.col("pivots")[0].alias("pivot"))
+    per_pivot = inner.groupBy("pivot").agg(F.min("node").alias("other_node"), F.sum("copies").alias("all_copies"))
+    n_links = (F.col("all_copies") - F.col("copies")).alias("n_links")
+    return inner.join(F.broadcast(per_pivot), "pivot").select("node", "other_node", n_links)
 
-    return materialize(nodes.select("node", "copies", "vector", nearest_pivots("vector").alias("pivots")))
+
+def tile_meetings(postings: DataFrame) -> DataFrame:
+    """Each posting once for every pair of tiles, ``low`` and ``high``, that it takes part in. No two inner ones meet.
+
+    Inner tiles have negative numbers, except the first, which goes along wherever an outer tile meets itself. The
+    postings of the outer tile ``high`` are marked ``is_left``.
+    """
+    tiling, own_tile, tile = Tiling(postings, ["pivot", "inner"], TILE_VECTORS), F.col("own_tile"), F.col("tile")
+    is_inner, meets_inner = F.col("is_inner"), F.col("inner")
+    dealt = tiling.deal(postings, "node").drop("tiles").withColumnsRenamed({"tile": "own_tile", "inner": "is_inner"})
+    kinds = F.explode(F.when(is_inner, F.lit([False])).otherwise(F.lit([False, True])))
+    visits = tiling.visit(dealt.withColumn("inner", kinds)).where(~meets_inner | (tile > 0))
+    own = F.when(~is_inner, own_tile).when(own_tile > 0, -own_tile).otherwise(tile)
+    other = F.when(meets_inner, -tile).otherwise(tile)
+    roles = {"low": F.least(own, other), "high": F.greatest(own, other), "is_left": ~is_inner & (own >= other)}
+    return visits.withColumns(roles).drop("own_tile", "tile", "is_inner", "inner")
 
 
 def _candidates(left: np.ndarray, right: np.ndarray, pivot: int, listed: int, min_shared: int) -> np.ndarray:
@@ -85,15 +120,16 @@ def _candidates(left: np.ndarray, right: np.ndarray, pivot: int, listed: int, mi
     return (shared_pivots(left, right) >= min_shared) & (shared_pivots(earlier(left, -1), earlier(right, -2)) == 0)
 
 
-def _search_lists(nodes: DataFrame, index: PivotIndex, min_cosine: float) -> DataFrame:
+def _search_lists(described: DataFrame, index: PivotIndex, min_cosine: float) -> DataFrame:
     """Rows of a ``node``, an ``other_node`` that it is connected to, and a part of its ``n_links``."""
     listed, min_shared = index.listed, index.min_shared
 
     def search(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
         pivot, _, low, high = (part.as_py() for part in key)
-        node, copies, tile = (members[name].to_numpy() for name in ("node", "copies", "tile"))
+        members = members.sort_by([("is_left", "descending")])
+        node, copies, is_left = (members[name].to_numpy() for name in ("node", "copies", "is_left"))
         vectors, pivots = _scaled(members["vector"]), _matrix(members["pivots"])
-        left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+        left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left | (low == high))
         candidates = _candidates(pivots[left], pivots[right], pivot, listed, min_shared)
         if low == high:
             candidates = np.triu(candidates, 1)
@@ -110,12 +146,9 @@ def _search_lists(nodes: DataFrame, index: PivotIndex, min_cosine: float) -> Dat
             forest.join(rows[first], columns[second])
         return pa.table({"node": node, "other_node": node[forest.root], "n_links": n_links}).filter(n_links > 0)
 
-    postings = _described(nodes, index).withColumn("pivot", F.explode(F.slice("pivots", 1, listed)))
-    dealt = Tiling(postings, ["pivot"], TILE_VECTORS).deal(postings, "node")
-    meetings = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    keys = {"length": F.size("vector"), "low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
-    pairs = spread_work(meetings.withColumns(keys).drop("tiles", "other"), ["pivot", *keys])
-    return pairs.groupBy("pivot", *keys).applyInArrow(search, _FOUND)
+    postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, listed)))
+    meetings, keys = tile_meetings(postings).withColumn("length", F.size("vector")), ["pivot", "length", "low", "high"]
+    return spread_work(meetings, keys).groupBy(keys).applyInArrow(search, _FOUND)
 
 
 def _fitted_index(nodes: DataFrame, n_nodes: int, min_cosine: float, recall: float, max_pivots: int) -> PivotIndex:
@@ -148,7 +181,8 @@ def embedding_groups(
     found = nodes.select("node", F.col("node").alias("other_node"), F.lit(0).alias("n_links"))
     if (n_nodes := nodes.count()) > 1:
         index = _fitted_index(nodes, n_nodes, min_cosine, recall, max_pivots)
-        found = materialize(_search_lists(nodes, index, min_cosine))
+        described = _described(nodes, index, min_cosine)
+        found = materialize(_search_lists(described, index, min_cosine).union(_inner_links(described)))
 
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     # Rows find their vector's group by a 128-bit digest, so that the vectors are not shuffled again.

@@ -86,7 +86,8 @@ def _turned(vectors: np.ndarray, cosine: float) -> np.ndarray:
 def fit_index(sample: np.ndarray, n_pivots: int, min_cosine: float, recall: float) -> PivotIndex:
     """Pick pivots from a shuffled sample, and the cheapest settings that find ``recall`` of the hardest links.
 
-    The hardest links lie right at ``min_cosine``. They are tried on sample vectors that are no pivots.
+    The hardest links lie right at ``min_cosine``, and are tried on sample vectors that are no pivots. Pivots lie
+    more than twice that angle apart.
     """
     sample = unit_rows(sample)
     chosen = _separated(sample, n_pivots, max_cosine=2 * min_cosine**2 - 1)

@@ -125,12 +125,21 @@ def test_links_just_above_the_threshold_are_found_and_none_below(spark, shift):
 def test_a_crowd_of_near_and_exact_copies_is_counted_across_tiles(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_VECTORS", 50)
     rng = np.random.default_rng(1)
-    vectors = rng.normal(size=(900, 32))
+    vectors = rng.normal(size=(1200, 32))
     vectors[300:600] = vectors[300] + rng.normal(0, 0.03, (300, 32))
     vectors[600:700] = vectors[301]
-    links = true_links(vectors)
+    # This crowd is so loose that only about half of it is inner.
+    vectors[900:] = unit(vectors[900]) + 0.16 * unit(rng.normal(size=(300, 32)))
+    links, embeddings = true_links(vectors), frame(spark, enumerate(vectors.tolist()), EMBEDDINGS)
     expected = {i: (links[i].sum(), first, i == first) for i, first in enumerate(brute_force.components(links))}
-    assert by_key(embedding_dedup.embedding_groups(frame(spark, enumerate(vectors.tolist()), EMBEDDINGS))) == expected
+    assert by_key(embedding_dedup.embedding_groups(embeddings, recall=1)) == expected
+
+
+def test_the_tiles_of_a_tight_crowd_meet_only_the_vectors_around_it(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_VECTORS", 50)
+    postings = spark.range(5010).selectExpr("id AS node", "0 AS pivot", "id >= 10 AS inner")
+    meetings = embedding_dedup.tile_meetings(postings)
+    assert by_key(meetings.groupBy("is_left").count()) == {False: 5000, True: 10 * 100}
 
 
 def test_odd_vectors(spark):
