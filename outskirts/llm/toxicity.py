@@ -102,9 +102,10 @@ def log_count_ratios(examples: DataFrame, n_toxic: int, n_clean: int, max_featur
             np.add.at(counts, 2 * buckets + batch["label"].to_numpy().astype(int)[rows], np.int32(1))
         clean, toxic = counts.reshape(-1, 2).T
         seen = np.flatnonzero(clean + toxic)
-        yield pa.record_batch({"bucket": seen, "toxic": toxic[seen], "clean": clean[seen]})
+        yield from pa.table({"bucket": seen, "toxic": toxic[seen], "clean": clean[seen]}).to_batches(1 << 16)
 
-    partial = examples.mapInArrow(count, "bucket bigint, toxic int, clean int")
+    # A task lists each bucket once, so there is nothing to gain from a hash table before the shuffle.
+    partial = examples.mapInArrow(count, "bucket bigint, toxic int, clean int").repartition("bucket")
     counts = partial.groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     # One imagined text is shared out by class size, so that being rare does not make an n-gram look toxic.
