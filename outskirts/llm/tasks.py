@@ -56,10 +56,10 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
-def small_batches(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive rows that hold about ``BATCH_BYTES`` of text. No text is cut."""
+def small_batches(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[slice]:
+    """Consecutive rows that hold about ``size`` bytes of text. No text is cut."""
     _, bounds = utf8_bytes(texts)
-    cuts = np.flatnonzero(np.diff(bounds[:-1] // BATCH_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(bounds[:-1] // size)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
@@ -72,10 +72,10 @@ def over_texts(compute: Callable[..., pa.Array], result: pa.DataType, column: st
     return F.arrow_udf(in_batches, from_arrow_type(result))(whole_text(column), *others)
 
 
-def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_batches(batches: Iterator[pa.RecordBatch], size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The input of ``mapInArrow``, cut into small batches by its ``text``."""
     for batch in batches:
-        yield from (batch[rows] for rows in small_batches(batch["text"]))
+        yield from (batch[rows] for rows in small_batches(batch["text"], size))
 
 
 def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) -> Callable[[], Built]:

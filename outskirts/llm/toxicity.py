@@ -27,6 +27,8 @@ BUCKET_BITS = 23
 EXAMPLES_PER_TASK = 5000
 # There are few buckets, and each task that ranks them sends on its own best.
 _RANKING_TASKS = 8
+# Listing all n-grams takes some hundreds of bytes for each byte of text.
+_COUNTING_BYTES = 1 << 16
 # An odd multiplier near 2^32 divided by the golden ratio, which spreads an n-gram over the top bits.
 _MIXER = np.uint32(0x9E3779B1)
 
@@ -97,7 +99,7 @@ def log_count_ratios(examples: DataFrame, n_toxic: int, n_clean: int, max_featur
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 << BUCKET_BITS, np.int32)
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, _COUNTING_BYTES):
             rows, buckets = gram_buckets(batch["text"])
             np.add.at(counts, 2 * buckets + batch["label"].to_numpy().astype(int)[rows], np.int32(1))
         clean, toxic = counts.reshape(-1, 2).T
