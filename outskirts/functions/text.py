@@ -14,6 +14,13 @@ def distinct_tokens(text: Column | str = "text") -> Column:
     return F.array_distinct(split_tokens(text))
 
 
+def token_pairs(text: Column | str = "text") -> Column:
+    """Every two consecutive tokens, with the space between them. A single token gives none."""
+    tokens = split_tokens(text)
+    firsts, seconds = (F.slice(tokens, start, F.array_size(tokens) - 1) for start in (1, 2))
+    return F.zip_with(firsts, seconds, lambda first, second: F.concat(first, F.lit(" "), second))
+
+
 def token_count(text: Column | str = "text") -> Column:
     """The number of tokens, which is 0 for null text."""
     spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))

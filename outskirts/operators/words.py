@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.aggregates import total
@@ -27,8 +27,8 @@ def occurrences(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return documents.select(*keep, F.explode(split_tokens()).alias("word"))
 
 
-def term_counts(documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """How often (``n``) each ``word`` occurs in each document.
+def term_counts(documents: DataFrame, keep: Sequence[str] = ("doc_id",), terms: Column | None = None) -> DataFrame:
+    """How often (``n``) each ``word`` occurs in each document: among its tokens, or in another array of ``terms``.
 
     Equal tokens form runs once a document's tokens are sorted, so this needs no shuffle and no hash table.
     """
@@ -45,7 +45,7 @@ def term_counts(documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> Data
         ),
     )
     return (
-        documents.select(*keep, F.sort_array(split_tokens()).alias("tokens"))
+        documents.select(*keep, F.sort_array(split_tokens() if terms is None else terms).alias("tokens"))
         .withColumn("ends", run_ends)
         .select(*keep, F.inline(runs))
     )

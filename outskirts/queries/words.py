@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts.operators import vocabulary, words
+from outskirts.operators import associations, vocabulary, words
 from outskirts.operators.frames import count_rows
 from outskirts.operators.neighbors import outliers
 from outskirts.queries.inputs import corpus
@@ -14,6 +14,13 @@ BUCKETS = 8
 TOP_WORDS = 20
 SHAPE_RADIUS = 5.0
 SHAPE_MIN_NEIGHBORS = 10
+MIN_DOCUMENTS = 5
+BURST_RATIO = 5
+PHRASE_LIFT = 2
+
+
+def _by_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus(spark, data_dir).withColumn("arrival_day", F.col("arrival_time").cast("date"))
 
 
 def document_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +90,17 @@ def vocabulary_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the vocabulary grows with each day's arrivals."""
-    documents = corpus(spark, data_dir).withColumn("arrival_day", F.col("arrival_time").cast("date"))
-    return vocabulary.vocabulary_growth(documents, "arrival_day")
+    return vocabulary.vocabulary_growth(_by_arrival_day(spark, data_dir), "arrival_day")
+
+
+def word_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outliers among daily word counts: words that one day's documents use five times as readily as the others."""
+    return associations.word_bursts(_by_arrival_day(spark, data_dir), "arrival_day", MIN_DOCUMENTS, BURST_RATIO)
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The set phrases of the corpus: words that follow each other at least twice as often as chance would have it."""
+    return associations.collocations(associations.pair_counts(corpus(spark, data_dir)), MIN_DOCUMENTS, PHRASE_LIFT)
 
 
 def term_weights(spark: SparkSession, data_dir: str) -> DataFrame:

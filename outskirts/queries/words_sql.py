@@ -50,3 +50,25 @@ _SHAPES = f"(SELECT doc_id, count(*) AS x, count(DISTINCT word) AS y FROM {WORDS
 
 DOCUMENT_SHAPE_OUTLIERS = f"""
 SELECT doc_id, x AS n_tokens, y AS n_words, neighbors FROM {with_neighbors(_SHAPES, "5")} WHERE neighbors < 10"""
+
+WORD_BURSTS = f"""
+WITH days AS (
+    SELECT arrival_time::DATE AS arrival_day, count(text)::HUGEINT AS t, (SELECT count(text) FROM corpus_lines) - t AS u
+    FROM corpus_lines GROUP BY 1),
+daily AS (SELECT arrival_time::DATE AS arrival_day, word, count(DISTINCT doc_id) AS n FROM {WORDS} GROUP BY ALL),
+overall AS (SELECT word, count(DISTINCT doc_id) AS n_all FROM {WORDS} GROUP BY ALL)
+SELECT arrival_day, word, n AS n_documents, n_all - n AS n_other, (n_other * t)::DOUBLE / u AS expected
+FROM daily JOIN overall USING (word) JOIN days USING (arrival_day)
+WHERE u > 0 AND n >= 5 AND n * u >= 5 * n_other * t"""
+
+WORD_COLLOCATIONS = f"""
+WITH tokens AS ({TOKENS}),
+pairs AS (
+    SELECT a.word AS first_word, b.word AS second_word, count(*) AS n, count(DISTINCT a.doc_id) AS n_documents
+    FROM tokens a JOIN tokens b ON a.doc_id = b.doc_id AND a.token_no + 1 = b.token_no GROUP BY ALL),
+weighed AS (
+    SELECT *, n * sum(n) OVER () AS observed,
+           sum(n) OVER (PARTITION BY first_word) * sum(n) OVER (PARTITION BY second_word) AS predicted
+    FROM pairs)
+SELECT first_word, second_word, n, n_documents, observed::DOUBLE / predicted::DOUBLE AS lift
+FROM weighed WHERE n_documents >= 5 AND observed >= 2 * predicted"""
