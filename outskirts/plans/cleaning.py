@@ -1,6 +1,6 @@
 """Jobs that sort their input into a clean table and the rows set aside.
 
-Each writes fixed subfolders of the ``folder`` it is given, and a rerun replaces them.
+Each writes fixed subfolders of the ``folder`` it is given, and refuses to replace any that exist.
 """
 
 from pyspark.sql import DataFrame
@@ -9,16 +9,13 @@ from pyspark.sql import functions as F
 from outskirts.functions.geometry import has_position
 from outskirts.operators.neighbors import outliers
 from outskirts.operators.points import parse_lines, usable_points
+from outskirts.operators.tracks import repair_spikes
 from outskirts.operators.vectors import usable_vectors, vector_fault
 from outskirts.sources.scratch import materialize
+from outskirts.sources.tables import publish
 from outskirts.sources.text_files import read_points, write_points
 
 
-def _publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    rows.write.mode("overwrite").parquet(f"{folder}/{name}")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
-
 def sort_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Point lines as the points of the good ones, and the bad ones unchanged with their ``fault``."""
     parsed = parse_lines(lines.select("file_id", "line_no", "raw_line"))
@@ -29,13 +26,13 @@ def sort_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest_point_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Write good lines to ``points`` and bad ones to ``quarantine``; returns the stored points."""
     points, bad_lines = sort_lines(lines)
-    _publish(bad_lines, folder, "quarantine")
-    return _publish(points, folder, "points")
+    publish(bad_lines, folder, "quarantine")
+    return publish(points, folder, "points")
 
 
 def export_points(points: DataFrame, folder: str, files: int) -> DataFrame:
     """Write the points as a number of ``point_files``; returns them as read back, which checks every line."""
-    write_points(points, f"{folder}/point_files", files, mode="overwrite")
+    write_points(points, f"{folder}/point_files", files)
     return read_points(points.sparkSession, f"{folder}/point_files").select("x", "y")
 
 
@@ -45,14 +42,27 @@ def remove_outliers(feed: DataFrame, key: str, radius: float, min_neighbors: int
     Rows with the same ``key`` are redeliveries and count once. Outliers are judged once, against all points.
     """
     rows = materialize(feed.distinct())
-    _publish(rows.where(~has_position()), folder, "quarantine")
+    publish(rows.where(~has_position()), folder, "quarantine")
     points = usable_points(rows)
-    removed = _publish(outliers(points, radius, min_neighbors), folder, "outliers")
-    return _publish(points.join(removed, key, "left_anti"), folder, "kept")
+    removed = publish(outliers(points, radius, min_neighbors), folder, "outliers")
+    return publish(points.join(removed, key, "left_anti"), folder, "kept")
+
+
+def repair_tracks(feed: DataFrame, key: str, track: str, time: str, radius: float, folder: str) -> DataFrame:
+    """Write the ``tracks`` with their spikes repaired, and return them.
+
+    Rows without a track, a time or a position go to ``quarantine`` with that ``fault``. Rows with the same ``key`` are
+    redeliveries and count once.
+    """
+    fault = F.when(F.col(track).isNull(), "no_track").when(F.col(time).isNull(), "no_time")
+    rows = feed.withColumn("fault", fault.when(~has_position(), "no_position"))
+    publish(rows.where("fault IS NOT NULL").dropDuplicates([key]), folder, "quarantine")
+    points = rows.where("fault IS NULL").drop("fault").dropDuplicates([key])
+    return publish(repair_spikes(points, key, track, time, radius), folder, "tracks")
 
 
 def admit_vectors(rows: DataFrame, key: str, column: str, dims: int, folder: str) -> DataFrame:
     """Write the rows that are no usable vector to ``quarantine`` with their ``fault``; returns the others."""
     checked = rows.withColumn("fault", vector_fault(F.col(column), dims))
-    _publish(checked.where(F.col("fault").isNotNull()), folder, "quarantine")
+    publish(checked.where(F.col("fault").isNotNull()), folder, "quarantine")
     return usable_vectors(rows, key, column, dims)

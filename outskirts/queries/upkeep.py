@@ -9,7 +9,7 @@ from outskirts.functions.clock import zoneless
 from outskirts.functions.geometry import CELL
 from outskirts.operators.edits import apply_edits, status_changes, winning_edits
 from outskirts.operators.frames import add_up, split_in_order
-from outskirts.plans.cleaning import remove_outliers
+from outskirts.plans.cleaning import remove_outliers, repair_tracks
 from outskirts.plans.merges import CellSizeStore, PointStore, WordCountStore
 from outskirts.queries.inputs import (
     PICKUP_MIN_NEIGHBORS,
@@ -24,6 +24,7 @@ from outskirts.sources.scratch import materialize, scratch_folder
 from outskirts.sources.tables import read_table
 
 EDIT_BATCHES = 2
+SPIKE_RADIUS = 0.3
 COUNTED_BEFORE = datetime(2025, 3, 10)
 
 
@@ -40,6 +41,13 @@ def outlier_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_outliers(feed, "pickup_id", PICKUP_RADIUS, PICKUP_MIN_NEIGHBORS, scratch_folder(spark, "removal"))
 
 
+def device_track_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's stored track, with the positions that jump out of it and back moved to where it was then."""
+    feed = read_table(spark, data_dir, "pickups").select("pickup_id", "device_id", "event_time", "x", "y")
+    tracks = repair_tracks(feed, "pickup_id", "device_id", "event_time", SPIKE_RADIUS, scratch_folder(spark, "tracks"))
+    return tracks.select("pickup_id", "device_id", "is_spike", "x", "y")
+
+
 def edited_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored point table after all edits have been merged into it, batch by batch as they arrived."""
     store = PointStore(spark, scratch_folder(spark, "points"), buckets_for(spark, data_dir, "survey_points"))

@@ -33,3 +33,19 @@ WHERE status_before <> status_after"""
 WORD_COUNT_MERGE = f"""
 SELECT word, count(*) FILTER (arrival_time < TIMESTAMP '2025-03-10') AS n_before, count(*) AS n
 FROM {WORDS} GROUP BY word"""
+
+REPAIRED_TRACKS = f"""
+WITH linked AS (
+    SELECT *, lag(x) OVER track AS x0, lag(y) OVER track AS y0, epoch_us(lag(event_time) OVER track) AS t0,
+           lead(x) OVER track AS x1, lead(y) OVER track AS y1, epoch_us(lead(event_time) OVER track) AS t1
+    FROM (SELECT DISTINCT * FROM {PICKUPS} WHERE device_id IS NOT NULL AND event_time IS NOT NULL)
+    WINDOW track AS (PARTITION BY device_id ORDER BY event_time, pickup_id)),
+judged AS (
+    SELECT *, 0.3::DOUBLE * 0.3::DOUBLE AS reach, if(t1 = t0, 0.5, (epoch_us(event_time) - t0) / (t1 - t0)) AS f,
+           coalesce((x1 - x0) * (x1 - x0) + (y1 - y0) * (y1 - y0) < reach
+                    AND (x - x0) * (x - x0) + (y - y0) * (y - y0) >= reach
+                    AND (x - x1) * (x - x1) + (y - y1) * (y - y1) >= reach, false) AS is_spike
+    FROM linked)
+SELECT pickup_id, device_id, is_spike,
+       if(is_spike, x0 + f * (x1 - x0), x) AS x, if(is_spike, y0 + f * (y1 - y0), y) AS y
+FROM judged"""

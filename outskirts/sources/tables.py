@@ -1,4 +1,4 @@
-"""The standard input tables, each stored as ``<name>.parquet`` in one folder."""
+"""The standard input tables, each stored as ``<name>.parquet`` in one folder, and the tables that jobs write."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,3 +38,9 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if stored_bytes(spark, f"{data_dir}/{name}.parquet") < cores * SMALL_BYTES_PER_CORE:
         return documents.repartition(cores, "doc_id")
     return documents
+
+
+def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write rows as a new Parquet table in the folder and read them back. Refuses to replace an existing one."""
+    rows.write.parquet(f"{folder}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")

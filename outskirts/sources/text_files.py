@@ -44,9 +44,9 @@ def read_points(spark: SparkSession, path: str) -> DataFrame:
     return parse_points(lines.toDF("point_id", "raw_line"))
 
 
-def write_points(points: DataFrame, path: str, files: int, mode: str = "error") -> None:
-    """Deal points evenly over a number of point files, with enough digits to read the same doubles back."""
-    spread(points.select("x", "y"), files).select(F.concat_ws(",", "x", "y")).write.mode(mode).text(path)
+def write_points(points: DataFrame, path: str, files: int) -> None:
+    """Deal points evenly over a new folder of point files, with enough digits to read the same doubles back."""
+    spread(points.select("x", "y"), files).select(F.concat_ws(",", "x", "y")).write.text(path)
     # Spark writes no file for a partition without rows.
     written = sum(name.startswith("part-") for name in child_names(points.sparkSession, path))
     for number in range(written, files):

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from outskirts.functions.parsing import format_decimal
@@ -35,8 +35,9 @@ def test_an_export_is_even_exact_and_replaced_by_a_rerun(spark, tmp_path):
     rng = np.random.default_rng(0)
     positions = rng.normal(size=(400, 2)) * 10.0 ** rng.integers(-300, 8, (400, 2))
     points = materialize(points_frame(spark, positions).coalesce(1))
-    export_points(points.limit(50), str(tmp_path), files=7)
     assert rows_of(export_points(points, str(tmp_path), files=4)) == rows_of(points.select("x", "y"))
+    with pytest.raises(AnalysisException, match="already exists"):
+        export_points(points.limit(50), str(tmp_path), files=7)
     assert [len(part.read_text().splitlines()) for part in tmp_path.glob("point_files/part-*")] == [100] * 4
 
 
