@@ -1,10 +1,11 @@
-"""How the normal points hang together: regions, clusters and what is left after peeling."""
+"""How the normal points hang together: regions, clusters, what is left after peeling, and points that stand for all."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.operators import clusters
 from outskirts.operators.grid import cell_sizes
 from outskirts.operators.peeling import peel_outliers
+from outskirts.plans.summaries import cover_inliers, store_thinned
 from outskirts.queries.inputs import (
     PICKUP_MIN_NEIGHBORS,
     PICKUP_RADIUS,
@@ -13,6 +14,9 @@ from outskirts.queries.inputs import (
     pickup_points,
     plane_points,
 )
+from outskirts.sources.scratch import scratch_folder
+
+CENTERS = 50
 
 
 def dense_cell_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +32,15 @@ def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_peeling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wave in which each plane point goes when outliers are removed until none is left."""
     return peel_outliers(plane_points(spark, data_dir), PLANE_RADIUS, PLANE_MIN_NEIGHBORS)
+
+
+def coverage_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each normal pickup's nearest of fifty stored centers, which are chosen so that none of them is far from one."""
+    points, folder = pickup_points(spark, data_dir, "pickup_id"), scratch_folder(spark, "coverage")
+    return cover_inliers(points, "pickup_id", PICKUP_RADIUS, PICKUP_MIN_NEIGHBORS, CENTERS, folder)
+
+
+def point_thinning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickups thinned to a radius apart: the kept one that stands for each, and how many it stands for."""
+    points = pickup_points(spark, data_dir, "pickup_id")
+    return store_thinned(points, "pickup_id", PICKUP_RADIUS, scratch_folder(spark, "thinning"))

@@ -81,9 +81,12 @@ STATED_BY = {
     words.top_words_by_source: words_sql.TOP_WORDS_BY_SOURCE,
     words.vocabulary_by_source: words_sql.VOCABULARY_BY_SOURCE,
     words.vocabulary_growth: words_sql.VOCABULARY_GROWTH,
+    words.word_bursts: words_sql.WORD_BURSTS,
+    words.word_collocations: words_sql.WORD_COLLOCATIONS,
     words.term_weights: words_sql.TERM_WEIGHTS,
     words.document_shape_outliers: words_sql.DOCUMENT_SHAPE_OUTLIERS,
     upkeep.outlier_removal: upkeep_sql.OUTLIER_REMOVAL,
+    upkeep.device_track_repair: upkeep_sql.REPAIRED_TRACKS,
     upkeep.edited_points: upkeep_sql.EDITED_POINTS,
     upkeep.cell_size_merge: upkeep_sql.CELL_SIZE_MERGE,
     upkeep.outlier_status_changes: upkeep_sql.OUTLIER_STATUS_CHANGES,
@@ -106,6 +109,7 @@ SLICING_QUERIES = [
     exact.outliers_within_fleet,
     exact.spacetime_outliers,
     words.term_weights,
+    words.word_collocations,
 ]
 
 TILING_QUERIES = [
