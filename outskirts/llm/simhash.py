@@ -10,7 +10,8 @@ between them hold every close pair.
 """
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -57,12 +58,22 @@ def fingerprint(shingle_words: int = 4, column: str = "text") -> Column:
 def shard_masks(n_fingerprints: int, radius: int) -> list[int]:
     """Bit masks such that any two fingerprints within the radius agree under one; each value under one is a shard.
 
-    ``radius`` differing bits cannot touch all of ``radius + 1`` separate masks. The masks widen with the corpus, and
-    are a single empty one as long as sharding would add comparisons.
+    Of ``radius + k`` separate blocks of bits, ``radius`` differing bits leave some ``k`` untouched, so every choice of
+    ``k`` blocks is a mask (Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling", 2007). A larger
+    ``k`` gives more masks but smaller shards, and the one with the least work is taken. For a small corpus that is 0:
+    a single empty mask.
     """
-    bands = radius + 1
-    bits = min((n_fingerprints // SHARD_FINGERPRINTS).bit_length(), 63 // bands)
-    return [((1 << bits) - 1) << (band * bits) for band in range(bands)] if 1 << bits > bands else [0]
+    wanted_bits = (n_fingerprints // SHARD_FINGERPRINTS).bit_length()
+
+    def width(k: int) -> int:
+        return min(-(-wanted_bits // k), 63 // (radius + k)) if k else 0
+
+    def work(k: int) -> int:
+        return comb(radius + k, k) * max(n_fingerprints >> k * width(k), SHARD_FINGERPRINTS // 2)
+
+    k = min(range(wanted_bits + 1), key=work)
+    blocks = [((1 << width(k)) - 1) << (block * width(k)) for block in range(radius + k)]
+    return list(map(sum, combinations(blocks, k)))
 
 
 def tile_pairs(nodes: DataFrame, radius: int) -> DataFrame:

@@ -55,6 +55,24 @@ def test_some_shard_holds_every_close_pair(n_fingerprints, differing):
     assert any(mask & difference == 0 for mask in simhash.shard_masks(n_fingerprints, len(differing)))
 
 
+@pytest.mark.parametrize("n_fingerprints, n_masks", [(10**5, 1), (10**6, 5), (10**8, 5), (10**10, 15), (10**12, 35)])
+def test_shards_stay_small_however_large_the_corpus(n_fingerprints, n_masks):
+    masks = simhash.shard_masks(n_fingerprints, radius=4)
+    assert len(masks) == n_masks
+    assert all(n_fingerprints >> mask.bit_count() <= 4 * simhash.SHARD_FINGERPRINTS for mask in masks)
+
+
+def test_the_shards_of_a_vast_corpus_lose_no_link(spark, monkeypatch):
+    masks = simhash.shard_masks(10**12, radius=4)
+    monkeypatch.setattr(simhash, "shard_masks", lambda *_: masks)
+    rng = np.random.default_rng(0)
+    originals = rng.integers(0, 2**64, 600, np.uint64)
+    flips = np.array([sum(1 << int(bit) for bit in rng.permutation(64)[: 4 + i % 2]) for i in range(600)], np.uint64)
+    pairs = np.stack([originals, originals ^ flips], axis=1).view(np.int64)
+    links = simhash.close_links(frame(spark, zip(pairs.ravel().tolist()), "node bigint"), radius=4)
+    assert set(map(frozenset, links.collect())) == set(map(frozenset, pairs[::2].tolist()))
+
+
 def test_only_tiles_with_close_population_counts_are_paired(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TILE_FINGERPRINTS", 5)
     nodes = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 200).tolist()
