@@ -1,12 +1,13 @@
 """Parquet tables that grow by numbered batches, so that repeating a batch, also after a stop, changes nothing.
 
-Each batch is a folder, and counts once its success marker is there. The folders are nested by hundreds, so finding the
-latest ones lists few of them. A table has one writer at a time, batches are written in ascending order, and none is
-ever removed.
+Each attempt at a batch is a new folder, and counts once its success marker is there. The folders are nested by
+hundreds, so finding the latest ones lists few of them. A table has one writer at a time, batches are written in
+ascending order, and nothing is ever removed.
 """
 
 import json
 from collections.abc import Collection, Iterator, Sequence
+from functools import cache
 from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +33,11 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
 
-    def folder(self, batch: int) -> str:
-        """Where a batch lies."""
-        return "/".join([self.path, *(f"{name}={batch // size}" for name, size in _LEVELS)])
+    def folder(self, batch: int, fresh: bool = False) -> str:
+        """Where the latest attempt at a batch lies, or where a ``fresh`` one goes."""
+        home = "/".join([self.path, *(f"{name}={batch // size}" for name, size in _LEVELS)])
+        latest = max(_numbered(self.spark, home, "attempt"), default=0)
+        return f"{home}/attempt={latest + 1 if fresh else latest}"
 
     def has_batch(self, batch: int) -> bool:
         return path_exists(self.spark, f"{self.folder(batch)}/_SUCCESS")
@@ -55,13 +58,13 @@ class AppendTable:
         return sorted(self.newest_first())
 
     def stage(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> bool:
-        """Write a batch's files, replacing what an interrupted attempt left. False if it is complete already."""
+        """Write a batch's files, apart from what an interrupted attempt left. False if it is complete already."""
         if self.has_batch(batch):
             return False
         if batch < (latest := next(self.newest_first(), batch)):
             raise ValueError(f"batch {batch} cannot be applied after batch {latest}")
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(self.folder(batch))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.partitionBy(*partition_by).parquet(self.folder(batch, fresh=True))
         return True
 
     def complete(self, batch: int) -> None:
@@ -78,7 +81,7 @@ class AppendTable:
         reader = self.spark.read.schema(f"{self.schema}, batch bigint")
         if batches:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(self.folder, batches)).drop(*(name for name, _ in _LEVELS[:-1]))
+        return reader.parquet(*map(self.folder, batches)).drop("attempt", *(name for name, _ in _LEVELS[:-1]))
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
@@ -160,14 +163,16 @@ class BucketedTable:
         """The table now or ``before`` a batch; all of it, or only some buckets."""
         holders = self._holders(before)
         wanted = holders.keys() if buckets is None else holders.keys() & buckets
-        folders = (f"{self.parts.folder(batch)}/bucket={bucket}" for bucket in wanted for batch in holders[bucket])
+        folder_of = cache(self.parts.folder)
+        folders = (f"{folder_of(batch)}/bucket={bucket}" for bucket in wanted for batch in holders[bucket])
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def write(self, rows: DataFrame, batch: int, replacing: Collection[int]) -> None:
         """Add rows in place of all that some buckets held, unless this batch is complete already."""
-        placed, folder = rows.withColumn("bucket", F.expr(self.bucket)), self.parts.folder(batch)
+        placed = rows.withColumn("bucket", F.expr(self.bucket))
         if not self.parts.stage(placed.hint("rebalance", "bucket"), batch, ["bucket"]):
             return
+        folder = self.parts.folder(batch)
         holders = {bucket: own for bucket, own in self._holders(batch).items() if bucket not in replacing}
         for bucket in _numbered(self.spark, folder, "bucket"):
             holders.setdefault(bucket, []).append(batch)
