@@ -140,14 +140,20 @@ def fit_toxicity(
     max_examples: int = 30_000,
     max_features: int = 4096,
     penalty: float = 3.0,
+    sparsity: float = 0.5,
 ) -> ToxicityModel:
     """Learn from the ``text`` of at most ``max_examples`` rows of ``labels`` (``doc_id``, ``toxic``), drawn by hash.
 
-    The model keeps ``max_features`` n-grams. ``penalty`` weighs the squared weights against the summed loss. Labels
-    with a null, or without a document, are ignored; equal examples count once, and conflicting ones both count.
+    The model keeps at most ``max_features`` n-grams. ``penalty`` weighs the size of the weights against the summed
+    loss. Its share ``sparsity`` falls on their absolute values and the rest on their squares, which drops the n-grams
+    that a few toxic examples have in common by chance.
+
+    Labels with a null, or without a document, are ignored; equal examples count once, and conflicting ones both count.
     If a class has no example there is nothing to tell apart, and every text gets the smoothed share of toxic ones,
     or 0 if there are none.
     """
+    if not 0 <= sparsity <= 1:
+        raise ValueError(f"sparsity must be from 0 to 1, got {sparsity!r}")
     require_integer("max_examples", max_examples, at_least=1)
     require_integer("max_features", max_features, at_least=1)
     examples = _sample_examples(documents, labels, max_examples)
@@ -159,6 +165,9 @@ def fit_toxicity(
     buckets, ratios = features["bucket"].to_numpy(), features["ratio"].to_numpy()
     vectors = materialize(_feature_vectors(examples, buckets, ratios))
     # Standardizing the features would undo their scaling.
-    learner = LogisticRegression(regParam=penalty / (n_toxic + n_clean), standardization=False, maxIter=60, tol=1e-5)
+    learner = LogisticRegression(
+        regParam=penalty / (n_toxic + n_clean), elasticNetParam=sparsity, standardization=False, maxIter=60, tol=1e-5
+    )
     fitted = learner.fit(vectors.coalesce(1 + (n_toxic + n_clean) // EXAMPLES_PER_TASK))
-    return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
+    weights = fitted.coefficients.toArray() * ratios
+    return ToxicityModel(buckets[weights != 0], weights[weights != 0], fitted.intercept)

@@ -56,6 +56,20 @@ def test_unseen_texts_and_odd_rows(spark):
     assert len(scores(spark, model, [])) == 0
 
 
+def test_a_sparse_model_learns_more_from_a_few_long_examples(spark):
+    def long_example(seed):
+        return seed, prose(seed, 400) + (f" {INSULTS[seed % 3]}" if seed % 5 == 0 else "")
+
+    training, unseen = documents_of(spark, list(map(long_example, range(60)))), range(1000, 1300)
+    labels = frame(spark, [(seed, int(seed % 5 == 0)) for seed in range(60)], LABELS)
+    dense, sparse = toxicity.fit_toxicity(training, labels, sparsity=0), toxicity.fit_toxicity(training, labels)
+    toxic = np.array(unseen) % 5 == 0
+    dense_errors, sparse_errors = (
+        np.mean((scores(spark, model, map(long_example, unseen)) - toxic) ** 2) for model in (dense, sparse)
+    )
+    assert sparse_errors < dense_errors and 0 < len(sparse.buckets) < len(dense.buckets) / 4
+
+
 @pytest.mark.parametrize("labels, score", [([], 0), ([(1, 0)], 0), ([(1, 1), (2, 1), (3, 1)], 0.75)])
 def test_with_one_class_or_none_all_texts_score_alike(spark, labels, score):
     rows = [(1, "some text"), (2, "some text"), (3, None)]
