@@ -28,11 +28,14 @@ _IMPLIED_ENDS = {
 }
 # Tags, and words in a class, id or role, that say an element surrounds the article and is no part of it.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sidebar social sponsor sponsored subscribe".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "footer masthead menu modal nav navbar navigation newsletter notice pagination popup related replies share "
+    "sidebar social subscribe".split()
 )
+# A header that is named like this, or whose parent is, belongs to the article and not to the site.
+_STORY_WORDS = frozenset("article entry post story".split())
 # Class names that begin like this describe a state or a topic, as in "has-sidebar".
 _QUALIFIERS = frozenset("category has is no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -49,6 +52,7 @@ class Element:
     article: "Element | None" = None
     in_main: bool = False
     is_furniture: bool = False
+    has_headline: bool = False
     n_blocks: int = 0
     path: int = 0
 
@@ -61,13 +65,23 @@ class Block(NamedTuple):
     linked: int
 
 
+def _name_words(*values: str | None) -> set[str]:
+    """The words of classes, ids or roles, in lower case."""
+    names = (_NAME_WORD.findall(name) for value in values if value for name in value.split())
+    return {word.lower() for name in names if name and name[0] not in _QUALIFIERS for word in name}
+
+
 def _is_furniture(element: Element, attributes: dict[str, str | None]) -> bool:
     # The id of a heading repeats its words, whatever they are.
     tag, keys = element.tag, ("class",) if element.tag in HEADINGS else ("class", "id", "role")
-    names = (_NAME_WORD.findall(name) for key in keys for name in (attributes.get(key) or "").split())
-    words = {word.lower() for name in names if name and name[0] not in _QUALIFIERS for word in name}
-    is_page_header = (tag == "header" or "header" in words) and not element.in_main and tag not in HEADINGS
-    return is_page_header or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
+    words, parent = _name_words(*map(attributes.get, keys)), element.parent
+    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
+        return True
+    if tag == "article":
+        # The HTML standard has comments on an article as articles inside it.
+        return parent.article is not None and parent.article.has_headline
+    is_header = (tag == "header" or "header" in words) and tag not in HEADINGS
+    return is_header and not element.in_main and not (words | _name_words(parent.classes)) & _STORY_WORDS
 
 
 class _BlockReader(HTMLParser):
@@ -107,6 +121,8 @@ class _BlockReader(HTMLParser):
         element.article = element if tag == "article" else parent.article
         element.in_main = parent.in_main or tag in ("article", "main") or attributes.get("role") == "main"
         element.is_furniture = hidden or _is_furniture(element, attributes)
+        if tag == "h1" and element.article:
+            element.article.has_headline = True
         self.elements.append(element)
         self._current = element
         self._open[tag] += 1
@@ -120,12 +136,14 @@ class _BlockReader(HTMLParser):
         if tag in _SHAPES or tag in REGIONS:
             self.end_block()
             self._open_element(tag, attributes, hidden)
-        elif tag == "hr" or tag == "br" and self._after_break:
+            return
+        skipped = hidden or _name_words(attributes.get("class")) & _ADVERT_WORDS
+        if tag == "hr" or tag == "br" and self._after_break:
             self.end_block()
         elif tag == "br":
             self._parts.append(" ")
             self._after_break = True
-        elif tag in _UNSEEN or hidden and tag not in _VOID and tag not in ("html", "body"):
+        elif tag in _UNSEEN or skipped and tag not in _VOID and tag not in ("html", "body"):
             self._unseen_tag, self._open_unseen = tag, Counter([tag])
         elif tag == "a":
             self._in_link = "href" in attributes
@@ -151,7 +169,30 @@ class _BlockReader(HTMLParser):
                 self._linked += len(data.strip())
 
 
-def _settle(elements: list[Element]) -> None:
+def _misnamed_wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The elements around the story, if all of it lies under a name such as "content-sidebar" or "comments-open".
+
+    That is so if the rest of the page has no headline, no <article> or <main> with text, and less text.
+    """
+    page, nearest = elements[0], {}
+    for element in elements:
+        nearest[element] = element if element.is_furniture or element is page else nearest[element.parent]
+    lengths, headlined = Counter(), []
+    for element, text, n_linked in blocks:
+        if nearest[element] is page and (element.in_main or element.tag == "h1"):
+            return set()
+        if element.tag == "h1":
+            headlined.append(nearest[element])
+        else:
+            lengths[nearest[element]] += len(text) - n_linked
+    element, wrappers = max([page, *headlined], key=lengths.__getitem__), set()
+    while element is not page and element.tag not in _FURNITURE_TAGS and element.tag != "header":
+        wrappers.add(element)
+        element = element.parent
+    return wrappers
+
+
+def _settle(elements: list[Element], blocks: list[Block]) -> None:
     """Work out what depends on the whole page: the number of blocks in each element, its role and its path."""
     around_main, around_article = set(), set()
     for element in reversed(elements[1:]):
@@ -159,10 +200,11 @@ def _settle(elements: list[Element]) -> None:
         for around, tags in ((around_main, ("main",)), (around_article, ("article", "h1"))):
             if element.tag in tags or element in around:
                 around.update((element, element.parent))
+    wrappers = around_main | _misnamed_wrappers(elements, blocks)
     paths: dict[tuple, int] = {}
     for place, element in enumerate(elements[1:]):
         # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
-        is_wrapper = element in around_main or element.tag == "form" and element in around_article
+        is_wrapper = element in wrappers or element.tag == "form" and element in around_article
         element.is_furniture = element.parent.is_furniture or element.is_furniture and not is_wrapper
         # Nameless containers would all look alike, so those with several blocks are told apart by their place.
         is_nameless = element.tag in ("div", "td") and not element.classes and element.n_blocks > 1
@@ -181,5 +223,5 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
     reader.end_block()
-    _settle(reader.elements)
+    _settle(reader.elements, reader.blocks)
     return reader.elements, reader.blocks

@@ -39,6 +39,23 @@ LAYOUTS = {
     "table cells": f"<table><tr><td><ul>{LINKS}</ul><p>Hello, you.<td><h1>Title</h1>{BODY}<tr><td>(c) 2020.</table>",
     "inside a form": f"""<form><div class="x"><ul>{LINKS}</ul></div><div class="y"><h1>Title</h1>{BODY}</div></form>""",
     "inside a sidebar layout": f"""<div class="sidebar-left"><main><h1>Title</h1>{BODY}</main></div>""",
+    "an article in a sidebar layout": f"""<div class="content-sidebar-wrap"><article><h1>Title</h1>{BODY}</article>
+        <div class="sidebar"><h1>About</h1><p>{CHATTER}</p></div></div>""",
+    "two sidebar layouts": f"""<div class="sidebar-right"><div class="content-sidebar"><div><h1>Title</h1>{BODY}</div>
+        <div class="sidebar"><p>{CHATTER}</p></div></div></div><div>(c) 2020, somebody.</div>""",
+    "named after its comments": f"""<article class="post comments-open"><h1>Title</h1>{BODY}</article>
+        <div class="comments"><p>{CHATTER * 9}</p></div>""",
+    "comments with a headline": f"""<div><h1>Title</h1>{BODY}</div>
+        <section id="comments"><h1>Comments</h1><article><p>{CHATTER * 9}</p></article></section>""",
+    "comments as inner articles": f"""<article><h1>Title</h1>{BODY}
+        <section>{f"<article><p>{CHATTER}</p></article>" * 3}</section></article>""",
+    "an article around the article": f"<article><article><h1>Title</h1>{BODY}</article></article>",
+    "a named header of its own": f"""<div class="site-header"><h1>Site</h1></div>
+        <div><div class="entry-header"><h1>Title</h1></div><div class="entry-content">{BODY}</div></div>""",
+    "a header tag of its own": f"""<header><h1>Site</h1><ul>{LINKS}</ul></header>
+        <div class="post"><header><h1>Title</h1></header>{BODY}</div>""",
+    "inline adverts": f"""<article><h1>Title</h1>{BODY}<span class="advert">Buy now.</span><img class="ad">
+        <ins class="ad-slot">And save.</ins></article>""",
 }
 
 
@@ -63,8 +80,11 @@ def test_the_threshold_is_what_drops_unnamed_boilerplate():
         ('<p>a<button>left open</p><h2 id="cookie-recipes">b</h2><svg><p>c</p></svg>', "a\n\nb"),
         ("</div></p><![if x]><p><b>open", "open"),
         ("<div>" * 5000 + "deep", "deep"),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+        ("<header><h1>Site</h1><p>All the news, every day.</p></header><p>Brief.</p>", "Brief."),
+        ('<div class="masthead"><h1>The name of the site</h1></div><p>Brief.</p>', "Brief."),
     ],
-    ids=range(9),
+    ids=range(12),
 )
 def test_markup_is_read_as_a_browser_shows_it(page, text):
     assert page_main_text(page) == text
