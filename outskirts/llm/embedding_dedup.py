@@ -34,6 +34,8 @@ from outskirts.validation import require_integer
 
 TILE_VECTORS = 2048
 QUERY_BLOCK = 4096
+# Drawn in addition, to stand in for vectors that lie too close to a pivot to become one.
+SPARE_VECTORS = 2000
 _ROWS_AT_ONCE = 64
 _SINGLE_PRECISION_MARGIN = 1e-4
 _DIGEST = ["digest_low", "digest_high"]
@@ -153,7 +155,7 @@ def _search_lists(described: DataFrame, index: PivotIndex, min_cosine: float) ->
 
 def _fitted_index(nodes: DataFrame, n_nodes: int, min_cosine: float, recall: float, max_pivots: int) -> PivotIndex:
     n_pivots = pivot_count(n_nodes, max_pivots)
-    draw, wanted = F.pmod(F.xxhash64("vector"), F.lit(n_nodes)), n_pivots + TRIAL_VECTORS
+    draw, wanted = F.pmod(F.xxhash64("vector"), F.lit(n_nodes)), n_pivots + SPARE_VECTORS + TRIAL_VECTORS
     sample = nodes.where(draw < 2 * wanted).orderBy(draw, "vector").limit(wanted).select("vector").toArrow()["vector"]
     usual_length = pc.mode(pc.list_value_length(sample))[0]["mode"].as_py()
     return fit_index(_folded(sample, usual_length), n_pivots, min_cosine, recall)

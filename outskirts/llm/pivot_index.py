@@ -12,6 +12,7 @@ import numpy as np
 DESCRIPTION_PIVOTS = 24
 PIVOTS_PER_ROOT = 8
 TRIAL_VECTORS = 2000
+MIN_TRIALS = 200
 _SCORES_AT_ONCE = 1 << 21
 _CANDIDATES_AT_ONCE = 512
 
@@ -72,7 +73,7 @@ def _separated(candidates: np.ndarray, count: int, max_cosine: float) -> np.ndar
                 free &= apart[place]
         if len(chosen) >= count:
             break
-    return np.array(chosen[:count])
+    return np.array(chosen[:count], np.int64)
 
 
 def _turned(vectors: np.ndarray, cosine: float) -> np.ndarray:
@@ -86,16 +87,19 @@ def _turned(vectors: np.ndarray, cosine: float) -> np.ndarray:
 def fit_index(sample: np.ndarray, n_pivots: int, min_cosine: float, recall: float) -> PivotIndex:
     """Pick pivots from a shuffled sample, and the cheapest settings that find ``recall`` of the hardest links.
 
-    The hardest links lie right at ``min_cosine``, and are tried on sample vectors that are no pivots. Pivots lie
-    more than twice that angle apart.
+    The hardest links lie right at ``min_cosine``, and are tried on vectors that are set aside before the pivots are
+    picked. Pivots lie more than twice that angle apart. With fewer than ``MIN_TRIALS`` distinct trials nothing is
+    tuned: a vector is listed under all pivots of its description, and one shared pivot is enough.
     """
-    sample = unit_rows(sample)
-    chosen = _separated(sample, n_pivots, max_cosine=2 * min_cosine**2 - 1)
-    pivots, trials = sample[chosen], np.delete(sample, chosen, axis=0)[-TRIAL_VECTORS:]
+    candidates, trials = np.split(unit_rows(sample), [len(sample) - min(TRIAL_VECTORS, len(sample) // 2)])
+    pivots = candidates[_separated(candidates, n_pivots, max_cosine=2 * min_cosine**2 - 1)]
     if len(trials) == 0 or sample.shape[1] == 1:
         return PivotIndex(pivots[:1], 1, 1)
-    # A crowd would make the trial easier than it is for the other vectors.
+    # Near-copies of a pivot or of each other would make the trial easier than it is for the other vectors.
+    trials = trials[(trials * pivots[describe(trials, pivots)[:, 0]]).sum(axis=1) < min_cosine]
     trials = trials[_separated(trials, TRIAL_VECTORS, min_cosine)]
+    if len(trials) < MIN_TRIALS:
+        return PivotIndex(pivots, min(DESCRIPTION_PIVOTS, len(pivots)), 1)
     trials = np.resize(trials, (TRIAL_VECTORS, sample.shape[1]))
     same = describe(trials, pivots)[:, :, None] == describe(_turned(trials, min_cosine), pivots)[:, None, :]
     sizes, shared = range(1, same.shape[1] + 1), same.sum(axis=(1, 2))

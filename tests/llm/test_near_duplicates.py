@@ -140,6 +140,22 @@ def test_links_just_above_the_threshold_are_found_and_none_below(spark, shift):
     assert embedding_dedup.measure_recall(embeddings, result) == found[::50].sum() / true[::50].sum()
 
 
+@pytest.mark.parametrize("crowds, share", [(1, 1 / 3), (1, 0.99), (600, 0.8)], ids=["a third", "nearly all", "many"])
+def test_links_outside_crowds_are_found_with_thousands_of_pivots(crowds, share):
+    rng, n_pivots = np.random.default_rng(0), 4500
+    sample = rng.normal(size=(n_pivots + pivot_index.TRIAL_VECTORS, 64))
+    copies = np.flatnonzero(rng.random(len(sample)) < share)
+    sample[copies] = sample[rng.integers(crowds, size=len(copies))] + rng.normal(0, 0.02, (len(copies), 64))
+    index = pivot_index.fit_index(sample, n_pivots, min_cosine=0.9, recall=0.98)
+
+    base, away = unit(rng.normal(size=(4000, 64))), rng.normal(size=(4000, 64))
+    partners = 0.9 * base + np.sqrt(1 - 0.9**2) * unit(away - base * (away * base).sum(axis=1, keepdims=True))
+    pairs = zip(*(pivot_index.describe(side, index.pivots).tolist() for side in (base, partners)))
+    met = [(a, b) for a, b in pairs if set(a[: index.listed]) & set(b[: index.listed])]
+    recall = sum(len(set(a) & set(b)) >= index.min_shared for a, b in met) / len(base)
+    assert recall >= 0.97
+
+
 def test_a_crowd_of_near_and_exact_copies_is_counted_across_tiles(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_VECTORS", 50)
     rng = np.random.default_rng(1)
