@@ -1,8 +1,9 @@
 """Find benchmark items in a corpus, also where they are reworded.
 
 Every document is cut into overlapping passages, which are projected into a latent space and compared by cosine with
-the sections of the benchmark. Each candidate is then aligned with the words around it by a longest common
-subsequence in which a word counts by its IDF, and looked at for the item's answer. The corpus is never shuffled.
+the sections of the benchmark. The space blurs as the benchmark grows, so an index of words adds every other section
+that could match. Each candidate is then aligned with the words around it by a longest common subsequence in which a
+word counts by its IDF, and looked at for the item's answer. The corpus is never shuffled.
 """
 
 from dataclasses import dataclass
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 
 from outskirts.llm.latent_space import PASSAGE_WORDS, STRIDE, HashedTexts, LatentSpace, bucket_of, fit_space
 from outskirts.llm.tasks import over_texts, per_worker, unused_name, whole_text
+from outskirts.llm.word_index import WordIndex
 from outskirts.sources.scratch import materialize
 
 BLOCK_BYTES = 16 << 20
 CLOSING_WORDS = 4
 _COSINES_AT_ONCE = 1 << 19
 _ALIGNMENTS_AT_ONCE = 2048
+_SINGLE_PRECISION_MARGIN = 1e-4
 _MATCH = pa.struct({"item_id": pa.int64(), "overlap": pa.float64(), "cosine": pa.float64(), "answered": pa.bool_()})
 
 
@@ -27,7 +30,8 @@ _MATCH = pa.struct({"item_id": pa.int64(), "overlap": pa.float64(), "cosine": pa
 class Search:
     """How passages are retrieved, and what makes a match.
 
-    A section of an item is a candidate for a passage from ``min_cosine`` on, or somewhat less if it is short. It
+    A section of an item is a candidate for a passage from ``min_cosine`` on, or somewhat less if it is short, and
+    whenever enough of its words are there for a match. The matches are thus those of aligning everything. A section
     matches if ``min_overlap`` of its weight is found in order, or ``answered_overlap`` with the answer nearby. Items
     of fewer than ``min_words`` words occur by chance and are not looked for. The space has ``rank`` dimensions and is
     fitted on the benchmark and about ``sample_passages`` passages of the corpus.
@@ -46,6 +50,11 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors
 
 
+def _around(texts: HashedTexts, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The words of some passages, and those of half a passage on either side."""
+    return texts.excerpts(starts - STRIDE, 2 * PASSAGE_WORDS, texts.bounds[rows], texts.bounds[rows + 1])
+
+
 def common_weight(sections: np.ndarray, weights: np.ndarray, excerpts: np.ndarray) -> np.ndarray:
     """For each row, the weight of the heaviest common subsequence of a section and an excerpt."""
     best, excerpts = np.zeros((excerpts.shape[1] + 1, len(excerpts)), np.float32), excerpts.T.copy()
@@ -68,15 +77,19 @@ class _Matcher:
         # A section under half a passage long is outweighed there by the words around it.
         self.min_cosines = search.min_cosine * np.sqrt(np.minimum(1, (self.sections >= 0).sum(axis=1) / STRIDE))
         self.min_cosines = self.min_cosines.astype(np.float32)
+        self.index = WordIndex(self.sections, space.idf)
+        self.least_overlap = min(search.min_overlap, search.answered_overlap)
 
     def _candidates(self, texts: HashedTexts):
         """Arrays of the row, first word, section and cosine of candidates, a bounded number at a time."""
         rows, starts, opening = texts.strides()
         halves = self.space.project(texts.excerpts(starts, STRIDE, starts, texts.bounds[rows + 1]))
-        step = 1 + _COSINES_AT_ONCE // (1 + len(self.sections))
+        step = 1 + _COSINES_AT_ONCE // (2 * PASSAGE_WORDS + len(self.sections))
         for some in np.split(opening, range(step, len(opening), step)):
             cosines = _unit(halves[some] + halves[some + 1]) @ self.vectors.T
-            found = np.flatnonzero(cosines >= self.min_cosines)
+            held = self.index.held_shares(_around(texts, rows[some], starts[some]))
+            could_match = held >= self.least_overlap - _SINGLE_PRECISION_MARGIN
+            found = np.flatnonzero((cosines >= self.min_cosines) | could_match)
             for first in range(0, len(found), _ALIGNMENTS_AT_ONCE):
                 passages, sections = np.divmod(found[first : first + _ALIGNMENTS_AT_ONCE], len(self.sections))
                 yield rows[some[passages]], starts[some[passages]], sections, cosines[passages, sections]
@@ -94,10 +107,9 @@ class _Matcher:
         texts, search = HashedTexts.of(batch), self.search
         found: list[dict[int, tuple]] = [{} for _ in range(len(batch))]
         for rows, starts, sections, cosines in self._candidates(texts):
-            around = texts.excerpts(starts - STRIDE, 2 * PASSAGE_WORDS, texts.bounds[rows], texts.bounds[rows + 1])
-            weights = self.weights[sections]
+            around, weights = _around(texts, rows, starts), self.weights[sections]
             overlaps = common_weight(self.sections[sections], weights, around) / weights.cumsum(axis=1)[:, -1]
-            for at in np.flatnonzero(overlaps >= min(search.min_overlap, search.answered_overlap)):
+            for at in np.flatnonzero(overlaps >= self.least_overlap):
                 row, item = rows[at], self.item_of[sections[at]]
                 answered = self._is_answered(texts, row, starts[at], item)
                 if answered or overlaps[at] >= search.min_overlap:

@@ -1,0 +1,48 @@
+"""An inverted index that tells how much of each section's weight an excerpt holds, in any order.
+
+No alignment can find more than that, so the index rules pairs out without losing a match, however many sections
+there are. The words whose lists would be read most are kept as a dense matrix instead.
+"""
+
+import numpy as np
+
+from outskirts.llm.latent_space import BUCKETS, NO_WORD, bucket_of
+from outskirts.llm.tasks import bounds_of
+
+DENSE_WORDS = 64
+
+
+class WordIndex:
+    """For each word bucket, the sections that have it and its share of their IDF weight."""
+
+    def __init__(self, sections: np.ndarray, idf: np.ndarray):
+        owner, buckets = np.nonzero(sections >= 0)[0], bucket_of(sections[sections >= 0])
+        shares = idf[buckets] / np.bincount(owner, idf[buckets])[owner]
+        reads = np.bincount(buckets, minlength=BUCKETS) * np.exp(-idf[:BUCKETS])
+        # All other words share one more column, which has no weight.
+        self.column_of = np.full(BUCKETS + 1, DENSE_WORDS, np.int16)
+        self.column_of[np.argsort(-reads)[:DENSE_WORDS]] = np.arange(DENSE_WORDS)
+        listed = self.column_of[buckets] == DENSE_WORDS
+        self.dense = np.zeros((DENSE_WORDS + 1, len(sections)), np.float32)
+        np.add.at(self.dense, (self.column_of[buckets[~listed]], owner[~listed]), shares[~listed])
+
+        order = np.argsort(buckets[listed], kind="stable")
+        self.owner, self.shares = owner[listed][order], shares[listed][order].astype(np.float32)
+        self.lengths = np.bincount(buckets[listed], minlength=BUCKETS + 1)
+        self.starts, self.is_listed = bounds_of(self.lengths), self.lengths > 0
+
+    def held_shares(self, excerpts: np.ndarray) -> np.ndarray:
+        """For each row of words and each section, the share of the section's weight whose words are in the row."""
+        buckets = np.sort(bucket_of(excerpts).astype(np.int32), axis=1)
+        present = np.zeros((len(buckets), len(self.dense)), np.float32)
+        np.put_along_axis(present, self.column_of.take(buckets), 1, axis=1)
+        held = present @ self.dense
+
+        places = np.flatnonzero(self.is_listed.take(buckets) & (np.diff(buckets, axis=1, prepend=NO_WORD) > 0))
+        words = buckets.take(places)
+        lengths = self.lengths.take(words)
+        bounds = bounds_of(lengths)
+        postings = np.repeat(self.starts.take(words) - bounds[:-1], lengths) + np.arange(bounds[-1])
+        cells = np.repeat(places // buckets.shape[1] * held.shape[1], lengths) + self.owner.take(postings)
+        np.add.at(held.ravel(), cells, self.shares.take(postings))
+        return held

@@ -76,6 +76,25 @@ def test_retrieval_finds_nearly_all_that_aligning_everything_finds(spark):
     assert np.mean([retrieved[seed] == everything[seed] for seed in true_matches]) >= 0.9
 
 
+def test_nothing_is_lost_among_thousands_of_items(spark):
+    rng = random.Random(0)
+
+    def words(count):
+        return " ".join(f"w{rng.randrange(500)}" for _ in range(count))
+
+    def changed(text):
+        return " ".join(words(1) if place % 3 == 1 else word for place, word in enumerate(text.split()))
+
+    items = [(i, words(15 + i % 3)) for i in range(2000)]
+    rows = [(i, f"{words(16 + i % 16)} {changed(text)} {words(32)}") for i, text in items[:80]]
+    benchmark = frame(spark, items, BENCHMARK)
+    # As in a large corpus, the quoting documents are not among those that the space is fitted on.
+    searches = [Search(min_cosine=c, sample_passages=0) for c in (0.5, -2)]
+    retrieved, everything = (found_items(spark, rows, benchmark, search) for search in searches)
+    assert sum(map(len, retrieved.values())) == len(rows)
+    assert retrieved == everything == {i: [i] for i, _ in rows}
+
+
 def test_a_loose_rewording_counts_only_with_the_answer(spark):
     question = "alpha bravo charlie delta echo foxtrot golf hotel india juliet kilo lima mike november oscar papa"
     loose = "alpha x charlie x echo x golf x india x kilo x mike x oscar x"
