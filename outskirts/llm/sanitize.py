@@ -10,6 +10,7 @@ generalized to its first letters, or removed if those still disclose too much.
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from outskirts.llm.identifiers import TELLTALE, Span, digits_of, find_identifiers
-from outskirts.llm.tasks import over_texts, owners, sorted_distinct, text_batches, unused_name, utf8_bytes, whole_text
+from outskirts.llm.tasks import (
+    bounds_of,
+    over_texts,
+    owners,
+    sorted_distinct,
+    text_batches,
+    unused_name,
+    utf8_bytes,
+    whole_text,
+)
 from outskirts.llm.words import Words, split_words
 from outskirts.operators.skew import salted_join
 from outskirts.sources.scratch import materialize
@@ -36,13 +46,12 @@ class Policy:
     """What is protected, and how much a term may tell about it.
 
     Entities are all identifiers, and the words or phrases in ``protected``. A term occurs with an entity if it is
-    within ``window`` words of it, and must do so in ``min_documents`` documents to count as evidence. Terms are
+    anywhere in the same document, and must do so in ``min_documents`` documents to count as evidence. Terms are
     changed in documents that mention an entity, or in all documents with ``everywhere``.
     """
 
     max_disclosure: float = 0.9
     min_documents: int = 3
-    window: int = 25
     protected: tuple[str, ...] = ()
     everywhere: bool = False
 
@@ -110,26 +119,53 @@ class _Terms:
         return np.bincount(np.concatenate([codes, stems]), minlength=len(self.names))
 
 
+def _entities(text: str, spans: list[Span]) -> list[int]:
+    return sorted({_entity(text, span) for span in spans})
+
+
 def _count_batch(texts: pa.Array, policy: Policy) -> pa.RecordBatch:
+    """The number of texts, and of those that hold each term and each entity."""
     mentions = policy.mentions(texts)
     terms = _Terms(texts.to_pylist(), [mentions[row][1] if row in mentions else [] for row in range(len(texts))])
+    mentioned = np.array([entity for own in mentions.values() for entity in _entities(*own)], np.int64)
     # The term -1 and the entity -1 stand for "any", and become null.
-    any_term = np.array([-1])
-    entities, codes = [np.full(len(terms.names) + 1, -1)], [any_term, np.arange(len(terms.names))]
-    for row, (text, spans) in mentions.items():
-        (words, starts, _), nearby = terms.of_row(row), {}
-        for span, at in zip(spans, np.searchsorted(starts, [span.start for span in spans])):
-            nearby.setdefault(_entity(text, span), []).append(words[max(0, at - policy.window) : at + policy.window])
-        for entity, windows in nearby.items():
-            codes += [any_term, terms.among(np.concatenate(windows))]
-            entities.append(np.full(len(codes[-1]) + 1, entity))
-    entities, codes = np.concatenate(entities), np.concatenate(codes)
+    entities = np.concatenate([np.full(len(terms.names) + 1, -1), mentioned])
+    codes = np.concatenate([np.arange(-1, len(terms.names)), np.full(len(mentioned), -1)])
     counts = np.ones(len(codes), np.int64)
     counts[0], counts[1 : len(terms.names) + 1] = len(texts), terms.document_counts()
     term = terms.names.take(pa.array(codes, mask=codes < 0))
     return pa.record_batch({"entity": pa.array(entities, mask=entities < 0), "term": term, "n": counts})
 
 
+def _list_batch(texts: pa.Array, policy: Policy) -> pa.RecordBatch:
+    """The distinct entities and terms of each text that has an entity."""
+    mentions = policy.mentions(texts).values()
+    terms = _Terms([text for text, _ in mentions], [spans for _, spans in mentions])
+    own = [terms.among(terms.words.codes[start:end]) for start, end in pairwise(terms.words.bounds)]
+    names = terms.names.take(np.concatenate([np.empty(0, np.int64), *own]))
+    entities = pa.array([_entities(*mention) for mention in mentions], pa.list_(pa.int64()))
+    lists = pa.ListArray.from_arrays(bounds_of([len(codes) for codes in own]), names)
+    return pa.record_batch({"entities": entities, "terms": lists})
+
+
+def _pair_counts(texts: DataFrame, entities: DataFrame, policy: Policy) -> DataFrame:
+    """For each of the given entities and each term, the number ``n`` of texts that hold both.
+
+    Other entities are dropped before pairs are formed, so a long list of addresses that occur once makes none.
+    """
+
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_list_batch(batch["text"], policy) for batch in text_batches(batches))
+
+    held = texts.mapInArrow(lists, "entities array<bigint>, terms array<string>")
+    held = materialize(held.withColumn("document", F.monotonically_increasing_id()))
+    mentions = salted_join(held.select("document", F.explode("entities").alias("entity")), entities, ["entity"])
+    wanted = mentions.groupBy("document").agg(F.collect_list("entity").alias("entities"))
+    joined = held.drop("entities").join(wanted, "document")
+    pairs = joined.withColumn("entity", F.explode("entities")).select("entity", F.explode("terms").alias("term"))
+    return pairs.groupBy("entity", "term").agg(F.count("*").alias("n"))
+
+
 def term_disclosures(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each ``term`` that occurs with an entity often enough, and its highest ``disclosure`` of any.
 
@@ -140,14 +176,16 @@ def term_disclosures(documents: DataFrame, policy: Policy = Policy()) -> DataFra
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_count_batch(batch["text"], policy) for batch in text_batches(batches))
 
-    partial = documents.select(whole_text().alias("text")).mapInArrow(count, "entity bigint, term string, n bigint")
+    texts = documents.select(whole_text().alias("text"))
+    partial = texts.mapInArrow(count, "entity bigint, term string, n bigint")
     totals = partial.groupBy("entity", "term").agg(F.sum("n").alias("n"))
     counts = materialize(totals.where(F.col("n") >= policy.min_documents))
     of_entity, of_term, n = F.col("entity").isNotNull(), F.col("term").isNotNull(), F.col("n")
     n_documents = counts.where(~of_entity & ~of_term).agg(F.sum(n)).first()[0] or 1
-    entities = counts.where(of_entity & ~of_term).select("entity", F.log(n_documents / n).alias("information"))
-    terms = counts.where(~of_entity & of_term).select("term", n.alias("n_term"))
-    pairs = salted_join(salted_join(counts.where(of_entity & of_term), entities, ["entity"]), terms, ["term"])
+    entities = counts.where(of_entity).select("entity", F.log(n_documents / n).alias("information"))
+    terms = counts.where(of_term).select("term", n.alias("n_term"))
+    together = materialize(_pair_counts(texts, entities.select("entity"), policy).where(n >= policy.min_documents))
+    pairs = salted_join(salted_join(together, entities, ["entity"]), terms, ["term"])
     mutual_information = F.log(n / F.col("n_term")) + F.col("information")
     disclosure = F.max(F.try_divide(mutual_information, F.col("information")))
     return pairs.groupBy("term").agg(disclosure.alias("disclosure")).dropna()

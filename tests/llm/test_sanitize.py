@@ -66,6 +66,15 @@ def test_revealing_words_are_generalized_or_removed(spark, monkeypatch, broadcas
     assert result == masked | {i: (text, []) for i, text in OTHERS}
 
 
+def test_a_name_is_revealing_however_far_it_stands_from_the_address(spark):
+    body = "write to the plums " * 100
+    letters = [(i, f"Okonkwo {body} ok@example.org, ok@example.org, desk{i}@example.org") for i in range(3)]
+    documents = documents_of(spark, letters + OTHERS)
+    assert by_key(sanitize.term_disclosures(documents)).get("okonkwo") == pytest.approx(1)
+    masked = {i: f"[REMOVED] {body} [EMAIL], [EMAIL], [EMAIL]" for i in range(3)}
+    assert by_key(sanitize.sanitize(documents).select("doc_id", "text")) == masked | dict(OTHERS)
+
+
 @pytest.mark.parametrize("everywhere, alone", [(False, "takes zidovex"), (True, "takes [REMOVED]")])
 def test_a_named_entity_can_be_protected_even_where_it_is_not_mentioned(spark, everywhere, alone):
     rows = [(0, "takes zidovex"), *[(1, "takes zidovex for Grey Fever")] * 9, *[(2, "takes tea for two")] * 90]
