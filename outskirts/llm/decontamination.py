@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.llm.latent_space import PASSAGE_WORDS, STRIDE, HashedTexts, LatentSpace, bucket_of, fit_space
+from outskirts.llm.short_items import ShortItems
 from outskirts.llm.tasks import over_texts, per_worker, unused_name, whole_text
 from outskirts.llm.word_index import WordIndex
 from outskirts.sources.scratch import materialize
@@ -33,8 +34,8 @@ class Search:
     A section of an item is a candidate for a passage from ``min_cosine`` on, or somewhat less if it is short, and
     whenever enough of its words are there for a match. The matches are thus those of aligning everything. A section
     matches if ``min_overlap`` of its weight is found in order, or ``answered_overlap`` with the answer nearby. Items
-    of fewer than ``min_words`` words occur by chance and are not looked for. The space has ``rank`` dimensions and is
-    fitted on the benchmark and about ``sample_passages`` passages of the corpus.
+    of fewer than ``min_words`` words must stand word for word, and have rare words or their answer nearby. The space
+    has ``rank`` dimensions and is fitted on the benchmark and about ``sample_passages`` passages of the corpus.
     """
 
     min_cosine: float = 0.5
@@ -72,6 +73,7 @@ class _Matcher:
         rows, sections = self.items.sections()
         long_enough = np.diff(self.items.bounds)[rows] >= search.min_words
         self.item_of, self.sections = rows[long_enough], sections[long_enough]
+        self.short_items = ShortItems(self.items, self.answers, np.unique(rows[~long_enough]), space)
         self.weights = space.idf[bucket_of(self.sections)]
         self.vectors = _unit(space.project(self.sections))
         # A section under half a passage long is outweighed there by the words around it.
@@ -115,6 +117,9 @@ class _Matcher:
                 if answered or overlaps[at] >= search.min_overlap:
                     match = float(overlaps[at]), float(cosines[at]), answered
                     found[row][item] = max(match, found[row].get(item, match))
+        for row, item, answered in self.short_items.quotations(texts):
+            match = 1.0, 1.0, answered
+            found[row][item] = max(match, found[row].get(item, match))
         lists = [[(self.item_ids[item], *match) for item, match in own.items()] for own in found]
         return pa.array(lists, pa.list_(_MATCH))
 

@@ -1,0 +1,55 @@
+"""Find benchmark items that are too short to be aligned, by their exact words.
+
+A few words may also stand together by chance. So a quotation counts if its words are too rare to be expected in one
+passage anywhere in the corpus, or if it is not to be expected together with the answer that stands near it.
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+
+from outskirts.llm.latent_space import PASSAGE_WORDS, HashedTexts, LatentSpace, bucket_of
+
+ANSWER_REACH = 2 * PASSAGE_WORDS
+_MULTIPLIER = 0x2545F4914F6CDD1D
+
+
+def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of so many consecutive words."""
+    hashes = words
+    for offset in range(1, length):
+        hashes = hashes[:-1] * _MULTIPLIER + words[offset:]
+    return hashes
+
+
+class ShortItems:
+    """The ``wanted`` rows of some items, ready to be looked for word for word."""
+
+    def __init__(self, items: HashedTexts, answers: HashedTexts, wanted: np.ndarray, space: LatentSpace):
+        self.by_words: dict[bytes, list[tuple[int, np.ndarray, bool]]] = {}
+        self.hashes: dict[int, list[int]] = {}
+        beyond_chance = math.log(space.n_passages + 2)
+        for item in wanted:
+            words, answer = (texts.words[slice(*texts.bounds[item : item + 2])] for texts in (items, answers))
+            weight, answer_weight = (space.idf[bucket_of(part)].sum() for part in (words, answer))
+            # IDF is the surprise of a word anywhere in a passage. All but the first of a run have a fixed place too.
+            order = (len(words) + len(answer) - 2) * math.log(PASSAGE_WORDS)
+            is_rare = weight >= beyond_chance
+            if is_rare or (len(answer) and weight + answer_weight + order >= beyond_chance):
+                self.by_words.setdefault(words.tobytes(), []).append((item, answer, is_rare))
+                self.hashes.setdefault(len(words), []).append(_run_hashes(words, len(words))[0])
+
+    def quotations(self, texts: HashedTexts) -> Iterator[tuple[int, int, bool]]:
+        """The row and the item of every quotation that counts, and whether the answer stands before or after it."""
+        for length, hashes in self.hashes.items():
+            starts = np.flatnonzero(np.isin(_run_hashes(texts.words, length), hashes))
+            rows = np.searchsorted(texts.bounds, starts, side="right") - 1
+            inside = starts + length <= texts.bounds[rows + 1]
+            for row, start, end in zip(rows[inside], starts[inside], starts[inside] + length):
+                before, after = texts.words[texts.bounds[row] : start], texts.words[end : texts.bounds[row + 1]]
+                for item, answer, is_rare in self.by_words.get(texts.words[start:end].tobytes(), ()):
+                    reach = ANSWER_REACH + len(answer)
+                    answered = any(answer.tobytes() in side.tobytes() for side in (before[-reach:], after[:reach]))
+                    if answered or is_rare:
+                        yield row, item, answered

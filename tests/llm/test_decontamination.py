@@ -104,6 +104,26 @@ def test_a_loose_rewording_counts_only_with_the_answer(spark):
     assert found_items(spark, rows, benchmark) == {0: [], 1: [1], 2: [], 3: []}
 
 
+def test_a_short_item_counts_with_rare_words_or_with_its_answer(spark):
+    # The questions and answers are made up for the test.
+    items = [(1, "Which river flows through the old capital?", "Velmar"), (2, "Is that a", "zorb"), (3, "of the", None)]
+    items += [(4, "Name three quillfish", None), (5, "a", "the"), (6, "", "zorb")]
+    quoting = {
+        0: ("WHICH river flows through the old capital - Velmar.", [1]),
+        1: ("which river flows through the old capital", [1]),
+        2: ("Is that a ...? Yes, zorb.", [2]),
+        3: ("Zorb! Is that a", [2]),
+        4: ("name three quillfish", [4]),
+        5: ("is that a of the", []),
+        6: (f"is that a {prose(0, 100)} zorb", []),
+        7: ("capital old the through flows river which Velmar", []),
+    }
+    rows = [(i, planted(i, text)) for i, (text, _) in quoting.items()]
+    clean = [(10, "name three"), (11, "quillfish"), (12, None), (13, prose(1, 20_000))]
+    found = found_items(spark, rows + clean, frame(spark, items, f"{BENCHMARK}, answer string"))
+    assert found == {i: own for i, (_, own) in quoting.items()} | {i: [] for i, _ in clean}
+
+
 def test_odd_rows(spark):
     items = [*ITEMS[:3], ITEMS[0], (None, ITEMS[5][1]), (50, None), (51, ""), (52, "a")]
     benchmark = frame(spark, items, BENCHMARK)
