@@ -55,21 +55,27 @@ def _word_bytes(data: np.ndarray) -> np.ndarray:
     return inside
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The words of texts in lower case: the runs between white space and punctuation."""
+def split_runs(texts: pa.Array, is_inside: Callable[[np.ndarray], np.ndarray]) -> Words:
+    """The longest runs of the bytes that ``is_inside`` marks, as they are spelled."""
     data, text_bounds = utf8_bytes(texts)
-    inside = _word_bytes(data)
+    inside = is_inside(data)
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]
     continues[text_bounds] = False
     starts, ends = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
     spelled = _slices(data[inside], bounds_of(ends - starts)).dictionary_encode()
-    folded = pc.utf8_lower(spelled.dictionary).dictionary_encode()
-    codes = folded.indices.take(spelled.indices).to_numpy()
-    return Words(folded.dictionary, codes, np.searchsorted(starts, text_bounds), starts, ends)
+    return Words(spelled.dictionary, spelled.indices.to_numpy(), np.searchsorted(starts, text_bounds), starts, ends)
+
+
+def split_words(texts: pa.Array) -> Words:
+    """The words of texts in lower case: the runs between white space and punctuation."""
+    spelled = split_runs(texts, _word_bytes)
+    folded = pc.utf8_lower(spelled.distinct).dictionary_encode()
+    return spelled._replace(distinct=folded.dictionary, codes=folded.indices.take(spelled.codes).to_numpy())
 
 
-def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+def batch_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Consecutive batches, about ``DICTIONARY_BYTES`` at a time."""
     group, size = [], 0
     for batch in batches:
         group.append(batch)
@@ -98,7 +104,7 @@ def map_chunks(
         cuts = np.flatnonzero(is_cut)
         return _slices(data, cuts), np.searchsorted(cuts, text_bounds)
 
-    for group in _groups(batches):
+    for group in batch_groups(batches):
         chunks, bounds = zip(*(cut(batch["text"]) for batch in group))
         chunks = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
         values, firsts = compute(chunks.dictionary), bounds_of([own[-1] for own in bounds])
