@@ -1,7 +1,7 @@
 """Ready-made functions of ``(spark, data_dir)`` that apply each operator to a whole table, with its usual settings.
 
-The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text), ``pages``
-(page_id, url, html) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``benchmark``
+(item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
 """
 
 import zlib
@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 
 from outskirts.llm import license_templates
 from outskirts.llm.decontamination import find_contamination
+from outskirts.llm.divergence import SourceAudit
 from outskirts.llm.embedding_dedup import embedding_groups
 from outskirts.llm.encoding import vocabulary_path
+from outskirts.llm.filter_audit import FilterAudit
+from outskirts.llm.filters import common_filters
 from outskirts.llm.identifiers import KINDS
 from outskirts.llm.licenses import scan_licenses
 from outskirts.llm.main_text import extract_main_text
 from outskirts.llm.packing import pack_sequences, sequence_pieces
 from outskirts.llm.sanitize import sanitize
+from outskirts.llm.sharding import assign_shards
 from outskirts.llm.simhash import simhash_groups
 from outskirts.llm.token_counts import count_tokens
 from outskirts.llm.token_files import read_tokens, write_tokens
@@ -31,6 +35,7 @@ TOXIC_SCORE = 0.3
 SHINGLE_WORDS = 4
 MAX_DIFFERING_BITS = 4
 MIN_COSINE = 0.9
+SHARDS = 16
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -151,3 +156,37 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(F.col("matches")).alias("labels"),
         F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
     )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, ranked: its divergence from each other source, and the ten terms that set it apart."""
+    audit = SourceAudit(corpus_table(spark, data_dir, "documents"))
+    pairs = audit.divergences().selectExpr("lang", "source", "'pair' AS part", "other AS item", "value", "rank")
+    return pairs.union(audit.telling_terms().selectExpr("lang", "source", "'term'", "term", "value", "rank"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its ``shard`` and ``slot`` in 16 shards of nearly equal bytes, which keep equal texts together.
+
+    Its ``size`` is that of its text and a separator. The ``law`` says that bytes are balanced. Another number of shards
+    needs a new packing, so no ``grown_shard`` is named.
+    """
+    text = F.coalesce("text", F.lit(""))
+    documents = corpus_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
+    )
+    assigned = assign_shards(documents, F.col("size"), F.col("text_hash"), F.col("doc_id"), shards=SHARDS)
+    return assigned.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS INT) AS grown_shard"
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, order of the five common filters and step: what is kept, removed, redundant and lost by label."""
+    documents, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    audit = FilterAudit(documents, common_filters(), F.coalesce("source", F.lit("")))
+    report = audit.report({"good_lost": labels.where("quality = 1"), "toxic_lost": labels.where("toxic = 1")})
+    return report.withColumn("filter_order", F.array_join("filter_order", ""))

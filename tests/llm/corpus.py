@@ -2,9 +2,11 @@
 
 import random
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.support import frame
+from tests.support import arrow_table, frame
 
 DOCUMENTS = "doc_id bigint, text string"
 SYLLABLES = "ba de fi go hu ja ke li mo nu pa qué ri so tü va we xi yo zu".split()
@@ -59,3 +61,20 @@ def documents_of(spark, rows):
 
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pydict().values()))
+
+
+def write_corpus(folder, documents, labels=()) -> str:
+    """Store rows of (doc_id, text, lang, source), with extra columns named like working ones, and their labels."""
+    table = arrow_table(documents, f"{DOCUMENTS}, lang string, source string")
+    for name in ("row", "part", "term", "n", "size", "group", "shard", "slot", "evidence_0"):
+        table = table.append_column(name, pa.array(["own"] * len(table), pa.string()))
+    pq.write_table(table, folder / "documents.parquet")
+    pq.write_table(arrow_table(labels, "doc_id bigint, quality bigint, toxic bigint"), folder / "labels.parquet")
+    return str(folder)
+
+
+def run_corpus_sql(data_dir: str, sql: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for name in ("documents", "labels"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return connection.sql(sql).to_arrow_table()
