@@ -1,11 +1,14 @@
 """Find benchmark items in a corpus, also where they are reworded.
 
-Every document is cut into overlapping passages, which are projected into a latent space and compared by cosine with
-the sections of the benchmark. The space blurs as the benchmark grows, so an index of words adds every other section
-that could match. Each candidate is then aligned with the words around it by a longest common subsequence in which a
-word counts by its IDF, and looked at for the item's answer. The corpus is never shuffled.
+Every document is cut into overlapping passages, which are projected into a latent space. A cosine index over the
+sections of the benchmark gives each passage its candidates. A candidate is aligned with the words around the passage
+by a longest common subsequence of weighted words, and one that holds up leads on to the item's next sections. What is
+found of all its sections is added up per item, and the item's answer is looked for nearby. The corpus is never
+shuffled.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,47 +16,64 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.llm.latent_space import PASSAGE_WORDS, STRIDE, HashedTexts, LatentSpace, bucket_of, fit_space
-from outskirts.llm.short_items import ShortItems
-from outskirts.llm.tasks import over_texts, per_worker, unused_name, whole_text
-from outskirts.llm.word_index import WordIndex
+from outskirts.llm.benchmark_items import ANSWER_REACH, Items, Quotations, shared_phrases
+from outskirts.llm.cosine_index import CosineIndex, in_steps, unit_length
+from outskirts.llm.latent_space import PASSAGE_WORDS, STRIDE, HashedTexts, LatentSpace, fit_space
+from outskirts.llm.tasks import over_texts, per_worker, sorted_distinct, unused_name, whole_text
 from outskirts.sources.scratch import materialize
+from outskirts.validation import require_integer
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 CLOSING_WORDS = 4
-_COSINES_AT_ONCE = 1 << 19
-_ALIGNMENTS_AT_ONCE = 2048
-_SINGLE_PRECISION_MARGIN = 1e-4
-_MATCH = pa.struct({"item_id": pa.int64(), "overlap": pa.float64(), "cosine": pa.float64(), "answered": pa.bool_()})
+# A section below this share of its item's heaviest one is boilerplate. It is reached from the others, not indexed.
+LEADING_SHARE = 0.1
+_PASSAGES_AT_ONCE = 1 << 14
+_PAIRS_AT_ONCE = 1024
+_WORD_SLOTS = 1024
+# The steps from a passage and a section to those where the item goes on, in either direction.
+_ONWARD = np.mgrid[-3:4, -1:2].reshape(2, -1)
+_MATCH = pa.struct(
+    {
+        "item_id": pa.int64(),
+        "overlap": pa.float64(),
+        "evidence": pa.float64(),
+        "cosine": pa.float64(),
+        "answered": pa.bool_(),
+    }
+)
+
+# For a passage and a section, the weight of their alignment.
+Alignments = dict[tuple[int, int], float]
 
 
 @dataclass(frozen=True)
 class Search:
-    """How passages are retrieved, and what makes a match.
+    """How passages are retrieved, and what makes a match. No setting depends on the size of the corpus.
 
-    A section of an item is a candidate for a passage from ``min_cosine`` on, or somewhat less if it is short, and
-    whenever enough of its words are there for a match. The matches are thus those of aligning everything. A section
-    matches if ``min_overlap`` of its weight is found in order, or ``answered_overlap`` with the answer nearby. Items
-    of fewer than ``min_words`` words must stand word for word, and have rare words or their answer nearby. The space
-    has ``rank`` dimensions and is fitted on the benchmark and about ``sample_passages`` passages of the corpus.
+    The space has ``rank`` dimensions, and is fitted on the benchmark and about ``sample_passages`` passages of the
+    corpus. A passage's candidates are the sections at ``min_cosine`` or more in its ``probes`` nearest lists. A section
+    that fills only part of a passage needs less, as even its exact copy has a lower cosine.
+
+    A section is found where ``section_overlap`` of its weight stands in order. An item matches if what is found of its
+    sections makes up ``min_overlap`` of its weight, or ``answered_overlap`` with the answer nearby, or as much as
+    ``ample_words`` of its own words. One with fewer than ``min_words`` own words, or a weight below ``min_evidence``,
+    must stand word for word. A match contaminates its document if its evidence reaches ``min_evidence``.
     """
 
-    min_cosine: float = 0.5
+    min_cosine: float = 0.42
+    probes: int = 48
+    section_overlap: float = 0.4
     min_overlap: float = 0.55
     answered_overlap: float = 0.4
+    ample_words: int = 40
     min_words: int = 8
+    min_evidence: float = 12.0
     rank: int = 128
     sample_passages: int = 10_000
 
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)[:, None]
-    return vectors
-
-
-def _around(texts: HashedTexts, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The words of some passages, and those of half a passage on either side."""
-    return texts.excerpts(starts - STRIDE, 2 * PASSAGE_WORDS, texts.bounds[rows], texts.bounds[rows + 1])
+    def __post_init__(self):
+        require_integer("probes", self.probes, at_least=1)
+        require_integer("rank", self.rank, at_least=1)
 
 
 def common_weight(sections: np.ndarray, weights: np.ndarray, excerpts: np.ndarray) -> np.ndarray:
@@ -64,80 +84,146 @@ def common_weight(sections: np.ndarray, weights: np.ndarray, excerpts: np.ndarra
     return best[-1]
 
 
-class _Matcher:
+class _Passages:
+    """The overlapping passages of a batch of texts, each with its row and the place of its first word."""
+
+    def __init__(self, texts: HashedTexts):
+        self.texts = texts
+        self._rows, self._starts, self._opening = texts.strides()
+        self.rows, self.starts = self._rows[self._opening], self._starts[self._opening]
+
+    def vectors(self, passages: np.ndarray, space: LatentSpace) -> np.ndarray:
+        """Unit vectors in the latent space. A half that two of the passages share is projected once."""
+        opening = self._opening[passages]
+        steps = sorted_distinct(np.concatenate([opening, opening + 1]))
+        starts, first = self._starts[steps], np.searchsorted(steps, opening)
+        halves = space.project(self.texts.excerpts(starts, STRIDE, starts, self.texts.bounds[self._rows[steps] + 1]))
+        return unit_length(halves[first] + halves[first + 1])
+
+    def around(self, passages: np.ndarray) -> np.ndarray:
+        """The words of some passages, and those of half a passage on either side."""
+        low, high = (self.texts.bounds[self.rows[passages] + side] for side in (0, 1))
+        return self.texts.excerpts(self.starts[passages] - STRIDE, 2 * PASSAGE_WORDS, low, high)
+
+    def is_near(self, passage: int, phrase: np.ndarray) -> bool:
+        """Whether a phrase stands in a passage or within ``ANSWER_REACH`` words of it."""
+        row, start, reach = self.rows[passage], self.starts[passage], ANSWER_REACH + len(phrase)
+        low, high = np.clip([start - reach, start + PASSAGE_WORDS + reach], *self.texts.bounds[row : row + 2])
+        return phrase.tobytes() in self.texts.words[low:high].tobytes()
+
+
+class Matcher:
     """A block of benchmark items, ready to be looked for in batches of texts."""
 
-    def __init__(self, items: pa.Table, space: LatentSpace, search: Search):
-        self.space, self.search, self.item_ids = space, search, items["item_id"].to_pylist()
-        self.items, self.answers = (HashedTexts.of(items[name].combine_chunks()) for name in ("text", "answer"))
-        rows, sections = self.items.sections()
-        long_enough = np.diff(self.items.bounds)[rows] >= search.min_words
-        self.item_of, self.sections = rows[long_enough], sections[long_enough]
-        self.short_items = ShortItems(self.items, self.answers, np.unique(rows[~long_enough]), space)
-        self.weights = space.idf[bucket_of(self.sections)]
-        self.vectors = _unit(space.project(self.sections))
-        # A section under half a passage long is outweighed there by the words around it.
-        self.min_cosines = search.min_cosine * np.sqrt(np.minimum(1, (self.sections >= 0).sum(axis=1) / STRIDE))
-        self.min_cosines = self.min_cosines.astype(np.float32)
-        self.index = WordIndex(self.sections, space.idf)
-        self.least_overlap = min(search.min_overlap, search.answered_overlap)
-
-    def _candidates(self, texts: HashedTexts):
-        """Arrays of the row, first word, section and cosine of candidates, a bounded number at a time."""
-        rows, starts, opening = texts.strides()
-        halves = self.space.project(texts.excerpts(starts, STRIDE, starts, texts.bounds[rows + 1]))
-        step = 1 + _COSINES_AT_ONCE // (2 * PASSAGE_WORDS + len(self.sections))
-        for some in np.split(opening, range(step, len(opening), step)):
-            cosines = _unit(halves[some] + halves[some + 1]) @ self.vectors.T
-            held = self.index.held_shares(_around(texts, rows[some], starts[some]))
-            could_match = held >= self.least_overlap - _SINGLE_PRECISION_MARGIN
-            found = np.flatnonzero((cosines >= self.min_cosines) | could_match)
-            for first in range(0, len(found), _ALIGNMENTS_AT_ONCE):
-                passages, sections = np.divmod(found[first : first + _ALIGNMENTS_AT_ONCE], len(self.sections))
-                yield rows[some[passages]], starts[some[passages]], sections, cosines[passages, sections]
-
-    def _is_answered(self, texts: HashedTexts, row: int, start: int, item: int) -> bool:
-        """Whether the item's answer, or else its closing words, stand where the rest of the item could reach."""
-        words = self.items.words[slice(*self.items.bounds[item : item + 2])]
-        answer = self.answers.words[slice(*self.answers.bounds[item : item + 2])]
-        reach = start + len(words) + len(answer) + 2 * PASSAGE_WORDS
-        nearby = texts.words[max(texts.bounds[row], start - STRIDE) : min(texts.bounds[row + 1], reach)]
-        return (answer if len(answer) else words[-CLOSING_WORDS:]).tobytes() in nearby.tobytes()
+    def __init__(self, rows: pa.Table, shared: pa.Table, space: LatentSpace, search: Search):
+        self.space, self.search = space, search
+        self.items = items = Items(rows, shared, space.idf)
+        is_slight = (items.own_words < search.min_words) | (items.weight < search.min_evidence)
+        self.quotations = Quotations(items, np.flatnonzero(is_slight & (items.own_words > 0)))
+        heaviest = np.zeros(len(rows))
+        np.maximum.at(heaviest, items.item_of, items.section_weight)
+        leads = items.section_weight >= LEADING_SHARE * heaviest[items.item_of]
+        self.indexed = np.flatnonzero(leads & ~is_slight[items.item_of])
+        self.index = CosineIndex(self._vectors(self.indexed))
+        filled = np.maximum(items.shares[self.indexed].sum(axis=1), search.min_words) / PASSAGE_WORDS
+        self.min_cosines = search.min_cosine * np.sqrt(filled)
+
+    def _vectors(self, sections: np.ndarray) -> np.ndarray:
+        return unit_length(self.space.project(self.items.sections[sections], self.items.shares[sections]))
+
+    def _held_weights(self, batch: _Passages, passages: np.ndarray, sections: np.ndarray) -> np.ndarray:
+        """At least the weight of each section's words that are around its passage. No alignment can find more."""
+        distinct, numbers = np.unique(passages, return_inverse=True)
+        present = np.zeros((len(distinct), _WORD_SLOTS), bool)
+        np.put_along_axis(present, batch.around(distinct) & (_WORD_SLOTS - 1), True, axis=1)
+        slots = (self.items.sections[sections] & (_WORD_SLOTS - 1)) + numbers[:, None] * _WORD_SLOTS
+        return (present.take(slots) * self.items.weights[sections]).sum(axis=1) * 1.0001
+
+    def _align(self, batch: _Passages, passages: np.ndarray, sections: np.ndarray) -> Alignments:
+        """Those of some pairs in which the section is found."""
+        items, found = self.items, {}
+        least = self.search.section_overlap * items.section_weight[sections]
+        steps = in_steps(np.argsort(passages), _PAIRS_AT_ONCE)
+        hopeful = [some[self._held_weights(batch, passages[some], sections[some]) >= least[some]] for some in steps]
+        for some in filter(len, in_steps(np.concatenate(hopeful), _PAIRS_AT_ONCE)):
+            own = sections[some]
+            weights = common_weight(items.sections[own], items.weights[own], batch.around(passages[some]))
+            enough = weights >= least[some]
+            found.update(zip(zip(passages[some][enough].tolist(), own[enough].tolist()), weights[enough].tolist()))
+        return found
+
+    def _retrieve(self, batch: _Passages) -> Alignments:
+        found = {}
+        for some in in_steps(np.arange(len(batch.rows)), _PASSAGES_AT_ONCE):
+            hits = self.index.search(batch.vectors(some, self.space), self.min_cosines, self.search.probes)
+            for queries, members in hits:
+                found |= self._align(batch, some[queries], self.indexed[members])
+        return found
+
+    def _extend(self, batch: _Passages, retrieved: Alignments) -> Alignments:
+        """Follow each item along its document, for as long as further sections are found."""
+        found, latest, item_of = dict(retrieved), list(retrieved), self.items.item_of
+        while latest:
+            passages, sections = np.array(latest[-_PAIRS_AT_ONCE:]).T[:, :, None]
+            del latest[-_PAIRS_AT_ONCE:]
+            nearby = np.clip(passages + _ONWARD[0], 0, len(batch.rows) - 1)
+            onward = np.clip(sections + _ONWARD[1], 0, len(item_of) - 1)
+            goes_on = (batch.rows[nearby] == batch.rows[passages]) & (item_of[onward] == item_of[sections])
+            pairs = {pair for pair in zip(nearby[goes_on].tolist(), onward[goes_on].tolist()) if pair not in found}
+            more = self._align(batch, *np.array(list(pairs)).T) if pairs else {}
+            found |= more
+            latest += more
+        return found
+
+    def _aligned_matches(self, batch: _Passages) -> Iterator[tuple]:
+        items, search, by_item = self.items, self.search, defaultdict(list)
+        for (passage, section), weight in self._extend(batch, self._retrieve(batch)).items():
+            by_item[batch.rows[passage], items.item_of[section]].append((section, weight, passage))
+        for (row, item), found in by_item.items():
+            sections, weights, passages = map(np.array, zip(*sorted(found)))
+            # The last alignment of each section is its heaviest.
+            weight = np.cumsum(list(dict(zip(sections, weights)).values()))[-1]
+            overlap, answer = weight / items.weight[item], items.answers.row(item)
+            ending = answer if len(answer) else items.texts.row(item)[-CLOSING_WORDS:]
+            answered = any(batch.is_near(passage, ending) for passage in passages)
+            is_ample = overlap >= search.min_overlap or overlap * items.own_words[item] >= search.ample_words
+            if is_ample or answered and overlap >= search.answered_overlap:
+                cosine = (batch.vectors(passages, self.space) * self._vectors(sections)).sum(axis=1).max()
+                yield row, item, overlap, weight + answered * items.surprise(answer), float(cosine), answered
+
+    def _quoted_matches(self, texts: HashedTexts) -> Iterator[tuple]:
+        for (row, item), answered in self.quotations.find(texts).items():
+            own, answer = (self.items.surprise(part.row(item)) for part in (self.items.texts, self.items.answers))
+            yield row, item, 1.0, own + answered * answer, 1.0, answered
 
     def matches(self, batch: pa.Array) -> pa.Array:
-        """For each text, the best match of every item that it holds."""
-        texts, search = HashedTexts.of(batch), self.search
-        found: list[dict[int, tuple]] = [{} for _ in range(len(batch))]
-        for rows, starts, sections, cosines in self._candidates(texts):
-            around, weights = _around(texts, rows, starts), self.weights[sections]
-            overlaps = common_weight(self.sections[sections], weights, around) / weights.cumsum(axis=1)[:, -1]
-            for at in np.flatnonzero(overlaps >= self.least_overlap):
-                row, item = rows[at], self.item_of[sections[at]]
-                answered = self._is_answered(texts, row, starts[at], item)
-                if answered or overlaps[at] >= search.min_overlap:
-                    match = float(overlaps[at]), float(cosines[at]), answered
-                    found[row][item] = max(match, found[row].get(item, match))
-        for row, item, answered in self.short_items.quotations(texts):
-            match = 1.0, 1.0, answered
-            found[row][item] = max(match, found[row].get(item, match))
-        lists = [[(self.item_ids[item], *match) for item, match in own.items()] for own in found]
+        """For each text, the match of every item that it holds."""
+        texts, lists = HashedTexts.of(batch), [[] for _ in range(len(batch))]
+        for row, item, *match in (*self._aligned_matches(_Passages(texts)), *self._quoted_matches(texts)):
+            lists[row].append((self.items.ids[item], *match))
         return pa.array(lists, pa.list_(_MATCH))
 
 
-def _block_matches(block: DataFrame, space: LatentSpace, search: Search) -> Column:
-    matcher = per_worker(block.sparkSession, _Matcher, block.toArrow(), space, search)
+def _block_matches(items: DataFrame, shared: DataFrame, block: int, space: LatentSpace, search: Search) -> Column:
+    rows = items.where(F.col("block") == block).toArrow().sort_by("text")
+    phrases = shared.where(F.array_contains("blocks", block)).drop("blocks").toArrow()
+    matcher = per_worker(items.sparkSession, Matcher, rows, phrases, space, search)
     return over_texts(lambda texts: matcher().matches(texts), pa.list_(_MATCH), "text")
 
 
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, search: Search = Search(), matches: str = "matches"
 ) -> DataFrame:
-    """The documents with a column ``matches``, which lists the benchmark items in each ``text`` by ``item_id``.
+    """The documents with a column ``matches``, which lists all benchmark items in each ``text`` by ``item_id``.
+
+    The benchmark has ``item_id``, ``text`` and perhaps ``answer``; an aligned item without an answer has its closing
+    words for one. A match gives the ``overlap``, which is the share of the item's weight that is found, the best
+    ``cosine`` of a section, and whether it is ``answered``. Its ``evidence`` is the negative logarithm of the chance
+    that a passage has the words found, so an item like "of the" is listed but has little; see ``is_contaminated``.
 
-    The benchmark has ``item_id``, ``text`` and perhaps ``answer``; an item without an answer has its closing words
-    for one. A match gives the ``overlap`` of the item's best section, its ``cosine``, and whether it is ``answered``.
     Case and punctuation are ignored. Null and empty texts match nothing, on either side; repeated documents come out
-    repeated, and repeated items count once. Other columns pass through.
+    repeated, and repeated items count once. Other columns pass through, but one that already has the name given in
+    ``matches`` is replaced.
 
     The benchmark is broadcast in blocks of about ``BLOCK_BYTES``. Each takes one pass over the corpus, which is
     stored between passes.
@@ -148,15 +234,22 @@ def find_contamination(
     space = fit_space(corpus, items.select("text"), search.rank, search.sample_passages)
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + 8)).first()[0] or 0
     n_blocks = 1 + size // BLOCK_BYTES
+    items = items.withColumn("block", F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)))
+    shared = materialize(shared_phrases(items))
     for block in range(n_blocks):
-        found = _block_matches(items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)) == block), space, search)
+        found = _block_matches(items, shared, block, space, search)
         if block:
             documents, found = materialize(documents), F.concat(F.col(matches), found)
         documents = documents.withColumn(matches, F.sort_array(F.array_distinct(found)))
     return documents
 
 
+def is_contaminated(search: Search = Search(), matches: str = "matches") -> Column:
+    """Whether any match that ``find_contamination`` lists has enough evidence."""
+    return F.exists(matches, lambda match: match["evidence"] >= search.min_evidence)
+
+
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """The documents in which ``find_contamination`` finds no item, with all their columns."""
+    """The documents that are not contaminated, with all their columns."""
     name = unused_name(documents, "matches")
-    return find_contamination(documents, benchmark, search, name).where(F.size(name) == 0).drop(name)
+    return find_contamination(documents, benchmark, search, name).where(~is_contaminated(search, name)).drop(name)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.llm import license_templates
-from outskirts.llm.decontamination import find_contamination
+from outskirts.llm.decontamination import find_contamination, is_contaminated
 from outskirts.llm.divergence import SourceAudit
 from outskirts.llm.embedding_dedup import embedding_groups
 from outskirts.llm.encoding import vocabulary_path
@@ -95,13 +95,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: whether it holds benchmark items, which ones, and the overlap of the best match."""
+    """Per document: whether it is contaminated, the benchmark items it holds, and their best overlap and evidence."""
     documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return find_contamination(documents, corpus_table(spark, data_dir, "benchmark")).select(
         "doc_id",
-        (F.size("matches") > 0).alias("contaminated"),
+        is_contaminated().alias("contaminated"),
         F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("items"),
-        F.coalesce(F.array_max("matches.overlap"), F.lit(0.0)).alias("overlap"),
+        *(F.coalesce(F.array_max(f"matches.{name}"), F.lit(0.0)).alias(name) for name in ("overlap", "evidence")),
     )
 
 

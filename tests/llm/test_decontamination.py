@@ -8,9 +8,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from outskirts.llm import decontamination, queries
+from outskirts.llm.cosine_index import CosineIndex, unit_length
 from outskirts.llm.decontamination import Search, common_weight, drop_contaminated, find_contamination
 from outskirts.llm.latent_space import passage_frequencies, randomized_svd
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents_of, prose, stored_rows
+from tests.llm.plain_contamination import plain_matches
 from tests.support import by_key, frame, physical_plan, rows_of
 
 ITEMS = [(i, prose(f"item {i}", 12 + 3 * i)) for i in range(40)]
@@ -29,7 +31,14 @@ def reworded(seed, text, share):
 
 
 def found_items(spark, rows, benchmark, search=Search()):
-    return by_key(find_contamination(documents_of(spark, rows), benchmark, search).select("doc_id", "matches.item_id"))
+    """For each document, the items that contaminate it."""
+    strong = f"filter(matches, match -> match.evidence >= {search.min_evidence}).item_id"
+    return by_key(find_contamination(documents_of(spark, rows), benchmark, search).selectExpr("doc_id", strong))
+
+
+def overlaps(spark, rows, items, search=Search()):
+    found = find_contamination(documents_of(spark, rows), frame(spark, items, BENCHMARK), search)
+    return {(row.doc_id, row.item_id): row.overlap for row in found.selectExpr("doc_id", "inline(matches)").collect()}
 
 
 @given(st.lists(st.integers(0, 3), min_size=1, max_size=7), st.lists(st.integers(0, 3), min_size=1, max_size=7))
@@ -69,11 +78,25 @@ def test_copies_and_rewordings_are_found_and_clean_documents_left_alone(spark, m
 
 def test_retrieval_finds_nearly_all_that_aligning_everything_finds(spark):
     rows = [(seed, planted(seed, reworded(seed, ITEMS[seed % 40][1], 0.5))) for seed in range(200)]
-    benchmark = frame(spark, ITEMS, BENCHMARK)
-    retrieved, everything = (found_items(spark, rows, benchmark, Search(min_cosine=c, rank=64)) for c in (0.5, -2))
-    true_matches = [seed for seed, items in everything.items() if items]
-    assert len(true_matches) > 150
-    assert np.mean([retrieved[seed] == everything[seed] for seed in true_matches]) >= 0.9
+    retrieved, everything = overlaps(spark, rows, ITEMS, Search(rank=64)), plain_matches(rows, ITEMS)
+    assert len(everything) > 150 and len(retrieved) >= 0.9 * len(everything)
+    # Words whose hashes share a bucket also share their IDF.
+    assert retrieved == pytest.approx({pair: everything[pair] for pair in retrieved}, abs=0.03)
+
+
+def test_without_cosine_candidates_nothing_is_aligned(spark):
+    rows = [(i, planted(i, text)) for i, text in ITEMS]
+    assert overlaps(spark, rows, ITEMS, Search(min_cosine=99)) == {}
+
+
+@pytest.mark.parametrize("n_items", [200, 5000, 20_000])
+def test_recall_holds_as_the_benchmark_grows(spark, n_items):
+    items = [(i, prose(f"item {i}", 14 + i % 46)) for i in range(n_items)]
+    rows = [(i, planted(i, reworded(i, text, 0.3))) for i, text in items[:200]]
+    # As in a large corpus, the quoting documents are not among those that the space is fitted on.
+    retrieved, everything = overlaps(spark, rows, items, Search(sample_passages=0)), plain_matches(rows, items)
+    assert len(everything) > 190 and len(retrieved.keys() & everything.keys()) >= 0.9 * len(everything)
+    assert all(doc_id == item_id for doc_id, item_id in retrieved)
 
 
 def test_nothing_is_lost_among_thousands_of_items(spark):
@@ -87,12 +110,60 @@ def test_nothing_is_lost_among_thousands_of_items(spark):
 
     items = [(i, words(15 + i % 3)) for i in range(2000)]
     rows = [(i, f"{words(16 + i % 16)} {changed(text)} {words(32)}") for i, text in items[:80]]
-    benchmark = frame(spark, items, BENCHMARK)
-    # As in a large corpus, the quoting documents are not among those that the space is fitted on.
-    searches = [Search(min_cosine=c, sample_passages=0) for c in (0.5, -2)]
-    retrieved, everything = (found_items(spark, rows, benchmark, search) for search in searches)
-    assert sum(map(len, retrieved.values())) == len(rows)
-    assert retrieved == everything == {i: [i] for i, _ in rows}
+    retrieved = overlaps(spark, rows, items, Search(sample_passages=0))
+    assert retrieved.keys() == plain_matches(rows, items).keys() == {(i, i) for i, _ in rows}
+
+
+def test_a_query_meets_a_falling_share_of_the_index_and_finds_its_neighbor():
+    rng, shares = np.random.default_rng(0), []
+    for size in (5000, 30_000):
+        vectors = unit_length(rng.normal(size=(size, 128)).astype(np.float32))
+        asked = unit_length(0.8 * vectors[:500] + 0.6 * vectors[-500:])
+        index = CosineIndex(vectors)
+        assert sorted(np.concatenate(index.lists)) == list(range(size))
+        shares.append(index.probed(asked, 48).mean(axis=1) @ list(map(len, index.lists)) / size)
+        assert sum((query == member).sum() for query, member in index.search(asked, np.full(size, 0.7), 48)) >= 475
+    assert shares[0] < 0.35 and shares[1] < 0.06
+
+
+@pytest.mark.parametrize("block_bytes", [10**6, 8000], ids=["one block", "several blocks"])
+def test_a_shared_instruction_alone_is_no_item(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
+    instruction = prose("instruction", 32)
+    questions = [prose(f"question {i}", (2, 12, 32)[i % 3]) + f" q{i}" for i in range(50)]
+    items = [(i, f"{instruction} {question}") for i, question in enumerate(questions)]
+    quoted = [instruction, items[3][1], questions[3], items[4][1], questions[4], reworded(0, questions[5], 0.2)]
+    rows = [*((i, planted(i, text)) for i, text in enumerate(quoted)), (9, prose(0, 20_000))]
+    found = overlaps(spark, rows, items)
+    assert found.keys() == {(1, 3), (3, 4), (4, 4), (5, 5)}
+    assert found == pytest.approx(plain_matches(rows, items), abs=0.02)
+
+
+def test_evidence_is_added_up_over_the_sections_of_an_item(spark):
+    words = prose("long item", 320).split()
+    apart = [*words[:32], prose(1, 500), *words[160:192]]
+    rows = [(i, planted(i, " ".join(part))) for i, part in enumerate([words, words[:32], words[100:190], apart])]
+    found = overlaps(spark, [*rows, (9, prose(0, 20_000))], [(7, " ".join(words))])
+    assert found == pytest.approx({(0, 7): 1, (2, 7): 90 / 320, (3, 7): 64 / 320}, abs=0.04)
+
+
+def test_every_quotation_of_a_short_item_is_listed_with_evidence_that_does_not_fade(spark):
+    benchmark = frame(spark, [(1, "of the"), (2, "that is in a of the")], BENCHMARK)
+
+    def evidence(n_words):
+        documents = documents_of(spark, [(0, "That is in a of the."), (1, prose(0, n_words))])
+        matches = find_contamination(documents, benchmark).where("doc_id = 0").first().matches
+        return {match.item_id: match.evidence for match in matches}
+
+    small, large = evidence(2000), evidence(200_000)
+    assert small == pytest.approx(large, abs=0.5) and large[1] < Search().min_evidence < large[2]
+
+
+def test_a_column_named_like_the_result_is_replaced_unless_another_name_is_given(spark):
+    documents, benchmark = documents_of(spark, [(0, ITEMS[9][1])]), frame(spark, ITEMS[9:10], BENCHMARK)
+    replaced = find_contamination(documents, benchmark)
+    assert replaced.columns == documents.columns and replaced.first().matches[0].item_id == 9
+    assert find_contamination(documents, benchmark, matches="items").first().matches == "own"
 
 
 def test_a_loose_rewording_counts_only_with_the_answer(spark):
@@ -141,5 +212,5 @@ def test_the_stored_documents_that_quote_an_item_are_flagged(spark, larger_dir):
     quoted = {doc_id: ",".join(str(i) for i, item in items if item in text) for doc_id, text in documents}
     result = by_key(queries.contamination(spark, larger_dir))
     assert any(quoted.values())
-    assert all(result[doc_id] == (True, own, 1.0) for doc_id, own in quoted.items() if own)
+    assert all(result[doc_id][:3] == (True, own, 1.0) for doc_id, own in quoted.items() if own)
     assert sum(result[doc_id][0] for doc_id, own in quoted.items() if not own) <= 0.003 * len(documents)
