@@ -1,11 +1,17 @@
-"""The blocks of text of a web page, each with the elements around it. Broken markup is read as far as it goes."""
+"""The blocks of text of a web page, each with the elements around it.
+
+Broken markup is read as far as it goes, and the time taken is linear in the page however deeply it is nested.
+"""
 
 import re
-from collections import Counter
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from outskirts.llm.html_names import FURNITURE, FURNITURE_TAG, Names
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that divide a page into regions, and those that only shape the text inside one.
 REGIONS = frozenset("article aside center details dialog div footer form header main menu nav section".split())
@@ -26,106 +32,124 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr"}, {"table"}),
 }
-# Tags, and words in a class, id or role, that say an element surrounds the article and is no part of it.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "footer masthead menu modal nav navbar navigation newsletter notice pagination popup related replies share "
-    "sidebar social subscribe".split()
-)
-# A header that is named like this, or whose parent is, belongs to the article and not to the site.
-_STORY_WORDS = frozenset("article entry post story".split())
-# Class names that begin like this describe a state or a topic, as in "has-sidebar".
-_QUALIFIERS = frozenset("category has is no tag with without".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. ``path`` is the same number for all that have the same tags and classes from the root down."""
+    """A block element, or an inline one that is named like furniture. It holds the blocks from ``start`` to ``stop``.
+
+    ``weight`` is what its own markup says of its text, and is 0 if it is hidden. ``path`` is the same number for all
+    elements that have the same tags and classes from the root down.
+    """
 
     tag: str
     classes: str = ""
-    parent: "Element | None" = None
-    article: "Element | None" = None
+    parent: "Element | None" = field(default=None, repr=False)
+    depth: int = 0
+    start: int = 0
+    stop: int = 0
+    weight: float = 1.0
+    is_header: bool = False
     in_main: bool = False
-    is_furniture: bool = False
-    has_headline: bool = False
-    n_blocks: int = 0
     path: int = 0
 
+    @property
+    def n_blocks(self) -> int:
+        return self.stop - self.start
+
+    def holds(self, other: "Element") -> bool:
+        """Whether another element with text is this one or lies inside it."""
+        return self.start <= other.start and other.stop <= self.stop and self.depth <= other.depth
+
 
 class Block(NamedTuple):
-    """A run of text between block boundaries, and how many of its characters are the text of links."""
+    """A run of text between block boundaries, its number of links, and how many of its characters are theirs."""
 
     element: Element
     text: str
+    n_links: int
     linked: int
 
 
-def _name_words(*values: str | None) -> set[str]:
-    """The words of classes, ids or roles, in lower case."""
-    names = (_NAME_WORD.findall(name) for value in values if value for name in value.split())
-    return {word.lower() for name in names if name and name[0] not in _QUALIFIERS for word in name}
-
+@dataclass(slots=True)
+class _Run:
+    """The block that is being read."""
 
-def _is_furniture(element: Element, attributes: dict[str, str | None]) -> bool:
-    # The id of a heading repeats its words, whatever they are.
-    tag, keys = element.tag, ("class",) if element.tag in HEADINGS else ("class", "id", "role")
-    words, parent = _name_words(*map(attributes.get, keys)), element.parent
-    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
-        return True
-    if tag == "article":
-        # The HTML standard has comments on an article as articles inside it.
-        return parent.article is not None and parent.article.has_headline
-    is_header = (tag == "header" or "header" in words) and tag not in HEADINGS
-    return is_header and not element.in_main and not (words | _name_words(parent.classes)) & _STORY_WORDS
+    parts: list[str] = field(default_factory=list)
+    n_links: int = 0
+    linked: int = 0
+    after_break: bool = False
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.elements, self.blocks = [Element("body")], []
-        self._current, self._open = self.elements[0], Counter()
-        self._parts, self._linked, self._in_link, self._after_break = [], 0, False, False
+        self.elements, self.blocks, self._names = [Element("body")], [], Names()
+        # The open elements from the root down, and for each tag the depths at which it is open.
+        self._open, self._depths = self.elements[:], defaultdict(list)
+        self._run, self._in_link, self._in_code = _Run(), False, False
+        # The text before each open inline element, which goes on after it, and the plain tags of its kind inside it.
+        self._interrupted: dict[Element, _Run] = {}
+        self._namesakes = Counter()
         self._unseen_tag, self._open_unseen = None, Counter()
 
-    def end_block(self) -> None:
-        if self._parts:
-            if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(Block(self._current, text, min(self._linked, len(text))))
-                self._current.n_blocks += 1
-            self._parts, self._linked = [], 0
-        self._after_break = False
+    def _end_block(self) -> None:
+        run, self._run = self._run, _Run()
+        if text := " ".join("".join(run.parts).split()):
+            self.blocks.append(Block(self._open[-1], text, run.n_links, min(run.linked, len(text))))
+
+    def close_from(self, depth: int) -> None:
+        """End the open elements from this depth on."""
+        while len(self._open) > depth:
+            self._end_block()
+            element = self._open.pop()
+            element.stop, self._in_link = len(self.blocks), False
+            del self._depths[element.tag][-1:]
+            self._run = self._interrupted.pop(element, self._run)
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max((depths[-1] for tag in tags if (depths := self._depths.get(tag))), default=0)
+
+    def _close(self, tags: Iterable[str], barriers: Iterable[str] = ()) -> None:
+        if (depth := self._innermost(tags)) and depth > self._innermost(barriers):
+            self.close_from(depth)
+
+    def _push(self, tag: str, attributes: dict[str, str | None]) -> Element:
+        parent = self._open[-1]
+        element = Element(tag, attributes.get("class") or "", parent, len(self._open), len(self.blocks))
+        element.in_main = parent.in_main or tag in ("article", "main") or attributes.get("role") == "main"
+        element.weight = self._names.weight(tag, attributes, has_anchor=tag in HEADINGS or tag == "section")
+        self.elements.append(element)
+        self._open.append(element)
+        self._depths[tag].append(element.depth)
+        return element
 
-    def _close(self, tags: set[str] | frozenset[str], barriers: set[str] | frozenset[str] = frozenset()) -> None:
-        if not any(self._open[tag] for tag in tags):
-            return
-        element, ended = self._current, []
-        while element.tag not in tags:
-            if element.tag in barriers:
-                return
-            ended.append(element.tag)
-            element = element.parent
-        self._open.subtract([*ended, element.tag])
-        self._current, self._in_link = element.parent, False
-
-    def _open_element(self, tag: str, attributes: dict[str, str | None], hidden: bool) -> None:
-        self._close({"p"})
+    def _open_block(self, tag: str, attributes: dict[str, str | None], hidden: bool) -> None:
+        self._close(("p",))
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        parent = self._current
-        element = Element(tag, attributes.get("class") or "", parent)
-        element.article = element if tag == "article" else parent.article
-        element.in_main = parent.in_main or tag in ("article", "main") or attributes.get("role") == "main"
-        element.is_furniture = hidden or _is_furniture(element, attributes)
-        if tag == "h1" and element.article:
-            element.article.has_headline = True
-        self.elements.append(element)
-        self._current = element
-        self._open[tag] += 1
+        self._end_block()
+        element, names = self._push(tag, attributes), self._names
+        element.is_header = tag not in HEADINGS and names.is_header(tag, attributes)
+        if hidden:
+            element.weight = 0.0
+        elif tag == "article" and len(self._depths[tag]) > 1:
+            # The HTML standard has comments on an article as articles inside it.
+            element.weight *= FURNITURE
+        elif element.is_header and not element.in_main:
+            if not names.is_story(element.classes) and not names.is_story(element.parent.classes):
+                element.weight *= FURNITURE_TAG if tag == "header" else FURNITURE
+
+    def _open_inline(self, tag: str, attributes: dict[str, str | None]) -> None:
+        # In source code, names tell the syntax.
+        if attributes and not self._in_code and self._names.weight(tag, attributes, has_anchor=True) <= FURNITURE:
+            self._interrupted[self._push(tag, attributes)], self._run = self._run, _Run()
+        elif depths := self._depths.get(tag):
+            self._namesakes[self._open[depths[-1]]] += 1
+        if tag == "a":
+            self._in_link = "href" in attributes
+            self._run.n_links += self._in_link
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unseen_tag:
@@ -133,22 +157,23 @@ class _BlockReader(HTMLParser):
             return
         attributes = dict(attrs)
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        self._in_code |= tag in ("code", "pre")
         if tag in _SHAPES or tag in REGIONS:
-            self.end_block()
-            self._open_element(tag, attributes, hidden)
-            return
-        skipped = hidden or _name_words(attributes.get("class")) & _ADVERT_WORDS
-        if tag == "hr" or tag == "br" and self._after_break:
-            self.end_block()
+            self._open_block(tag, attributes, hidden)
+        elif tag == "hr" or tag == "br" and self._run.after_break:
+            self._end_block()
         elif tag == "br":
-            self._parts.append(" ")
-            self._after_break = True
-        elif tag in _UNSEEN or skipped and tag not in _VOID and tag not in ("html", "body"):
+            self._run.parts.append(" ")
+            self._run.after_break = True
+        elif tag in _VOID or tag in ("html", "body"):
+            return
+        elif tag in _UNSEEN or hidden:
             self._unseen_tag, self._open_unseen = tag, Counter([tag])
-        elif tag == "a":
-            self._in_link = "href" in attributes
+        else:
+            self._open_inline(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
+        self._in_code &= tag not in ("code", "pre")
         if self._unseen_tag and self._open_unseen[tag]:
             self._open_unseen[tag] -= 1
             if not self._open_unseen[self._unseen_tag]:
@@ -156,64 +181,33 @@ class _BlockReader(HTMLParser):
         elif tag in _SHAPES or tag in REGIONS:
             # This also ends an unseen element that was left open inside the block.
             self._unseen_tag = None
-            self.end_block()
-            self._close(HEADINGS if tag in HEADINGS else {tag})
-        elif tag == "a":
-            self._in_link = False
+            self._close(HEADINGS if tag in HEADINGS else (tag,))
+            self._end_block()
+        elif depths := self._depths.get(tag):
+            self._namesakes[self._open[depths[-1]]] -= 1
+            if self._namesakes[self._open[depths[-1]]] < 0:
+                self.close_from(depths[-1])
+        self._in_link &= tag != "a"
 
     def handle_data(self, data: str) -> None:
         if not self._unseen_tag:
-            self._parts.append(data)
-            self._after_break &= data.isspace()
+            self._run.parts.append(data)
+            self._run.after_break &= data.isspace()
             if self._in_link:
-                self._linked += len(data.strip())
-
+                self._run.linked += len(data.strip())
 
-def _misnamed_wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements around the story, if all of it lies under a name such as "content-sidebar" or "comments-open".
 
-    That is so if the rest of the page has no headline, no <article> or <main> with text, and less text.
-    """
-    page, nearest = elements[0], {}
-    for element in elements:
-        nearest[element] = element if element.is_furniture or element is page else nearest[element.parent]
-    lengths, headlined = Counter(), []
-    for element, text, n_linked in blocks:
-        if nearest[element] is page and (element.in_main or element.tag == "h1"):
-            return set()
-        if element.tag == "h1":
-            headlined.append(nearest[element])
-        else:
-            lengths[nearest[element]] += len(text) - n_linked
-    element, wrappers = max([page, *headlined], key=lengths.__getitem__), set()
-    while element is not page and element.tag not in _FURNITURE_TAGS and element.tag != "header":
-        wrappers.add(element)
-        element = element.parent
-    return wrappers
-
-
-def _settle(elements: list[Element], blocks: list[Block]) -> None:
-    """Work out what depends on the whole page: the number of blocks in each element, its role and its path."""
-    around_main, around_article = set(), set()
-    for element in reversed(elements[1:]):
-        element.parent.n_blocks += element.n_blocks
-        for around, tags in ((around_main, ("main",)), (around_article, ("article", "h1"))):
-            if element.tag in tags or element in around:
-                around.update((element, element.parent))
-    wrappers = around_main | _misnamed_wrappers(elements, blocks)
+def _number_paths(elements: list[Element]) -> None:
     paths: dict[tuple, int] = {}
     for place, element in enumerate(elements[1:]):
-        # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
-        is_wrapper = element in wrappers or element.tag == "form" and element in around_article
-        element.is_furniture = element.parent.is_furniture or element.is_furniture and not is_wrapper
         # Nameless containers would all look alike, so those with several blocks are told apart by their place.
         is_nameless = element.tag in ("div", "td") and not element.classes and element.n_blocks > 1
-        step = (element.parent.path, element.tag, place if is_nameless else element.classes)
+        step = (element.parent.path, element.tag, place if is_nameless else element.classes, element.weight)
         element.path = paths.setdefault(step, len(paths) + 1)
 
 
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
-    """A page's block elements, parents first, and its visible blocks of text in page order.
+    """A page's elements, parents first, and its blocks of text in page order.
 
     Character references are decoded, and white space becomes single spaces. One ``<br>`` is white space, and two in
     a row end a block.
@@ -222,6 +216,6 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     # Browsers read "<![" as the start of a comment, where some versions of the standard parser raise an error.
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
-    reader.end_block()
-    _settle(reader.elements, reader.blocks)
+    reader.close_from(0)
+    _number_paths(reader.elements)
     return reader.elements, reader.blocks

@@ -4,106 +4,156 @@ The blocks of an article share a few paths from the root, and are long and full
 spread over many paths with little of either. So text and punctuation are added up per path, the ratios are smoothed
 so that headings, lists and captions take after the paragraphs beside them, the two are fused, and a threshold picks
 the paths to keep.
+
+Names, links and headings only weight the ratios. The path that leads in spite of the weights is taken for the story,
+and so outvotes whatever the elements around it are called.
 """
 
 import math
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterable
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from outskirts.llm.html_blocks import HEADINGS, REGIONS, Block, Element, read_blocks
+from outskirts.llm.html_blocks import HEADINGS, REGIONS, Element, read_blocks
+from outskirts.llm.html_names import FURNITURE
+from outskirts.llm.page_layout import Layout
 from outskirts.llm.tasks import over_texts
 
 # The share of a ratio that passes to the blocks beside it, and again into each region nested there.
-SMOOTHING = 0.9
-# The weight of paths that share the headline's container, and of those outside the page's <article> or <main>.
-HEADLINE_WEIGHT = 3.0
-OUTSIDE_WEIGHT = 0.05
+SMOOTHING = 0.95
 THRESHOLD = 0.4
+# A longer block is no stronger a sign of an article, nor are more blocks side by side.
+FULL_BLOCK_CHARACTERS = 500
+FULL_PARENT_BLOCKS = 4
+# The weighted ratio with which a path under a furniture name can lead. A page without a leading path has no article.
+OUTVOTING_RATIO = 3.0
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 
 
-def _outside_menus(blocks: list[Block]) -> list[Block]:
-    """The blocks that are no furniture, by name or by lying on a path that is mostly links."""
-    lengths, linked = Counter(), Counter()
-    for element, text, n_linked in blocks:
-        lengths[element.path] += len(text)
-        linked[element.path] += 0 if element.tag == "h1" else n_linked
-    menus = {path for path in lengths if 3 * linked[path] >= 2 * lengths[path]}
-    return [block for block in blocks if not block.element.is_furniture and block.element.path not in menus]
-
-
-def _weights(blocks: list[Block]) -> list[float]:
-    """How far the page's own markup speaks for each block."""
-    titles = [block for block in blocks if block.element.tag == "h1"]
-    headline = max(titles, key=lambda block: (block.element.in_main, len(block.text))).element if titles else None
-    has_main = headline.in_main if headline else any(block.element.in_main for block in blocks)
-
-    def weight(element: Element) -> float:
-        if headline and (element.article or element.parent) is (headline.article or headline.parent):
-            return HEADLINE_WEIGHT
-        return OUTSIDE_WEIGHT if has_main and not element.in_main else 1.0
-
-    return [weight(block.element) for block in blocks]
-
-
-def _path_ratios(paths: dict[int, list[Element]], blocks: list[Block], amounts: Iterable[float]) -> dict[int, float]:
-    """For each path, the geometric mean of its total amount, its amount per block and its amount per parent."""
-    totals = Counter()
-    for block, amount in zip(blocks, amounts):
-        totals[block.element.path] += amount
-    spread = {path: len(own) * len({element.parent for element in own}) for path, own in paths.items()}
-    return {path: totals[path] / spread[path] ** (1 / 3) for path in paths}
-
-
-def _container(on_path: list[Element]) -> Element:
-    """The smallest region around all elements of a path."""
-    level = set(on_path)
-    while len(level) > 1:
-        level = {element.parent for element in level}
-    (element,) = level
-    while element.parent and element.tag not in REGIONS and element.tag != "td":
-        element = element.parent
-    return element
-
-
-def _smoothed(
-    ratios: dict[int, float], paths: dict[int, list[Element]], elements: list[Element], blocks: list[Block]
-) -> list[float]:
+@dataclass(eq=False)
+class TagPath:
+    """The ``places`` of a path's blocks, their ``characters`` and ``marks``, and the ``parents`` that they stand in."""
+
+    element: Element
+    container: Element | None = None
+    places: list[int] = field(default_factory=list)
+    parents: set[Element] = field(default_factory=set)
+    characters: float = 0.0
+    marks: float = 0.0
+    title_weight: float = 1.0
+
+    def ratios(self) -> tuple[float, float]:
+        """The text and the punctuation per block, raised by the root of the number of blocks per parent."""
+        n_blocks = len(self.places)
+        scale = math.sqrt(min(n_blocks / len(self.parents), FULL_PARENT_BLOCKS)) / n_blocks
+        return scale * self.characters, scale * self.marks
+
+
+def tag_paths(layout: Layout) -> dict[int, TagPath]:
+    """The paths that end in text. The ``container`` of one is the smallest region around all its blocks."""
+    region = {}
+    for element in layout.elements:
+        parent = element.parent
+        region[element] = element if not parent or element.tag in REGIONS or element.tag == "td" else region[parent]
+
+    paths: dict[int, TagPath] = {}
+    for place, ((element, text, _, linked), title) in enumerate(zip(layout.blocks, layout.title_weights())):
+        path, share = paths.setdefault(element.path, TagPath(element)), min(1, FULL_BLOCK_CHARACTERS / len(text))
+        path.places.append(place)
+        path.parents.add(element if region[element] is element else element.parent)
+        path.characters += share * (len(text) - linked + 1)
+        path.marks += share * len(_PUNCTUATION.findall(text)) + 0.5
+        path.title_weight = max(path.title_weight, title)
+
+    ancestors: list[Element] = []
+    for element in layout.elements:
+        ancestors[element.depth :] = [element]
+        if (path := paths.get(element.path)) and layout.blocks[path.places[-1]].element is element:
+            path.container = region[ancestors[bisect_right(ancestors, path.places[0], key=lambda own: own.start) - 1]]
+    return paths
+
+
+def _inherited(layout: Layout, own_weight: Callable[[Element], float]) -> dict[Element, float]:
+    """For each element, the product of the weights from the root down."""
+    weights = {None: 1.0}
+    for element in layout.elements:
+        weights[element] = weights[element.parent] * own_weight(element)
+    return weights
+
+
+def _markup_weight(layout: Layout, element: Element) -> float:
+    return element.weight * (FURNITURE if layout.is_menu(element) else 1)
+
+
+def _leading_path(layout: Layout, paths: dict[int, TagPath]) -> TagPath | None:
+    """The path with the highest weighted ratio, or the first of several."""
+    weights, strengths = _inherited(layout, lambda element: _markup_weight(layout, element)), {}
+    named = _inherited(layout, lambda element: element.weight)
+    for path in paths.values():
+        beside_main = layout.has_main and not path.element.in_main
+        ratio = math.sqrt(math.prod(path.ratios())) * path.title_weight * (FURNITURE if beside_main else 1)
+        if named[path.element] > FURNITURE or named[path.element] * ratio >= OUTVOTING_RATIO:
+            strengths[path] = weights[path.element] * ratio
+    return max(strengths, key=strengths.get, default=None)
+
+
+def _weights_around(layout: Layout, lead: TagPath) -> dict[Element, float]:
+    """The weights once the story is known. What lies outside it counts less, as do rows of records after it."""
+    story, last = layout.story_around(lead.container, lead.places[0]), lead.places[-1]
+    # Rows of single blocks after a single paragraph may just as well be the rest of the story.
+    records = {element for element in layout.records_from(last + 1) if len(lead.places) > 1 or element.n_blocks > 1}
+    outvoted = {element.path for element in layout.elements if element.holds(lead.element)}
+
+    def own_weight(element: Element) -> float:
+        if element.path in outvoted and (element.holds(lead.element) or not layout.is_menu(element)):
+            return 1.0
+        return _markup_weight(layout, element) * (FURNITURE if element in records else 1)
+
+    weights = _inherited(layout, own_weight)
+    return {element: weights[element] * (1 if story.holds(element) else FURNITURE) for element in layout.elements}
+
+
+def _smoothed(layout: Layout, paths: dict[int, TagPath], ratios: dict[int, float]) -> list[float]:
     """Each block's ratio, raised toward the best one of its container, and a heading's toward the next block's."""
     around = defaultdict(float)
-    for path, ratio in ratios.items():
-        container = _container(paths[path])
-        for holder in (container, container.article or container):
-            around[holder] = max(around[holder], SMOOTHING * ratio)
-    for element in elements[1:]:
+    for number, ratio in ratios.items():
+        around[paths[number].container] = max(around[paths[number].container], SMOOTHING * ratio)
+    outside_articles = _inherited(layout, lambda element: element.tag != "article")
+    for element in reversed(layout.elements[1:]):
+        # Chapters, and all within an article, speak for the whole.
+        if element.tag == "section" or not outside_articles[element.parent]:
+            around[element.parent] = max(around[element.parent], around[element])
+    for element in layout.elements[1:]:
         around[element] = max(around[element], around[element.parent] * (SMOOTHING if element.tag in REGIONS else 1))
 
     smoothed, following = [], 0.0
-    for element, _, _ in reversed(blocks):
+    for element, *_ in reversed(layout.blocks):
         following = max(ratios[element.path], around[element], SMOOTHING * following * (element.tag in HEADINGS))
         smoothed.append(following)
     return smoothed[::-1]
 
 
 def page_main_text(html: str, threshold: float = THRESHOLD) -> str:
-    """The blocks of one page whose fused ratio reaches ``threshold`` times the best, joined by blank lines."""
-    elements, blocks = read_blocks(html)
-    blocks, paths = _outside_menus(blocks), defaultdict(list)
-    for block in blocks:
-        paths[block.element.path].append(block.element)
-    weights = _weights(blocks)
-    characters = (weight * (len(block.text) - block.linked) for block, weight in zip(blocks, weights))
-    marks = (weight * (len(_PUNCTUATION.findall(block.text)) + 0.5) for block, weight in zip(blocks, weights))
-    by_text, by_marks = (
-        _smoothed(_path_ratios(paths, blocks, amounts), paths, elements, blocks) for amounts in (characters, marks)
-    )
-    fused = [math.sqrt(text_ratio * mark_ratio) for text_ratio, mark_ratio in zip(by_text, by_marks)]
-    least = threshold * max(fused, default=0)
-    return "\n\n".join(block.text for block, score in zip(blocks, fused) if score >= least)
+    """The blocks of one page whose fused ratio reaches ``threshold`` times the leading one, joined by blank lines."""
+    layout = Layout(*read_blocks(html))
+    paths = tag_paths(layout)
+    if not (lead := _leading_path(layout, paths)):
+        return ""
+    weights = _weights_around(layout, lead)
+
+    def relative(kind: int) -> dict[int, float]:
+        most = lead.ratios()[kind]
+        return {number: min(1, weights[path.element] * path.ratios()[kind] / most) for number, path in paths.items()}
+
+    by_text, by_marks = (_smoothed(layout, paths, relative(kind)) for kind in (0, 1))
+    fused = (math.sqrt(text_ratio * mark_ratio) for text_ratio, mark_ratio in zip(by_text, by_marks))
+    scores = ((block, weights[block.element] * ratio) for block, ratio in zip(layout.blocks, fused))
+    return "\n\n".join(block.text for block, score in scores if score > 0 and score >= threshold)
 
 
 def main_text(column: str = "html", threshold: float = THRESHOLD) -> Column:

@@ -2,13 +2,16 @@
 
 import html
 import re
+import time
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from outskirts.llm import queries
-from outskirts.llm.main_text import extract_main_text, page_main_text
+from outskirts.llm.html_blocks import read_blocks
+from outskirts.llm.main_text import extract_main_text, page_main_text, tag_paths
+from outskirts.llm.page_layout import Layout
 from tests.llm.corpus import LONG_TEXT, prose, stored_rows
 from tests.support import by_key, frame, physical_plan, rows_of
 
@@ -56,6 +59,14 @@ LAYOUTS = {
         <div class="post"><header><h1>Title</h1></header>{BODY}</div>""",
     "inline adverts": f"""<article><h1>Title</h1>{BODY}<span class="advert">Buy now.</span><img class="ad">
         <ins class="ad-slot">And save.</ins></article>""",
+    "a second-level title": f"""<article class="post comments-open"><h2>Title</h2>{BODY}</article>""",
+    "a second-level title in a sidebar layout": f"""<div class="content-sidebar-wrap"><h2>Title</h2>{BODY}</div>""",
+    "a second-level title in a form": f"<form><ul>{LINKS}</ul><div><h2>Title</h2>{BODY}</div></form>",
+    "the site's name as a headline": f"""<h1>Site</h1><div class="content-sidebar-wrap"><article><h1>Title</h1>{BODY}
+        </article></div>""",
+    "linked headings": f"""<article><h1><a href="/">Title</a></h1>{BODY.replace("More", '<a href="#a">More</a>')}""",
+    "an inline notice": f"""<article><h1>Title</h1>{BODY}<span class="cookie-notice">We <span>use</span> cookies.
+        </span></article>""",
 }
 
 
@@ -64,6 +75,86 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert page_main_text(LAYOUTS[layout]).split("\n\n") == ARTICLE
 
 
+WRAPPERS = ["<div>", "<form>", "<main>", "<section>"]
+WRAPPERS += [f'<div class="{name}">' for name in "sidebar-left comments-open page-ad has-nav share x1 cookie".split()]
+MASTHEAD = "<header><h1>Site</h1></header>"
+BOILERPLATE = [
+    f"<nav><ul>{LINKS}</ul></nav>",
+    f'<div class="x2"><ul>{LINKS}</ul></div>',
+    f'<div class="sidebar"><h3>About</h3><p>{CHATTER}</p></div>',
+    '<div class="x3">(c) 2020, somebody.</div>',
+    f"<footer>{CHATTER}</footer>",
+]
+
+
+@settings(max_examples=500, deadline=None)
+@given(
+    st.lists(st.sampled_from(WRAPPERS), min_size=1, max_size=2),
+    st.integers(1, 6),
+    st.lists(st.sampled_from(BOILERPLATE), max_size=4, unique=True),
+    st.integers(0, 4),
+)
+def test_the_article_is_kept_under_any_wrapper_and_heading_level(wrappers, level, others, place):
+    story = f'<div class="x4"><h{level}>Title</h{level}>{BODY}</div>'
+    page = "".join([MASTHEAD, *wrappers, *others[:place], story, *others[place:]])
+    assert page_main_text(page).split("\n\n") == ARTICLE
+
+
+@pytest.mark.parametrize("wrapper", [*WRAPPERS, "<article>"])
+@pytest.mark.parametrize("level", [1, 2, 4])
+def test_a_story_outvotes_the_name_of_its_own_wrapper(wrapper, level):
+    page = f"{MASTHEAD}{''.join(BOILERPLATE)}{wrapper}<h{level}>Title</h{level}>{BODY}"
+    assert page_main_text(page).split("\n\n") == ARTICLE
+
+
+@pytest.mark.parametrize("name", ["related-work", "market-share", "social-history", "cookie-recipes"])
+@pytest.mark.parametrize("text", ["Little is known.", SECOND * 2])
+def test_a_section_named_after_its_topic_stays(name, text):
+    page = f"""<article><h1>Title</h1><p>{FIRST}</p><section id="{name}"><h2>More</h2><p>{text}</p></section>
+        <div class="related-posts"><p>{CHATTER}</p></div></article>"""
+    assert page_main_text(page).split("\n\n") == ["Title", FIRST, "More", text]
+
+
+@pytest.mark.parametrize("comment", ["<p>{}</p>", "<p>Somebody, at noon:</p><p>{}</p>", "{}"])
+@pytest.mark.parametrize("page", ['<div class="a">{}</div><div class="b">{}</div>', "{}<div>{}</div>", "{}{}"])
+@pytest.mark.parametrize("level", [1, 2])
+def test_many_comments_do_not_outweigh_a_short_story(page, comment, level):
+    story = [prose(1, 30), prose(2, 25)]
+    thread = "".join(f'<div class="c3">{comment.format(prose(n, 30))}</div>' for n in range(10, 50))
+    html = page.format(f"<h{level}>Title</h{level}><p>{story[0]}</p><p>{story[1]}</p>", thread)
+    assert page_main_text(f"<main>{html}</main>").split("\n\n") == ["Title", *story]
+
+
+@given(st.lists(st.tuples(st.sampled_from("ab"), st.lists(st.integers(1, 40), min_size=2, max_size=6)), min_size=1))
+def test_path_ratios_are_those_of_a_plain_count(groups):
+    texts = [(name, [prose(n, n) for n in sizes]) for name, sizes in groups]
+    page = "".join(f'<div class="{name}"><p>{"<p>".join(own)}</div>' for name, own in texts)
+    for path in tag_paths(Layout(*read_blocks(page))).values():
+        parents = [own for name, own in texts if name == path.element.parent.classes]
+        blocks = sum(parents, [])
+        totals = sum(len(text) + 1 for text in blocks), sum(text.count(",") + text.count(".") + 0.5 for text in blocks)
+        side_by_side = min(4, len(blocks) / len(parents))
+        assert path.ratios() == pytest.approx([total / len(blocks) * side_by_side**0.5 for total in totals])
+
+
+@pytest.mark.parametrize(
+    "nest",
+    [
+        lambda n: "<ul><li><ol>" + "<div>" * n + "<li>x</li>" * n,
+        lambda n: ("<section>x" * (n // 3) + "</section>" * (n // 3)) * 2,
+        lambda n: '<b class="ad"><h2>x' * (n // 2) + "</i></p>" * (n // 2),
+    ],
+    ids=["lists", "twin chains", "inline names"],
+)
+def test_a_deeply_nested_megabyte_takes_linear_time(nest):
+    def seconds(n):
+        started = time.process_time()
+        page_main_text(nest(n))
+        return time.process_time() - started
+
+    assert seconds(70_000) < 40 * seconds(7000)
+
+
 def test_the_threshold_is_what_drops_unnamed_boilerplate():
     assert "Buy now, and save." in page_main_text(LAYOUTS["ratios alone"], threshold=0)
 
@@ -83,8 +174,10 @@ def test_the_threshold_is_what_drops_unnamed_boilerplate():
         ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
         ("<header><h1>Site</h1><p>All the news, every day.</p></header><p>Brief.</p>", "Brief."),
         ('<div class="masthead"><h1>The name of the site</h1></div><p>Brief.</p>', "Brief."),
+        ('<p>One <span class="ad">Buy!</span> sentence, <i class="market-share">20%</i>.</p>', "One sentence, 20%."),
+        ('<div class="ad">Buy now, and save.</div><article><h1>A</h1></article><footer>Bye.</footer>', "A"),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_markup_is_read_as_a_browser_shows_it(page, text):
     assert page_main_text(page) == text
