@@ -3,7 +3,10 @@
 Every run of a few words in a text is hashed and joined to the places where the templates have that hash. Word ``p``
 meeting template word ``q`` votes for the diagonal ``p - q``. A copy of a template puts all its votes on one diagonal,
 and each inserted or dropped word moves the rest to the next, so neighboring diagonals are merged into spans. A span
-with enough votes is verified by its edit distance from the template, in words. Only the hits are shuffled.
+with enough votes is verified by its edit distance from the template, against the document's own words.
+
+The runs are short enough that any copy within the allowed edits keeps at least one (Ukkonen, "Approximate String-
+Matching with q-grams and Maximal Matches", 1992). So the matches are those of sliding every template along every text.
 """
 
 from collections.abc import Sequence
@@ -13,16 +16,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outskirts.llm.tasks import whole_text
+from outskirts.operators.skew import lookup_join
 from outskirts.sources.scratch import materialize
 
 GRAM_WORDS = 3
-# A hit carries this many words, so that a span can be rebuilt across small edits without the document.
-CONTEXT_WORDS = 12
-MAX_DRIFT = 8
+# A span is verified in pieces that each try this many ends, however far its diagonals run on.
+PIECE_ENDS = 512
 MAX_TEMPLATE_CHARACTERS = 4 << 20
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _ALPHABET = "abcdefghijklmnopqrstuvwxyz"
-_ROW = ["doc_id", "text_hash"]
+# A cell of the table of edit distances is its edits times this, plus the place where its alignment starts.
+_EDIT = 1 << 32
 
 
 class Template(NamedTuple):
@@ -47,93 +51,119 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
     if not 0 < sum(len(template.text) for template in templates) <= MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"templates are broadcast, and must hold 1 to {MAX_TEMPLATE_CHARACTERS} characters in all")
     labels, texts, scores = zip(*templates)
+    if not all(0 < score <= 1 for score in scores):
+        raise ValueError("the min_score of a template must be above 0 and at most 1")
     columns = {"label": list(labels), "text": list(texts), "min_score": list(map(float, scores))}
     listed = spark.range(len(templates), numPartitions=1).select(
         F.col("id").cast("int").alias("template"),
         *(F.get(F.lit(values), F.col("id").cast("int")).alias(name) for name, values in columns.items()),
     )
-    length = F.size("words")
-    drift = F.when(F.col("min_score") < 1, F.least(F.floor(length / 4), F.lit(MAX_DRIFT))).otherwise(0)
-    sized = {"gram_words": F.least(length, F.lit(GRAM_WORDS)), "drift": drift}
-    return listed.withColumn("words", _words(F.col("text"))).drop("text").withColumns(sized)
+    return listed.withColumn("words", _words(F.col("text"))).selectExpr(
+        "template",
+        "label",
+        "words",
+        "size(words) AS length",
+        "int((1 - min_score) * length + 1e-9) AS edits",
+        f"int(least({GRAM_WORDS}, length div (edits + 1))) AS gram_words",
+    )
 
 
-def _hits(documents: DataFrame, templates: DataFrame) -> DataFrame:
-    """One pass over the texts: a row per vote, and one with ``n_words`` per document."""
+def _hits(texts: DataFrame, templates: DataFrame) -> DataFrame:
+    """One pass over the texts: a row per run of words that votes, and one with ``n_words`` per document."""
     sizes = sorted(templates.agg(F.collect_set("gram_words")).first()[0])
     if sizes[0] == 0:
         raise ValueError("every template needs at least one word")
+    spelling = F.slice("words", F.col("position") + 1, F.col("gram_words"))
     places = templates.select("*", F.posexplode("words").alias("position", "word"))
-    complete = places.where(F.col("position") + F.col("gram_words") <= F.size("words"))
-    places = complete.groupBy(_gram().alias("gram")).agg(
-        F.collect_list(F.struct("template", "drift", F.col("position").alias("offset"))).alias("places")
+    places = places.where("position + gram_words <= length").groupBy(_gram().alias("gram")).agg(
+        F.min(spelling).alias("spelling"),
+        F.collect_list(F.struct("template", "edits", F.col("position").alias("offset"))).alias("places"),
     )
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _words(whole_text()).alias("words"))
-    grams = texts.select("*", F.posexplode_outer("words").alias("position", "word"))
+    grams = texts.select("row", _words(F.col("text")).alias("words"))
+    grams = grams.select("*", F.posexplode_outer("words").alias("position", "word"))
     grams = grams.withColumn("gram_words", F.explode(F.lit(sizes))).withColumn("gram", _gram())
     opens = (F.coalesce("position", F.lit(0)) == 0) & (F.col("gram_words") == sizes[0])
-    is_hit = F.col("places").isNotNull()
     return (
         grams.join(F.broadcast(places), "gram", "left")
-        .where(is_hit | opens)
+        .where(F.col("places").isNotNull() | opens)
         .select(
-            *_ROW,
+            "row",
             F.when(opens, F.size("words").cast("long")).alias("n_words"),
             "position",
-            "places",
-            F.when(is_hit, F.slice("words", F.col("position") + 1, CONTEXT_WORDS)).alias("context"),
+            F.when(F.col("spelling") == spelling, F.col("places")).alias("places"),
         )
     )
 
 
-def _spans(hits: DataFrame) -> DataFrame:
-    """The ``votes`` of each run of neighboring diagonals, in text order."""
-    votes = hits.select(*_ROW, "position", "context", F.inline("places"))
-    diagonals = votes.groupBy(*_ROW, "template", "drift", (F.col("position") - F.col("offset")).alias("diagonal")).agg(
-        F.collect_set(F.struct("position", "context")).alias("votes")
-    )
-    in_order = Window.partitionBy(*_ROW, "template").orderBy("diagonal")
-    jumps = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("drift")
+def _spans(hits: DataFrame, templates: DataFrame) -> DataFrame:
+    """The runs of neighboring diagonals, from ``low`` to ``high``, that have enough votes to hold their template."""
+    votes = hits.select("row", "position", F.inline("places")).withColumn("diagonal", F.expr("position - offset"))
+    diagonals = votes.groupBy("row", "template", "edits", "diagonal").agg(F.size(F.collect_set("offset")).alias("n"))
+    in_order = Window.partitionBy("row", "template").orderBy("diagonal")
+    jumps = F.col("diagonal") - F.lag("diagonal").over(in_order) > 2 * F.col("edits")
     numbered = diagonals.withColumn("jumps", jumps).withColumn("span", F.count_if("jumps").over(in_order))
-    merged = F.sort_array(F.flatten(F.collect_list("votes")))
-    return numbered.groupBy(*_ROW, "template", "span").agg(merged.alias("votes"))
+    totals = F.sum("n").alias("votes"), F.min("diagonal").alias("low"), F.max("diagonal").alias("high")
+    spans = numbered.groupBy("row", "template", "span").agg(*totals).join(F.broadcast(templates), "template")
+    # An edit spoils at most as many runs as a run has words.
+    return spans.where("votes > length - gram_words * (edits + 1)").select("row", "template", "low", "high")
 
 
-def _spelled(words: Column, vocabulary: Column) -> Column:
-    """Words as one character each, so that the edit distance of strings counts words. Unknown ones are all alike."""
+def _best_alignments(template: Column, excerpt: Column) -> Column:
+    """For each end in an excerpt, from 0 on, the cell of the best alignment of a whole template that ends there.
 
-    def character(word: Column) -> Column:
-        code = 0x10000 + F.array_position(vocabulary, word)
-        utf8 = sum(F.shiftleft(F.shiftright(code, 6 * k).bitwiseAND(0x3F), 8 * k) for k in range(3)) + 0xF0808080
-        return F.hex(utf8)
+    This is the table of Sellers (1980). It is filled along its antidiagonals, whose cells do not depend on each other.
+    """
+    length = F.size(template)
 
-    return F.unhex(F.array_join(F.transform(words, character), "")).cast("string")
+    def advance(state: Column, step: Column) -> Column:
+        def cell(left: Column, row: Column) -> Column:
+            differs = (F.get(template, row - 1) != F.get(excerpt, step - row - 1)).cast("long")
+            skipping = F.least(left, F.get(state["last"], row - 1)) + _EDIT
+            aligned = F.least(F.get(state["before"], row - 1) + differs * _EDIT, skipping)
+            return F.when(row == 0, step.cast("long")).otherwise(aligned)
 
+        ends = F.when(step > length, F.array_append(state["ends"], state["last"][length])).otherwise(state["ends"])
+        cells = F.transform(state["last"], cell)
+        return F.struct(state["last"].alias("before"), cells.alias("last"), ends.alias("ends"))
 
-def _verified(spans: DataFrame, templates: DataFrame) -> DataFrame:
-    """The ``matches`` of each document."""
-    votes, length, size = F.col("votes"), F.size("words"), F.col("gram_words")
-    start, end = votes[0]["position"], F.element_at(votes, -1)["position"] + size
+    unreached = F.array_repeat(F.lit(None).cast("long"), length + 1)
+    start = F.struct(unreached.alias("before"), unreached.alias("last"), F.slice(unreached, 1, 0).alias("ends"))
+    return F.aggregate(F.sequence(F.lit(0), length + F.size(excerpt) + 1), start, advance)["ends"]
 
-    def up_to_next(vote: Column, place: Column) -> Column:
-        distance = F.coalesce(F.get(votes, place + 1)["position"], end) - vote["position"]
-        return F.concat(F.slice(vote["context"], 1, distance), F.array_repeat(F.lit(""), distance - CONTEXT_WORDS))
 
-    # An edit spoils at most as many grams as a gram has words, and changes the length by at most one.
-    edits = (1 - F.col("min_score")) * length + 1e-9
-    plausible = (F.size(votes) >= length - size + 1 - size * edits) & (F.abs(end - start - length) <= edits)
-    found = F.flatten(F.transform(votes, up_to_next))
-    distance = F.levenshtein(_spelled(found, F.col("words")), _spelled(F.col("words"), F.col("words")))
-    measured = spans.join(F.broadcast(templates), "template").withColumn("distance", F.when(plausible, distance))
-    match = F.struct(
-        start.cast("long").alias("start"),
-        end.cast("long").alias("end"),
+def _edited_copies(texts: DataFrame, spans: DataFrame, templates: DataFrame) -> DataFrame:
+    """The ``start``, ``end`` and ``distance`` of the copies in some spans. Only their texts are split again."""
+    pieces = spans.selectExpr(
+        "row",
         "template",
-        "label",
-        (1 - F.col("distance") / length).alias("score"),
+        "high + length + edits AS last_end",
+        f"explode(sequence(low + length - edits, high + length + edits, {PIECE_ENDS})) AS first_end",
+    )
+    pieces = materialize(pieces.groupBy("row").agg(F.collect_list(F.struct(*pieces.columns[1:])).alias("pieces")))
+    wanted = lookup_join(texts, pieces.select("row"), ["row"], "left_semi").join(pieces, "row")
+    placed = wanted.select("row", _words(F.col("text")).alias("own"), "pieces").selectExpr("*", "inline(pieces)")
+    excerpts = placed.join(F.broadcast(templates), "template").selectExpr(
+        "row",
+        *templates.columns,
+        "first_end",
+        f"least(last_end + 1, first_end + {PIECE_ENDS}) AS stop",
+        "int(length div 2) AS reach",
+        "greatest(0, first_end - reach - length - edits) AS origin",
+        "slice(own, origin + 1, stop + reach - origin) AS excerpt",
+    )
+    words, excerpt, reach = F.col("words"), F.col("excerpt"), F.col("reach")
+    hopeful = excerpts.where(F.size(F.array_except(words, excerpt)) <= F.col("edits"))
+    aligned = hopeful.withColumn("cells", F.explode(F.array(_best_alignments(words, excerpt))))
+    ends = aligned.select("*", F.posexplode("cells").alias("place", "cell")).selectExpr(
+        "*", f"origin + cell % {_EDIT} AS start", "origin + place AS end", f"cell div {_EDIT} AS distance"
     )
-    accepted = measured.where(F.col("distance") <= edits)
-    return accepted.groupBy(*_ROW).agg(F.sort_array(F.collect_list(match)).alias("matches"))
+
+    def beats(step: Column) -> Column:
+        distance = F.shiftright(F.get("cells", F.col("place") + step), 32)
+        return F.coalesce(distance < F.col("distance") + (step > 0).cast("int"), F.lit(False))
+
+    is_allowed = F.expr("distance <= edits AND end >= first_end AND end < stop")
+    return ends.where(is_allowed & ~F.exists(F.sequence(-reach, reach), beats))
 
 
 def scan_licenses(documents: DataFrame, templates: Sequence[Template]) -> DataFrame:
@@ -141,12 +171,22 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template]) -> DataFr
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A match has its
     ``start`` and exclusive ``end`` in words, the ``template``'s place in the list, its ``label``, and a ``score``: 1
-    less the edits per template word. Matches may overlap. A null or empty text has no words and no matches. Null and
-    repeated ids pass through, each row with the matches of its own text.
+    less the edits per template word. Matches may overlap. But of the copies of a template with edits allowed that end
+    within half its length of each other only the best counts, and of equally good ones the longest.
+
+    A null or empty text has no words and no matches. Null and repeated ids pass through, each row with the matches of
+    its own text. The texts are read twice, and shuffled only if too many have a span to broadcast their ids.
     """
     table = _template_table(documents.sparkSession, templates)
-    hits = materialize(_hits(documents, table))
-    rows = hits.dropna(subset="n_words").select(F.struct(*_ROW).alias("row"), "n_words")
-    found = _verified(_spans(hits), table).select(F.struct(*_ROW).alias("row"), "matches")
-    matches = F.coalesce("matches", F.array())
-    return rows.join(found, "row", "left").select("row.doc_id", "n_words", matches.alias("matches"))
+    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    texts = documents.select(row.alias("row"), whole_text().alias("text"))
+    hits = materialize(_hits(texts, table))
+    spans = materialize(_spans(hits, table)).join(F.broadcast(table), "template")
+    # A span that has all the votes of its one diagonal has been compared word for word.
+    exact = spans.where("edits = 0").selectExpr("*", "low AS start", "low + length AS end", "0 AS distance")
+    match = "struct(start + 0L AS start, end + 0L AS end, template, label, 1 - distance / length AS score) AS match"
+    edited = _edited_copies(texts, spans.where("edits > 0"), table)
+    copies = exact.selectExpr("row", match).union(edited.selectExpr("row", match))
+    found = copies.groupBy("row").agg(F.sort_array(F.collect_set("match")).alias("matches"))
+    rows = hits.dropna(subset="n_words").join(found, "row", "left")
+    return rows.select("row.doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches"))

@@ -54,6 +54,44 @@ def test_edited_notices_are_merged_across_diagonals_and_scored_by_their_edits(sp
     }
 
 
+def sliding_matches(text, template):
+    """The start, end and score of the best copies, from the edit distance of the template at every end."""
+    words, wanted = words_of(text), words_of(template.text)
+    column = [(edits, 0) for edits in range(len(wanted) + 1)]
+    ends = [column[-1]]
+    for end, word in enumerate(words, start=1):
+        before, column = column, [(0, end)]
+        for row, own in enumerate(wanted):
+            ways = (before[row], own != word), (before[row + 1], 1), (column[-1], 1)
+            column.append(min((edits + cost, start) for (edits, start), cost in ways))
+        ends.append(column[-1])
+    ranks, reach = [(edits, -end) for end, (edits, _) in enumerate(ends)], len(wanted) // 2
+    best = [end for end, rank in enumerate(ranks) if rank == min(ranks[max(0, end - reach) : end + reach + 1])]
+    scored = [(ends[end][1], end, 1 - ends[end][0] / len(wanted)) for end in best]
+    return [match for match in scored if match[2] >= template.min_score - 1e-9]
+
+
+@pytest.mark.parametrize("piece_ends", [512, 5], ids=["whole spans", "in pieces"])
+def test_edited_notices_are_those_of_a_sliding_edit_distance(spark, monkeypatch, piece_ends):
+    monkeypatch.setattr(licenses, "PIECE_ENDS", piece_ends)
+    rng = random.Random(0)
+
+    def edited(notice, share, edits):
+        words = words_of(notice.text)
+        for place in rng.sample(range(len(words)), round(share * len(words))):
+            words[place] = rng.choice(edits).format(words[place])
+        return " ".join(words)
+
+    replaced = [f"{prose(i, i % 9)} {edited(NOTICES[i % 8], 0.2, ['other'])} {prose(i, i % 5)}" for i in range(240)]
+    mixed = [" ".join(edited(NOTICES[i % 8], 0.3, ["x", "", "{} the"]) for _ in range(1 + i % 3)) for i in range(120)]
+    rows = list(enumerate(replaced + mixed))
+    found = by_key(scan_licenses(documents_of(spark, rows), NOTICES).select("doc_id", "matches"))
+    assert all(found[doc_id] for doc_id in range(len(replaced)))
+    for doc_id, text in rows:
+        expected = {(*match, notice.label) for notice in NOTICES for match in sliding_matches(text, notice)}
+        assert sorted((m.start, m.end, m.score, m.label) for m in found[doc_id]) == sorted(expected)
+
+
 def test_every_standard_template_finds_itself(spark):
     result = scan_licenses(documents_of(spark, [(i, t.text) for i, t in enumerate(STANDARD)]), STANDARD)
     assert all(i in found for i, found in by_key(result.select("doc_id", "matches.template")).items())
@@ -67,7 +105,7 @@ def test_the_scan_runs_no_python_in_tasks(spark, standard_dir, monkeypatch):
 
 def test_no_documents_and_no_templates(spark):
     assert scan_licenses(documents_of(spark, []), FAMILIES).isEmpty()
-    for templates in ([], [Template("blank", "...")]):
+    for templates in ([], [Template("blank", "...")], [Template("anything", "a b", 0)]):
         with pytest.raises(ValueError, match="template"):
             scan_licenses(documents_of(spark, []), templates)
 
