@@ -4,33 +4,26 @@ Masking an address helps little while its owner's rare name stands beside it. Fo
 "C-sanitized: A Privacy Model for Document Redaction and Sanitization" (2016), a term's disclosure of a protected
 entity is their pointwise mutual information divided by the entity's information content. It is 1 if the term never
 occurs without the entity. Both come from document counts over the whole corpus. A term that discloses too much is
-generalized to its first letters, or removed if those still disclose too much.
+generalized to its first letters, or removed if those still disclose too much. The counting is in ``disclosure``.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh64_intdigest
 
+from outskirts.llm.disclosure import highest_disclosures
 from outskirts.llm.identifiers import TELLTALE, Span, digits_of, find_identifiers
-from outskirts.llm.tasks import (
-    bounds_of,
-    over_texts,
-    owners,
-    sorted_distinct,
-    text_batches,
-    unused_name,
-    utf8_bytes,
-    whole_text,
-)
+from outskirts.llm.tasks import over_texts, owners, sorted_distinct, text_batches, unused_name, utf8_bytes, whole_text
 from outskirts.llm.words import Words, split_words
+from outskirts.operators.frames import add_up
 from outskirts.operators.skew import salted_join
 from outskirts.sources.scratch import materialize
 
@@ -38,6 +31,8 @@ STEM_LETTERS = 3
 BROADCAST_BYTES = 8 << 20
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _TERMS = pa.list_(pa.string())
+_NEAR = pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.string())]))
+_LISTED = pa.schema([("entities", pa.list_(pa.int64())), ("terms", _TERMS), ("near", _NEAR)])
 _RESULT = pa.struct([("rewritten", pa.string()), ("spans", pa.list_(_SPAN))])
 
 
@@ -46,12 +41,16 @@ class Policy:
     """What is protected, and how much a term may tell about it.
 
     Entities are all identifiers, and the words or phrases in ``protected``. A term occurs with an entity if it is
-    anywhere in the same document, and must do so in ``min_documents`` documents to count as evidence. Terms are
-    changed in documents that mention an entity, or in all documents with ``everywhere``.
+    anywhere in the same document, and must do so in ``min_documents`` documents to count as evidence. By counts alone,
+    an entity in fewer documents would be revealed by every rare word of them. So it is weighed against the possible
+    names beside it: those of the ``near_words`` words on either side that start with a letter that is not lower case.
+
+    Terms are changed in documents that mention an entity, or in all documents with ``everywhere``.
     """
 
     max_disclosure: float = 0.9
     min_documents: int = 3
+    near_words: int = 5
     protected: tuple[str, ...] = ()
     everywhere: bool = False
 
@@ -91,7 +90,7 @@ class _Terms:
 
     def __init__(self, texts: list[str], spans: list[list[Span]]):
         blanked = [_rewrite(text, own, blank=True) if own else text for text, own in zip(texts, spans)]
-        self._texts = pa.array(blanked, pa.string())
+        self._blanked, self._texts = blanked, pa.array(blanked, pa.string())
         self.words: Words = split_words(self._texts)
         distinct = self.words.distinct
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, STEM_LETTERS), "*", "")
@@ -111,6 +110,15 @@ class _Terms:
         starts, ends = self.words.starts[own] - bounds[row], self.words.ends[own] - bounds[row]
         return self.words.codes[own], *(at - np.searchsorted(continuations, at) for at in (starts, ends))
 
+    def names_near(self, row: int, spans: list[Span], reach: int) -> Iterator[tuple[Span, int]]:
+        """Each span of one text with each word within reach of it that may be a name."""
+        codes, starts, _ = self.of_row(row)
+        for span, after in zip(spans, np.searchsorted(starts, [span.start for span in spans]).tolist()):
+            near = slice(max(0, after - reach), after + reach)
+            for code, start in zip(codes[near].tolist(), starts[near].tolist()):
+                if (initial := self._blanked[row][start]).isalpha() and not initial.islower():
+                    yield span, code
+
     def document_counts(self) -> np.ndarray:
         """For each term, the number of texts that hold it."""
         pairs = sorted_distinct(owners(self.words.bounds) << 32 | self.words.codes)
@@ -119,76 +127,47 @@ class _Terms:
         return np.bincount(np.concatenate([codes, stems]), minlength=len(self.names))
 
 
-def _entities(text: str, spans: list[Span]) -> list[int]:
-    return sorted({_entity(text, span) for span in spans})
-
-
 def _count_batch(texts: pa.Array, policy: Policy) -> pa.RecordBatch:
-    """The number of texts, and of those that hold each term and each entity."""
+    """The number of texts that hold each term. The null term is in all of them."""
     mentions = policy.mentions(texts)
     terms = _Terms(texts.to_pylist(), [mentions[row][1] if row in mentions else [] for row in range(len(texts))])
-    mentioned = np.array([entity for own in mentions.values() for entity in _entities(*own)], np.int64)
-    # The term -1 and the entity -1 stand for "any", and become null.
-    entities = np.concatenate([np.full(len(terms.names) + 1, -1), mentioned])
-    codes = np.concatenate([np.arange(-1, len(terms.names)), np.full(len(mentioned), -1)])
-    counts = np.ones(len(codes), np.int64)
-    counts[0], counts[1 : len(terms.names) + 1] = len(texts), terms.document_counts()
-    term = terms.names.take(pa.array(codes, mask=codes < 0))
-    return pa.record_batch({"entity": pa.array(entities, mask=entities < 0), "term": term, "n": counts})
+    names = pa.concat_arrays([terms.names, pa.nulls(1, terms.names.type)])
+    return pa.record_batch({"term": names, "n_term": np.append(terms.document_counts(), len(texts))})
 
 
 def _list_batch(texts: pa.Array, policy: Policy) -> pa.RecordBatch:
-    """The distinct entities and terms of each text that has an entity."""
+    """The distinct ``entities`` and ``terms`` of each text that has an entity, and the pairs that stand ``near``."""
     mentions = policy.mentions(texts).values()
-    terms = _Terms([text for text, _ in mentions], [spans for _, spans in mentions])
-    own = [terms.among(terms.words.codes[start:end]) for start, end in pairwise(terms.words.bounds)]
-    names = terms.names.take(np.concatenate([np.empty(0, np.int64), *own]))
-    entities = pa.array([_entities(*mention) for mention in mentions], pa.list_(pa.int64()))
-    lists = pa.ListArray.from_arrays(bounds_of([len(codes) for codes in own]), names)
-    return pa.record_batch({"entities": entities, "terms": lists})
+    terms, rows = _Terms([text for text, _ in mentions], [spans for _, spans in mentions]), []
+    names = terms.names.to_numpy(zero_copy_only=False)
+    for row, (text, spans) in enumerate(mentions):
+        entity_of = {span: _entity(text, span) for span in spans}
+        beside = terms.names_near(row, spans, policy.near_words)
+        near = {(entity_of[span], names[term]) for span, word in beside for term in (word, terms.stem_of[word])}
+        own = terms.among(terms.words.codes[slice(*terms.words.bounds[row : row + 2])])
+        rows.append({"entities": sorted(set(entity_of.values())), "terms": names[own], "near": sorted(near)})
+    return pa.RecordBatch.from_pylist(rows, _LISTED)
 
 
-def _pair_counts(texts: DataFrame, entities: DataFrame, policy: Policy) -> DataFrame:
-    """For each of the given entities and each term, the number ``n`` of texts that hold both.
-
-    Other entities are dropped before pairs are formed, so a long list of addresses that occur once makes none.
-    """
-
-    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_list_batch(batch["text"], policy) for batch in text_batches(batches))
-
-    held = texts.mapInArrow(lists, "entities array<bigint>, terms array<string>")
-    held = materialize(held.withColumn("document", F.monotonically_increasing_id()))
-    mentions = salted_join(held.select("document", F.explode("entities").alias("entity")), entities, ["entity"])
-    wanted = mentions.groupBy("document").agg(F.collect_list("entity").alias("entities"))
-    joined = held.drop("entities").join(wanted, "document")
-    pairs = joined.withColumn("entity", F.explode("entities")).select("entity", F.explode("terms").alias("term"))
-    return pairs.groupBy("entity", "term").agg(F.count("*").alias("n"))
-
-
-def term_disclosures(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each ``term`` that occurs with an entity often enough, and its highest ``disclosure`` of any.
+def term_disclosures(documents: DataFrame, policy: Policy = Policy(), above: float | None = None) -> DataFrame:
+    """Each ``term`` that the policy weighs against an entity, and its highest ``disclosure`` of any.
 
     Terms are words in lower case, and their generalizations such as ``kow*``. Every row is a document. An entity
-    that is in all documents has no information to disclose. Counts are added up in each task before the shuffle.
+    that is in all documents has no information to disclose. Asking only for the disclosures ``above`` some value
+    gives the same rows as filtering the result, at far less cost.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_count_batch(batch["text"], policy) for batch in text_batches(batches))
 
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_list_batch(batch["text"], policy) for batch in text_batches(batches))
+
     texts = documents.select(whole_text().alias("text"))
-    partial = texts.mapInArrow(count, "entity bigint, term string, n bigint")
-    totals = partial.groupBy("entity", "term").agg(F.sum("n").alias("n"))
-    counts = materialize(totals.where(F.col("n") >= policy.min_documents))
-    of_entity, of_term, n = F.col("entity").isNotNull(), F.col("term").isNotNull(), F.col("n")
-    n_documents = counts.where(~of_entity & ~of_term).agg(F.sum(n)).first()[0] or 1
-    entities = counts.where(of_entity).select("entity", F.log(n_documents / n).alias("information"))
-    terms = counts.where(of_term).select("term", n.alias("n_term"))
-    together = materialize(_pair_counts(texts, entities.select("entity"), policy).where(n >= policy.min_documents))
-    pairs = salted_join(salted_join(together, entities, ["entity"]), terms, ["term"])
-    mutual_information = F.log(n / F.col("n_term")) + F.col("information")
-    disclosure = F.max(F.try_divide(mutual_information, F.col("information")))
-    return pairs.groupBy("term").agg(disclosure.alias("disclosure")).dropna()
+    counts = materialize(add_up(texts.mapInArrow(count, "term string, n_term bigint"), by=["term"]).where("n_term > 1"))
+    n_documents = counts.where("term IS NULL").agg(F.sum("n_term")).first()[0] or 1
+    held = texts.mapInArrow(lists, from_arrow_schema(_LISTED))
+    return highest_disclosures(held, counts, n_documents, policy.min_documents, above)
 
 
 def _in_scope(texts: pa.Array, policy: Policy) -> tuple[dict[int, tuple[str, list[Span]]], _Terms]:
@@ -233,12 +212,12 @@ def sanitize(documents: DataFrame, policy: Policy = Policy(), spans: str = "span
 
     A span has a ``kind`` and a ``start`` and ``end`` in code points of the original text. Entities become placeholders
     such as ``[EMAIL]``, 'generalized' words ``Kow*`` and 'removed' ones ``[REMOVED]``. A text without spans stays as
-    it is, null included. Repeated rows come out repeated and each count as evidence. Other columns pass through.
+    it is, null included. Repeated rows come out repeated and each count as evidence. Other columns pass through, but
+    one that already has the name given in ``spans`` is replaced.
 
     The revealing terms are broadcast if their size allows it, and joined otherwise; the result is the same.
     """
-    disclosures = term_disclosures(documents, policy)
-    revealing = materialize(disclosures.where(F.col("disclosure") > policy.max_disclosure).select("term"))
+    revealing = materialize(term_disclosures(documents, policy, policy.max_disclosure).select("term"))
     result = unused_name(documents, f"{spans}_result")
     if (revealing.agg(F.sum(F.octet_length("term") + 1)).first()[0] or 0) <= BROADCAST_BYTES:
         shared = documents.sparkSession.sparkContext.broadcast(frozenset(revealing.toArrow()["term"].to_pylist()))

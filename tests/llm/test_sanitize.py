@@ -2,14 +2,15 @@
 
 import hashlib
 import math
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from outskirts.llm import queries, sanitize
+from outskirts.llm import disclosure, queries, sanitize
 from outskirts.llm.identifiers import KINDS, find_identifiers
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents_of, stored_rows
 from tests.support import by_key, rows_of
@@ -57,6 +58,72 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     assert disclosures["plu*"] == pytest.approx(0) and "é0" not in disclosures and "example" not in disclosures
 
 
+def plain_disclosures(texts):
+    """Every entity against every term, for texts whose tokens are words and addresses between spaces."""
+    holders, beside = defaultdict(set), defaultdict(set)
+    for number, tokens in enumerate(map(str.split, texts)):
+        for place, token in enumerate(tokens):
+            for term in [token] if "@" in token else [token.lower(), f"{token[:3].lower()}*"]:
+                holders[term].add(number)
+                for other in tokens[max(0, place - 5) : place + 6] if token.istitle() else ():
+                    beside[other, term].add(number)
+    found = {}
+    for entity, own in holders.items():
+        for term in holders if "@" in entity and len(own) < len(texts) else ():
+            shared = len(own & holders[term] if len(own) >= 3 else beside.get((entity, term), ()))
+            if "@" not in term and shared >= (3 if len(own) >= 3 else 1):
+                mutual_information = math.log(shared * len(texts) / (len(own) * len(holders[term])))
+                found[term] = max(found.get(term, -math.inf), mutual_information / math.log(len(texts) / len(own)))
+    return found
+
+
+@pytest.mark.parametrize("above", [None, 0.9, 0.61])
+def test_pruning_and_tiles_change_no_disclosure(spark, monkeypatch, above):
+    monkeypatch.setattr(disclosure, "TILE_MEMBERS", 2)
+    rng = random.Random(0)
+
+    def letter(person):
+        chances = {"Name": 1, "town": 0.8, "job": 0.5}
+        hints = [f"{kind}{person}" for kind, chance in chances.items() if rng.random() < chance]
+        address = [f"p{person}@example.org", f"q{person}@example.org"][: rng.choice([0, 1, 2, 2, 2, 2])]
+        return [*(f"w{rng.randrange(300)}" for _ in range(6)), *hints, *address]
+
+    people = [[int(120 * rng.random() ** 2) for _ in range(rng.randint(0, 3))] for _ in range(300)]
+    texts = [" ".join(word for person in own for word in letter(person)) for own in people]
+    expected = {term: value for term, value in plain_disclosures(texts).items() if above is None or value > above}
+    assert len({round(value, 6) for value in expected.values()}) > 10
+    found = sanitize.term_disclosures(documents_of(spark, enumerate(texts)), above=above)
+    assert by_key(found) == pytest.approx(expected)
+
+
+def test_copies_of_a_long_address_list_make_about_one_pair_for_each_word(spark, monkeypatch):
+    formed, document_pairs = [], disclosure.document_pairs
+
+    def watched_pairs(*tables):
+        formed.append(document_pairs(*tables))
+        return formed[-1]
+
+    monkeypatch.setattr(disclosure, "document_pairs", watched_pairs)
+    listing = " ".join(f"n{i} p{i}@example.org" for i in range(20_000))
+    rows = [*[(0, listing)] * 3, (1, " ".join(f"n{i}" for i in range(0, 20_000, 2))), *OTHERS]
+    found = by_key(sanitize.term_disclosures(documents_of(spark, rows), above=0.9))
+    assert {term for term in found if "*" not in term} == {f"n{i}" for i in range(1, 20_000, 2)}
+    assert formed[0].count() <= 3 * 20_000
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_a_rare_entity_is_revealed_by_a_rare_name_beside_it(spark, copies):
+    rows = [(0, "Ferreira and one two three: Plums Okonkwo lives at ok@example.org")] * copies
+    texts = rows_of(sanitize.sanitize(documents_of(spark, rows + OTHERS)).where("doc_id = 0").select("text"))
+    assert texts == {("Ferreira and one two three: Plums [REMOVED] lives at [EMAIL]",): copies}
+
+
+def test_a_column_named_like_the_result_is_replaced_unless_another_name_is_given(spark):
+    documents = documents_of(spark, [(0, "10.0.0.1")])
+    assert sanitize.sanitize(documents).first().spans == [("ip", 0, 8)]
+    assert sanitize.sanitize(documents, spans="changes").first().spans == "own"
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1000, 0], ids=["broadcast", "joined"])
 def test_revealing_words_are_generalized_or_removed(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(sanitize, "BROADCAST_BYTES", broadcast_bytes)
