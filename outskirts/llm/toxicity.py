@@ -95,7 +95,10 @@ def _log_likelihood(present: Column, n_texts: int) -> Column:
 
 
 def log_count_ratios(examples: DataFrame, n_toxic: int, n_clean: int, max_features: int) -> pa.Table:
-    """The ``bucket`` and ``ratio`` of the n-grams that tell the classes apart best, by the G-test."""
+    """The ``bucket`` and ``ratio`` of the n-grams that tell the classes apart best, by the G-test.
+
+    Of equally good ones, those with the lower bucket are taken.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 << BUCKET_BITS, np.int32)

@@ -5,10 +5,11 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from outskirts.llm import queries
 from outskirts.llm.encoding import vocabulary_path
 from outskirts.llm.identifiers import find_identifiers
 from outskirts.sources.scratch import materialize
-from tests.llm.corpus import ODD_ROWS, documents_of, stored_rows
+from tests.llm.corpus import ODD_ROWS, documents_of, prose, stored_rows
 from tests.support import by_key, frame, rows_of
 
 
@@ -31,9 +32,16 @@ def test_what_is_packed_is_what_all_stages_kept(spark, larger_dir):
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd rows", "no rows"])
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, standard_dir, rows):
     docs = documents_of(spark, rows)
-    for _, stage in corpus_pipeline.STAGES[:-1]:
+    scored = docs.select("doc_id", "text", queries.toxicity_model(spark, standard_dir).score(docs)).collect()
+    copies = [*ODD_ROWS[1:4], (None, None), (22, prose(3, 60))]
+    expected = {
+        "toxicity": [(doc_id, text) for doc_id, text, score in scored if score < 0.3],
+        "simhash_near_dedup": [row for row in dict.fromkeys(rows) if row not in copies],
+    }
+    for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, standard_dir))
-        assert kept.columns == docs.columns and rows_of(kept) <= rows_of(docs) and kept.count() >= len(rows) // 2
+        assert kept.columns == docs.columns and rows_of(kept) == rows_of(documents_of(spark, expected.get(name, rows)))
+    assert len(expected["toxicity"]) >= len(rows) - 1
     assert corpus_pipeline.pack(spark, docs, standard_dir).where("start = 0").count() == len(rows)
 
 

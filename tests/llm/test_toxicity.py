@@ -42,6 +42,42 @@ def test_ratios_are_the_log_of_smoothed_rates(spark):
     assert sorted(ratios) == pytest.approx([math.log(0.25 / (2 / 3 + 0.25)), math.log(1.25 / (1 / 3 + 0.25))])
 
 
+def test_of_equally_telling_grams_the_lowest_buckets_are_kept(spark):
+    examples = frame(spark, [("abcd", 1.0), ("wxyz", 0.0)], "text string, label double")
+    kept = toxicity.log_count_ratios(examples, n_toxic=1, n_clean=1, max_features=5)["bucket"].to_pylist()
+    assert kept == sorted(toxicity.gram_buckets(pa.array(["abcd", "wxyz"]))[1])[:5]
+
+
+def plain_scores(training, labels, texts, penalty):
+    """Logistic regression by Newton's method, on spelled-out n-grams that are scaled by their log-count ratios."""
+
+    def grams(text):
+        return {f" {text} "[at : at + n] for n in range(3, 8) for at in range(len(text) + 3 - n)}
+
+    vocabulary = sorted(set().union(*map(grams, training)))
+    seen, asked = (np.array([np.isin(vocabulary, list(grams(text))) for text in own]) for own in (training, texts))
+    toxic, clean = (seen[labels == label].mean(axis=0) + 1 / len(labels) for label in (1, 0))
+    seen, asked = (np.column_stack([own * np.log(toxic / clean), np.ones(len(own))]) for own in (seen, asked))
+    weights, penalties = np.zeros(seen.shape[1]), np.diag([penalty] * len(vocabulary) + [0])
+    for _ in range(20):
+        chances = 1 / (1 + np.exp(-seen @ weights))
+        curvature = seen.T * (chances * (1 - chances)) @ seen + penalties
+        weights -= np.linalg.solve(curvature, seen.T @ (chances - labels) + penalties @ weights)
+    return 1 / (1 + np.exp(-asked @ weights))
+
+
+def test_scores_are_those_of_a_plain_model(spark):
+    rng = np.random.default_rng(0)
+    texts = list(dict.fromkeys(" ".join(rng.choice(["ab", "cde", "f", "snarf", "go"], 4)) for _ in range(150)))
+    training, unseen = texts[:100], texts[100:]
+    labels = np.array([int(("snarf" in text) != (rng.random() < 0.1)) for text in training])
+    known = frame(spark, enumerate(labels.tolist()), LABELS)
+    model = toxicity.fit_toxicity(documents_of(spark, enumerate(training)), known, penalty=30, sparsity=0)
+    expected = plain_scores(training, labels, unseen, penalty=30)
+    # The learner stops a little short of the optimum.
+    assert scores(spark, model, enumerate(unseen)) == pytest.approx(expected, abs=0.02) and np.ptp(expected) > 0.5
+
+
 def test_unseen_texts_and_odd_rows(spark):
     training = [example(seed) for seed in range(100, 700)]
     labels = [(seed, int(seed % 5 == 0)) for seed, _ in training]
