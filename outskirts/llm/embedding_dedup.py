@@ -1,15 +1,16 @@
 """Near-duplicate embeddings by cosine, retrieved through the inverted lists of a pivot-permutation index.
 
 Equal vectors are combined first. Each distinct one is sent to the lists of its nearest pivots, and long lists are cut
-into tiles. A task takes one pair of tiles, picks candidates by the pivots they share, and verifies those in double
-precision. It passes on counts of links and a spanning forest, never all the pairs of a group.
+into tiles. A task takes one pair of tiles and picks candidates by the pivots they share. The lists hold only sketches
+of one byte per component, which rule out nearly all candidates and never a link. Whole vectors follow only where a
+candidate is left, and are verified in double precision. Tasks pass on counts of links and a spanning forest, never all
+the pairs of a group.
 
-A large crowd of near-copies has a pivot among its members, and needs no comparisons at all. Vectors within half the
-link angle of a pivot, called inner, are all linked to each other, and too far from the inner ones of any other pivot.
+The members of a tight crowd, called inner, are counted without comparing them with each other; see ``crowds``.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,28 +18,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outskirts.llm.crowds import NO_CROWD, Crowds, find_crowds
 from outskirts.llm.groups import Forest, Tiling, add_leaders, spread_work
-from outskirts.llm.pivot_index import (
-    TRIAL_VECTORS,
-    PivotIndex,
-    describe,
-    fit_index,
-    pivot_count,
-    shared_pivots,
-    unit_rows,
-)
-from outskirts.llm.tasks import bounds_of, owners
+from outskirts.llm.pivot_index import PivotIndex, plan_index, shared_pivots, unit_rows
+from outskirts.llm.tasks import bounds_of, owners, per_worker
 from outskirts.operators.skew import salted_join
 from outskirts.sources.scratch import materialize
 from outskirts.validation import require_integer
 
 TILE_VECTORS = 2048
 QUERY_BLOCK = 4096
-# Drawn in addition, to stand in for vectors that lie too close to a pivot to become one.
-SPARE_VECTORS = 2000
 _ROWS_AT_ONCE = 64
 _SINGLE_PRECISION_MARGIN = 1e-4
 _DIGEST = ["digest_low", "digest_high"]
+_MEETING = ["pivot", "length", "low", "high"]
 _FOUND = "node bigint, other_node bigint, n_links bigint"
 
 
@@ -72,28 +65,57 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
     return embeddings.select(F.col("vec_id").cast("long"), F.when(usable, F.col("embedding")).alias("vector"))
 
 
-def _described(nodes: DataFrame, index: PivotIndex, min_cosine: float) -> DataFrame:
-    """The nodes with their nearest ``pivots``, and whether they are ``inner`` to the first."""
-    shared = nodes.sparkSession.sparkContext.broadcast(index.pivots)
-    inner_cosine = math.sqrt((1 + min_cosine) / 2) + _SINGLE_PRECISION_MARGIN
+def _packed(rows: np.ndarray) -> pa.Array:
+    """Each row of a matrix as bytes."""
+    return pa.array([row.tobytes() for row in rows], pa.binary())
 
-    @F.arrow_udf("struct<pivots: array<int>, inner: boolean>")
-    def place(vectors: pa.Array) -> pa.Array:
-        pivots = shared.value
-        units = unit_rows(_folded(vectors, pivots.shape[1]))
-        nearest, is_whole = describe(units, pivots), pc.list_value_length(vectors).to_numpy() == pivots.shape[1]
-        inner = is_whole & ((units * pivots[nearest[:, 0]]).sum(axis=1) >= inner_cosine)
-        lists = pa.ListArray.from_arrays(np.arange(len(nearest) + 1) * nearest.shape[1], nearest.ravel())
-        return pa.StructArray.from_arrays([lists, inner], ["pivots", "inner"])
 
-    return materialize(nodes.withColumn("place", place("vector")).select("node", "copies", "vector", "place.*"))
+def _unpacked(rows: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_pylist()), dtype).reshape(len(rows), -1)
+
+
+def _described(nodes: DataFrame, index: PivotIndex, crowds: Crowds) -> DataFrame:
+    """Each node's ``lists``, its whole description as ``pivots``, its ``crowd``, and a ``sketch`` for its vector.
+
+    The sketch times ``step`` is the unit vector less the center, but for a remainder whose length is ``error``.
+    """
+    fitted = per_worker(nodes.sparkSession, tuple, (index, crowds))
+    result = "lists array<int>, pivots binary, crowd int, sketch binary, step float, error float"
+
+    def describe(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
+        own_index, own_crowds = fitted()
+        units, width = unit_rows(_scaled(batch["vector"])), len(own_index.center)
+        if length == width:
+            pivots, crowd, offsets = own_index.describe(units), own_crowds.of(units), units - own_index.center
+        else:
+            pivots = own_index.describe(unit_rows(_folded(batch["vector"], width)))
+            crowd, offsets = np.full(len(units), NO_CROWD, np.int32), units
+        step = np.maximum(np.abs(offsets).max(axis=1, keepdims=True), 1e-6) / 127
+        sketch, lists = np.rint(offsets / step).astype(np.int8), pivots[:, : own_index.listed]
+        columns = {
+            "lists": pa.ListArray.from_arrays(np.arange(len(lists) + 1) * lists.shape[1], lists.ravel()),
+            "pivots": _packed(pivots.astype(np.min_scalar_type(len(own_index.pivots)))),
+            "crowd": crowd,
+            "sketch": _packed(sketch),
+            "step": step.ravel(),
+            "error": np.linalg.norm(offsets - sketch * step, axis=1),
+        }
+        return pa.record_batch({"node": batch["node"], "copies": batch["copies"], **columns})
+
+    def by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pc.list_value_length(batch["vector"]).to_numpy()
+            yield from (describe(batch.filter(lengths == length), length) for length in np.unique(lengths))
+
+    return materialize(nodes.drop("first").mapInArrow(by_length, f"node bigint, copies bigint, {result}"))
 
 
 def _inner_links(described: DataFrame) -> DataFrame:
-    inner = described.where("inner").select("node", "copies", F.col("pivots")[0].alias("pivot"))
-    per_pivot = inner.groupBy("pivot").agg(F.min("node").alias("other_node"), F.sum("copies").alias("all_copies"))
+    inner = described.where(F.col("crowd") != NO_CROWD)
+    crowds = inner.groupBy("crowd").agg(F.min("node").alias("other_node"), F.sum("copies").alias("all_copies"))
     n_links = (F.col("all_copies") - F.col("copies")).alias("n_links")
-    return inner.join(F.broadcast(per_pivot), "pivot").select("node", "other_node", n_links)
+    # There are fewer crowds than sampled vectors.
+    return inner.join(F.broadcast(crowds), "crowd").select("node", "other_node", n_links)
 
 
 def tile_meetings(postings: DataFrame) -> DataFrame:
@@ -122,43 +144,64 @@ def _candidates(left: np.ndarray, right: np.ndarray, pivot: int, listed: int, mi
     return (shared_pivots(left, right) >= min_shared) & (shared_pivots(earlier(left, -1), earlier(right, -2)) == 0)
 
 
-def _search_lists(described: DataFrame, index: PivotIndex, min_cosine: float) -> DataFrame:
-    """Rows of a ``node``, an ``other_node`` that it is connected to, and a part of its ``n_links``."""
-    listed, min_shared = index.listed, index.min_shared
-
-    def search(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        pivot, _, low, high = (part.as_py() for part in key)
-        members = members.sort_by([("is_left", "descending")])
-        node, copies, is_left = (members[name].to_numpy() for name in ("node", "copies", "is_left"))
-        vectors, pivots = _scaled(members["vector"]), _matrix(members["pivots"])
-        left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left | (low == high))
-        candidates = _candidates(pivots[left], pivots[right], pivot, listed, min_shared)
-        if low == high:
-            candidates = np.triu(candidates, 1)
+def _candidate_blocks(
+    members: pa.Table, listed: int, min_shared: int, n_pivots: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some left members of a meeting at a time, the others that they have as candidates, and which has which."""
+    pivot, _, low, high = (members[name][0].as_py() for name in _MEETING)
+    node, is_left = members["node"].to_numpy(), members["is_left"].to_numpy()
+    pivots = _unpacked(members["pivots"], np.min_scalar_type(n_pivots)).astype(np.int32)
+    left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left | (low == high))
+    candidates = _candidates(pivots[left], pivots[right], pivot, listed, min_shared)
+    candidates &= ~is_left[right] | (node[left, None] < node[right])
+    for start in range(0, len(left), _ROWS_AT_ONCE):
+        some = candidates[start : start + _ROWS_AT_ONCE]
+        wanted = some.any(axis=0)
+        yield left[start : start + _ROWS_AT_ONCE], right[wanted], some[:, wanted]
 
+
+def _in_each_meeting(postings: DataFrame, work: Callable[[pa.Table], pa.Table], result: str) -> DataFrame:
+    return spread_work(postings, _MEETING).groupBy(_MEETING).applyInArrow(work, result)
+
+
+def _search_lists(nodes: DataFrame, described: DataFrame, index: PivotIndex, min_cosine: float) -> DataFrame:
+    """Rows of a ``node``, an ``other_node`` that it is connected to, and a part of its ``n_links``."""
+    settings, reach = (index.listed, index.min_shared, len(index.pivots)), (2 - 2 * min_cosine) ** 0.5
+    carried = [*_MEETING, "is_left", "node", "pivots"]
+
+    def shortlist(members: pa.Table) -> pa.Table:
+        sketches = _unpacked(members["sketch"], np.int8) * members["step"].to_numpy()[:, None]
+        squares, error = np.einsum("ij,ij->i", sketches, sketches), members["error"].to_numpy()
+        may_link = np.zeros(len(members), bool)
+        for rows, columns, candidates in _candidate_blocks(members, *settings):
+            distances = squares[rows, None] + squares[columns] - 2 * sketches[rows] @ sketches[columns].T
+            candidates &= distances <= (reach + error[rows, None] + error[columns]) ** 2 + _SINGLE_PRECISION_MARGIN
+            may_link[rows[candidates.any(axis=1)]] = may_link[columns[candidates.any(axis=0)]] = True
+        return members.select(carried).filter(may_link)
+
+    def verify(members: pa.Table) -> pa.Table:
+        node, copies, vectors = members["node"].to_numpy(), members["copies"].to_numpy(), _scaled(members["vector"])
         forest, n_links = Forest(len(node)), np.zeros(len(node), np.int64)
-        for start in range(0, len(left), _ROWS_AT_ONCE):
-            some = candidates[start : start + _ROWS_AT_ONCE]
-            wanted = some.any(axis=0)
-            rows, columns = left[start : start + _ROWS_AT_ONCE], right[wanted]
-            links = some[:, wanted] & (_cosines(vectors[rows], vectors[columns]) >= min_cosine)
+        for rows, columns, candidates in _candidate_blocks(members, *settings):
+            links = candidates & (_cosines(vectors[rows], vectors[columns]) >= min_cosine)
             n_links[rows] += links @ copies[columns]
             n_links[columns] += copies[rows] @ links
             first, second = np.nonzero(links & (forest.root[rows, None] != forest.root[columns]))
             forest.join(rows[first], columns[second])
         return pa.table({"node": node, "other_node": node[forest.root], "n_links": n_links}).filter(n_links > 0)
 
-    postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, listed)))
-    meetings, keys = tile_meetings(postings).withColumn("length", F.size("vector")), ["pivot", "length", "low", "high"]
-    return spread_work(meetings, keys).groupBy(keys).applyInArrow(search, _FOUND)
+    kinds = {"inner": F.col("crowd") != NO_CROWD, "length": F.octet_length("sketch")}
+    postings = described.withColumns(kinds).withColumn("pivot", F.explode("lists"))
+    meetings = tile_meetings(postings).select(*carried, "sketch", "step", "error")
+    hopeful = _in_each_meeting(meetings, shortlist, meetings.select(carried).schema.toDDL())
+    return _in_each_meeting(materialize(hopeful).join(nodes.drop("first"), "node"), verify, _FOUND)
 
 
-def _fitted_index(nodes: DataFrame, n_nodes: int, min_cosine: float, recall: float, max_pivots: int) -> PivotIndex:
-    n_pivots = pivot_count(n_nodes, max_pivots)
-    draw, wanted = F.pmod(F.xxhash64("vector"), F.lit(n_nodes)), n_pivots + SPARE_VECTORS + TRIAL_VECTORS
-    sample = nodes.where(draw < 2 * wanted).orderBy(draw, "vector").limit(wanted).select("vector").toArrow()["vector"]
-    usual_length = pc.mode(pc.list_value_length(sample))[0]["mode"].as_py()
-    return fit_index(_folded(sample, usual_length), n_pivots, min_cosine, recall)
+def _sample(nodes: DataFrame, n_nodes: int, size: int) -> np.ndarray:
+    """Some vectors in a random order, as rows of their usual length."""
+    draw = F.pmod(F.xxhash64("vector"), F.lit(n_nodes))
+    sample = nodes.where(draw < 2 * size).orderBy(draw, "vector").limit(size).select("vector").toArrow()["vector"]
+    return _folded(sample, pc.mode(pc.list_value_length(sample))[0]["mode"].as_py())
 
 
 def embedding_groups(
@@ -182,9 +225,9 @@ def embedding_groups(
 
     found = nodes.select("node", F.col("node").alias("other_node"), F.lit(0).alias("n_links"))
     if (n_nodes := nodes.count()) > 1:
-        index = _fitted_index(nodes, n_nodes, min_cosine, recall, max_pivots)
-        described = _described(nodes, index, min_cosine)
-        found = materialize(_search_lists(described, index, min_cosine).union(_inner_links(described)))
+        index, sample = plan_index(partial(_sample, nodes, n_nodes), n_nodes, min_cosine, recall, max_pivots)
+        described = _described(nodes, index, find_crowds(sample, min_cosine))
+        found = materialize(_search_lists(nodes, described, index, min_cosine).union(_inner_links(described)))
 
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     # Rows find their vector's group by a 128-bit digest, so that the vectors are not shuffled again.

@@ -2,19 +2,29 @@
 
 Vectors that are close to each other see the pivots in nearly the same order. An index lists each vector under its
 first few pivots, and takes two vectors of one list as candidates if their longer descriptions share enough pivots.
+
+Real embeddings often share a direction, and the pivots nearest to that would be near to everything. So vectors and
+pivots are compared by their directions from the center of the data.
 """
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
 DESCRIPTION_PIVOTS = 24
+MAX_DESCRIPTION_PIVOTS = 128
+# Vectors that point in all directions need about this many lists each, and this many pivots per root of their number.
+USUAL_LISTS = 6
 PIVOTS_PER_ROOT = 8
 TRIAL_VECTORS = 2000
 MIN_TRIALS = 200
-_SCORES_AT_ONCE = 1 << 21
+# Drawn in addition, to stand in for vectors that lie too close to a pivot to become one.
+SPARE_VECTORS = 2000
+_SCORES_AT_ONCE = 1 << 19
 _CANDIDATES_AT_ONCE = 512
+_COSINE_STEPS = 1 << 24
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -24,21 +34,15 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
 
 
-def pivot_count(n_vectors: int, max_pivots: int) -> int:
-    """The number of pivots that balances describing vectors against searching their lists."""
-    return max(1, min(max_pivots, n_vectors // 2, PIVOTS_PER_ROOT * math.isqrt(n_vectors)))
-
-
-def describe(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """For each unit vector, the numbers of its nearest pivots, nearest first."""
-    width, step = min(DESCRIPTION_PIVOTS, len(pivots)), 1 + _SCORES_AT_ONCE // len(pivots)
-    described = np.empty((len(vectors), width), np.int32)
+def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
+    """For each unit vector, the numbers of its nearest pivots, nearest first. Of equally near ones the lower leads."""
+    count, step = min(count, len(pivots)), 1 + _SCORES_AT_ONCE // len(pivots)
+    nearest = np.empty((len(vectors), count), np.int32)
     for start in range(0, len(vectors), step):
-        distances = -vectors[start : start + step] @ pivots.T
-        nearest = np.argpartition(distances, width - 1, axis=1)[:, :width]
-        order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1, kind="stable")
-        described[start : start + step] = np.take_along_axis(nearest, order, axis=1)
-    return described
+        distances = (vectors[start : start + step] * -_COSINE_STEPS @ pivots.T).astype(np.int64)
+        ranks = np.partition(distances << 32 | np.arange(len(pivots)), count - 1, axis=1)[:, :count]
+        nearest[start : start + step] = np.sort(ranks, axis=1) & 0xFFFFFFFF
+    return nearest
 
 
 def shared_pivots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -54,14 +58,20 @@ def shared_pivots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class PivotIndex(NamedTuple):
-    """Pivots, the number of lists that a vector is in, and the pivots that candidates must share."""
+    """Pivots as directions from a center, and how many of them describe a vector, list it and make a candidate."""
 
+    center: np.ndarray
     pivots: np.ndarray
+    width: int
     listed: int
     min_shared: int
 
+    def describe(self, units: np.ndarray) -> np.ndarray:
+        """The description of each unit vector."""
+        return nearest_pivots(unit_rows(units - self.center), self.pivots, self.width)
+
 
-def _separated(candidates: np.ndarray, count: int, max_cosine: float) -> np.ndarray:
+def separated(candidates: np.ndarray, count: int, max_cosine: float) -> np.ndarray:
     """The places of the first ``count`` candidates that lie apart, so that a crowd of copies gets one pivot."""
     chosen: list[int] = []
     for start in range(0, len(candidates), _CANDIDATES_AT_ONCE):
@@ -76,34 +86,67 @@ def _separated(candidates: np.ndarray, count: int, max_cosine: float) -> np.ndar
     return np.array(chosen[:count], np.int64)
 
 
-def _turned(vectors: np.ndarray, cosine: float) -> np.ndarray:
-    """A partner at exactly this cosine for each vector, in a direction in which the sample varies."""
-    random = np.random.default_rng(0)
-    away = random.permutation(vectors) - random.permutation(vectors) + random.normal(0, 1e-4, vectors.shape)
-    away -= vectors * (away * vectors).sum(axis=1, keepdims=True)
-    return cosine * vectors + math.sqrt(1 - cosine**2) * unit_rows(away)
+def _partners(offsets: np.ndarray, min_cosine: float) -> np.ndarray:
+    """For the offset of each unit vector from the center, the direction to one just as far out that barely links."""
+    random, directions = np.random.default_rng(0), unit_rows(offsets)
+    away = random.permutation(directions) - random.permutation(directions) + random.normal(0, 1e-4, offsets.shape)
+    away -= directions * (away * directions).sum(axis=1, keepdims=True)
+    squared_length = np.maximum((offsets * offsets).sum(axis=1, keepdims=True), 1e-12)
+    cosine = np.maximum(1 - (1 - min_cosine) / squared_length, -1)
+    return cosine * directions + np.sqrt(1 - cosine**2) * unit_rows(away)
+
+
+def _tuned(index: PivotIndex, trials: np.ndarray, min_cosine: float, recall: float) -> PivotIndex:
+    offsets = np.resize(trials, (TRIAL_VECTORS, trials.shape[1])) - index.center
+    sides = unit_rows(offsets), _partners(offsets, min_cosine)
+    own, other = (nearest_pivots(side, index.pivots, MAX_DESCRIPTION_PIVOTS) for side in sides)
+    trial, own_place, other_place = np.nonzero(own[:, :, None] == other[:, None, :])
+
+    def shared(width: int) -> np.ndarray:
+        return np.bincount(trial[np.maximum(own_place, other_place) < width], minlength=TRIAL_VECTORS)
+
+    sizes = range(1, own.shape[1] + 1)
+    listed = next((size for size in sizes if (shared(size) > 0).mean() >= recall), sizes[-1])
+    width = min(max(DESCRIPTION_PIVOTS, 2 * listed), sizes[-1])
+    counts = shared(width) * (shared(listed) > 0)
+    min_shared = max((size for size in sizes if (counts >= size).mean() >= recall), default=1)
+    return index._replace(width=width, listed=listed, min_shared=min_shared)
 
 
 def fit_index(sample: np.ndarray, n_pivots: int, min_cosine: float, recall: float) -> PivotIndex:
     """Pick pivots from a shuffled sample, and the cheapest settings that find ``recall`` of the hardest links.
 
-    The hardest links lie right at ``min_cosine``, and are tried on vectors that are set aside before the pivots are
-    picked. Pivots lie more than twice that angle apart. With fewer than ``MIN_TRIALS`` distinct trials nothing is
-    tuned: a vector is listed under all pivots of its description, and one shared pivot is enough.
+    Any vectors that do not link with each other may be pivots, so they follow the spread of the data. The hardest
+    links lie right at ``min_cosine``, and are tried on vectors that are set aside before the pivots are picked. With
+    fewer than ``MIN_TRIALS`` distinct trials nothing is tuned: a vector is listed under all pivots of its description,
+    and one shared pivot is enough.
     """
     candidates, trials = np.split(unit_rows(sample), [len(sample) - min(TRIAL_VECTORS, len(sample) // 2)])
-    pivots = candidates[_separated(candidates, n_pivots, max_cosine=2 * min_cosine**2 - 1)]
     if len(trials) == 0 or sample.shape[1] == 1:
-        return PivotIndex(pivots[:1], 1, 1)
+        n_pivots = 1
+    points = candidates[separated(candidates, n_pivots, min_cosine)]
+    center, width = points.mean(axis=0), min(DESCRIPTION_PIVOTS, len(points))
+    index = PivotIndex(center, unit_rows(points - center), width, width, 1)
     # Near-copies of a pivot or of each other would make the trial easier than it is for the other vectors.
-    trials = trials[(trials * pivots[describe(trials, pivots)[:, 0]]).sum(axis=1) < min_cosine]
-    trials = trials[_separated(trials, TRIAL_VECTORS, min_cosine)]
-    if len(trials) < MIN_TRIALS:
-        return PivotIndex(pivots, min(DESCRIPTION_PIVOTS, len(pivots)), 1)
-    trials = np.resize(trials, (TRIAL_VECTORS, sample.shape[1]))
-    same = describe(trials, pivots)[:, :, None] == describe(_turned(trials, min_cosine), pivots)[:, None, :]
-    sizes, shared = range(1, same.shape[1] + 1), same.sum(axis=(1, 2))
-    meet = {size: same[:, :size, :size].any(axis=(1, 2)) for size in sizes}
-    listed = next((size for size in sizes if meet[size].mean() >= recall), sizes[-1])
-    min_shared = max((size for size in sizes if (meet[listed] & (shared >= size)).mean() >= recall), default=1)
-    return PivotIndex(pivots, listed, min_shared)
+    trials = trials[(trials * points[nearest_pivots(trials, points, 1)[:, 0]]).sum(axis=1) < min_cosine]
+    trials = trials[separated(trials, TRIAL_VECTORS, min_cosine)]
+    return index if len(trials) < MIN_TRIALS else _tuned(index, trials, min_cosine, recall)
+
+
+def plan_index(
+    draw: Callable[[int], np.ndarray], n_vectors: int, min_cosine: float, recall: float, max_pivots: int
+) -> tuple[PivotIndex, np.ndarray]:
+    """An index whose pivots balance describing vectors against searching their lists, and the sample it is from.
+
+    ``draw`` gives a shuffled sample of some size. Vectors that turn out to need many lists get as many more pivots.
+    """
+    most = max(1, min(max_pivots, n_vectors // 2))
+
+    def fit(n_pivots: int) -> tuple[PivotIndex, np.ndarray]:
+        sample = draw(n_pivots + SPARE_VECTORS + TRIAL_VECTORS)
+        return fit_index(sample, n_pivots, min_cosine, recall), sample
+
+    usual = min(most, PIVOTS_PER_ROOT * math.isqrt(n_vectors))
+    index, sample = fit(usual)
+    wanted = min(most, usual * index.listed // USUAL_LISTS)
+    return fit(wanted) if wanted >= 2 * usual else (index, sample)

@@ -3,16 +3,17 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
-from outskirts.llm import embedding_dedup, groups, pivot_index, queries, simhash
+from outskirts.llm import crowds, embedding_dedup, groups, pivot_index, queries, simhash
 from outskirts.sources.scratch import materialize
 from tests import brute_force
 from tests.llm.corpus import ODD_ROWS, documents_of, prose, stored_rows
-from tests.support import by_key, frame, physical_plan, rows_of
+from tests.support import arrow_table, by_key, frame, physical_plan, rows_of
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
 
@@ -120,13 +121,43 @@ def true_links(vectors):
 
 def test_descriptions_are_ordered_and_their_shared_pivots_counted():
     vectors, pivots = (unit(np.random.default_rng(n).normal(size=(n, 8))) for n in (20, 60))
-    described = pivot_index.describe(vectors, pivots)
+    described = pivot_index.nearest_pivots(vectors, pivots, pivot_index.DESCRIPTION_PIVOTS)
     assert (described == np.argsort(-vectors @ pivots.T)[:, : pivot_index.DESCRIPTION_PIVOTS]).all()
     shared = [[len(set(a) & set(b)) for b in described[5:]] for a in described[:5]]
     assert pivot_index.shared_pivots(described[:5], described[5:]).tolist() == shared
 
 
-@pytest.mark.parametrize("shift", [0, 0.8], ids=["all directions", "a narrow cone"])
+def test_equally_near_pivots_come_in_order_of_their_numbers():
+    pivots = np.tile(np.eye(2), (40, 1))
+    assert pivot_index.nearest_pivots(np.eye(2), pivots, 3).tolist() == [[0, 2, 4], [1, 3, 5]]
+
+
+def test_lists_hold_a_small_and_falling_share_of_the_pairs_of_correlated_vectors():
+    rng, shares = np.random.default_rng(0), []
+    for n_vectors in (50_000, 400_000):
+        index, _ = pivot_index.plan_index(lambda n: rng.normal(3**0.5, 1, (n, 64)), n_vectors, 0.9, 0.98, 32_768)
+        own, other = rng.normal(size=(2, 8000, 64))
+        base, partners = unit(3**0.5 + own), unit(3**0.5 + 0.6 * own + 0.8 * other)
+        assert (base[:100] @ base[100:].T).mean() == pytest.approx(0.75, abs=0.01)
+        shares.append(((np.bincount(index.describe(base)[:, : index.listed].ravel()) / len(base)) ** 2).sum())
+
+        barely = np.abs((base * partners).sum(axis=1) - 0.9025) <= 0.0025
+        pairs = zip(*(index.describe(side[barely]).tolist() for side in (base, partners)))
+        met = [(a, b) for a, b in pairs if set(a[: index.listed]) & set(b[: index.listed])]
+        assert sum(len(set(a) & set(b)) >= index.min_shared for a, b in met) >= 0.95 * barely.sum()
+    assert shares[1] < 0.7 * shares[0] < 0.2
+
+
+def test_crowds_in_one_cone_link_within_themselves_and_never_across():
+    rng = np.random.default_rng(0)
+    sample = rng.normal(3**0.5, 1, (3000, 64))
+    sample[1000:] = sample[rng.integers(20, size=2000)] + rng.normal(0, 0.1, (2000, 64))
+    crowd = crowds.find_crowds(rng.permutation(sample), 0.9).of(pivot_index.unit_rows(sample))
+    members, crowd = sample[crowd >= 0], crowd[crowd >= 0]
+    assert len(members) > 1800 and (true_links(members) == (crowd[:, None] == crowd) - np.eye(len(crowd))).all()
+
+
+@pytest.mark.parametrize("shift", [0, 0.8, 3**0.5], ids=["all directions", "a wide cone", "a narrow cone"])
 def test_links_just_above_the_threshold_are_found_and_none_below(spark, shift):
     rng = np.random.default_rng(0)
     base, away = unit(rng.normal(shift, 1, (2000, 64))), rng.normal(size=(2000, 64))
@@ -140,17 +171,17 @@ def test_links_just_above_the_threshold_are_found_and_none_below(spark, shift):
     assert embedding_dedup.measure_recall(embeddings, result) == found[::50].sum() / true[::50].sum()
 
 
-@pytest.mark.parametrize("crowds, share", [(1, 1 / 3), (1, 0.99), (600, 0.8)], ids=["a third", "nearly all", "many"])
-def test_links_outside_crowds_are_found_with_thousands_of_pivots(crowds, share):
+@pytest.mark.parametrize("n_crowds, share", [(1, 1 / 3), (1, 0.99), (600, 0.8)], ids=["a third", "nearly all", "many"])
+def test_links_outside_crowds_are_found_with_thousands_of_pivots(n_crowds, share):
     rng, n_pivots = np.random.default_rng(0), 4500
     sample = rng.normal(size=(n_pivots + pivot_index.TRIAL_VECTORS, 64))
     copies = np.flatnonzero(rng.random(len(sample)) < share)
-    sample[copies] = sample[rng.integers(crowds, size=len(copies))] + rng.normal(0, 0.02, (len(copies), 64))
+    sample[copies] = sample[rng.integers(n_crowds, size=len(copies))] + rng.normal(0, 0.02, (len(copies), 64))
     index = pivot_index.fit_index(sample, n_pivots, min_cosine=0.9, recall=0.98)
 
     base, away = unit(rng.normal(size=(4000, 64))), rng.normal(size=(4000, 64))
     partners = 0.9 * base + np.sqrt(1 - 0.9**2) * unit(away - base * (away * base).sum(axis=1, keepdims=True))
-    pairs = zip(*(pivot_index.describe(side, index.pivots).tolist() for side in (base, partners)))
+    pairs = zip(*(index.describe(side).tolist() for side in (base, partners)))
     met = [(a, b) for a, b in pairs if set(a[: index.listed]) & set(b[: index.listed])]
     recall = sum(len(set(a) & set(b)) >= index.min_shared for a, b in met) / len(base)
     assert recall >= 0.97
@@ -188,7 +219,11 @@ def test_odd_vectors(spark):
     assert rows_of(embedding_dedup.embedding_groups(embeddings)) == Counter(linked + alone)
 
 
-def test_the_embedding_query(spark, standard_dir):
-    ids, vectors = zip(*stored_rows(standard_dir, "embeddings", "vec_id", "embedding"))
-    result = queries.near_duplicate_embeddings(spark, standard_dir)
-    assert by_key(result.select("vec_id", "n_links")) == dict(zip(ids, true_links(np.array(vectors)).sum(axis=1)))
+def test_the_embedding_query_with_planted_copies(spark, standard_dir, tmp_path):
+    stored = np.array([vector for (vector,) in stored_rows(standard_dir, "embeddings", "embedding")])
+    near = unit(stored[:60]) + 0.3 * unit(np.random.default_rng(0).normal(size=stored[:60].shape))
+    vectors = np.vstack([stored, near, stored[50:70]])
+    pq.write_table(arrow_table(enumerate(vectors.tolist()), EMBEDDINGS), tmp_path / "embeddings.parquet")
+    links = true_links(vectors)
+    expected = {i: (links[i].sum(), first, i == first) for i, first in enumerate(brute_force.components(links))}
+    assert links.sum() >= 180 and by_key(queries.near_duplicate_embeddings(spark, str(tmp_path))) == expected
