@@ -1,6 +1,7 @@
 """Jobs that sort their input into a clean table and the rows set aside.
 
-Each writes fixed subfolders of the ``folder`` it is given, and refuses to replace any that exist.
+Each writes its tables as a new run in the ``folder`` it is given, which replaces the earlier ones once it is complete.
+``sources.runs.latest_run`` finds the current output from the names of the tables, such as ``REMOVAL_TABLES``.
 """
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,16 @@ from outskirts.operators.neighbors import outliers
 from outskirts.operators.points import parse_lines, usable_points
 from outskirts.operators.tracks import repair_spikes
 from outskirts.operators.vectors import usable_vectors, vector_fault
+from outskirts.sources.runs import new_run
 from outskirts.sources.scratch import materialize
 from outskirts.sources.tables import publish
 from outskirts.sources.text_files import read_points, write_points
 
+INGEST_TABLES = ("points", "quarantine")
+EXPORT_TABLES = ("point_files",)
+REMOVAL_TABLES = ("kept", "outliers", "quarantine")
+REPAIR_TABLES = ("tracks", "quarantine")
+
 
 def sort_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Point lines as the points of the good ones, and the bad ones unchanged with their ``fault``."""
@@ -26,14 +33,16 @@ def sort_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest_point_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Write good lines to ``points`` and bad ones to ``quarantine``; returns the stored points."""
     points, bad_lines = sort_lines(lines)
-    publish(bad_lines, folder, "quarantine")
-    return publish(points, folder, "points")
+    run = new_run(lines.sparkSession, folder)
+    publish(bad_lines, run, "quarantine")
+    return publish(points, run, "points")
 
 
 def export_points(points: DataFrame, folder: str, files: int) -> DataFrame:
     """Write the points as a number of ``point_files``; returns them as read back, which checks every line."""
-    write_points(points, f"{folder}/point_files", files)
-    return read_points(points.sparkSession, f"{folder}/point_files").select("x", "y")
+    path = f"{new_run(points.sparkSession, folder)}/point_files"
+    write_points(points, path, files)
+    return read_points(points.sparkSession, path).select("x", "y")
 
 
 def remove_outliers(feed: DataFrame, key: str, radius: float, min_neighbors: int, folder: str) -> DataFrame:
@@ -41,11 +50,11 @@ def remove_outliers(feed: DataFrame, key: str, radius: float, min_neighbors: int
 
     Rows with the same ``key`` are redeliveries and count once. Outliers are judged once, against all points.
     """
-    rows = materialize(feed.distinct())
-    publish(rows.where(~has_position()), folder, "quarantine")
+    rows, run = materialize(feed.distinct()), new_run(feed.sparkSession, folder)
+    publish(rows.where(~has_position()), run, "quarantine")
     points = usable_points(rows)
-    removed = publish(outliers(points, radius, min_neighbors), folder, "outliers")
-    return publish(points.join(removed, key, "left_anti"), folder, "kept")
+    removed = publish(outliers(points, radius, min_neighbors), run, "outliers")
+    return publish(points.join(removed, key, "left_anti"), run, "kept")
 
 
 def repair_tracks(feed: DataFrame, key: str, track: str, time: str, radius: float, folder: str) -> DataFrame:
@@ -56,13 +65,14 @@ def repair_tracks(feed: DataFrame, key: str, track: str, time: str, radius: floa
     """
     fault = F.when(F.col(track).isNull(), "no_track").when(F.col(time).isNull(), "no_time")
     rows = feed.withColumn("fault", fault.when(~has_position(), "no_position"))
-    publish(rows.where("fault IS NOT NULL").dropDuplicates([key]), folder, "quarantine")
+    run = new_run(feed.sparkSession, folder)
+    publish(rows.where("fault IS NOT NULL").dropDuplicates([key]), run, "quarantine")
     points = rows.where("fault IS NULL").drop("fault").dropDuplicates([key])
-    return publish(repair_spikes(points, key, track, time, radius), folder, "tracks")
+    return publish(repair_spikes(points, key, track, time, radius), run, "tracks")
 
 
 def admit_vectors(rows: DataFrame, key: str, column: str, dims: int, folder: str) -> DataFrame:
     """Write the rows that are no usable vector to ``quarantine`` with their ``fault``; returns the others."""
     checked = rows.withColumn("fault", vector_fault(F.col(column), dims))
-    publish(checked.where(F.col("fault").isNotNull()), folder, "quarantine")
+    publish(checked.where(F.col("fault").isNotNull()), new_run(rows.sparkSession, folder), "quarantine")
     return usable_vectors(rows, key, column, dims)

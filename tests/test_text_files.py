@@ -1,13 +1,16 @@
 """Reading and writing point and document files. The garbled lines are made up for the tests."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from outskirts.functions.parsing import format_decimal
-from outskirts.plans.cleaning import export_points
+from outskirts.plans.cleaning import EXPORT_TABLES, export_points
 from outskirts.sources import text_files
+from outskirts.sources.runs import latest_run
 from outskirts.sources.scratch import materialize
 from tests.support import by_key, frame, points_frame, rows_of
 
@@ -31,20 +34,26 @@ def test_a_missing_path_is_refused(spark, tmp_path, read):
         read(spark, str(tmp_path / "absent"))
 
 
+def exported_line_counts(spark, folder):
+    parts = Path(latest_run(spark, str(folder), *EXPORT_TABLES)).glob("point_files/part-*")
+    return [len(part.read_text().splitlines()) for part in parts]
+
+
 def test_an_export_is_even_exact_and_replaced_by_a_rerun(spark, tmp_path):
     rng = np.random.default_rng(0)
     positions = rng.normal(size=(400, 2)) * 10.0 ** rng.integers(-300, 8, (400, 2))
     points = materialize(points_frame(spark, positions).coalesce(1))
     assert rows_of(export_points(points, str(tmp_path), files=4)) == rows_of(points.select("x", "y"))
-    with pytest.raises(AnalysisException, match="already exists"):
-        export_points(points.limit(50), str(tmp_path), files=7)
-    assert [len(part.read_text().splitlines()) for part in tmp_path.glob("point_files/part-*")] == [100] * 4
+    assert exported_line_counts(spark, tmp_path) == [100] * 4
+    fewer = points.where("point_id < 49")
+    assert rows_of(export_points(fewer, str(tmp_path), files=7)) == rows_of(fewer.select("x", "y"))
+    assert exported_line_counts(spark, tmp_path) == [7] * 7
 
 
 def test_an_export_of_fewer_points_than_files_still_has_all_files(spark, tmp_path):
     points = points_frame(spark, [(1, 2), (3, 4), (5, 6)])
     assert rows_of(export_points(points, str(tmp_path), files=8)) == rows_of(points.select("x", "y"))
-    assert len(list(tmp_path.glob("point_files/part-*"))) == 8
+    assert len(exported_line_counts(spark, tmp_path)) == 8
 
 
 def test_line_order_survives_many_parts_and_splits(spark, tmp_path):

@@ -3,11 +3,11 @@
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from outskirts.operators.tracks import with_adjacent
-from outskirts.plans.cleaning import repair_tracks
+from outskirts.plans.cleaning import REPAIR_TABLES, repair_tracks
+from outskirts.sources.runs import latest_run
 from tests.support import by_key, frame
 
 FEED = "id bigint, sender bigint, time timestamp_ntz, x double, y double"
@@ -40,12 +40,13 @@ def test_spikes_move_back_and_unusable_rows_are_set_aside(spark, many_ranges, tm
     tracks = repair_tracks(frame(spark, (usable + unusable) * 2, FEED), "id", "sender", "time", 1.0, str(tmp_path))
     expected = {key: (False, x, y) for key, _, _, x, y in usable} | {2: (True, 0.125, 0.0), 6: (True, 0.0, 0.25)}
     assert by_key(tracks.select("id", "is_spike", "x", "y")) == expected
-    faults = by_key(spark.read.parquet(f"{tmp_path}/quarantine").select("id", "fault"))
+    run = latest_run(spark, str(tmp_path), *REPAIR_TABLES)
+    faults = by_key(spark.read.parquet(f"{run}/quarantine").select("id", "fault"))
     assert faults == {11: "no_track", 12: "no_time", 13: "no_position"}
 
 
-def test_a_table_that_exists_is_not_replaced(spark, tmp_path):
-    spark.range(3).write.parquet(f"{tmp_path}/quarantine")
-    with pytest.raises(AnalysisException, match="already exists"):
-        repair_tracks(frame(spark, [], FEED), "id", "sender", "time", 1.0, str(tmp_path))
-    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 3
+def test_a_stopped_run_is_passed_over_and_left_as_it_is(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/run=9/quarantine")
+    repair_tracks(frame(spark, [], FEED), "id", "sender", "time", 1.0, str(tmp_path))
+    assert latest_run(spark, str(tmp_path), *REPAIR_TABLES) == f"{tmp_path}/run=10"
+    assert spark.read.parquet(f"{tmp_path}/run=9/quarantine").count() == 3
