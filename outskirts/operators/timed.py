@@ -78,16 +78,21 @@ def possible_outliers(points: DataFrame, radius: float, min_neighbors: int, span
 
 
 def count_in_time(probes: DataFrame, points: DataFrame, key: str, radius: float, span: TimeSpan) -> DataFrame:
-    """Add ``neighbors`` to distinct probes that are among the points, and ``copies``: the points with their ``key``."""
+    """Add ``neighbors`` to distinct probes that are among the points, and ``copies``: the points with their ``key``.
+
+    If the points have a column ``copies``, each row stands for that many.
+    """
     time, length = F.col("micros"), span.before + span.after
+    copies = (F.col("copies") if "copies" in points.columns else F.lit(1)).alias("copies")
+    own_copies = F.sum(F.when(F.col(key) == F.col(f"other_{key}"), F.col("other_copies")))
     periods = F.sequence(*(_period(end, length) for end in span.ends(time)))
     visits = _with_micros(probes).withColumn("period", F.explode(periods))
-    placed = _with_micros(points).select(key, "x", "y", time, _period(time, length).alias("period"))
+    placed = _with_micros(points).select(key, "x", "y", copies, time, _period(time, length).alias("period"))
     return (
         points_within(visits, placed, radius, ["period"])
         .where(F.col("other_micros").between(*span.ends(time)))
         .groupBy(probes.columns)
-        .agg((F.count("*") - 1).alias("neighbors"), F.count_if(F.col(key) == F.col(f"other_{key}")).alias("copies"))
+        .agg((F.sum("other_copies") - 1).alias("neighbors"), own_copies.alias("copies"))
     )
 
 

@@ -1,85 +1,101 @@
 """Stored tables that take in numbered batches of news. Merging a batch again changes nothing.
 
-A store has a fixed number of ``buckets``, and a merge reads and rewrites only those that its keys fall into.
+A merge writes only its changes, and reading adds them up. When reads have grown slow, ``compact_into`` starts a new
+store that holds the sum of all batches so far; it then takes the later ones, and the old folder can be retired.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import CELL
 from outskirts.operators.edits import is_valid_edit, winning_edits
 from outskirts.operators.frames import add_up
 from outskirts.operators.grid import CELL_SIZES_SCHEMA, assign_cells, cell_sizes
-from outskirts.operators.stencils import PATCH_OF_CELL
+from outskirts.operators.skew import lookup_join
 from outskirts.operators.words import word_counts
-from outskirts.sources.batch_tables import DEFAULT_BUCKETS, AppendTable, BucketedTable, KeyedTable, hash_bucket
-from outskirts.sources.scratch import materialize
+from outskirts.sources.change_logs import DEFAULT_BUCKETS, FOLDED_BATCH, ChangeLog, buckets_of, hash_bucket
 from outskirts.sources.tables import SCHEMAS
+from outskirts.validation import require_integer
 
 STARTING_BATCH = 0
 
 
-def add_to_counts(table: BucketedTable, increments: DataFrame, keys: Sequence[str], count: str, batch: int) -> None:
-    """Add to column ``count`` of a table. New keys are inserted, and those that reach zero are removed."""
-    if table.has_batch(batch):
-        return
-    increments = materialize(increments)
-    touched = table.buckets_of(increments)
-    table.write(add_up(table.read(batch, touched), increments, by=keys).where(F.col(count) > 0), batch, touched)
-
-
 class WordCountStore:
-    """Word counts that grow by new documents, without counting the old ones again."""
+    """Word counts that grow by new documents, without counting or even reading the old ones again."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
-        bucket = hash_bucket(buckets, "word")
-        self.counts = BucketedTable(spark, f"{folder}/word_counts", "word string, n bigint", bucket)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.log = ChangeLog(spark, f"{folder}/word_counts", "word string, n bigint", ["word"])
 
     def merge(self, documents: DataFrame, batch: int) -> None:
-        add_to_counts(self.counts, word_counts(documents), ["word"], "n", batch)
+        """Add a batch of documents; batches count from 0, and may come in any order."""
+        require_integer("batch", batch, at_least=0)
+        self.log.append(word_counts(documents), batch)
+
+    def counts(self, before: int | None = None) -> DataFrame:
+        """Each ``word`` with its count ``n``, now or ``before`` a batch."""
+        return self.log.totals(self.log.rows(before))
+
+    def compact_into(self, folder: str) -> "WordCountStore":
+        store = WordCountStore(self.log.spark, folder)
+        store.log.append(self.counts(), FOLDED_BATCH)
+        return store
+
+
+def _newest(among: Column | None = None) -> Column:
+    """Of a point's rows, the one with the latest edit. The starting row has none, and loses to all."""
+    version = F.struct("edited_at", "edit_id", "x", "y")
+    return F.max(version if among is None else F.when(among, version))
 
 
 class PointStore:
     """A point table under a feed of edits, which may come late, out of order or twice.
 
-    Each row remembers the edit that made it, and dropped points stay as rows without a position, so an older
-    edit that arrives later has no effect. Invalid edits go to the ``quarantine``.
+    Each row remembers the edit that made it, and a drop is a row without a position, so an older edit that arrives
+    later has no effect. Invalid edits go to the ``quarantine``. The number of ``buckets`` is fixed for a folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         schema = "point_id bigint, x double, y double, edited_at timestamp_ntz, edit_id bigint, is_original boolean"
-        self.rows = BucketedTable(spark, f"{folder}/points", schema, hash_bucket(buckets, "point_id"))
-        self.moves = AppendTable(spark, f"{folder}/moves", f"{schema}, old_x double, old_y double")
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", SCHEMAS["survey_edits"], ["edit_id"])
+        self.log = ChangeLog(spark, f"{folder}/points", schema, ["point_id"], hash_bucket(buckets, "point_id"))
+        self.quarantine = ChangeLog(spark, f"{folder}/quarantine", SCHEMAS["survey_edits"], ["edit_id"])
+        if any(row[0] for row in self.log.rows().selectExpr(f"bucket != {self.log.bucket}").take(100)):
+            raise ValueError(f"{folder} was not written with {buckets} buckets")
 
     def start(self, points: DataFrame) -> None:
         """Store the points as they are before any edit."""
-        self.rows.write(points.select("point_id", "x", "y", F.lit(True).alias("is_original")), STARTING_BATCH, ())
+        self.log.append(points.select("point_id", "x", "y", F.lit(True).alias("is_original")), STARTING_BATCH)
 
     def merge(self, edits: DataFrame, batch: int) -> None:
-        """Apply a batch of edits; batches count from 1."""
-        if self.rows.has_batch(batch):
-            return
-        self.quarantine.upsert(edits.where(~is_valid_edit()).distinct(), batch)
-        winners, version = materialize(winning_edits(edits)), F.struct("edited_at", "edit_id")
-        stored = self.rows.read(batch, self.rows.buckets_of(winners)).select(
-            "point_id", "is_original", version.alias("stored"), F.col("x").alias("old_x"), F.col("y").alias("old_y")
-        )
-        newer = winners.join(stored, "point_id", "left").where(F.col("stored").isNull() | (version > F.col("stored")))
-        self.moves.append(newer.drop("stored").fillna(False, ["is_original"]), batch)
-        self.rows.upsert(self.moves.read_batches([batch]).drop("old_x", "old_y", "batch"), ["point_id"], batch)
+        """Apply a batch of edits; batches count from 1. No stored point is read."""
+        require_integer("batch", batch, at_least=STARTING_BATCH + 1)
+        self.quarantine.append(edits.where(~is_valid_edit()).distinct(), batch)
+        self.log.append(winning_edits(edits), batch)
 
-    def positions_changed(self, batch: int) -> DataFrame:
-        """The positions that a merged batch took away (``change`` is -1) and put in place (1)."""
-        both = self.moves.read_batches([batch]).selectExpr("stack(2, old_x, old_y, -1, x, y, 1) AS (x, y, change)")
-        return both.where(F.col("x").isNotNull())
+    def _current(self) -> DataFrame:
+        merged = _newest().alias("newest"), F.bool_or("is_original").alias("is_original")
+        return self.log.rows().groupBy("point_id").agg(*merged).select("point_id", "newest.*", "is_original")
 
     def points(self) -> DataFrame:
         """The current points, each with its ``origin``: 'kept', 'moved' or 'added'."""
         origin = F.when(F.col("edit_id").isNull(), "kept").when(F.col("is_original"), "moved").otherwise("added")
-        return self.rows.read().where(F.col("x").isNotNull()).select("point_id", "x", "y", origin.alias("origin"))
+        return self._current().where(F.col("x").isNotNull()).select("point_id", "x", "y", origin.alias("origin"))
+
+    def positions_changed(self, batch: int) -> DataFrame:
+        """The positions that a merged batch took away (``change`` is -1) and put in place (1).
+
+        Only the buckets of its points are scanned, and only the rows of those points are grouped.
+        """
+        edited = self.log.rows().where(F.col("batch") == batch)
+        stored = self.log.rows(batch + 1, buckets_of(edited))
+        versions = lookup_join(stored, edited.select("point_id"), ["point_id"], "left_semi").groupBy("point_id")
+        moves = versions.agg(_newest(F.col("batch") < batch).alias("old"), _newest().alias("new"))
+        return moves.selectExpr("stack(2, old.x, old.y, -1, new.x, new.y, 1) AS (x, y, change)").where("x IS NOT NULL")
+
+    def compact_into(self, folder: str, buckets: int = DEFAULT_BUCKETS) -> "PointStore":
+        store = PointStore(self.log.spark, folder, buckets)
+        store.quarantine.append(self.quarantine.latest(), FOLDED_BATCH)
+        store.log.append(self._current(), FOLDED_BATCH)
+        return store
 
 
 class CellSizeStore:
@@ -87,21 +103,32 @@ class CellSizeStore:
 
     def __init__(self, spark: SparkSession, folder: str, radius: float, buckets: int = DEFAULT_BUCKETS):
         self.radius, self.point_store = radius, PointStore(spark, folder, buckets)
-        bucket = hash_bucket(buckets, *PATCH_OF_CELL)
-        self.cells = BucketedTable(spark, f"{folder}/cell_sizes", CELL_SIZES_SCHEMA, bucket)
+        self.log = ChangeLog(spark, f"{folder}/cell_sizes", CELL_SIZES_SCHEMA, CELL)
 
     def start(self, points: DataFrame) -> None:
         """Store the points and their cell sizes as they are before any edit."""
         self.point_store.start(points)
-        self.cells.append(cell_sizes(points, self.radius), STARTING_BATCH)
+        self.log.append(cell_sizes(points, self.radius), STARTING_BATCH)
 
     def merge(self, edits: DataFrame, batch: int) -> None:
-        """Apply a batch of edits. If a stop falls between the two tables, repeating the batch completes it."""
+        """Apply a batch of edits. If a stop falls between the two tables, repeating the batch completes it.
+
+        What a batch changes depends on those before it, so a new one must have the highest number yet.
+        """
+        following = self.point_store.log.rows().where(F.col("batch") >= batch).agg(F.min("batch")).first()[0]
+        if following not in (None, batch) and not edits.where(is_valid_edit()).isEmpty():
+            raise ValueError(f"batch {batch} cannot be applied after batch {following}")
         self.point_store.merge(edits, batch)
         moved = assign_cells(self.point_store.positions_changed(batch), self.radius)
         increments = add_up(moved.select(*CELL, F.col("change").alias("cell_size")), by=CELL)
-        add_to_counts(self.cells, increments, CELL, "cell_size", batch)
+        self.log.append(increments.where("cell_size != 0"), batch)
 
     def sizes(self, before: int | None = None) -> DataFrame:
         """The non-empty cells, now or ``before`` a batch."""
-        return self.cells.read(before)
+        return self.log.totals(self.log.rows(before)).where("cell_size > 0")
+
+    def compact_into(self, folder: str, buckets: int = DEFAULT_BUCKETS) -> "CellSizeStore":
+        self.point_store.compact_into(folder, buckets)
+        store = CellSizeStore(self.log.spark, folder, self.radius, buckets)
+        store.log.append(self.sizes(), FOLDED_BATCH)
+        return store

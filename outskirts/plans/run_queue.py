@@ -8,8 +8,8 @@ from outskirts.operators.frames import split_in_order
 from outskirts.operators.grid import bounds_by_threshold, cell_sizes
 from outskirts.operators.skew import lookup_join
 from outskirts.plans.outlier_reports import load_point_files
-from outskirts.sources.batch_tables import AppendTable
 from outskirts.sources.scratch import materialize
+from outskirts.sources.tables import read_if_written
 
 DEFAULT_RADIUS = "1"
 DEFAULT_MIN_NEIGHBORS = "3"
@@ -59,14 +59,14 @@ def answer_requests(requests: DataFrame, lines: DataFrame) -> DataFrame:
 def work_through_queue(requests: DataFrame, lines: DataFrame, folder: str, commits: int = 2) -> DataFrame:
     """Answer the requests that the result table in ``folder`` lacks, and return that table.
 
-    They are stored in up to ``commits`` batches, each for a range of files and reading only the lines of those. Run
-    it again after a stop, or when more requests have come: it goes on after the last batch, and doubles no result.
+    They are appended in up to ``commits`` parts, each for a range of files and reading only the lines of those. Run
+    it again after a stop, or when more requests have come: whatever has a stored result is not answered again.
     """
-    results = AppendTable(requests.sparkSession, f"{folder}/results", RESULT_SCHEMA)
-    pending = materialize(requests.distinct().join(results.read(), "request_id", "left_anti"))
+    spark, path = requests.sparkSession, f"{folder}/results"
+    pending = materialize(requests.distinct().join(read_if_written(spark, path, RESULT_SCHEMA), "request_id", "anti"))
     for some in split_in_order(pending.withColumn("turn", F.coalesce("file_id", F.lit(0))), "turn", commits):
         n_requests, first, last = some.agg(F.count("*"), F.min("file_id"), F.max("file_id")).first()
         if n_requests:
             answers = answer_requests(some, lines.where(F.col("file_id").between(first, last)))
-            results.append(answers, next(results.newest_first(), -1) + 1)
-    return results.read()
+            answers.write.mode("append").parquet(path)
+    return read_if_written(spark, path, RESULT_SCHEMA)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.operators.points import usable_points
-from outskirts.sources.batch_tables import DEFAULT_BUCKETS
+from outskirts.sources.change_logs import DEFAULT_BUCKETS
 from outskirts.sources.filesystem import stored_bytes
 from outskirts.sources.tables import read_table, read_text_table
 

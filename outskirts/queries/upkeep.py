@@ -72,8 +72,8 @@ def outlier_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's stored count for the first week, and after the later documents have been merged in."""
-    store = WordCountStore(spark, scratch_folder(spark, "word-counts"), buckets_for(spark, data_dir, "corpus_lines"))
+    store = WordCountStore(spark, scratch_folder(spark, "word-counts"))
     documents, is_early = corpus(spark, data_dir), F.col("arrival_time") < zoneless(COUNTED_BEFORE)
     store.merge(documents.where(is_early), batch=0)
     store.merge(documents.where(~is_early), batch=1)
-    return add_up(store.counts.read(before=1).toDF("word", "n_before"), store.counts.read(), by=["word"])
+    return add_up(store.counts(before=1).toDF("word", "n_before"), store.counts(), by=["word"])

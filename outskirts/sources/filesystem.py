@@ -44,13 +44,6 @@ def first_file_with_data(spark: SparkSession, pattern: str) -> str | None:
     return None
 
 
-def read_small_file(spark: SparkSession, path: str) -> str:
-    """The text of a file that fits in memory."""
-    filesystem, location = resolve(spark, path)
-    with closing(filesystem.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
-
-
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a new file."""
     filesystem, location = resolve(spark, path)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outskirts.sources.filesystem import stored_bytes
+from outskirts.sources.filesystem import path_exists, stored_bytes
 
 SCHEMAS = {
     "pickups": "pickup_id bigint, device_id bigint, fleet string, x double, y double, "
@@ -40,6 +40,11 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return documents
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table that jobs append to. It is empty before the first has."""
+    return spark.read.schema(schema).parquet(*([path] if path_exists(spark, path) else []))
+
+
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write rows as a new Parquet table in the folder and read them back. Refuses to replace an existing one."""
     rows.write.parquet(f"{folder}/{name}")

@@ -9,7 +9,7 @@ from outskirts.functions.aggregates import total
 from outskirts.functions.clock import hour_start, is_on_time
 from outskirts.functions.text import split_tokens
 from outskirts.operators.words import occurrences
-from outskirts.sources.batch_tables import BucketedTable, KeyedTable
+from outskirts.sources.change_logs import ChangeLog
 from outskirts.streaming.feeds import PeriodReports, RunningTotals
 
 
@@ -19,7 +19,7 @@ class LiveWordCounts(RunningTotals):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "word string, n bigint, first_seen timestamp_ntz"
-        self.totals = KeyedTable(spark, f"{folder}/word_counts", schema, ["word"])
+        self.totals = ChangeLog(spark, f"{folder}/word_counts", schema, ["word"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         words = occurrences(feed, ["arrival_time"])
@@ -29,15 +29,13 @@ class LiveWordCounts(RunningTotals):
 class HourlyVocabulary(PeriodReports):
     """Documents, tokens and distinct words for each clock hour of ``event_time``, from the rows on time."""
 
-    partial_keys = ("hour_start", "word")
-
     def __init__(self, spark: SparkSession, folder: str, allowed_delay: timedelta):
         super().__init__(spark, folder)
         self.allowed_delay = allowed_delay
         counts = "hour_start timestamp_ntz, n_documents bigint, n_tokens bigint"
-        hour_number = "unix_date(date(hour_start)) * 24L + hour(hour_start)"
-        self.partials = BucketedTable(spark, f"{folder}/partials", f"{counts}, word string", hour_number)
-        self.reports = KeyedTable(
+        hour = "unix_date(date(hour_start)) * 24L + hour(hour_start)"
+        self.partials = ChangeLog(spark, f"{folder}/partials", f"{counts}, word string", ["hour_start", "word"], hour)
+        self.reports = ChangeLog(
             spark, f"{folder}/reports", f"{counts}, n_words bigint, avg_word_length double", ["hour_start"]
         )
 

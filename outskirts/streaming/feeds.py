@@ -3,10 +3,10 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from outskirts.operators.frames import add_up, split_in_order
-from outskirts.sources.batch_tables import BucketedTable, KeyedTable
+from outskirts.operators.frames import split_in_order
+from outskirts.sources.change_logs import ChangeLog, buckets_of
 from outskirts.sources.filesystem import stored_bytes
 from outskirts.sources.scratch import materialize, scratch_folder, scratch_scope
 
@@ -33,8 +33,8 @@ def replay(table: DataFrame, order: str = "arrival_time", deliveries: int = 3) -
 class FeedJob(ABC):
     """A streaming job whose checkpoint and tables lie in one folder.
 
-    After a stop, Spark repeats the unfinished batch under the same number, and the tables ignore batches they
-    already hold. A job made again on the same folder therefore resumes without losing or doubling rows.
+    After a stop, Spark repeats the unfinished batch under the same number, and the tables count a repeated
+    batch once. A job made again on the same folder therefore resumes without losing or doubling rows.
     """
 
     output_mode = "append"
@@ -54,34 +54,42 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """What the tables hold now."""
 
-    def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
-        """Start processing a feed in the background; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
+    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
+        """The job's streaming queries, each with its checkpoint."""
 
         def store_and_tidy(rows: DataFrame, batch: int) -> None:
             with scratch_scope(self.spark):
                 self.store(rows, batch)
 
         writer = self.prepare(feed).writeStream.outputMode(self.output_mode).foreachBatch(store_and_tidy)
-        if trigger:
-            writer = writer.trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        return [writer.option("checkpointLocation", f"{self.folder}/checkpoint")]
+
+    def start(self, feed: DataFrame, **trigger) -> list[StreamingQuery]:
+        """Start processing a feed in the background; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
+        return [(writer.trigger(**trigger) if trigger else writer).start() for writer in self.writers(feed)]
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Process all that the feed holds by now, stop, and return the result."""
-        self.start(feed, availableNow=True).awaitTermination()
+        queries = self.start(feed, availableNow=True)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
         return self.result()
 
 
 class RunningTotals(FeedJob):
-    """A job in which Spark's state store holds the totals, and each batch upserts those that changed.
+    """A job in which Spark's state store holds the totals, and each batch logs those that changed.
 
     The state grows with the keys, so it is kept in RocksDB unless the session names another store.
     """
 
     output_mode = "update"
-    totals: KeyedTable
+    totals: ChangeLog
 
-    def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
+    def start(self, feed: DataFrame, **trigger) -> list[StreamingQuery]:
         # A query copies the session's settings when it starts.
         conf = feed.sparkSession.conf
         unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
@@ -94,27 +102,22 @@ class RunningTotals(FeedJob):
                 conf.unset(key)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        if self.totals.has_batch(batch):
-            # The state store only moves on if a repeated batch is computed again.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.totals.upsert(rows, batch)
+        self.totals.append(rows, batch)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.latest()
 
 
 class PeriodReports(FeedJob):
     """A job with one report per period of event time.
 
-    The partial counts are stored with a bucket for each period. A batch adds its own to the periods it touches, and
-    reports on those again. Nothing is held in memory, so no watermark is needed: the newest period is always
+    The partial counts are stored with a bucket for each period. A batch appends its own, and reports again on the
+    periods it touches. Nothing is held in memory, so no watermark is needed: the newest period is always
     reported, and files that come out of order lose no rows.
     """
 
-    partial_keys: tuple[str, ...]
-    partials: BucketedTable
-    reports: KeyedTable
+    partials: ChangeLog
+    reports: ChangeLog
 
     @abstractmethod
     def count(self, rows: DataFrame) -> DataFrame:
@@ -125,12 +128,10 @@ class PeriodReports(FeedJob):
         """The reports of some periods from all their partial counts."""
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        if self.reports.has_batch(batch):
-            return
         arrived = materialize(self.count(rows))
-        touched = self.partials.buckets_of(arrived)
-        self.partials.write(add_up(self.partials.read(batch, touched), arrived, by=self.partial_keys), batch, touched)
-        self.reports.upsert(self.report(self.partials.read(buckets=touched)), batch)
+        self.partials.append(arrived, batch)
+        touched = self.partials.rows(buckets=buckets_of(arrived, self.partials.bucket))
+        self.reports.append(self.report(self.partials.totals(touched)), batch)
 
     def result(self) -> DataFrame:
-        return self.reports.read()
+        return self.reports.latest()

@@ -6,18 +6,19 @@ from datetime import timedelta
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from outskirts.functions.aggregates import total
 from outskirts.functions.clock import is_on_time
 from outskirts.functions.geometry import CELL, bucket, buckets_between
 from outskirts.operators.frames import count_rows, for_each, repeat_rows, stack
 from outskirts.operators.grid import CELL_SIZES_SCHEMA, assign_cells, cell_sizes, outlier_bounds, suspect_probes
-from outskirts.operators.points import extent, usable_points
+from outskirts.operators.points import extent, parse_lines, usable_points
 from outskirts.operators.skew import lookup_join
 from outskirts.operators.stencils import PATCH_OF_CELL
 from outskirts.operators.timed import TimeSpan, count_in_time, possible_outliers
 from outskirts.plans.cleaning import sort_lines
-from outskirts.sources.batch_tables import DEFAULT_BUCKETS, AppendTable, BucketedTable, KeyedTable, hash_bucket
+from outskirts.sources.change_logs import DEFAULT_BUCKETS, ChangeLog, buckets_of, hash_bucket
+from outskirts.sources.runs import latest_run, new_run
 from outskirts.sources.scratch import materialize
 from outskirts.streaming.feeds import FeedJob, PeriodReports, RunningTotals
 
@@ -25,39 +26,30 @@ from outskirts.streaming.feeds import FeedJob, PeriodReports, RunningTotals
 AREA_RADII = 8
 
 
-class PointIntake(FeedJob):
-    """Append good point lines to ``points`` and bad ones to ``quarantine``, and keep totals for each file."""
+class PointIntake(RunningTotals):
+    """Append good point lines to ``points`` and bad ones to ``quarantine``, and keep totals for each file.
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    The two tables are written by Spark's file sink, so ``spark.read.parquet`` sees each line exactly once.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        line = "file_id bigint, line_no bigint"
-        self.points = AppendTable(spark, f"{folder}/points", f"{line}, x double, y double")
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{line}, raw_line string, fault string")
-        self.files = BucketedTable(
-            spark,
-            f"{folder}/files",
-            "file_id bigint, n_points bigint, n_bad_lines bigint, "
-            "min_x double, max_x double, min_y double, max_y double",
-            hash_bucket(buckets, "file_id"),
-        )
+        counts = "file_id bigint, n_points bigint, n_bad_lines bigint"
+        bounds = "min_x double, max_x double, min_y double, max_y double"
+        self.totals = ChangeLog(spark, f"{folder}/files", f"{counts}, {bounds}", ["file_id"])
 
-    def store(self, rows: DataFrame, batch: int) -> None:
-        for table, sorted_rows in zip((self.points, self.quarantine), sort_lines(rows)):
-            table.append(sorted_rows, batch)
-        arrived = stack(
-            self.points.read_batches([batch]).groupBy("file_id").agg(F.count("*").alias("n_points"), *extent()),
-            count_rows(self.quarantine.read_batches([batch]), "n_bad_lines", ["file_id"]),
-        )
-        touched = self.files.buckets_of(arrived)
-        totals = stack(arrived, self.files.read(batch, touched)).groupBy("file_id").agg(
-            *(total(name).alias(name) for name in ("n_points", "n_bad_lines")),
-            *(F.min(name).alias(name) for name in ("min_x", "min_y")),
-            *(F.max(name).alias(name) for name in ("max_x", "max_y")),
-        )
-        self.files.write(totals, batch, touched)
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        is_good = F.col("fault").isNull()
+        lines = parse_lines(feed).withColumns({axis: F.when(is_good, F.col(axis)) for axis in "xy"})
+        counts = F.count_if(is_good).alias("n_points"), F.count_if(~is_good).alias("n_bad_lines")
+        return lines.groupBy("file_id").agg(*counts, *extent())
 
-    def result(self) -> DataFrame:
-        return self.files.read()
+    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
+        paths = f"{self.folder}/points", f"{self.folder}/quarantine"
+        return super().writers(feed) + [
+            lines.writeStream.format("parquet").options(path=path, checkpointLocation=f"{path}_checkpoint")
+            for path, lines in zip(paths, sort_lines(feed))
+        ]
 
 
 def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +63,7 @@ class LiveCellSizes(RunningTotals):
     def __init__(self, spark: SparkSession, folder: str, key: str, radius: float):
         super().__init__(spark, folder)
         self.key, self.radius = key, radius
-        self.totals = KeyedTable(spark, f"{folder}/cell_sizes", CELL_SIZES_SCHEMA, CELL)
+        self.totals = ChangeLog(spark, f"{folder}/cell_sizes", CELL_SIZES_SCHEMA, CELL)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         placed = assign_cells(usable_points(feed), self.radius).select(self.key, *CELL)
@@ -83,15 +75,13 @@ class LiveCellSizes(RunningTotals):
 class DailyOutlierBounds(PeriodReports):
     """The grid's outlier bounds for each day of ``event_time`` as a point set of its own, from the rows on time."""
 
-    partial_keys = ("event_day", *CELL)
-
     def __init__(self, spark: SparkSession, folder: str, radius: float, min_neighbors: int, allowed_delay: timedelta):
         super().__init__(spark, folder)
         self.radius, self.min_neighbors, self.allowed_delay = radius, min_neighbors, allowed_delay
         cells = f"{CELL_SIZES_SCHEMA}, event_day date"
-        self.partials = BucketedTable(spark, f"{folder}/partials", cells, "unix_date(event_day)")
+        self.partials = ChangeLog(spark, f"{folder}/partials", cells, ["event_day", *CELL], "unix_date(event_day)")
         schema = "event_day date, n_points bigint, sure_outliers bigint, uncertain_points bigint"
-        self.reports = KeyedTable(spark, f"{folder}/reports", schema, ["event_day"])
+        self.reports = ChangeLog(spark, f"{folder}/reports", schema, ["event_day"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         on_time = usable_points(feed).where(is_on_time(self.allowed_delay))
@@ -117,44 +107,41 @@ class SlidingOutliers(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, key: str, radius: float, min_neighbors: int, span: timedelta):
         super().__init__(spark, folder)
         self.key, self.radius, self.min_neighbors, self.span = key, radius, min_neighbors, TimeSpan(span)
-        point = f"{key} bigint, x double, y double, event_time timestamp_ntz"
-        self.history = BucketedTable(spark, f"{folder}/history", point, self._DAY)
-        self.flags = BucketedTable(spark, f"{folder}/flags", f"{point}, neighbors bigint, copies bigint", self._DAY)
+        point = [key, "x", "y", "event_time"]
+        schema = f"{key} bigint, x double, y double, event_time timestamp_ntz, copies bigint"
+        self.history = ChangeLog(spark, f"{folder}/history", schema, point, self._DAY)
+        self.flags = ChangeLog(spark, f"{folder}/flags", f"{schema}, neighbors bigint", point, self._DAY)
+        self._is_outlier = f"neighbors < {min_neighbors}"
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return usable_points(feed).where(F.col("event_time").isNotNull()).select(self.key, "x", "y", "event_time")
 
-    def near(self, table: BucketedTable, points: DataFrame, day_steps: range) -> DataFrame:
-        """The stored rows in the areas that the points' circles touch, on the days at these steps from theirs."""
+    def near(self, logged: DataFrame, points: DataFrame, day_steps: range) -> DataFrame:
+        """The logged rows in the areas that the points' circles touch, on the days at these steps from theirs."""
         side, place = AREA_RADII * self.radius, ["day", "area_x", "area_y"]
         wanted = for_each(points, step=day_steps).withColumn("day", F.expr(self._DAY) + F.col("step"))
         for axis in "xy":
             ends = F.col(axis) - self.radius, F.col(axis) + self.radius
             wanted = wanted.withColumn(f"area_{axis}", buckets_between(*ends, side))
         wanted = materialize(wanted.select(place).distinct())
-        stored = table.read(buckets={row.day for row in wanted.select("day").distinct().collect()})
+        stored = logged.where(F.col("bucket").isin(buckets_of(wanted, "day")))
         own = dict(zip(place, [F.expr(self._DAY), bucket(F.col("x"), side), bucket(F.col("y"), side)]))
         return lookup_join(stored.withColumns(own), wanted, place, "left_semi").select(stored.columns)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        if self.flags.has_batch(batch):
-            return
         arrived, reach = materialize(rows), -(-self.span.before // timedelta(days=1))
-        self.history.append(arrived, batch)
-        flagged = self.near(self.flags, arrived, range(reach + 1))
-        probes = materialize(
-            stack(flagged, possible_outliers(arrived, self.radius, self.min_neighbors, self.span))
-            .groupBy(rows.columns)
-            .agg(F.max("neighbors").alias("flagged_with"))
-        )
-        known = self.near(self.history, probes, range(-reach, 1))
-        counted = count_in_time(probes, known, self.key, self.radius, self.span)
-        is_outlier = f"neighbors < {self.min_neighbors}"
-        changes = counted.where(f"coalesce(neighbors != flagged_with, {is_outlier})").drop("flagged_with")
-        self.flags.upsert(materialize(changes), [self.key, "event_time"], batch, live=is_outlier)
+        self.history.append(count_rows(arrived, "copies", rows.columns), batch)
+        judged = self.flags.latest(self.near(self.flags.rows(before=batch), arrived, range(reach + 1)))
+        suspects = possible_outliers(arrived, self.radius, self.min_neighbors, self.span)
+        both = stack(judged.where(self._is_outlier), suspects)
+        probes = materialize(both.groupBy(rows.columns).agg(F.max("neighbors").alias("flagged_with")))
+        known = self.history.totals(self.near(self.history.rows(), probes, range(-reach, 1)))
+        counted = count_in_time(probes, materialize(known), self.key, self.radius, self.span)
+        changes = counted.where(f"coalesce(neighbors != flagged_with, {self._is_outlier})")
+        self.flags.append(changes.drop("flagged_with"), batch)
 
     def result(self) -> DataFrame:
-        return repeat_rows(self.flags.read(), "copies").select(self.key, "neighbors")
+        return repeat_rows(self.flags.latest().where(self._is_outlier), "copies").select(self.key, "neighbors")
 
 
 class ProbeAlerts(FeedJob):
@@ -168,28 +155,36 @@ class ProbeAlerts(FeedJob):
     ):
         super().__init__(spark, folder)
         self.radius, self.min_neighbors = radius, min_neighbors
-        self.grid = BucketedTable(spark, f"{folder}/grid", CELL_SIZES_SCHEMA, hash_bucket(buckets, *PATCH_OF_CELL))
+        self._grids, self._bucket = f"{folder}/grid_in_{buckets}_buckets", hash_bucket(buckets, *PATCH_OF_CELL)
         schema = "probe_id bigint, cell_i bigint, cell_j bigint, n3 bigint, n7 bigint, alert string"
-        self.alerts = AppendTable(spark, f"{folder}/alerts", schema)
+        self.alerts = ChangeLog(spark, f"{folder}/alerts", schema, ["probe_id"])
 
     def learn(self, known: DataFrame) -> None:
         """Store the cell sizes of the known points, unless an earlier run has."""
-        self.grid.append(cell_sizes(known, self.radius), batch=0)
+        if not latest_run(self.spark, self._grids, "cells"):
+            cells = cell_sizes(known, self.radius).withColumn("bucket", F.expr(self._bucket))
+            writer = cells.hint("rebalance", "bucket").write.partitionBy("bucket")
+            writer.parquet(f"{new_run(self.spark, self._grids)}/cells")
+
+    def grid(self) -> DataFrame:
+        """The stored cell sizes, with their ``bucket``."""
+        if not (run := latest_run(self.spark, self._grids, "cells")):
+            raise RuntimeError("no stored grid: call learn() with the known points first")
+        return self.spark.read.schema(f"{CELL_SIZES_SCHEMA}, bucket bigint").parquet(f"{run}/cells")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        if not self.grid.has_batch(0):
-            raise RuntimeError("no stored grid: call learn() with the known points first")
+        self.grid()
         return usable_points(feed).select("probe_id", "x", "y")
 
     def grid_near(self, probes: DataFrame) -> DataFrame:
         """The buckets of the grid that hold a corner of the 7x7 cells around some probe."""
         corners = for_each(assign_cells(probes, self.radius), step_i=(-3, 3), step_j=(-3, 3))
         cells = corners.selectExpr("cell_i + step_i AS cell_i", "cell_j + step_j AS cell_j")
-        return self.grid.read(buckets=self.grid.buckets_of(cells))
+        return self.grid().where(F.col("bucket").isin(buckets_of(cells, self._bucket))).drop("bucket")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         suspects = suspect_probes(rows, self.grid_near(rows), self.radius, self.min_neighbors)
         self.alerts.append(suspects.drop("x", "y").withColumnRenamed("cell_class", "alert"), batch)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.latest()

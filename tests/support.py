@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -88,3 +89,17 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def unreadable(files):
+    """Make reading some files fail for a while, to show that they are not read."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path in contents:
+        path.write_text("corrupted on purpose for the test")
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
