@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from outskirts.llm.groups import Forest, Tiling, add_leaders, spread_work
 from outskirts.llm.tasks import over_texts, unused_name
-from outskirts.operators.skew import salted_join
+from outskirts.operators.skew import lookup_join, salted_join
 from outskirts.sources.scratch import materialize
 from outskirts.validation import require_integer
 
@@ -133,14 +133,19 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: i
     """One row of each group of ``simhash_groups``, with all its columns: the one with the smallest ``doc_id``.
 
     A null id counts as the largest. Rows with the same id are told apart by a hash of their text, and of rows that
-    are equal in both, one stays.
+    are equal in both, one stays. Only those are shuffled, unless the rows that go are too many to broadcast.
     """
     identity = {
         unused_name(documents, "row_id"): F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)),
         unused_name(documents, "row_hash"): F.xxhash64(F.col("doc_id").isNull(), "text"),
     }
     rank = F.struct(*(value.alias(name) for name, value in identity.items()))
-    rows = documents.select(rank.alias("rank"), fingerprint(shingle_words).alias("node"))
-    leaders = _group_fingerprints(rows, "rank", radius).where(F.col("first") == F.col("leader")).select("leader.*")
-    kept = documents.withColumns(identity).join(leaders, list(identity), "left_semi")
-    return kept.dropDuplicates(list(identity)).drop(*identity)
+    rows = materialize(documents.select(rank.alias("rank"), fingerprint(shingle_words).alias("node")))
+    leaders = _group_fingerprints(rows, "rank", radius).where("first = leader").selectExpr("first AS rank", "leader")
+    judged = rows.groupBy("rank").count().join(leaders, "rank", "left")
+    contested = materialize(judged.where("leader IS NULL OR count > 1").selectExpr("rank.*", "leader IS NULL AS goes"))
+    marked, keys, repeated = documents.withColumns(identity), list(identity), contested.where("NOT goes")
+    kept = lookup_join(marked, contested.select(keys), keys, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(lookup_join(marked, repeated.select(keys), keys, "left_semi").dropDuplicates(keys))
+    return kept.drop(*keys)

@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from outskirts.llm import crowds, embedding_dedup, groups, pivot_index, queries, simhash
+from outskirts.operators import skew
 from outskirts.sources.scratch import materialize
 from tests import brute_force
 from tests.llm.corpus import ODD_ROWS, documents_of, prose, stored_rows
@@ -100,6 +101,16 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(simhash.drop_near_duplicates(documents_of(spark, ODD_ROWS))) == rows_of(documents_of(spark, kept))
 
 
+@pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["few copies", "too many to broadcast"])
+def test_dropping_copies_shuffles_texts_only_if_the_copies_are_many(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = simhash.drop_near_duplicates(documents_of(own, [(i, prose(i % 7, 60)) for i in range(30)]))
+    assert ("hashpartitioning" in physical_plan(kept)) == (broadcast_rows == 0)
+    assert sorted(by_key(kept)) == list(range(7))
+
+
 def test_the_simhash_query(spark, larger_dir):
     rows = sorted(stored_rows(larger_dir, "documents", "doc_id", "text"))
     expected = {row[0]: (f"{bits:016x}", rows[first][0]) for row, bits, first in zip(rows, *plain_groups(rows))}
