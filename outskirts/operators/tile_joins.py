@@ -36,6 +36,7 @@ from outskirts.operators.skew import salted_join
 from outskirts.operators.tiles import Boxes, TiledPoints
 
 PACK_PROBES = 1024
+CONES = 4
 _FAR_SIGHTED = 16
 _PACK_SCHEMA = "tile bigint, ids array<bigint>, tags array<bigint>, coords array<double>, values array<double>"
 _HIT_SCHEMA = "id bigint, tag bigint, other_id bigint, value double"
@@ -73,7 +74,7 @@ class Search(Protocol):
     def horizon(self, pack: Pack, far: np.ndarray, sizes: np.ndarray) -> float:
         """The distance beyond which no box matters to any probe of the pack."""
 
-    def judge(self, pack: Pack, near: np.ndarray, far: np.ndarray, sizes: np.ndarray) -> Verdict:
+    def judge(self, pack: Pack, near: np.ndarray, far: np.ndarray, boxes: Boxes) -> Verdict:
         """Weigh each probe's least and greatest distances to some boxes."""
 
     def scan(self, pack: Pack, ids: np.ndarray, coords: np.ndarray) -> pa.RecordBatch:
@@ -93,10 +94,10 @@ class _Counting(NamedTuple):
     def horizon(self, pack, far, sizes):
         return pack.values.max()
 
-    def judge(self, pack, near, far, sizes):
+    def judge(self, pack, near, far, boxes):
         limits = pack.values[:, None]
         inside = far < limits
-        found = inside @ sizes.astype(float)
+        found = inside @ boxes.sizes.astype(float)
         visits = (near < limits) & ~inside & (found < self.enough)[:, None]
         return Verdict(pack.reporting(found).take((found > 0) | ~visits.any(axis=1)), pack, visits)
 
@@ -117,8 +118,8 @@ class _Nearest(NamedTuple):
     def horizon(self, pack, far, sizes):
         return self._tighten(pack.values.max(), far, sizes)
 
-    def judge(self, pack, near, far, sizes):
-        bounds = self._tighten(pack.values, far, sizes)
+    def judge(self, pack, near, far, boxes):
+        bounds = self._tighten(pack.values, far, boxes.sizes)
         visits = self.within(near * self.stretch**2, bounds[:, None])
         return Verdict(pack.reporting(bounds), pack._replace(values=bounds), visits)
 
@@ -131,18 +132,56 @@ class _Nearest(NamedTuple):
         return _hits(pack.take(probe).reporting(distances[probe, point]), ids[point])
 
 
-class _Greedy:
-    """A probe follows only the closest box, and hits the nearest point there."""
+def _turned(cones: np.ndarray, dx: np.ndarray, dy: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets as ``along`` and ``across``, mirrored so that each row's cone is where 0 <= across <= along."""
+    dx, is_steep = np.where(cones[:, None] >= 2, -dx, dx), cones[:, None] % 2 == 1
+    return np.where(is_steep, dy, dx), np.where(is_steep, dx, dy)
+
+
+def _cone_distances(cones: np.ndarray, probes: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """``squared_distances`` in the plane, but infinite outside each probe's cone and at its own position."""
+    dx, dy = points[:, None, :] - probes[:, :, None]
+    along, across = _turned(cones, dx, dy)
+    return np.where((across >= 0) & (across <= along) & (along > 0), dx * dx + dy * dy, np.inf)
+
+
+class _InCone(NamedTuple):
+    """A probe's tag is its cone, and it carries a bound on the distance of its ``k`` nearest points in there."""
+
+    k: int
+
+    def horizon(self, pack, far, sizes):
+        return pack.values.max()
+
+    def judge(self, pack, near, far, boxes):
+        corners = [_turned(pack.tags, *(end[:, None, :] - pack.coords[:, :, None])) for end in (boxes.low, boxes.high)]
+        (least_along, least_across), (most_along, most_across) = np.minimum(*corners), np.maximum(*corners)
+        holds_enough = (least_across >= 0) & (most_across <= least_along) & (least_along > 0) & (boxes.sizes >= self.k)
+        bounds = np.minimum(pack.values, far.min(axis=1, where=holds_enough, initial=np.inf))
+        touches = (most_across >= 0) & (least_across <= most_along) & (most_along > 0)
+        return Verdict(pack.take(slice(0)), pack._replace(values=bounds), touches & (near <= bounds[:, None]))
+
+    def scan(self, pack, ids, coords):
+        distances = _cone_distances(pack.tags, pack.coords, coords)
+        limits = np.minimum(pack.values, kth_smallest(distances.copy(), self.k))
+        probe, point = np.nonzero((distances <= limits[:, None]) & (distances < np.inf))
+        return _hits(pack.take(probe).reporting(distances[probe, point]), ids[point])
+
+
+class _Greedy(NamedTuple):
+    """A probe follows only the closest box, and reports the distance of its ``k`` nearest points there."""
+
+    k: int
 
     def horizon(self, pack, far, sizes):
         return far.min()
 
-    def judge(self, pack, near, far, sizes):
+    def judge(self, pack, near, far, boxes):
         closest = np.where(near == near.min(axis=1, keepdims=True), far, np.inf).argmin(axis=1)
-        return Verdict(pack.take(slice(0)), pack, closest[:, None] == np.arange(len(sizes)))
+        return Verdict(pack.take(slice(0)), pack, closest[:, None] == np.arange(len(boxes.sizes)))
 
     def scan(self, pack, ids, coords):
-        return _hits(pack.reporting(squared_distances(pack.coords, coords).min(axis=1)))
+        return _hits(pack.reporting(kth_smallest(squared_distances(pack.coords, coords), self.k)))
 
 
 def _array_rows(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple[np.ndarray, ...]]:
@@ -182,7 +221,7 @@ def _route(search: Search, pack: Pack, boxes: Boxes) -> Iterator[tuple[int, Pack
     (near,), (far,) = box_distances(*extent, boxes.low, boxes.high)
     boxes = boxes.take(near <= search.horizon(pack, far, boxes.sizes))
     near, far = box_distances(pack.coords, pack.coords, boxes.low, boxes.high)
-    reported, onward, visits = search.judge(pack, near, far, boxes.sizes)
+    reported, onward, visits = search.judge(pack, near, far, boxes)
     if len(reported.ids):
         yield _to_no_tile(reported)
     for box in np.flatnonzero(visits.any(axis=0)):
@@ -256,9 +295,9 @@ def bound_in_own_tile(index: TiledPoints, k: int, at_least: float = 0.0) -> Data
     )
 
 
-def bound_by_descent(index: TiledPoints, probes: DataFrame) -> DataFrame:
-    """For each ``id`` of probes outside the tiles, a ``bound`` that holds one point. There must be points."""
-    return _run(_Greedy(), index, probes, F.lit(math.inf)).select("id", F.col("value").alias("bound"))
+def bound_by_descent(index: TiledPoints, probes: DataFrame, k: int = 1) -> DataFrame:
+    """For each ``id`` of probes outside the tiles, a ``bound`` that holds ``k`` points. There must be points."""
+    return _run(_Greedy(k), index, probes, F.lit(math.inf)).select("id", F.col("value").alias("bound"))
 
 
 def count_within(
@@ -275,14 +314,40 @@ def count_within(
 
 
 def nearest_candidates(
-    index: TiledPoints, probes: DataFrame, k: int, with_ties: bool, stretch: float = 1.0
+    index: TiledPoints,
+    probes: DataFrame,
+    k: int,
+    with_ties: bool,
+    stretch: float = 1.0,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of ``id``, ``tag``, ``other_id`` and ``squared_distance`` that cover each probe's ``k`` nearest points.
 
     A probe starts with a ``bound``, which may be infinite, and tightens it with every box of ``k`` points
     that it sees. Each bound it held is a row with a null ``other_id``. Points exactly at the bound are only
     listed ``with_ties``; without, a crowd at one position is never opened. A ``stretch`` above 1 also skips
-    boxes that could not shorten the distance by more than that factor.
+    boxes that could not shorten the distance by more than that factor. For ``sample``, see ``count_within``.
     """
     search = _Nearest(k, np.less_equal if with_ties else np.less, stretch)
-    return _run(search, index, probes, F.col("bound")).withColumnRenamed("value", "squared_distance")
+    return _run(search, index, probes, F.col("bound"), sample).withColumnRenamed("value", "squared_distance")
+
+
+def nearest_in_cones(index: TiledPoints, k: int) -> DataFrame:
+    """Rows like those of ``nearest_candidates`` that cover each tiled point's ``k`` nearest in each cone, with ties.
+
+    The points lie in the plane. The cones, which the ``tag`` numbers, are the four of 45 degrees above a point, so of
+    any two points at different positions one has the other in a cone.
+    """
+
+    def bound_in_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, flat in _array_rows(batches, "member_ids", "member_coords"):
+            coords = flat.reshape(2, -1)
+            for tags in np.arange(CONES).repeat(len(ids)).reshape(CONES, -1):
+                bounds = kth_smallest(_cone_distances(tags, coords, coords), k)
+                yield pa.record_batch({"id": ids, "tag": tags, "coords": from_matrix(coords), "bound": bounds})
+
+    probes = index.tiles.select("member_ids", "member_coords").mapInArrow(
+        lambda batches: rebatch(bound_in_tile(batches), _ROWS_PER_BATCH),
+        "id bigint, tag bigint, coords array<double>, bound double",
+    )
+    return _run(_InCone(k), index, probes, F.col("bound")).withColumnRenamed("value", "squared_distance")

@@ -7,7 +7,8 @@ Each writes its tables as a new run in the ``folder`` it is given, which replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.geometry import has_position
+from outskirts.functions.geometry import has_position, in_range
+from outskirts.operators.gaps import fill_gaps
 from outskirts.operators.neighbors import outliers
 from outskirts.operators.points import parse_lines, usable_points
 from outskirts.operators.tracks import repair_spikes
@@ -20,6 +21,7 @@ from outskirts.sources.text_files import read_points, write_points
 INGEST_TABLES = ("points", "quarantine")
 EXPORT_TABLES = ("point_files",)
 REMOVAL_TABLES = ("kept", "outliers", "quarantine")
+FILLING_TABLES = ("vectors", "quarantine")
 REPAIR_TABLES = ("tracks", "quarantine")
 
 
@@ -76,3 +78,21 @@ def admit_vectors(rows: DataFrame, key: str, column: str, dims: int, folder: str
     checked = rows.withColumn("fault", vector_fault(F.col(column), dims))
     publish(checked.where(F.col("fault").isNotNull()), new_run(rows.sparkSession, folder), "quarantine")
     return usable_vectors(rows, key, column, dims)
+
+
+def fill_vector_gaps(rows: DataFrame, key: str, column: str, dims: int, n_donors: int, folder: str) -> DataFrame:
+    """Write the complete ``vectors`` and those that ``fill_gaps`` can rescue, and return them.
+
+    Rows of another length or without a usable element go to ``quarantine`` unchanged, as do all with a gap if there
+    are fewer than ``n_donors`` complete ones. Keys must be unique.
+    """
+    complete = usable_vectors(rows, key, column, dims)
+    has_donors = complete.limit(n_donors).count() == n_donors
+    n_usable = F.when(F.size(column) == dims, F.size(F.filter(column, lambda value: in_range(value)))).otherwise(0)
+    run = new_run(rows.sparkSession, folder)
+    publish(rows.where(n_usable < (1 if has_donors else dims)), run, "quarantine")
+    vectors = complete.selectExpr("*", "0L AS n_filled", "CAST(array() AS ARRAY<BIGINT>) AS donor_ids")
+    if has_donors:
+        partial = rows.where(n_usable.between(1, dims - 1)).select(key, F.col(column).cast("array<double>"))
+        vectors = vectors.union(fill_gaps(partial.toDF("id", "coords"), complete, dims, n_donors))
+    return publish(vectors.toDF(key, column, "n_filled", "donor_ids"), run, "vectors")

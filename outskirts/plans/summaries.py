@@ -1,11 +1,15 @@
-"""Jobs that store a few points to stand for a large table. Each writes a new subfolder of its ``folder``."""
+"""Jobs that store the shape of a large table, or a few points to stand for it. Each writes a new subfolder of its ``folder``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.operators.centers import assign_centers, choose_centers
 from outskirts.operators.frames import stack
+from outskirts.operators.grid import assign_cells, cell_sizes
+from outskirts.operators.hierarchy import density_tree
 from outskirts.operators.neighbors import outliers
+from outskirts.operators.quadtree import TILE, Quadtree
+from outskirts.operators.skew import number_rows
 from outskirts.operators.thinning import thin_points
 from outskirts.sources.scratch import materialize
 from outskirts.sources.tables import publish
@@ -30,3 +34,20 @@ def store_thinned(points: DataFrame, key: str, radius: float, folder: str) -> Da
     thinned = materialize(thin_points(points, key, radius))
     publish(thinned.where("weight > 0").drop("kept_id"), folder, "kept")
     return thinned.drop("x", "y")
+
+
+def store_by_tile(points: DataFrame, radius: float, capacity: int, top_level: int, folder: str) -> DataFrame:
+    """Write all ``points`` with their tile of a ``Quadtree``; returns the tiles with their loads and margins.
+
+    The table is sorted by tile, so reading one touches few files. A crowd in one cell is written by many tasks.
+    """
+    tree = Quadtree(cell_sizes(points, radius), capacity, top_level)
+    placed = number_rows(tree.assign(assign_cells(points, radius)).select(*points.columns, *TILE), "_row")
+    publish(placed.repartitionByRange(*TILE, "_row").sortWithinPartitions(*TILE).drop("_row"), folder, "points")
+    return tree.with_margins().withColumn("tile_level", F.col("tile_level").cast("long"))
+
+
+def store_hierarchy(points: DataFrame, key: str, min_neighbors: int, folder: str) -> DataFrame:
+    """Write the ``links`` of the ``density_tree``, each with the ``radius`` above which it holds, and return them."""
+    links = density_tree(points, key, min_neighbors).select("id", "other_id", F.sqrt("cost"))
+    return publish(links.toDF(key, "other_id", "radius"), folder, "links")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outskirts.operators import clusters
 from outskirts.operators.grid import cell_sizes
 from outskirts.operators.peeling import peel_outliers
-from outskirts.plans.summaries import cover_inliers, store_thinned
+from outskirts.plans.summaries import cover_inliers, store_by_tile, store_hierarchy, store_thinned
 from outskirts.queries.inputs import (
     PICKUP_MIN_NEIGHBORS,
     PICKUP_RADIUS,
@@ -17,6 +17,9 @@ from outskirts.queries.inputs import (
 from outskirts.sources.scratch import scratch_folder
 
 CENTERS = 50
+TILE_CAPACITY = 1000
+# At the radius of the pickups, four squares of this level cover all usable positions.
+TOP_LEVEL = 38
 
 
 def dense_cell_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +47,15 @@ def point_thinning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickups thinned to a radius apart: the kept one that stands for each, and how many it stands for."""
     points = pickup_points(spark, data_dir, "pickup_id")
     return store_thinned(points, "pickup_id", PICKUP_RADIUS, scratch_folder(spark, "thinning"))
+
+
+def balanced_point_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The square tiles of at most a thousand pickups that they are stored by, and the outside points each one needs."""
+    points, folder = pickup_points(spark, data_dir, "pickup_id"), scratch_folder(spark, "tiles")
+    return store_by_tile(points, PICKUP_RADIUS, TILE_CAPACITY, TOP_LEVEL, folder)
+
+
+def density_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored tree over all plane points whose links below any radius connect the clusters at that radius."""
+    points, folder = plane_points(spark, data_dir), scratch_folder(spark, "hierarchy")
+    return store_hierarchy(points, "point_id", PLANE_MIN_NEIGHBORS, folder)

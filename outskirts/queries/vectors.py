@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from outskirts.models import isolation, kmeans, mahalanobis
 from outskirts.operators import nearest, vectors
-from outskirts.plans.cleaning import admit_vectors
+from outskirts.plans.cleaning import admit_vectors, fill_vector_gaps
 from outskirts.sources.scratch import scratch_folder
 from outskirts.sources.tables import read_table
 
@@ -35,6 +35,12 @@ def vector_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_vector_id(vectors.vector_outliers(admitted, FEATURE_DIMS, FEATURE_RADIUS, MIN_NEIGHBORS))
 
 
+def vector_gap_filling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored feature vectors, with unusable elements filled from the three nearest complete vectors."""
+    rows, folder = read_table(spark, data_dir, "feature_vectors"), scratch_folder(spark, "filled")
+    return fill_vector_gaps(rows, "vector_id", "coords", FEATURE_DIMS, MIN_NEIGHBORS, folder)
+
+
 def vector_outlier_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each outlying feature vector, whether leaving out one dimension would make it normal, and which."""
     features = _features(spark, data_dir)

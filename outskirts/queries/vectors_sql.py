@@ -36,3 +36,23 @@ EMBEDDING_OUTLIERS = f"""
 WITH vectors AS MATERIALIZED {_EMBEDDINGS}
 SELECT a.vec_id, least(count(*) - 1, 4) AS neighbors, count(*) <= 3 AS is_outlier
 FROM vectors a JOIN vectors b ON {_squared_distance(64)} < 1.2::DOUBLE * 1.2::DOUBLE GROUP BY a.vec_id"""
+
+_DISTANCE_WHERE_KNOWN = " + ".join(
+    f"coalesce((a.coords[{i}] - b.coords[{i}]) * (a.coords[{i}] - b.coords[{i}]), 0)" for i in range(1, 9)
+)
+_FILLED = ", ".join(f"coalesce(coords[{axis}], median(given[{axis}]))" for axis in range(1, 9))
+
+FILLED_VECTORS = f"""
+WITH known AS MATERIALIZED (
+    SELECT vector_id, list_transform(coords, lambda v: CASE WHEN abs(v) < 1e9 THEN v END) AS coords
+    FROM feature_vectors WHERE len(coords) = 8
+), complete AS MATERIALIZED (
+    FROM known WHERE list_count(coords) = 8
+), donors AS (
+    SELECT a.*, b.vector_id AS donor_id, b.coords AS given,
+        row_number() OVER (PARTITION BY a.vector_id ORDER BY {_DISTANCE_WHERE_KNOWN}, b.vector_id) AS place
+    FROM known a, complete b WHERE list_count(a.coords) BETWEEN 1 AND 7 QUALIFY place <= 3
+)
+SELECT *, 0::BIGINT AS n_filled, []::BIGINT[] AS donor_ids FROM complete
+UNION ALL SELECT vector_id, [{_FILLED}], 8 - list_count(coords), list(donor_id ORDER BY place)
+FROM donors GROUP BY vector_id, coords HAVING count(*) = 3"""

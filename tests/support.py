@@ -77,7 +77,8 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
     actual = result.toArrow()
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
-    order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda field: field.type == pa.float64())]
+    plain = [field for field in actual.schema if not pa.types.is_list(field.type)]
+    order = [(field.name, "ascending") for field in sorted(plain, key=lambda field: field.type == pa.float64())]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         if actual[name].type == pa.float64():

@@ -15,6 +15,8 @@ from outskirts.queries import (
     live_sql,
     nearest,
     nearest_sql,
+    structure,
+    structure_sql,
     upkeep,
     upkeep_sql,
     vectors,
@@ -64,6 +66,8 @@ STATED_BY = {
     nearest.radius_for_outlier_share: nearest_sql.RADIUS_FOR_OUTLIER_SHARE,
     nearest.nearest_inlier: nearest_sql.NEAREST_INLIER,
     nearest.local_outlier_factor: nearest_sql.LOCAL_OUTLIER_FACTOR,
+    structure.balanced_point_tiles: structure_sql.BALANCED_POINT_TILES,
+    vectors.vector_gap_filling: vectors_sql.FILLED_VECTORS,
     vectors.vector_outliers: vectors_sql.VECTOR_OUTLIERS,
     vectors.vector_outlier_explanations: vectors_sql.VECTOR_OUTLIER_EXPLANATIONS,
     vectors.embedding_outliers: vectors_sql.EMBEDDING_OUTLIERS,
