@@ -44,8 +44,9 @@ def fails_repeats(value: Column) -> Filter:
 
     def failing(noted: DataFrame) -> DataFrame:
         known = noted.dropna(subset=["doc_id", "evidence"])
-        ends = known.groupBy("evidence").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        return salted_join(known, ends.where("first < last"), ["evidence"], salt="row").where("doc_id > first")
+        # With the id in the key, the copies of one text are spread over all tasks.
+        originals = known.groupBy("evidence").agg(F.min("doc_id").alias("doc_id"))
+        return salted_join(known, originals, ["evidence", "doc_id"], "left_anti", salt="row")
 
     return Filter(F.unhex(F.sha2(value, 256)), failing)
 
