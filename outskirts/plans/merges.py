@@ -56,20 +56,24 @@ class PointStore:
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         schema = "point_id bigint, x double, y double, edited_at timestamp_ntz, edit_id bigint, is_original boolean"
-        self.log = ChangeLog(spark, f"{folder}/points", schema, ["point_id"], hash_bucket(buckets, "point_id"))
+        self.buckets, bucket = buckets, hash_bucket(buckets, "point_id")
+        self.log = ChangeLog(spark, f"{folder}/points", f"{schema}, buckets int", ["point_id"], bucket)
         self.quarantine = ChangeLog(spark, f"{folder}/quarantine", SCHEMAS["survey_edits"], ["edit_id"])
-        if any(row[0] for row in self.log.rows().selectExpr(f"bucket != {self.log.bucket}").take(100)):
-            raise ValueError(f"{folder} was not written with {buckets} buckets")
+        if (stored := self.log.rows().select("buckets").first()) and stored.buckets != buckets:
+            raise ValueError(f"{folder} was not written with {buckets} buckets, but with {stored.buckets}")
+
+    def _append(self, rows: DataFrame, batch: int) -> None:
+        self.log.append(rows.withColumn("buckets", F.lit(self.buckets)), batch)
 
     def start(self, points: DataFrame) -> None:
         """Store the points as they are before any edit."""
-        self.log.append(points.select("point_id", "x", "y", F.lit(True).alias("is_original")), STARTING_BATCH)
+        self._append(points.select("point_id", "x", "y", F.lit(True).alias("is_original")), STARTING_BATCH)
 
     def merge(self, edits: DataFrame, batch: int) -> None:
         """Apply a batch of edits; batches count from 1. No stored point is read."""
         require_integer("batch", batch, at_least=STARTING_BATCH + 1)
         self.quarantine.append(edits.where(~is_valid_edit()).distinct(), batch)
-        self.log.append(winning_edits(edits), batch)
+        self._append(winning_edits(edits), batch)
 
     def _current(self) -> DataFrame:
         merged = _newest().alias("newest"), F.bool_or("is_original").alias("is_original")
@@ -94,7 +98,7 @@ class PointStore:
     def compact_into(self, folder: str, buckets: int = DEFAULT_BUCKETS) -> "PointStore":
         store = PointStore(self.log.spark, folder, buckets)
         store.quarantine.append(self.quarantine.latest(), FOLDED_BATCH)
-        store.log.append(self._current(), FOLDED_BATCH)
+        store._append(self._current(), FOLDED_BATCH)
         return store
 
 

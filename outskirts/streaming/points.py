@@ -173,6 +173,7 @@ class ProbeAlerts(FeedJob):
         return self.spark.read.schema(f"{CELL_SIZES_SCHEMA}, bucket bigint").parquet(f"{run}/cells")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
+        # Without a grid, fail before the stream starts.
         self.grid()
         return usable_points(feed).select("probe_id", "x", "y")
 
