@@ -6,7 +6,6 @@ a phrase of ``n`` different items is only one ``n``-th each item's own, and weig
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
