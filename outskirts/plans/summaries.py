@@ -1,4 +1,7 @@
-"""Jobs that store the shape of a large table, or a few points to stand for it. Each writes a new subfolder of its ``folder``."""
+"""Jobs that store the shape of a large table, or a few points to stand for it.
+
+Each writes a new subfolder of its ``folder``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
