@@ -19,6 +19,7 @@ from outskirts.llm.tasks import over_texts, owners
 PHRASE_WORDS = 6
 ANSWER_REACH = 2 * PASSAGE_WORDS
 _MULTIPLIER = 0x2545F4914F6CDD1D
+_SIEVE_SLOTS = 1 << 20
 _PHRASES = pa.list_(pa.int64())
 
 
@@ -98,15 +99,18 @@ class Quotations:
             length = min(PHRASE_WORDS, own.stop - own.start)
             offset = int(np.convolve(weights[own], np.ones(length), "valid").argmax())
             self._anchors[length][int(_run_hashes(items.texts.words[own], length)[offset])].append((item, offset))
+        # Few runs of words share their lowest bits with an anchor, and only those are looked up.
+        self._sieve = np.zeros(_SIEVE_SLOTS, bool)
+        self._sieve[[anchor % _SIEVE_SLOTS for anchors in self._anchors.values() for anchor in anchors]] = True
 
     def find(self, texts: HashedTexts) -> dict[tuple[int, int], bool]:
         """For each row and each item that it quotes, whether the answer stands near a quotation."""
         found = {}
         for length, anchors in self._anchors.items():
             hashes = _run_hashes(texts.words, length)
-            places = np.flatnonzero(np.isin(hashes, list(anchors)))
+            places = np.flatnonzero(self._sieve.take(hashes & (_SIEVE_SLOTS - 1)))
             for row, place in zip(np.searchsorted(texts.bounds, places, side="right") - 1, places):
-                for item, offset in anchors[hashes[place]]:
+                for item, offset in anchors.get(hashes[place], ()):
                     words, quoted = texts.row(row), self.items.texts.row(item)
                     start = place - texts.bounds[row] - offset
                     end = start + len(quoted)

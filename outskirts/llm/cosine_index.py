@@ -16,7 +16,7 @@ LISTS_PER_ROOT = 6
 K_MEANS_STEPS = 4
 _ROWS_AT_ONCE = 256
 _COSINES_AT_ONCE = 1 << 20
-_HITS_AT_ONCE = 1 << 16
+_HITS_AT_ONCE = 1 << 19
 
 Hits = tuple[np.ndarray, np.ndarray]
 

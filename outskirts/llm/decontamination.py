@@ -126,18 +126,20 @@ class Matcher:
         self.indexed = np.flatnonzero(leads & ~is_slight[items.item_of])
         self.index = CosineIndex(self._vectors(self.indexed))
         filled = np.maximum(items.shares[self.indexed].sum(axis=1), search.min_words) / PASSAGE_WORDS
-        self.min_cosines = search.min_cosine * np.sqrt(filled)
+        self.min_cosines = (search.min_cosine * np.sqrt(filled)).astype(np.float32)
+        self._slots = (items.sections & (_WORD_SLOTS - 1)).astype(np.int16)
 
     def _vectors(self, sections: np.ndarray) -> np.ndarray:
         return unit_length(self.space.project(self.items.sections[sections], self.items.shares[sections]))
 
     def _held_weights(self, batch: _Passages, passages: np.ndarray, sections: np.ndarray) -> np.ndarray:
         """At least the weight of each section's words that are around its passage. No alignment can find more."""
-        distinct, numbers = np.unique(passages, return_inverse=True)
-        present = np.zeros((len(distinct), _WORD_SLOTS), bool)
-        np.put_along_axis(present, batch.around(distinct) & (_WORD_SLOTS - 1), True, axis=1)
-        slots = (self.items.sections[sections] & (_WORD_SLOTS - 1)) + numbers[:, None] * _WORD_SLOTS
-        return (present.take(slots) * self.items.weights[sections]).sum(axis=1) * 1.0001
+        is_new = np.diff(passages, prepend=-1) != 0
+        offsets = (np.cumsum(is_new)[:, None] - 1) * _WORD_SLOTS
+        present = np.zeros(is_new.sum() * _WORD_SLOTS, bool)
+        present[(batch.around(passages[is_new]) & (_WORD_SLOTS - 1)) + offsets[is_new]] = True
+        held = present.take(self._slots.take(sections, axis=0) + offsets)
+        return np.einsum("ij,ij->i", held, self.items.weights.take(sections, axis=0)) * 1.0001
 
     def _align(self, batch: _Passages, passages: np.ndarray, sections: np.ndarray) -> Alignments:
         """Those of some pairs in which the section is found."""

@@ -28,9 +28,12 @@ def heaviest_subsequence(section, window):
     return above[-1]
 
 
-def plain_matches(rows, items, corpus=None):
-    """The overlap of every (doc_id, item_id) that matches by the default settings. IDF is that of the ``corpus``."""
-    passages = [set(section) for _, text in corpus or rows for section in sections_of(words_of(text))]
+def plain_matches(rows, items, corpus=None, counted_as=str):
+    """The overlap of every (doc_id, item_id) that matches by the default settings.
+
+    IDF is that of the ``corpus``, and is shared by the words that are ``counted_as`` the same.
+    """
+    passages = [set(map(counted_as, section)) for _, text in corpus or rows for section in sections_of(words_of(text))]
     frequency = Counter(word for passage in passages for word in passage)
     wordings = {words_of(text) for _, text in items}
     sharing = Counter(phrase for words in wordings for phrase in {words[i : i + 6] for i in range(len(words) - 5)})
@@ -57,7 +60,8 @@ def plain_matches(rows, items, corpus=None):
         item = words_of(text)
         counts = [sharing[item[at : at + 6]] for at in range(len(item))]
         shares = [1 / max(1, *counts[max(0, at - 5) : at + 1]) for at in range(len(item))]
-        weights = [share * math.log((len(passages) + 2) / (frequency[word] + 1)) for word, share in zip(item, shares)]
+        rarities = [math.log((len(passages) + 2) / (frequency[counted_as(word)] + 1)) for word in item]
+        weights = [share * rarity for share, rarity in zip(shares, rarities)]
         if sum(shares) < 8 or sum(weights) < 12:
             matches |= {(doc_id, item_id): 1.0 for doc_id, words in texts if item and holds(words, item)}
             continue

@@ -1,16 +1,18 @@
 """Planted benchmark items, whole and reworded, against aligning every passage with every item."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from xxhash import xxh3_64_intdigest
 
 from outskirts.llm import decontamination, queries
 from outskirts.llm.cosine_index import CosineIndex, unit_length
 from outskirts.llm.decontamination import Search, common_weight, drop_contaminated, find_contamination
-from outskirts.llm.latent_space import passage_frequencies, randomized_svd
+from outskirts.llm.latent_space import NO_WORD, HashedTexts, bucket_of, passage_frequencies, randomized_svd
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents_of, prose, stored_rows
 from tests.llm.plain_contamination import plain_matches
 from tests.support import by_key, frame, physical_plan, rows_of
@@ -84,6 +86,23 @@ def test_retrieval_finds_nearly_all_that_aligning_everything_finds(spark):
     assert retrieved == pytest.approx({pair: everything[pair] for pair in retrieved}, abs=0.03)
 
 
+def test_overlaps_differ_from_brute_force_only_by_the_idf_that_a_bucket_shares(spark):
+    items = [(i, prose(f"item {i}", 14 + i % 19)) for i in range(100)]
+    rows = [(seed, planted(seed, reworded(seed, items[seed % 100][1], 0.6))) for seed in range(300)]
+    retrieved = overlaps(spark, rows, items, Search(min_cosine=-2))
+    everything = plain_matches(rows, items, counted_as=lambda word: bucket_of(xxh3_64_intdigest(word.encode()) >> 1))
+    assert 100 < len(everything) < 280 and retrieved == pytest.approx(everything, abs=1e-5)
+
+
+def test_an_excerpt_does_not_copy_the_rest_of_a_long_text():
+    texts = HashedTexts(np.arange(10**6), np.array([0, 10**6]))
+    tracemalloc.start()
+    excerpts = texts.excerpts(np.array([-1, 10**6 - 2]), 3, np.zeros(2, int), np.full(2, 10**6))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert excerpts.tolist() == [[NO_WORD, 0, 1], [10**6 - 2, 10**6 - 1, NO_WORD]] and peak_bytes < 10**6
+
+
 def test_without_cosine_candidates_nothing_is_aligned(spark):
     rows = [(i, planted(i, text)) for i, text in ITEMS]
     assert overlaps(spark, rows, ITEMS, Search(min_cosine=99)) == {}
