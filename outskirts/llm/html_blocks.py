@@ -23,6 +23,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
+# The types of <input> that a reader types into.
+_TYPED_INPUTS = frozenset("email password search tel text url".split())
 # A start tag ends the nearest open element among the first, unless one of the second lies in between.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -40,7 +42,8 @@ class Element:
     """A block element, or an inline one that is named like furniture. It holds the blocks from ``start`` to ``stop``.
 
     ``weight`` is what its own markup says of its text, and is 0 if it is hidden. ``path`` is the same number for all
-    elements that have the same tags and classes from the root down.
+    elements that have the same tags and classes from the root down. The innermost region around a field to type into
+    ``has_field``.
     """
 
     tag: str
@@ -52,6 +55,7 @@ class Element:
     weight: float = 1.0
     is_header: bool = False
     in_main: bool = False
+    has_field: bool = False
     path: int = 0
 
     @property
@@ -89,6 +93,7 @@ class _BlockReader(HTMLParser):
         # The open elements from the root down, and for each tag the depths at which it is open.
         self._open, self._depths = self.elements[:], defaultdict(list)
         self._run, self._in_link, self._in_code = _Run(), False, False
+        self._link_start: int | None = None
         # The text before each open inline element, which goes on after it, and the plain tags of its kind inside it.
         self._interrupted: dict[Element, _Run] = {}
         self._namesakes = Counter()
@@ -97,7 +102,9 @@ class _BlockReader(HTMLParser):
     def _end_block(self) -> None:
         run, self._run = self._run, _Run()
         if text := " ".join("".join(run.parts).split()):
-            self.blocks.append(Block(self._open[-1], text, run.n_links, min(run.linked, len(text))))
+            # A link may have been opened before the block.
+            n_links = run.n_links or min(run.linked, 1)
+            self.blocks.append(Block(self._open[-1], text, n_links, min(run.linked, len(text))))
 
     def close_from(self, depth: int) -> None:
         """End the open elements from this depth on."""
@@ -143,14 +150,23 @@ class _BlockReader(HTMLParser):
 
     def _open_inline(self, tag: str, attributes: dict[str, str | None]) -> None:
         # In source code, names tell the syntax.
-        if attributes and not self._in_code and self._names.weight(tag, attributes, has_anchor=True) <= FURNITURE:
+        is_named = (attributes or "-" in tag) and not self._in_code
+        if is_named and self._names.weight(tag, attributes, has_anchor=True) <= FURNITURE:
             self._interrupted[self._push(tag, attributes)], self._run = self._run, _Run()
         elif depths := self._depths.get(tag):
             self._namesakes[self._open[depths[-1]]] += 1
         if tag == "a":
             self._in_link = "href" in attributes
+            self._link_start = len(self.blocks) if self._in_link else None
             self._run.n_links += self._in_link
 
+    def _end_link(self) -> None:
+        """Count the further blocks that a link encloses as links. One that is never closed ends with its first."""
+        if self._link_start is not None:
+            for place in range(self._link_start + 1, len(self.blocks)):
+                self.blocks[place] = self.blocks[place]._replace(n_links=1, linked=len(self.blocks[place].text))
+        self._in_link, self._link_start = False, None
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unseen_tag:
             self._open_unseen[tag] += 1
@@ -158,6 +174,8 @@ class _BlockReader(HTMLParser):
         attributes = dict(attrs)
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         self._in_code |= tag in ("code", "pre")
+        if tag == "textarea" or tag == "input" and (attributes.get("type") or "text").lower() in _TYPED_INPUTS:
+            self._open[self._innermost(REGIONS)].has_field = True
         if tag in _SHAPES or tag in REGIONS:
             self._open_block(tag, attributes, hidden)
         elif tag == "hr" or tag == "br" and self._run.after_break:
@@ -187,7 +205,8 @@ class _BlockReader(HTMLParser):
             self._namesakes[self._open[depths[-1]]] -= 1
             if self._namesakes[self._open[depths[-1]]] < 0:
                 self.close_from(depths[-1])
-        self._in_link &= tag != "a"
+        if tag == "a":
+            self._end_link()
 
     def handle_data(self, data: str) -> None:
         if not self._unseen_tag:
@@ -201,7 +220,7 @@ def _number_paths(elements: list[Element]) -> None:
     paths: dict[tuple, int] = {}
     for place, element in enumerate(elements[1:]):
         # Nameless containers would all look alike, so those with several blocks are told apart by their place.
-        is_nameless = element.tag in ("div", "td") and not element.classes and element.n_blocks > 1
+        is_nameless = element.tag in ("article", "div", "td") and not element.classes and element.n_blocks > 1
         step = (element.parent.path, element.tag, place if is_nameless else element.classes, element.weight)
         element.path = paths.setdefault(step, len(paths) + 1)
 

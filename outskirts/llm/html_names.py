@@ -1,4 +1,4 @@
-"""What the tag, classes, id and role of an element say about its text, as a weight that the text can outvote."""
+"""What the tag, names, role and label of an element say about its text, as a weight that the text can outvote."""
 
 import re
 from functools import lru_cache
@@ -9,6 +9,8 @@ FURNITURE = 0.25
 DOUBTFUL = 0.75
 
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+# The ARIA roles of forms, dialogs and rows of controls.
+_CONTROL_ROLES = frozenset("alertdialog dialog form menubar search tablist toolbar".split())
 # Words that name what surrounds an article, those that also name topics, and those that only name a part of a layout.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
@@ -33,6 +35,8 @@ def _words(name: str) -> set[str]:
 
 def _name_weight(name: str, is_anchor: bool) -> float:
     words = _words(name)
+    if words >= {"site", "header"}:
+        return FURNITURE
     if not words & _FURNITURE_WORDS and not words & _DOUBTFUL_WORDS:
         return 1.0
     says_no_more = not words - _FURNITURE_WORDS - _DOUBTFUL_WORDS - _LAYOUT_WORDS
@@ -46,9 +50,17 @@ class Names:
         self._name_weight, self._words = lru_cache(_name_weight), lru_cache(_words)
 
     def weight(self, tag: str, attributes: dict[str, str | None], has_anchor: bool = False) -> float:
-        """The lowest weight of an element's tag and names. An anchor's id repeats a title, whatever that says."""
-        weight = FURNITURE_TAG if tag in _FURNITURE_TAGS else FURNITURE if tag == "form" else 1.0
-        for key in ("class", "id", "role"):
+        """The lowest weight of an element's tag and names. The tag of a custom element is a name too.
+
+        A label, and the id of an anchor, may repeat a title, whatever that says.
+        """
+        is_apart = tag == "form" or attributes.get("role") in _CONTROL_ROLES or attributes.get("aria-hidden") == "true"
+        weight = FURNITURE_TAG if tag in _FURNITURE_TAGS else FURNITURE if is_apart else 1.0
+        if "-" in tag:
+            weight = min(weight, self._name_weight(tag, False))
+        if label := attributes.get("aria-label"):
+            weight = min(weight, self._name_weight(label, True))
+        for key in ("class", "id", "role", "itemprop"):
             for name in (attributes.get(key) or "").split():
                 weight = min(weight, self._name_weight(name, has_anchor and key == "id"))
         return weight

@@ -15,6 +15,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -87,7 +88,7 @@ def _inherited(layout: Layout, own_weight: Callable[[Element], float]) -> dict[E
 
 
 def _markup_weight(layout: Layout, element: Element) -> float:
-    return element.weight * (FURNITURE if layout.is_menu(element) else 1)
+    return element.weight * (FURNITURE if layout.is_menu(element) or layout.is_form(element) else 1)
 
 
 def _leading_path(layout: Layout, paths: dict[int, TagPath]) -> TagPath | None:
@@ -103,16 +104,18 @@ def _leading_path(layout: Layout, paths: dict[int, TagPath]) -> TagPath | None:
 
 
 def _weights_around(layout: Layout, lead: TagPath) -> dict[Element, float]:
-    """The weights once the story is known. What lies outside it counts less, as do rows of records after it."""
-    story, last = layout.story_around(lead.container, lead.places[0]), lead.places[-1]
+    """The weights once the story is known. What lies outside it counts less, as do buttons and rows of records."""
+    first, last = lead.places[0], lead.places[-1]
+    story, header = layout.story_around(lead.container, first), layout.header_of(lead.container, first)
     # Rows of single blocks after a single paragraph may just as well be the rest of the story.
     records = {element for element in layout.records_from(last + 1) if len(lead.places) > 1 or element.n_blocks > 1}
-    outvoted = {element.path for element in layout.elements if element.holds(lead.element)}
+    inserts = records | layout.buttons_from(first + 1)
+    outvoted = {element.path for element in layout.elements if element.holds(lead.element) or element is header}
 
     def own_weight(element: Element) -> float:
         if element.path in outvoted and (element.holds(lead.element) or not layout.is_menu(element)):
             return 1.0
-        return _markup_weight(layout, element) * (FURNITURE if element in records else 1)
+        return _markup_weight(layout, element) * (FURNITURE if element in inserts else 1)
 
     weights = _inherited(layout, own_weight)
     return {element: weights[element] * (1 if story.holds(element) else FURNITURE) for element in layout.elements}
@@ -138,6 +141,14 @@ def _smoothed(layout: Layout, paths: dict[int, TagPath], ratios: dict[int, float
     return smoothed[::-1]
 
 
+def _without_bare_headings(layout: Layout, kept: list[bool], first: int) -> list[bool]:
+    """After the story's first block, a heading goes if all that it heads has gone."""
+    n_kept = list(accumulate(kept, initial=0))
+    later = ((place, stop) for place, stop in layout.chapters() if first < place < stop - 1)
+    bare = {place for place, stop in later if n_kept[stop] == n_kept[place + 1]}
+    return [is_kept and place not in bare for place, is_kept in enumerate(kept)]
+
+
 def page_main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks of one page whose fused ratio reaches ``threshold`` times the leading one, joined by blank lines."""
     layout = Layout(*read_blocks(html))
@@ -152,8 +163,9 @@ def page_main_text(html: str, threshold: float = THRESHOLD) -> str:
 
     by_text, by_marks = (_smoothed(layout, paths, relative(kind)) for kind in (0, 1))
     fused = (math.sqrt(text_ratio * mark_ratio) for text_ratio, mark_ratio in zip(by_text, by_marks))
-    scores = ((block, weights[block.element] * ratio) for block, ratio in zip(layout.blocks, fused))
-    return "\n\n".join(block.text for block, score in scores if score > 0 and score >= threshold)
+    scores = (weights[block.element] * ratio for block, ratio in zip(layout.blocks, fused))
+    kept = _without_bare_headings(layout, [score > 0 and score >= threshold for score in scores], lead.places[0])
+    return "\n\n".join(block.text for block in compress(layout.blocks, kept))
 
 
 def main_text(column: str = "html", threshold: float = THRESHOLD) -> Column:

@@ -4,12 +4,14 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate, groupby
 
-from outskirts.llm.html_blocks import HEADINGS, Block, Element
+from outskirts.llm.html_blocks import HEADINGS, REGIONS, Block, Element
 
 # How much a heading speaks for the text under it.
 TITLE_WEIGHTS = {"h1": 5.0, "h2": 3.5, "h3": 2.5, "h4": 2.0, "h5": 2.0, "h6": 2.0}
 # A heading with no more than this much text around it stands with its byline, and its story is further out.
 BYLINE_CHARACTERS = 80
+# A field with no more than this much text around it stands with its prompt and labels.
+FORM_CHARACTERS = 300
 MIN_RECORDS = 3
 
 
@@ -42,6 +44,31 @@ class Layout:
         """Whether an element has several links, and little else."""
         return self._n_links(element) > 1 and 3 * self._linked(element) >= 2 * self._length(element)
 
+    def is_form(self, element: Element) -> bool:
+        """Whether an element has a field to type into, and little else."""
+        return element.has_field and self._length(element) <= FORM_CHARACTERS
+
+    def buttons_from(self, place: int) -> set[Element]:
+        """The regions from a block on that hold one bare link and nothing else, as adverts do."""
+        links = (block.element for block in self.blocks[place:] if block.linked == len(block.text))
+        return {element for element in links if element.tag in REGIONS and element.n_blocks == 1}
+
+    def header_of(self, container: Element, place: int) -> Element | None:
+        """The header in a container that holds the last heading before a block, unless it may be the site's."""
+        titles = (block.element for block in reversed(self.blocks[:place]) if block.element.tag in HEADINGS)
+        element = next(titles, None)
+        while element and element.parent is not container:
+            element = element.parent
+        return element if element and element.is_header and container.parent and self._n_links(element) <= 1 else None
+
+    def chapters(self) -> Iterator[tuple[int, int]]:
+        """The place of each heading, and where what it heads ends: at one of its rank or higher, or with its scope."""
+        next_of_rank = dict.fromkeys(HEADINGS, len(self.blocks))
+        for place in reversed(range(len(self.blocks))):
+            if (title := self.blocks[place].element).tag in HEADINGS:
+                yield place, min(next_of_rank[title.tag], self._scope[title].stop)
+                next_of_rank.update({tag: place for tag in HEADINGS if tag >= title.tag})
+
     def title_weights(self) -> Iterator[float]:
         """For each block, the weight of the heading that it stands under, or 1."""
         titles: list[Element] = []
@@ -65,7 +92,10 @@ class Layout:
         return min(around, key=lambda title: (title[0] is page, title[1], -title[0].depth))[0] if around else page
 
     def records_from(self, place: int) -> set[Element]:
-        """The containers from a block on that come in a row of like ones and are no chapters, as comments do."""
+        """The containers from a block on that come in a row of like ones and are no chapters, as comments do.
+
+        Articles have lists too, so list items count only if they all repeat a link, such as one to reply.
+        """
         children = defaultdict(list)
         for element in self.elements:
             if element.start >= place:
@@ -73,7 +103,15 @@ class Layout:
 
         def kind(element: Element) -> list[str] | None:
             is_chapter = self.blocks[element.start].element.tag in ("h1", "h2", "h3")
-            return element.classes.split()[:1] if element.tag == "div" and not is_chapter else None
+            is_record = element.tag == "div" or element.tag == "li" and element.n_blocks > 1
+            return [element.tag, *element.classes.split()[:1]] if is_record and not is_chapter else None
+
+        def outer_links(element: Element) -> set[str]:
+            ends = self.blocks[element.start], self.blocks[element.stop - 1]
+            return {block.text for block in ends if 2 * block.linked > len(block.text)}
+
+        def is_thread(row: list[Element]) -> bool:
+            return len(row) >= MIN_RECORDS and (row[0].tag == "div" or bool(set.intersection(*map(outer_links, row))))
 
         rows = (list(row) for own in children.values() for like, row in groupby(own, kind) if like is not None)
-        return {element for row in rows if len(row) >= MIN_RECORDS for element in row}
+        return {element for row in filter(is_thread, rows) for element in row}

@@ -67,6 +67,13 @@ LAYOUTS = {
     "linked headings": f"""<article><h1><a href="/">Title</a></h1>{BODY.replace("More", '<a href="#a">More</a>')}""",
     "an inline notice": f"""<article><h1>Title</h1>{BODY}<span class="cookie-notice">We <span>use</span> cookies.
         </span></article>""",
+    "a header of its own without names": f"<section><header><h1>Title</h1></header>{BODY}</section>",
+    "the site's header around a menu": f"<div><header><h1>Site</h1><ul>{LINKS}</ul></header><p>Title</p>{BODY}</div>",
+    "the site's header inside main": f'<main><div class="site-header"><h1>Site</h1></div><div><h2>Title</h2>{BODY}',
+    "comments as nameless articles": f"""<main><article><h1>Title</h1>{BODY}</article>
+        {f"<article><h4>Somebody</h4><p>{CHATTER}</p></article>" * 12}</main>""",
+    "custom elements": f"""<site-nav><a href="/">Home</a></site-nav><x-story><h1>Title</h1>{BODY}</x-story>
+        <site-footer>(c) 2020, somebody.</site-footer>""",
 }
 
 
@@ -75,6 +82,58 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert page_main_text(LAYOUTS[layout]).split("\n\n") == ARTICLE
 
 
+INSERTS = {
+    "a bare link": '<div class="q1"><a href="/shop">Buy cheap shoes now</a></div>',
+    "a field outside a form": '<div><p>Get our letter.</p><label>Email <input type="email"></label></div>',
+    "a labelled advert": '<div aria-label="Advertisement"><p>Buy now, and save.</p></div>',
+    "a decoration": '<div aria-hidden="true"><p>Buy now, and save.</p></div>',
+    "a dialog": '<div role="dialog"><p>We value your privacy.</p></div>',
+    "a comment by microdata": f'<div itemprop="comment"><p>{CHATTER}</p></div>',
+    "custom elements": "<amp-ad><div>Buy now.</div></amp-ad><cookie-banner><p>We use cookies.</p></cookie-banner>",
+    "a linked card": f'<a href="/other"><div><h3>Another story</h3><p>{prose(9, 15)}</p></div></a>',
+    "links under a heading": f"<div><h3>Read more</h3><ul>{LINKS}</ul></div>",
+}
+ENDINGS = {
+    "nothing": "",
+    "a form under a heading": "<h3>Leave a reply</h3><form><label>Name</label><input></form>",
+    "links under a heading": f"<h3>Read more</h3><ul>{LINKS}</ul>",
+    "a named thread": f'<section><h2>Replies</h2><div class="comment"><p>{CHATTER}</p></div></section>',
+    "a nameless thread": "<h3>3 replies</h3>" + f'<div class="k"><p>Somebody</p><p>{CHATTER}</p></div>' * 3,
+    "a thread as a list": "<ol>" + f'<li><div>Somebody</div><p>{CHATTER}</p><a href="#r">Reply</a></li>' * 12 + "</ol>",
+}
+
+
+@pytest.mark.parametrize("insert", INSERTS)
+@pytest.mark.parametrize("ending", ENDINGS)
+def test_boilerplate_inside_the_article_goes_with_its_headings(insert, ending):
+    body = BODY.replace("<h2>", f"{INSERTS[insert]}<h2>")
+    assert page_main_text(f"<article><h1>Title</h1>{body}{ENDINGS[ending]}</article>").split("\n\n") == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "part, texts",
+    [
+        ('<p><a href="/study">The full study</a></p>', ["The full study"]),
+        ('<div><ul><li><input type="checkbox"> eggs<li><input type="checkbox"> milk</ul></div>', ["eggs", "milk"]),
+        ("<div><button>Copy</button><pre>x = 1</pre></div>", ["x = 1"]),
+        (f"<section><h2>Try it</h2><p>{CHATTER}</p><input></section>", ["Try it", CHATTER]),
+        ('<figure aria-label="Ad spending by year"><figcaption>It grew.</figcaption></figure>', ["It grew."]),
+        ("<ol>" + "<li><p>Stir.</p><p>Wait.</p></li>" * 3 + "</ol>", ["Stir.", "Wait."] * 3),
+        ('<h2>Part</h2><div class="ad">Buy now.</div><h3>Detail</h3><p>Brief.</p>', ["Part", "Detail", "Brief."]),
+        ("<h2>To be continued</h2>", ["To be continued"]),
+        ("<div><h2>To be continued</h2></div>", ["To be continued"]),
+    ],
+    ids=range(9),
+)
+def test_parts_of_the_article_that_resemble_boilerplate_stay(part, texts):
+    page = f"<article><h1>Title</h1>{BODY}{part}</article><footer>Bye.</footer>"
+    assert page_main_text(page).split("\n\n") == ARTICLE + texts
+
+
+def test_a_link_that_is_never_closed_does_not_swallow_the_article():
+    assert page_main_text(f'<article><a href="/"><h1>Title</h1>{BODY}</article>').split("\n\n") == ARTICLE
+
+
 WRAPPERS = ["<div>", "<form>", "<main>", "<section>"]
 WRAPPERS += [f'<div class="{name}">' for name in "sidebar-left comments-open page-ad has-nav share x1 cookie".split()]
 MASTHEAD = "<header><h1>Site</h1></header>"
@@ -143,8 +202,9 @@ def test_path_ratios_are_those_of_a_plain_count(groups):
         lambda n: "<ul><li><ol>" + "<div>" * n + "<li>x</li>" * n,
         lambda n: ("<section>x" * (n // 3) + "</section>" * (n // 3)) * 2,
         lambda n: '<b class="ad"><h2>x' * (n // 2) + "</i></p>" * (n // 2),
+        lambda n: '<a href="/">' + "<div><input>x" * (n // 2) + "</a>" * n,
     ],
-    ids=["lists", "twin chains", "inline names"],
+    ids=["lists", "twin chains", "inline names", "fields in a link"],
 )
 def test_a_deeply_nested_megabyte_takes_linear_time(nest):
     def seconds(n):
