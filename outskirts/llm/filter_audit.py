@@ -6,21 +6,24 @@ depends only on the set of its filters, so five filters have 32 tables of surviv
 written as a number with one bit for each of its filters.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping, Sequence, Sized
 from itertools import accumulate, permutations
 from math import factorial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outskirts.llm.filters import Filter
 from outskirts.operators.frames import add_up, count_rows, for_each, stack
 from outskirts.operators.skew import salted_join
+from outskirts.sources.runs import latest_run, new_run
 from outskirts.sources.scratch import materialize
+from outskirts.sources.tables import publish
 
 # The orders of this many filters have 35,280 steps, and are broadcast.
 MAX_FILTERS = 7
+_IDENTITY = ["row", "doc_id", "part"]
 _STEP = ["part", "prefix", "bit"]
 _COUNTS = ["kept", "removed", "redundant", "unique_fails"]
 _RESERVED = {*_STEP, *_COUNTS, "filter_order", "step", "filter", "shapley"}
@@ -36,25 +39,67 @@ def _orders(names: Sequence[str]) -> pa.Table:
     return pa.Table.from_pylist(steps)
 
 
+def _require_few(filters: Sized) -> None:
+    if not 0 < len(filters) <= MAX_FILTERS:
+        raise ValueError(f"the audit takes 1 to {MAX_FILTERS} filters, got {len(filters)}")
+
+
+def _listed(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is in a table."""
+    return salted_join(rows, ids.select("doc_id").distinct(), ["doc_id"], "left_semi", salt="row")
+
+
 class FilterAudit:
     """The stored ``failing`` ids of each of some named filters, over documents that are divided by ``part``.
 
     Every row is a document of its own, even if it is repeated or its ``doc_id`` is null, so the tables identify it by a
-    generated ``row``. A null part is a part like any other. Only ``doc_id`` and what the filters name are read.
+    generated ``row``. A null part is a part like any other. Start with ``of`` or ``load``.
     """
 
-    def __init__(self, documents: DataFrame, filters: Mapping[str, Filter], part: Column):
-        if not 0 < len(filters) <= MAX_FILTERS:
-            raise ValueError(f"the audit takes 1 to {MAX_FILTERS} filters, got {len(filters)}")
+    def __init__(self, documents: DataFrame, failing: Mapping[str, DataFrame]):
+        _require_few(failing)
+        self.documents, self.failing = documents, dict(failing)
+        self.bits = {name: 1 << place for place, name in enumerate(failing)}
+
+    @classmethod
+    def of(cls, documents: DataFrame, filters: Mapping[str, Filter], part: Column) -> "FilterAudit":
+        """Apply filters in one pass. Only ``doc_id`` and what the filters and the part name are read."""
+        _require_few(filters)
         identity = [F.monotonically_increasing_id().alias("row"), "doc_id", part.alias("part")]
         evidence = [own.evidence.alias(f"evidence_{place}") for place, own in enumerate(filters.values())]
-        noted = materialize(documents.select(*identity, *evidence))
-        self.documents = noted.select("row", "doc_id", "part")
-        self.bits = {name: 1 << place for place, name in enumerate(filters)}
-        self.failing: dict[str, DataFrame] = {}
+        noted, failing = materialize(documents.select(*identity, *evidence)), {}
         for place, (name, own) in enumerate(filters.items()):
-            failed = own.failing(noted.selectExpr(*self.documents.columns, f"evidence_{place} AS evidence"))
-            self.failing[name] = materialize(failed.select(self.documents.columns))
+            failed = own.failing(noted.selectExpr(*_IDENTITY, f"evidence_{place} AS evidence"))
+            failing[name] = materialize(failed.select(_IDENTITY))
+        return cls(noted.select(_IDENTITY), failing)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "FilterAudit":
+        """The audit that was last saved whole in a folder."""
+        if not (run := latest_run(spark, folder, "filters")):
+            raise FileNotFoundError(f"no audit was saved in {folder}")
+        filters = sorted(spark.read.parquet(f"{run}/filters").collect())
+        failing = {name: spark.read.parquet(f"{run}/failing_{bit}") for bit, name in filters}
+        return cls(spark.read.parquet(f"{run}/documents"), failing)
+
+    def save(self, folder: str) -> None:
+        """Keep the id tables, so that new labels or filters need no pass over the texts. Saving again replaces them."""
+        spark = self.documents.sparkSession
+        run = new_run(spark, folder)
+        publish(self.documents, run, "documents")
+        for name, bit in self.bits.items():
+            publish(self.failing[name], run, f"failing_{bit}")
+        names = pa.table({"bit": list(self.bits.values()), "filter": list(self.bits)})
+        publish(spark.createDataFrame(names), run, "filters")
+
+    def with_filter(self, name: str, ids: DataFrame) -> "FilterAudit":
+        """The audit with a filter that fails the documents whose ``doc_id`` is in a table, in place of any namesake.
+
+        This takes in the verdicts of jobs that need the whole corpus, such as those on toxicity or near-duplicates.
+        Repeated, null and unknown ids change nothing.
+        """
+        failed = materialize(_listed(self.documents, ids).select(_IDENTITY))
+        return FilterAudit(self.documents, self.failing | {name: failed})
 
     def survivors(self, *names: str) -> DataFrame:
         """The documents that pass all of the named filters."""
@@ -83,9 +128,6 @@ class FilterAudit:
         def among_survivors(failed: DataFrame, how: str, name: str) -> DataFrame:
             return count_rows(self._after_each_prefix(failed).join(survivors, ["row", "prefix"], how), name, _STEP)
 
-        def labelled(ids: DataFrame) -> DataFrame:
-            return salted_join(failures, ids.select("doc_id").distinct(), ["doc_id"], "left_semi", salt="row")
-
         # Documents that fail nothing survive every prefix, and are counted once. This also gives every step a row.
         flawless = count_rows(self.documents.join(failures, "row", "left_anti"), "kept", ["part"])
         parts = stack(flawless, self.documents.select("part").distinct())
@@ -95,7 +137,7 @@ class FilterAudit:
             reached.where("prefix & bit != 0").withColumn("prefix", F.col("prefix") - F.col("bit")),
             among_survivors(failures, "left_semi", "removed"),
             among_survivors(failures, "left_anti", "redundant"),
-            *(among_survivors(labelled(ids), "left_semi", name) for name, ids in losses.items()),
+            *(among_survivors(_listed(failures, ids), "left_semi", name) for name, ids in losses.items()),
             by=_STEP,
         )
 

@@ -187,6 +187,6 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, order of the five common filters and step: what is kept, removed, redundant and lost by label."""
     documents, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    audit = FilterAudit(documents, common_filters(), F.coalesce("source", F.lit("")))
+    audit = FilterAudit.of(documents, common_filters(), F.coalesce("source", F.lit("")))
     report = audit.report({"good_lost": labels.where("quality = 1"), "toxic_lost": labels.where("toxic = 1")})
     return report.withColumn("filter_order", F.array_join("filter_order", ""))

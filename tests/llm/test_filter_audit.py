@@ -7,9 +7,11 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from outskirts.llm import queries, queries_sql
+from outskirts.llm import filter_audit, queries, queries_sql
 from outskirts.llm.filter_audit import FilterAudit
 from outskirts.llm.filters import common_filters, fails_repeats, fails_when
+from outskirts.sources.scratch import scratch_scope
+from outskirts.sources.tables import publish
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents_of, prose, run_corpus_sql, write_corpus
 from tests.support import assert_same_table, by_key, frame
 
@@ -19,6 +21,10 @@ def assert_matches_sql(spark, folder):
     assert_same_table(queries.filter_interactions(spark, folder), expected)
 
 
+def failing_ids(audit):
+    return {name: sorted(row.doc_id for row in ids.collect()) for name, ids in audit.failing.items()}
+
+
 def words(count, distinct):
     return " ".join(f"é{place % distinct:03}" for place in range(count)) + "\x0b"
 
@@ -27,9 +33,8 @@ def test_each_common_filter_fails_just_beyond_its_limit(spark):
     plain = words(200, 200)
     texts = [plain, words(199, 199), words(200, 100), words(200, 99), plain.replace("é", "E", 20)]
     texts += [plain.replace("é", "E", 21), plain.replace("é", "É"), plain + "|", plain, None, ""]
-    audit = FilterAudit(documents_of(spark, enumerate(texts)), common_filters(), F.lit(None).cast("string"))
-    failing = {name: sorted(row.doc_id for row in ids.collect()) for name, ids in audit.failing.items()}
-    assert failing == {"A": [1, 9, 10], "B": [3], "C": [5], "D": [7], "E": [8, 10]}
+    audit = FilterAudit.of(documents_of(spark, enumerate(texts)), common_filters(), F.lit(None).cast("string"))
+    assert failing_ids(audit) == {"A": [1, 9, 10], "B": [3], "C": [5], "D": [7], "E": [8, 10]}
     assert by_key(audit.survivors(*"ABCDE").select("doc_id", "part")) == dict.fromkeys([0, 2, 4, 6])
 
 
@@ -58,12 +63,44 @@ def test_every_order_is_as_if_it_had_been_run(spark, tiny_slices):
     text = F.col("text")
     filters = {"short": fails_when(F.length(text) < 3), "has x": fails_when(text.contains("x"))}
     documents, part = frame(spark, enumerate(texts), DOCUMENTS), F.expr("nullif(doc_id % 2, 0)")
-    audit = FilterAudit(documents, filters | {"copy": fails_repeats(text)}, part)
+    audit = FilterAudit.of(documents, filters | {"copy": fails_repeats(text)}, part)
     report = audit.report({"marked": frame(spark, zip([*marked, *marked, None]), "doc_id bigint")}).collect()
     assert {(row.part, tuple(row.filter_order), row.step, row.filter): row[3:8] for row in report} == expected
     assert len(report) == len(expected) and all(row.shapley == shapley[row.part, row.filter] for row in report)
 
 
+def test_a_saved_audit_takes_the_verdicts_of_another_job(spark, tmp_path, tiny_slices):
+    documents = documents_of(spark, [(1, "a"), (2, "b"), *[(3, "long")] * 10, (None, "long"), (4, "long")])
+    filters = {"short / odd=name": fails_when(F.length("text") < 2), "never": fails_when(F.lit(False))}
+    with scratch_scope(spark):
+        FilterAudit.of(documents, filters, F.lit("all")).save(str(tmp_path))
+    verdicts = frame(spark, zip([2, 3, 3, None, 99]), "doc_id bigint")
+    audit = FilterAudit.load(spark, str(tmp_path)).with_filter("toxic", verdicts)
+    assert list(failing_ids(audit).items()) == [("short / odd=name", [1, 2]), ("never", []), ("toxic", [2] + [3] * 10)]
+    steps = audit.report().where("filter = 'toxic' AND step != 2").select("step", "kept", "removed", "redundant")
+    assert set(steps.collect()) == {(1, 3, 11, 0), (3, 2, 10, 1)}
+
+
+def test_saving_again_replaces_an_audit_unless_it_stops_halfway(spark, tmp_path, monkeypatch):
+    def save(name, condition):
+        filters = {name: fails_when(F.expr(condition))}
+        FilterAudit.of(documents_of(spark, [(1, "a"), (2, "b")]), filters, F.lit("all")).save(str(tmp_path))
+
+    def stop_before_the_names(rows, run, name):
+        if name == "filters":
+            raise RuntimeError("simulated stop")
+        return publish(rows, run, name)
+
+    with pytest.raises(FileNotFoundError):
+        FilterAudit.load(spark, str(tmp_path))
+    save("first", "doc_id = 1")
+    save("second", "doc_id = 2")
+    monkeypatch.setattr(filter_audit, "publish", stop_before_the_names)
+    with pytest.raises(RuntimeError, match="simulated stop"):
+        save("third", "true")
+    assert failing_ids(FilterAudit.load(spark, str(tmp_path))) == {"second": [2]}
+
+
 def test_the_stored_documents(spark, larger_dir):
     assert_matches_sql(spark, larger_dir)
 
@@ -83,6 +120,6 @@ def test_impossible_audits_are_refused(spark):
     documents, never = documents_of(spark, []), fails_when(F.lit(False))
     for names in ("", "ABCDEFGH"):
         with pytest.raises(ValueError, match="filters"):
-            FilterAudit(documents, dict.fromkeys(names, never), F.lit(""))
+            FilterAudit.of(documents, dict.fromkeys(names, never), F.lit(""))
     with pytest.raises(ValueError, match="kept"):
-        FilterAudit(documents, {"A": never}, F.lit("")).report({"Kept": documents})
+        FilterAudit.of(documents, {"A": never}, F.lit("")).report({"Kept": documents})
