@@ -11,7 +11,7 @@ up along the term axis.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -34,6 +34,7 @@ BLOCK_TERMS = 8192
 _IN_TERM = byte_table(string.ascii_letters) | (np.arange(256) >= 0x80)
 _GROUP = ["lang", "source"]
 _CELL = ["lang", "low_block", "high_block", "term_block"]
+_TERM_VALUE = "(p - q) * (p - q) div (p + q) AS value"
 
 
 def _count_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -130,6 +131,11 @@ def _compare_cell(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
     return pa.table({"lang": langs, "source": sources.take(first), "other": sources.take(second), "value": values})
 
 
+def _leading_terms(terms: DataFrame, top: int, by: Sequence[str]) -> DataFrame:
+    ranked = first_rows(terms, top, [F.desc("value"), "term"], by, "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+
 class SourceAudit:
     """The term distributions of the documents' ``source`` values within each ``lang``, counted once and stored.
 
@@ -165,6 +171,17 @@ class SourceAudit:
 
         ``rank`` counts from 1, and ties go by term.
         """
-        overused = self.shares.where("p > q").selectExpr(*_GROUP, "term", "(p - q) * (p - q) div (p + q) AS value")
-        ranked = first_rows(overused, top, [F.desc("value"), "term"], _GROUP, "rank")
-        return ranked.withColumn("rank", F.col("rank").cast("int"))
+        return _leading_terms(self.shares.where("p > q").selectExpr(*_GROUP, "term", _TERM_VALUE), top, _GROUP)
+
+    def terms_between(self, source: str, other: str, top: int = 10) -> DataFrame:
+        """Why two sources differ: in each language that has both, the ``top`` terms by ``value`` in their divergence.
+
+        ``p`` is a term's share in the source and ``q`` that in the other. Terms that neither uses are not listed.
+        """
+        of_both, share = F.col("source").isin(source, other), F.col("p")
+        shares = [F.max(F.when(F.col("source") == name, share)) for name in (source, other)]
+        used = self.shares.where(of_both).groupBy("lang", "term").agg(*shares).toDF("lang", "term", "p", "q")
+        unused = self.groups.where(of_both).groupBy("lang").agg(*shares).toDF("lang", "least_p", "least_q")
+        terms = lookup_join(used, materialize(unused.dropna()), ["lang"])
+        terms = terms.withColumns({side: F.coalesce(side, f"least_{side}") for side in "pq"})
+        return _leading_terms(terms.selectExpr("lang", "term", "p", "q", _TERM_VALUE), top, ["lang"])

@@ -34,6 +34,17 @@ def test_two_sources_by_hand(spark):
     assert rows_of(audit.telling_terms()) == {("en", "a", "tea", ahead, 1): 1, ("en", "b", "milk", ahead, 1): 1}
 
 
+def test_the_terms_between_two_sources_add_up_to_their_divergence(spark):
+    rows = [("tea tea tea milk", "en", "a"), ("milk sugar salt", "en", None), ("thé", "fr", "a"), ("lait", "fr", "b")]
+    audit = SourceAudit(frame(spark, rows, SOURCED), min_documents=1)
+    terms = audit.terms_between("a", "").orderBy("rank").collect()
+    assert [(row.lang, row.term) for row in terms] == [("en", term) for term in ("tea", "salt", "sugar", "milk")]
+    assert (terms[0].p, terms[0].q) == (1 + 10**9 * 5 // 12, 1 + 10**9 * 2 // 11)
+    assert sum(row.value for row in terms) == audit.divergences().where("lang = 'en'").first().value
+    assert audit.terms_between("a", "", top=1).collect() == terms[:1]
+    assert audit.terms_between("a", "unknown").isEmpty()
+
+
 def test_the_stored_documents(spark, larger_dir):
     assert_matches_sql(spark, larger_dir)
 
