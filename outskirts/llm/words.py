@@ -11,10 +11,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from outskirts.llm.tasks import bounds_of, utf8_bytes
+from outskirts.llm.tasks import bounds_of, owners, utf8_bytes
 
 # This much text shares one list of distinct chunks.
 DICTIONARY_BYTES = 32 << 20
+_PIECE_BYTES = 8
+_PIECE_MASKS = np.array([256**length - 1 for length in range(_PIECE_BYTES + 1)], np.uint64)
+# The increment of the SplitMix64 generator, and the shifts and multipliers with which it scrambles a number.
+_INCREMENT = 0x9E3779B97F4A7C15
+_SCRAMBLING = (30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)
 
 
 def byte_table(members: str) -> np.ndarray:
@@ -74,6 +79,38 @@ def split_words(texts: pa.Array) -> Words:
     return spelled._replace(distinct=folded.dictionary, codes=folded.indices.take(spelled.codes).to_numpy())
 
 
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    for shift, multiplier in _SCRAMBLING:
+        numbers ^= numbers >> shift
+        numbers *= multiplier
+    numbers ^= numbers >> 31
+    return numbers
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """An unsigned 64-bit hash of each word that ``split_words`` finds, and the bounds between the texts among them.
+
+    A word is read in pieces of eight bytes, which are scrambled with their place and added up. No word is copied or
+    looked up, so this costs a fraction of finding the distinct ones.
+    """
+    padding, nothing = (pa.scalar(text, texts.type) for text in (" " * _PIECE_BYTES, ""))
+    data, text_bounds = utf8_bytes(pc.binary_join_element_wise(pc.utf8_lower(texts), padding, nothing))
+    starts, ends = np.flatnonzero(np.diff(_word_bytes(data), prepend=False)).reshape(-1, 2).T
+    from_each_byte = np.ndarray(max(0, len(data) - _PIECE_BYTES), "<u8", data, strides=(1,))
+
+    def pieces(first: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+        return from_each_byte[first] & _PIECE_MASKS.take(n_bytes, mode="clip")
+
+    lengths = ends - starts
+    hashes, long = _scrambled(pieces(starts, lengths)), np.flatnonzero(lengths > _PIECE_BYTES)
+    tails = bounds_of((lengths[long] - 1) // _PIECE_BYTES)
+    tail_of = owners(tails)
+    word, place = long[tail_of], np.arange(1, len(tail_of) + 1) - tails[tail_of]
+    later = pieces(starts[word] + place * _PIECE_BYTES, lengths[word] - place * _PIECE_BYTES)
+    np.add.at(hashes, word, _scrambled(later + place.view(np.uint64) * _INCREMENT))
+    return hashes, np.searchsorted(starts, text_bounds)
+
+
 def batch_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
     """Consecutive batches, about ``DICTIONARY_BYTES`` at a time."""
     group, size = [], 0

@@ -54,6 +54,17 @@ ODD_ROWS = [
 CLASHING = "ids start node row_id row_hash rank shard words matches spans spans_result text_hash label score".split()
 
 
+def plain_hash(word: str) -> int:
+    """The sum of SplitMix64's output for each eight bytes of a word, taken as the seed, at their place."""
+    data, total = word.encode(), 0
+    for start in range(0, len(data), 8):
+        state = (int.from_bytes(data[start : start + 8], "little") + start // 8 * 0x9E3779B97F4A7C15) % 2**64
+        state = (state ^ state >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        state = (state ^ state >> 27) * 0x94D049BB133111EB % 2**64
+        total += state ^ state >> 31
+    return total % 2**64
+
+
 def documents_of(spark, rows):
     """Documents with extra columns that are named like the operators' own."""
     return frame(spark, rows, DOCUMENTS).selectExpr("*", *(f"'own' AS {name}" for name in CLASHING))

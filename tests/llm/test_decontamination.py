@@ -5,15 +5,14 @@ import tracemalloc
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
-from xxhash import xxh3_64_intdigest
 
 from outskirts.llm import decontamination, queries
 from outskirts.llm.cosine_index import CosineIndex, unit_length
 from outskirts.llm.decontamination import Search, common_weight, drop_contaminated, find_contamination
 from outskirts.llm.latent_space import NO_WORD, HashedTexts, bucket_of, passage_frequencies, randomized_svd
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents_of, prose, stored_rows
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents_of, plain_hash, prose, stored_rows
 from tests.llm.plain_contamination import plain_matches
 from tests.support import by_key, frame, physical_plan, rows_of
 
@@ -90,7 +89,7 @@ def test_overlaps_differ_from_brute_force_only_by_the_idf_that_a_bucket_shares(s
     items = [(i, prose(f"item {i}", 14 + i % 19)) for i in range(100)]
     rows = [(seed, planted(seed, reworded(seed, items[seed % 100][1], 0.6))) for seed in range(300)]
     retrieved = overlaps(spark, rows, items, Search(min_cosine=-2))
-    everything = plain_matches(rows, items, counted_as=lambda word: bucket_of(xxh3_64_intdigest(word.encode()) >> 1))
+    everything = plain_matches(rows, items, counted_as=lambda word: bucket_of(plain_hash(word) >> 1))
     assert 100 < len(everything) < 280 and retrieved == pytest.approx(everything, abs=1e-5)
 
 
@@ -103,6 +102,26 @@ def test_an_excerpt_does_not_copy_the_rest_of_a_long_text():
     assert excerpts.tolist() == [[NO_WORD, 0, 1], [10**6 - 2, 10**6 - 1, NO_WORD]] and peak_bytes < 10**6
 
 
+@example([])
+@example([0, 0])
+@given(st.lists(st.integers(0, 100), max_size=5))
+def test_the_words_around_a_passage_are_those_of_its_own_text(lengths):
+    texts = HashedTexts(np.arange(sum(lengths)), np.cumsum([0, *lengths]))
+    padded = [([NO_WORD] * 16 + texts.row(i).tolist() + [NO_WORD] * 48, n) for i, n in enumerate(lengths) if n]
+    expected = [words[at : at + 64] for words, n in padded for at in range(0, max(1, n - 16), 16)]
+    passages = decontamination._Passages(texts)
+    assert passages.around(np.arange(len(passages.rows))).tolist() == expected
+
+
+def test_an_item_that_is_divided_among_consecutive_texts_is_in_none(spark):
+    words = prose("divided", 30).split()
+    thirds = [f"{prose(0, 22)} {' '.join(words[:10])}", " ".join(words[10:22]), "", " ".join(words[22:])]
+    documents = documents_of(spark, enumerate([*thirds, " ".join(words), prose(1, 5000)]))
+    found = find_contamination(documents, frame(spark, [(7, " ".join(words))], BENCHMARK), Search(min_cosine=-2))
+    (match,) = found.selectExpr("doc_id", "inline(matches)").collect()
+    assert (match.doc_id, match.overlap, match.cosine) == (4, 1.0, pytest.approx(1, abs=1e-5))
+
+
 def test_without_cosine_candidates_nothing_is_aligned(spark):
     rows = [(i, planted(i, text)) for i, text in ITEMS]
     assert overlaps(spark, rows, ITEMS, Search(min_cosine=99)) == {}
@@ -145,6 +164,16 @@ def test_a_query_meets_a_falling_share_of_the_index_and_finds_its_neighbor():
     assert shares[0] < 0.35 and shares[1] < 0.06
 
 
+@pytest.mark.parametrize("size", [0, 1, 700])
+def test_probing_every_list_finds_just_what_all_cosines_show(size):
+    rng = np.random.default_rng(size)
+    vectors, asked = (unit_length(rng.normal(size=(count, 16))) for count in (size, 2500))
+    asked[7], least = 0, rng.uniform(-0.2, 0.7, size)
+    hits = [pair for some in CosineIndex(vectors).search(asked, least, 48) for pair in zip(*some)]
+    reached = (asked @ vectors.T >= least) & asked.any(axis=1, keepdims=True)
+    assert np.array_equal(np.reshape(sorted(hits), (-1, 2)), np.argwhere(reached))
+
+
 @pytest.mark.parametrize("block_bytes", [10**6, 8000], ids=["one block", "several blocks"])
 def test_a_shared_instruction_alone_is_no_item(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
