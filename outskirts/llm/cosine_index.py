@@ -15,6 +15,7 @@ MIN_LIST_VECTORS = 32
 LISTS_PER_ROOT = 6
 K_MEANS_STEPS = 4
 _ROWS_AT_ONCE = 256
+_QUERIES_AT_ONCE = 1024
 _COSINES_AT_ONCE = 1 << 20
 _HITS_AT_ONCE = 1 << 19
 
@@ -43,12 +44,13 @@ class CosineIndex:
     """Every one of some unit vectors, in the list of its nearest center."""
 
     def __init__(self, vectors: np.ndarray):
+        self.vectors = vectors
         n_lists = min(-(-len(vectors) // MIN_LIST_VECTORS), LISTS_PER_ROOT * math.isqrt(len(vectors)))
         self.centers, self.lists = vectors[np.random.default_rng(0).permutation(len(vectors))[:n_lists]], []
         for _ in range(K_MEANS_STEPS if n_lists else 0):
             self.lists = _lists(vectors, self.centers)
             self.centers = unit_length(np.stack([vectors[members].sum(axis=0) for members in self.lists]))
-        self._columns = [vectors[members].T.copy() for members in self.lists]
+        self._listed = [vectors[members] for members in self.lists]
 
     def probed(self, queries: np.ndarray, probes: int) -> np.ndarray:
         """For each list, the queries that have it among their ``probes`` nearest. Equally near lists all count."""
@@ -60,17 +62,26 @@ class CosineIndex:
                 probed[:, start : start + _ROWS_AT_ONCE] = (cosines >= least).T
         return probed & queries.any(axis=1)
 
+    def _cosines(self, queries: np.ndarray, probes: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """A list's members, some queries that probe it, and their cosines. Lists that are all probed act as one."""
+        if 0 < len(self.lists) <= probes:
+            visits = [(np.arange(len(self.vectors)), self.vectors, queries.any(axis=1))]
+        else:
+            visits = zip(self.lists, self._listed, self.probed(queries, probes))
+        for members, vectors, asking in visits:
+            asking, step = np.flatnonzero(asking), min(_QUERIES_AT_ONCE, 1 + _COSINES_AT_ONCE // len(members))
+            for start in range(0, len(asking), step):
+                some = asking[start : start + step]
+                yield members, some, vectors @ queries.take(some, axis=0).T
+
     def search(self, queries: np.ndarray, min_cosines: np.ndarray, probes: int) -> Iterator[Hits]:
         """The numbers of queries and of the vectors whose own least cosine they reach, a bounded number at a time."""
         hits, n_hits = [], 0
-        for members, columns, asking in zip(self.lists, self._columns, self.probed(queries, probes)):
-            asking, step = np.flatnonzero(asking), 1 + _COSINES_AT_ONCE // len(members)
-            for start in range(0, len(asking), step):
-                some = asking[start : start + step]
-                found = np.flatnonzero(queries.take(some, axis=0) @ columns >= min_cosines[members])
-                hits.append((some[found // len(members)], members[found % len(members)]))
-                if (n_hits := n_hits + len(found)) >= _HITS_AT_ONCE:
-                    yield tuple(map(np.concatenate, zip(*hits)))
-                    hits, n_hits = [], 0
+        for members, some, cosines in self._cosines(queries, probes):
+            rows, columns = np.divmod(np.flatnonzero(cosines >= min_cosines[members, None]), len(some))
+            hits.append((some[columns], members[rows]))
+            if (n_hits := n_hits + len(rows)) >= _HITS_AT_ONCE:
+                yield tuple(map(np.concatenate, zip(*hits)))
+                hits, n_hits = [], 0
         if n_hits:
             yield tuple(map(np.concatenate, zip(*hits)))
