@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from outskirts.llm.benchmark_items import ANSWER_REACH, Items, Quotations, shared_phrases
 from outskirts.llm.cosine_index import CosineIndex, in_steps, unit_length
-from outskirts.llm.latent_space import PASSAGE_WORDS, STRIDE, HashedTexts, LatentSpace, fit_space
+from outskirts.llm.latent_space import NO_WORD, PASSAGE_WORDS, STRIDE, HashedTexts, LatentSpace, fit_space
 from outskirts.llm.tasks import over_texts, per_worker, sorted_distinct, unused_name, whole_text
 from outskirts.sources.scratch import materialize
 from outskirts.validation import require_integer
@@ -79,8 +79,11 @@ class Search:
 def common_weight(sections: np.ndarray, weights: np.ndarray, excerpts: np.ndarray) -> np.ndarray:
     """For each row, the weight of the heaviest common subsequence of a section and an excerpt."""
     best, excerpts = np.zeros((excerpts.shape[1] + 1, len(excerpts)), np.float32), excerpts.T.copy()
-    for word, weight in zip(sections.T, weights.T):
-        best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + (excerpts == word) * weight), axis=0)
+    for word, weight in zip(sections.T.copy(), weights.T.copy()):
+        best[1:] = np.maximum(best[1:], best[:-1] + (excerpts == word) * weight)
+        # A running maximum by doubling steps works on whole rows, which NumPy's own does not.
+        for step in 1 << np.arange((len(excerpts) - 1).bit_length()):
+            best[step:] = np.maximum(best[step:], best[:-step])
     return best[-1]
 
 
@@ -89,27 +92,30 @@ class _Passages:
 
     def __init__(self, texts: HashedTexts):
         self.texts = texts
-        self._rows, self._starts, self._opening = texts.strides()
-        self.rows, self.starts = self._rows[self._opening], self._starts[self._opening]
+        rows, starts, self._opening = texts.strides()
+        self.rows, self.starts = rows[self._opening], starts[self._opening]
+        halves = texts.excerpts(starts, STRIDE, starts, texts.bounds[rows + 1])
+        # The last half has no words, and stands for those beyond either end of a text.
+        self._halves, nearby = np.vstack([halves, np.full(STRIDE, NO_WORD)]), self._opening[:, None] + np.arange(-1, 3)
+        self._nearby = np.where(np.append(rows, -1)[nearby] == self.rows[:, None], nearby, -1)
 
     def vectors(self, passages: np.ndarray, space: LatentSpace) -> np.ndarray:
         """Unit vectors in the latent space. A half that two of the passages share is projected once."""
         opening = self._opening[passages]
         steps = sorted_distinct(np.concatenate([opening, opening + 1]))
-        starts, first = self._starts[steps], np.searchsorted(steps, opening)
-        halves = space.project(self.texts.excerpts(starts, STRIDE, starts, self.texts.bounds[self._rows[steps] + 1]))
-        return unit_length(halves[first] + halves[first + 1])
+        halves = space.project(self._halves.take(steps, axis=0))
+        return unit_length((halves[:-1] + halves[1:]).take(np.searchsorted(steps, opening), axis=0))
 
     def around(self, passages: np.ndarray) -> np.ndarray:
         """The words of some passages, and those of half a passage on either side."""
-        low, high = (self.texts.bounds[self.rows[passages] + side] for side in (0, 1))
-        return self.texts.excerpts(self.starts[passages] - STRIDE, 2 * PASSAGE_WORDS, low, high)
+        return self._halves.take(self._nearby[passages], axis=0).reshape(-1, 2 * PASSAGE_WORDS)
 
     def is_near(self, passage: int, phrase: np.ndarray) -> bool:
         """Whether a phrase stands in a passage or within ``ANSWER_REACH`` words of it."""
         row, start, reach = self.rows[passage], self.starts[passage], ANSWER_REACH + len(phrase)
-        low, high = np.clip([start - reach, start + PASSAGE_WORDS + reach], *self.texts.bounds[row : row + 2])
-        return phrase.tobytes() in self.texts.words[low:high].tobytes()
+        low, high = self.texts.bounds[row : row + 2]
+        nearby = self.texts.words[max(low, start - reach) : min(high, start + PASSAGE_WORDS + reach)]
+        return phrase.tobytes() in nearby.tobytes()
 
 
 class Matcher:
@@ -177,12 +183,18 @@ class Matcher:
             latest += more
         return found
 
+    def _cosines(self, batch: _Passages, found: Alignments) -> Iterator[float]:
+        for pairs in filter(len, in_steps(np.array(list(found)), _PAIRS_AT_ONCE)):
+            passages, sections = pairs.T
+            yield from (batch.vectors(passages, self.space) * self._vectors(sections)).sum(axis=1).tolist()
+
     def _aligned_matches(self, batch: _Passages) -> Iterator[tuple]:
         items, search, by_item = self.items, self.search, defaultdict(list)
-        for (passage, section), weight in self._extend(batch, self._retrieve(batch)).items():
-            by_item[batch.rows[passage], items.item_of[section]].append((section, weight, passage))
+        aligned = self._extend(batch, self._retrieve(batch))
+        for ((passage, section), weight), cosine in zip(aligned.items(), self._cosines(batch, aligned)):
+            by_item[batch.rows[passage], items.item_of[section]].append((section, weight, passage, cosine))
         for (row, item), found in by_item.items():
-            sections, weights, passages = map(np.array, zip(*sorted(found)))
+            sections, weights, passages, cosines = zip(*sorted(found))
             # The last alignment of each section is its heaviest.
             weight = np.cumsum(list(dict(zip(sections, weights)).values()))[-1]
             overlap, answer = weight / items.weight[item], items.answers.row(item)
@@ -190,8 +202,7 @@ class Matcher:
             answered = any(batch.is_near(passage, ending) for passage in passages)
             is_ample = overlap >= search.min_overlap or overlap * items.own_words[item] >= search.ample_words
             if is_ample or answered and overlap >= search.answered_overlap:
-                cosine = (batch.vectors(passages, self.space) * self._vectors(sections)).sum(axis=1).max()
-                yield row, item, overlap, weight + answered * items.surprise(answer), float(cosine), answered
+                yield row, item, overlap, weight + answered * items.surprise(answer), max(cosines), answered
 
     def _quoted_matches(self, texts: HashedTexts) -> Iterator[tuple]:
         for (row, item), answered in self.quotations.find(texts).items():
