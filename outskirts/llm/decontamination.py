@@ -3,7 +3,7 @@
 Every document is cut into overlapping passages, which are projected into a latent space. A cosine index over the
 sections of the benchmark gives each passage its candidates. A candidate is aligned with the words around the passage
 by a longest common subsequence of weighted words, and one that holds up leads on to the item's next sections. What is
-found of all its sections is added up per item, and the item's answer is looked for nearby. The corpus is never
+found of all its sections is added up per item, and the item's answer is looked for nearby. The texts are never
 shuffled.
 """
 
@@ -50,9 +50,10 @@ Alignments = dict[tuple[int, int], float]
 class Search:
     """How passages are retrieved, and what makes a match. No setting depends on the size of the corpus.
 
-    The space has ``rank`` dimensions, and is fitted on the benchmark and about ``sample_passages`` passages of the
-    corpus. A passage's candidates are the sections at ``min_cosine`` or more in its ``probes`` nearest lists. A section
-    that fills only part of a passage needs less, as even its exact copy has a lower cosine.
+    The space has ``rank`` dimensions, and is fitted on the benchmark and the whole corpus; for a quick trial,
+    ``sample_passages`` fits it on about that many passages of the corpus. A passage's candidates are the sections at
+    ``min_cosine`` or more in its ``probes`` nearest lists. A section that fills only part of a passage needs less, as
+    even its exact copy has a lower cosine.
 
     A section is found where ``section_overlap`` of its weight stands in order. An item matches if what is found of its
     sections makes up ``min_overlap`` of its weight, or ``answered_overlap`` with the answer nearby, or as much as
@@ -69,7 +70,7 @@ class Search:
     min_words: int = 8
     min_evidence: float = 12.0
     rank: int = 128
-    sample_passages: int = 10_000
+    sample_passages: int | None = None
 
     def __post_init__(self):
         require_integer("probes", self.probes, at_least=1)

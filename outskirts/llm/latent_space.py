@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.llm.cosine_index import unit_length
-from outskirts.llm.tasks import bounds_of, owners, sorted_distinct, text_batches
+from outskirts.llm.tasks import bounds_of, owners, text_batches, utf8_bytes
 from outskirts.llm.words import hash_words
 from outskirts.sources.scratch import materialize
 
@@ -27,7 +27,8 @@ BUCKETS = 1 << BUCKET_BITS
 OVERSAMPLING = 8
 # Word hashes are not negative. This fills the places of a passage that lie outside its text, and is in bucket -1.
 NO_WORD = -1
-PASSAGES_PER_TASK = 2000
+# Up to this many words, a task adds up a table of word pairs, which is much faster than multiplying its passages.
+PAIR_TABLE_WORDS = 6000
 _ROWS_AT_ONCE = 128
 _STRIPE = 256
 
@@ -136,23 +137,53 @@ def _passage_table(texts: DataFrame, weight: float) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             buckets = bucket_of(HashedTexts.of(batch["text"]).sections()[1]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(np.arange(len(buckets) + 1) * PASSAGE_WORDS, buckets.ravel())
-            yield pa.record_batch({"buckets": lists})
+            rows = pa.Array.from_buffers(pa.binary(4 * PASSAGE_WORDS), len(buckets), [None, pa.py_buffer(buckets)])
+            yield pa.record_batch({"buckets": rows.cast(pa.binary())})
 
-    return texts.mapInArrow(cut, "buckets array<int>").withColumn("weight", F.lit(weight))
+    return texts.mapInArrow(cut, "buckets binary").withColumn("weight", F.lit(weight))
+
+
+def _buckets_in(batch: pa.RecordBatch) -> np.ndarray:
+    """A row for each passage. Spark carries them as bytes, which it groups and stores much faster than arrays."""
+    return utf8_bytes(batch["buckets"].cast(pa.binary()))[0].view(np.int32).reshape(-1, PASSAGE_WORDS)
+
+
+def _add_word_pairs(pairs: np.ndarray, words: np.ndarray, idf: np.ndarray, weights: np.ndarray) -> None:
+    """Add the lower triangle of AᵀA, with half its diagonal, for passages whose words are columns of A, or -1."""
+    # With the fullest passages first and no word after a gap, the words at each place are a leading slice.
+    order = np.argsort((words < 0).sum(axis=1))
+    words = np.sort(words[order], axis=1).T[::-1].copy()
+    values, earlier_copies = idf.take(words), np.zeros(words.shape, np.int8)
+    for place in range(1, PASSAGE_WORDS):
+        earlier_copies[place] = (earlier_copies[place - 1] + 1) * (words[place] == words[place - 1])
+    squared_lengths = ((2 * earlier_copies + 1) * values * values).sum(axis=0)
+    values *= np.sqrt(weights[order] / np.maximum(squared_lengths, 1e-12)).astype(np.float32)
+    for place, filled in enumerate((words >= 0).sum(axis=1)):
+        products = values[: place + 1, :filled] * values[place, :filled]
+        products[-1] /= 2
+        cells = words[: place + 1, :filled] * len(pairs) + words[place, :filled]
+        np.add.at(pairs.ravel(), cells.ravel(), products.ravel())
 
 
 def _gram_product(passages: DataFrame, idf: np.ndarray, row_of: np.ndarray, thin: np.ndarray) -> np.ndarray:
     """AᵀA times a thin matrix. A's rows are the passages' TF-IDF vectors, with ``weight`` as squared length."""
     shared, shape = passages.sparkSession.sparkContext.broadcast((idf, row_of, thin.astype(np.float32))), thin.shape
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    def by_pairs(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        weights, rows, factor = shared.value
+        word_weights = np.append(weights[rows >= 0], weights[-1])
+        pairs = np.zeros((len(factor), len(factor)), np.float32)
+        for batch in batches:
+            _add_word_pairs(pairs, rows.take(_buckets_in(batch)), word_weights, batch["weight"].to_numpy())
+        return pairs @ factor + pairs.T @ factor
+
+    def by_blocks(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         weights, rows, factor = shared.value
         product = np.zeros(shape)
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
                 some = batch[start : start + _ROWS_AT_ONCE]
-                buckets = some["buckets"].flatten().to_numpy()
+                buckets = _buckets_in(some).ravel()
                 used, columns = np.unique(rows[buckets], return_inverse=True)
                 block = np.zeros((len(some), len(used)), np.float32)
                 np.add.at(block, (np.arange(len(buckets)) // PASSAGE_WORDS, columns), weights[buckets])
@@ -161,7 +192,7 @@ def _gram_product(passages: DataFrame, idf: np.ndarray, row_of: np.ndarray, thin
                 product[used] += block.T @ (scale[:, None].astype(np.float32) * (block @ factor[used]))
         return product
 
-    return _add_up(passages, multiply, thin.size).reshape(shape)
+    return _add_up(passages, by_pairs if len(thin) <= PAIR_TABLE_WORDS else by_blocks, thin.size).reshape(shape)
 
 
 def randomized_svd(
@@ -174,29 +205,30 @@ def randomized_svd(
     return np.sqrt(np.maximum(squares[::-1][:rank], 0)), basis @ rotation[:, ::-1][:, :rank]
 
 
-def fit_space(corpus: DataFrame, targets: DataFrame, rank: int, sample_passages: int) -> LatentSpace:
+def fit_space(corpus: DataFrame, targets: DataFrame, rank: int, sample_passages: int | None = None) -> LatentSpace:
     """A space in which to look for the ``text`` of the targets in that of the corpus.
 
-    IDF is counted over the whole corpus. The decomposition takes all passages of the targets and about
-    ``sample_passages`` of the corpus, which together weigh as much as those of the targets and show which words go
-    together everywhere. Its columns are the targets' words. Directions that many passages share are damped, so that
-    language and topic alone make no match. A few axes catch little of a rare word, so each word is scaled back to the
-    length of its IDF (Husbands, Simon and Ding, "Term Norm Distribution and Its Effects on Latent Semantic Indexing").
+    IDF is counted over the whole corpus. The decomposition takes every distinct passage of the targets and of the
+    corpus, unless the caller asks for only about ``sample_passages`` of the latter. Those of the corpus together weigh
+    at most as much as those of the targets, and show which words go together everywhere. Its columns are the targets'
+    words. Directions that many passages share are damped, so that language and topic alone make no match. A few axes
+    catch little of a rare word, so each word is scaled back to the length of its IDF (Husbands, Simon and Ding, "Term
+    Norm Distribution and Its Effects on Latent Semantic Indexing").
     """
     frequencies, n_passages = passage_frequencies(corpus)
     idf = np.append(np.log((n_passages + 2) / (frequencies + 1)), 0).astype(np.float32)
     wanted = materialize(_passage_table(targets, 1.0).distinct())
-    buckets = wanted.select(F.explode("buckets").alias("bucket")).where(F.col("bucket") >= 0)
-    vocabulary = sorted_distinct(buckets.distinct().toArrow()["bucket"].to_numpy())
+    vocabulary = np.flatnonzero(passage_frequencies(targets)[0])
     row_of = np.full(BUCKETS + 1, -1, np.int32)
     row_of[vocabulary] = np.arange(len(vocabulary))
     if len(vocabulary) == 0:
         return LatentSpace(idf, row_of, np.zeros((1, 1), np.float32))
 
-    n_wanted, n_drawn = wanted.count(), max(1, min(sample_passages, n_passages))
-    drawn = corpus.where(F.pmod(F.xxhash64("text"), F.lit(max(1, n_passages))) < sample_passages)
-    both = wanted.union(_passage_table(drawn, min(1.0, n_wanted / n_drawn)).distinct())
-    passages = materialize(both.repartition(1 + (n_wanted + n_drawn) // PASSAGES_PER_TASK))
+    if sample_passages is not None and sample_passages < n_passages:
+        corpus = corpus.where(F.pmod(F.xxhash64("text"), F.lit(max(1, n_passages))) < sample_passages)
+        n_passages = sample_passages
+    weight = min(1.0, wanted.count() / max(1, n_passages))
+    passages = materialize(wanted.union(_passage_table(corpus, weight).distinct()))
     strengths, axes = randomized_svd(lambda thin: _gram_product(passages, idf, row_of, thin), len(vocabulary), rank)
     loadings = idf[vocabulary, None] * unit_length(axes / np.maximum(strengths, 1))
     return LatentSpace(idf, row_of, np.vstack([loadings, np.zeros(len(strengths))]).astype(np.float32))

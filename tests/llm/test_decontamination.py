@@ -8,10 +8,10 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
-from outskirts.llm import decontamination, queries
+from outskirts.llm import decontamination, latent_space, queries
 from outskirts.llm.cosine_index import CosineIndex, unit_length
 from outskirts.llm.decontamination import Search, common_weight, drop_contaminated, find_contamination
-from outskirts.llm.latent_space import NO_WORD, HashedTexts, bucket_of, passage_frequencies, randomized_svd
+from outskirts.llm.latent_space import NO_WORD, HashedTexts, bucket_of, fit_space, passage_frequencies, randomized_svd
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents_of, plain_hash, prose, stored_rows
 from tests.llm.plain_contamination import plain_matches
 from tests.support import by_key, frame, physical_plan, rows_of
@@ -67,6 +67,30 @@ def test_frequencies_count_passages_of_all_rows(spark):
     assert n_passages == 3 and sorted(counts[counts > 0]) == [1, 3]
 
 
+def test_the_space_is_fitted_on_every_passage_of_a_large_corpus(spark, monkeypatch):
+    decompositions = []
+
+    def watched_svd(*arguments):
+        decompositions.append(randomized_svd(*arguments))
+        return decompositions[-1]
+
+    monkeypatch.setattr(latent_space, "randomized_svd", watched_svd)
+    corpus = spark.range(40_000).selectExpr("concat('w', id) AS text")
+    fit_space(corpus, corpus.where("length(text) = 2"), Search().rank, Search().sample_passages)
+    # Each of the ten words is a target of weight 1, and exactly one passage of the corpus.
+    ((strengths, _),) = decompositions
+    np.testing.assert_allclose(strengths**2 - 1, np.full(10, 10 / 40_000), rtol=0.02)
+
+
+def test_a_table_of_word_pairs_gives_the_same_space_as_multiplying_the_passages(spark, monkeypatch):
+    corpus = frame(spark, [("",), ("a a b a",), *((prose(i, 70),) for i in range(50))], "text string")
+    targets = frame(spark, [("a b b",), (prose(3, 40),)], "text string")
+    by_pairs = fit_space(corpus, targets, rank=64).loadings
+    monkeypatch.setattr(latent_space, "PAIR_TABLE_WORDS", 0)
+    by_blocks = fit_space(corpus, targets, rank=64).loadings
+    np.testing.assert_allclose(by_pairs @ by_pairs.T, by_blocks @ by_blocks.T, atol=1e-3)
+
+
 @pytest.mark.parametrize("block_bytes", [10**6, 10_000], ids=["one block", "two blocks"])
 def test_copies_and_rewordings_are_found_and_clean_documents_left_alone(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
