@@ -5,7 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from outskirts.llm import queries
+from outskirts.llm import latent_space, queries
 from outskirts.llm.encoding import vocabulary_path
 from outskirts.llm.identifiers import find_identifiers
 from outskirts.sources.scratch import materialize
@@ -45,6 +45,20 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark, standard_dir, ro
     assert corpus_pipeline.pack(spark, docs, standard_dir).where("start = 0").count() == len(rows)
 
 
+def test_benchmark_items_are_sought_in_a_space_of_all_documents(spark, tmp_path, monkeypatch):
+    fitted_on, multiply = set(), latent_space._gram_product
+
+    def watched_product(passages, *arguments):
+        fitted_on.add(passages.count())
+        return multiply(passages, *arguments)
+
+    monkeypatch.setattr(latent_space, "_gram_product", watched_product)
+    frame(spark, [(1, prose(1, 20))], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat('w', id, ' v', id) AS text")
+    assert corpus_pipeline.remove_benchmark_items(spark, docs, str(tmp_path)).count() == 30_000
+    assert fitted_on == {30_001}
+
+
 def test_the_length_follows_a_masked_text(spark, standard_dir):
     rows = [(1, "to a@example.org or +1 555 010 0000", 35), (2, "clean", None), (3, None, 9)]
     docs = frame(spark, rows, "doc_id bigint, text string, n_chars bigint")
