@@ -6,22 +6,22 @@ in it. Either one end has the other within its range, or the link is among the s
 1982): if M - 1 points in the same cone of 45 degrees were nearer, any of them would offer a cheaper way round.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from outskirts.operators.frames import first_rows, stack
+from outskirts.operators.frames import first_rows
+from outskirts.operators.nearest import ranked_distances
 from outskirts.operators.skew import lookup_join
-from outskirts.operators.spanning import LINK, minimum_spanning_forest
-from outskirts.operators.tile_joins import bound_in_own_tile, nearest_candidates, nearest_in_cones
+from outskirts.operators.spanning import LINK, minimum_spanning_forest, without_cycles
+from outskirts.operators.tile_joins import bound_in_own_tile, nearest_in_cones
 from outskirts.operators.tiles import planar, tile_points
 from outskirts.sources.scratch import materialize
 from outskirts.validation import require_integer
 
-
-def _nearest(candidates: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest for each ``id`` and ``tag``, and any that are just as near."""
-    rank = F.rank().over(Window.partitionBy("id", "tag").orderBy("squared_distance"))
-    return candidates.dropna(subset="other_id").withColumn("rank", rank).where(F.col("rank") <= k)
+# Tiles with consecutive numbers lie close together. The links of this many are solved as one patch.
+PATCH_TILES = 256
 
 
 def density_tree(points: DataFrame, key: str, min_neighbors: int) -> DataFrame:
@@ -33,17 +33,16 @@ def density_tree(points: DataFrame, key: str, min_neighbors: int) -> DataFrame:
     require_integer("min_neighbors", min_neighbors, at_least=1)
     k, points = min_neighbors + 1, points.select(F.col(key).alias("id"), "x", "y")
     # A few points of a crowd at one position give it the range 0, and the others hang on its first.
-    leading = materialize(first_rows(points, k, ["id"], ["x", "y"]))
-    crowds = leading.groupBy("x", "y").agg(F.min("id").alias("first"), F.count("*").alias("n")).where(F.col("n") == k)
-    surplus = lookup_join(points.join(leading, "id", "left_anti"), materialize(crowds), ["x", "y"])
+    first = F.lag("id", k - 1).over(Window.partitionBy("x", "y").orderBy("id"))
+    leading = materialize(first_rows(points, k, ["id"], ["x", "y"]).withColumn("first", first))
+    crowds = materialize(leading.where(F.col("place") == k).selectExpr("x", "y", "first", "id AS last"))
+    surplus = lookup_join(points, crowds, ["x", "y"]).where(F.col("id") > F.col("last"))
 
     index = tile_points(planar(leading, "id"), 2, k)
-    within_range = materialize(_nearest(nearest_candidates(index, bound_in_own_tile(index, k), k, with_ties=True), k))
-    ranges = within_range.groupBy("id").agg(F.max("squared_distance").alias("range"), F.count("*").alias("n"))
-    ranges = materialize(ranges.where(F.col("n") >= k).drop("n"))
-    per_cone = max(1, min_neighbors - 1)
-    links = materialize(stack(within_range, _nearest(nearest_in_cones(index, per_cone), per_cone)).drop("tag", "rank"))
-    for end in ("id", "other_id"):
-        links = lookup_join(links, ranges.toDF(end, f"{end}_range"), [end])
-    links = links.withColumn("cost", F.greatest("squared_distance", "id_range", "other_id_range"))
+    ranges = ranked_distances(index, bound_in_own_tile(index, k), {"range": min_neighbors})
+    ranged = leading.join(ranges, "id").where(F.lit(index.n_points >= k))
+    with_ranges = materialize(ranged.select("id", F.array("x", "y", "range").alias("coords")))
+    per_cone, sieve = max(1, min_neighbors - 1), partial(without_cycles, cost="value")
+    links = nearest_in_cones(tile_points(with_ranges, 2, k, carried=1), per_cone, sieve)
+    links = links.withColumn("patch", F.expr(f"tile div {PATCH_TILES}"))
     return minimum_spanning_forest(links).union(surplus.selectExpr("0D", "first", "id").toDF(*LINK))

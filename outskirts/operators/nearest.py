@@ -28,9 +28,7 @@ def _axes(dims: int) -> dict[str, Column]:
     return {f"axis_{axis}": F.col("coords")[axis] for axis in range(dims)}
 
 
-def _ranked_distances(
-    index: TiledPoints, probes: DataFrame, ranks: dict[str, int], stretch: float = 1.0
-) -> DataFrame:
+def ranked_distances(index: TiledPoints, probes: DataFrame, ranks: dict[str, int], stretch: float = 1.0) -> DataFrame:
     """For probes that are tiled points, the squared distance to the other point of each named rank, or infinity."""
     k = max(ranks.values()) + 1
     candidates = nearest_candidates(index, probes, k, with_ties=False, stretch=stretch)
@@ -55,7 +53,7 @@ def neighbor_distances(points: DataFrame, dims: int, stretch: float = 1.0, **ran
         require_integer(name, rank, at_least=1)
     k = max(ranks.values()) + 1
     index = tile_points(points, dims, k)
-    squares = _ranked_distances(index, bound_in_own_tile(index, k), ranks, stretch)
+    squares = ranked_distances(index, bound_in_own_tile(index, k), ranks, stretch)
     return squares.select("id", *(F.nullif(F.sqrt(name), F.lit(math.inf)).alias(name) for name in ranks))
 
 
@@ -79,7 +77,7 @@ def _highest_scores(index: TiledPoints, rank: int, needed: int, all_from: float
             .groupBy("id", "coords")
             .agg(F.min("bound").alias("bound"), F.count("*").alias("tag"))
         )
-        scores = _ranked_distances(index, along_curve(probes, index.dims), {"score": rank})
+        scores = ranked_distances(index, along_curve(probes, index.dims), {"score": rank})
         confirmed = materialize(scores.where(F.col("score") >= cutoff).withColumnRenamed("tag", "copies"))
         if not unsearched or confirmed.agg(total("copies")).first()[0] >= needed:
             return confirmed

@@ -1,37 +1,85 @@
 """The minimum spanning forest of a graph of any size, by Borůvka's contractions."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from outskirts.operators.frames import first_rows, stack
+from outskirts.operators.frames import count_rows, first_rows, stack
 from outskirts.operators.skew import lookup_join
 from outskirts.sources.scratch import materialize
 
 LINKS_PER_TASK = 250_000
 LINK = ["cost", "id", "other_id"]
+_IDS = LINK[1:]
 _ENDS = ["node", "other_node"]
 
+Links = pa.Table | pa.RecordBatch
 
-def _kruskal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (batches := list(batches)):
-        return
-    links, parent = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in LINK]), {}
 
-    def root(node: int) -> int:
-        while node in parent:
-            parent[node] = node = parent.get(parent[node], parent[node])
-        return node
+def _in_order(links: Links, order: Sequence[str], ends: Sequence[str]) -> tuple[Links, np.ndarray, np.ndarray]:
+    """The sorted links, their nodes, and both ends of each link as places among those nodes."""
+    links = links.sort_by([(name, "ascending") for name in order])
+    nodes, places = np.unique(np.concatenate([links[end].to_numpy() for end in ends]), return_inverse=True)
+    return links, nodes, places.reshape(2, len(links))
 
-    joins = []
-    for ends in zip(*(links[end].to_pylist() for end in _ENDS)):
-        first, second = map(root, ends)
-        joins.append(first != second)
-        if first != second:
-            parent[first] = second
-    yield from links.filter(joins).to_batches()
+
+def _contract(ends: np.ndarray, is_pinned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Let every group without a pinned node take its first link, until none can: the links taken, and all roots."""
+    root, taken, live = np.arange(len(is_pinned)), np.zeros(ends.shape[1], bool), np.arange(ends.shape[1])
+    while True:
+        first, second = root[ends[:, live]]
+        is_open = (first != second) & ~(is_pinned[first] & is_pinned[second])
+        live, first, second = live[is_open], first[is_open], second[is_open]
+        if len(live) == 0:
+            return taken, root
+        earliest, to = np.full(len(root), len(live)), np.arange(len(root))
+        for end in (first, second):
+            np.minimum.at(earliest, end, np.arange(len(live)))
+        groups = np.flatnonzero((earliest < len(live)) & ~is_pinned)
+        chosen = earliest[groups]
+        taken[live[chosen]], to[groups] = True, first[chosen] + second[chosen] - groups
+        leaders = groups[(to[to[groups]] == groups) & (groups < to[groups])]
+        to[leaders] = leaders
+        while (to[to] != to).any():
+            to = to[to]
+        root = to[root]
+
+
+def without_cycles(links: Links, cost: str = "cost", ends: Sequence[str] = _IDS) -> Links:
+    """The minimum spanning forest of a few links with the lower id first. No larger graph needs the others either."""
+    links, nodes, places = _in_order(links, [cost, *_IDS], ends)
+    return links.filter(_contract(places, np.zeros(len(nodes), bool))[0])
+
+
+def _solve_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        yield from without_cycles(pa.Table.from_batches(batches), ends=_ENDS).to_batches()
+
+
+def _solve_patch(rows: pa.Table) -> pa.Table:
+    """A patch's forest, with the root of each end. Rows with only an ``id`` name the nodes that other patches share."""
+    links, nodes, places = _in_order(without_cycles(rows.select(LINK).drop_null()), LINK, _IDS)
+    _, root = _contract(places, np.isin(nodes, rows.filter(rows["other_id"].is_null())["id"].to_numpy()))
+    return pa.table([*links.columns, *nodes[root[places]]], names=[*LINK, *_ENDS])
+
+
+def _contract_patches(links: DataFrame) -> DataFrame:
+    """The links that can be in the forest. Those with the same ``node`` at both ends are sure to be.
+
+    A group of nodes that no other patch knows has all its links in this one, so its cheapest here is its cheapest of
+    all. Such groups grow until they hold a shared node, and only the links between those are left open.
+    """
+    links = materialize(links)
+    large = materialize(count_rows(links, "size", ["patch"]).where(F.col("size") > LINKS_PER_TASK))
+    part = F.pmod(F.xxhash64(*LINK), F.ceil(F.col("size") / LINKS_PER_TASK))
+    placed = lookup_join(links, large, ["patch"], "left").select(*LINK, F.xxhash64("patch", part).alias("patch"))
+    seen = placed.select(F.explode(F.array(*_IDS)).alias("id"), "patch").distinct()
+    shared = seen.withColumn("n", F.count("*").over(Window.partitionBy("id"))).where("n > 1").drop("n")
+    schema = links.selectExpr(*LINK, "id AS node", "other_id AS other_node").schema
+    return materialize(stack(placed, shared).groupBy("patch").applyInArrow(_solve_patch, schema))
 
 
 def _roots(cheapest: DataFrame) -> DataFrame:
@@ -51,10 +99,17 @@ def minimum_spanning_forest(links: DataFrame) -> DataFrame:
 
     A link is returned with the lower id first, and links are ordered by ``cost`` and then by those ids. In each step
     every node takes its cheapest link, which at least halves the nodes, until a count shows that the rest fit a task.
+
+    Links that lie close together may share a value in a column ``patch``. Patches are then solved side by side first,
+    and the steps only see what crosses their edges. The forest is the same for any patches.
     """
-    ends = F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id")
-    distinct = links.where("id != other_id").select("cost", *ends).distinct()
-    remaining, chosen = materialize(distinct.selectExpr("*", "id AS node", "other_id AS other_node")), []
+    ordered = links.where("id != other_id").withColumns({"id": F.least(*_IDS), "other_id": F.greatest(*_IDS)})
+    if "patch" in links.columns:
+        contracted = _contract_patches(ordered.select(*LINK, "patch"))
+        remaining, chosen = contracted.where("node != other_node"), [contracted.where("node = other_node").select(LINK)]
+    else:
+        remaining, chosen = ordered.selectExpr(*LINK, "id AS node", "other_id AS other_node"), []
+    remaining = materialize(remaining.distinct())
     while remaining.count() > LINKS_PER_TASK:
         both_ways = remaining.selectExpr(*LINK, "stack(2, node, other_node, other_node, node) AS (node, to)")
         cheapest = materialize(first_rows(both_ways, 1, LINK, ["node"]))
@@ -65,4 +120,4 @@ def minimum_spanning_forest(links: DataFrame) -> DataFrame:
         merged = {end: pick("node_root", "other_node_root") for end, pick in zip(_ENDS, (F.least, F.greatest))}
         between = remaining.withColumns(merged).where("node != other_node").select(*LINK, *_ENDS)
         remaining = materialize(first_rows(between, 1, LINK, _ENDS).drop("place"))
-    return stack(*chosen, remaining.coalesce(1).mapInArrow(_kruskal, remaining.schema).select(LINK))
+    return stack(*chosen, remaining.coalesce(1).mapInArrow(_solve_rest, remaining.schema).select(LINK))

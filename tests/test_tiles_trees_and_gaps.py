@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from outskirts.operators import spanning
+from outskirts.operators import hierarchy, spanning
 from outskirts.operators.hierarchy import density_tree
 from outskirts.plans import cleaning, summaries
 from outskirts.queries import structure
@@ -66,6 +66,33 @@ def test_ties_crowds_and_remote_groups_through_contractions(spark, monkeypatch,
     assert rows_of(found) == Counter(plain_tree(range(len(positions)), positions, min_neighbors))
 
 
+def test_few_links_per_point_leave_the_tasks_that_find_them(spark, monkeypatch):
+    offered = []
+
+    def watched_forest(links):
+        offered.append(links.count())
+        return spanning.minimum_spanning_forest(links)
+
+    monkeypatch.setattr(hierarchy, "minimum_spanning_forest", watched_forest)
+    positions = np.random.default_rng(0).uniform(0, 100, (20_000, 2))
+    assert density_tree(points_frame(spark, positions), "point_id", 3).count() == len(positions) - 1
+    assert offered[0] < 3 * len(positions)
+
+
+@pytest.mark.parametrize("patch", ["0", "id div 40", "hash(id, other_id) % 5"])
+def test_patches_change_no_link_of_the_forest(spark, patch):
+    rng = np.random.default_rng(0)
+    ids = rng.integers(0, 400, 1500)
+    links = np.column_stack([rng.integers(0, 5, 1500), ids, ids + rng.integers(-6, 7, 1500)]).tolist()
+    groups, expected = {node: node for node in range(-6, 406)}, Counter()
+    for cost, low, high in sorted((cost, *sorted(ends)) for cost, *ends in links):
+        if groups[low] != groups[high]:
+            groups = {node: groups[high] if group == groups[low] else group for node, group in groups.items()}
+            expected[cost, low, high] = 1
+    placed = frame(spark, links, "cost double, id bigint, other_id bigint").selectExpr("*", f"{patch} AS patch")
+    assert rows_of(spanning.minimum_spanning_forest(placed)) == expected
+
+
 def test_too_few_points_have_no_tree(spark):
     assert density_tree(points_frame(spark, [(0, 0), (0, 0), (1, 1)]), "point_id", 3).isEmpty()
 
