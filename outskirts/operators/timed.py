@@ -19,6 +19,9 @@ from outskirts.validation import require_integer
 
 # How many points before and after it in time a point looks at, before it is sent to the join.
 GLANCES = 24
+# Many points are probes, and each is copied to every block and period that it touches. Wide ones make few copies.
+JOIN_BLOCK_CELLS = 8
+JOIN_PERIOD_SPANS = 4
 
 
 @dataclass(frozen=True)
@@ -82,14 +85,15 @@ def count_in_time(probes: DataFrame, points: DataFrame, key: str, radius: float,
 
     If the points have a column ``copies``, each row stands for that many.
     """
-    time, length = F.col("micros"), span.before + span.after
+    time, length = F.col("micros"), JOIN_PERIOD_SPANS * (span.before + span.after)
     copies = (F.col("copies") if "copies" in points.columns else F.lit(1)).alias("copies")
     own_copies = F.sum(F.when(F.col(key) == F.col(f"other_{key}"), F.col("other_copies")))
     periods = F.sequence(*(_period(end, length) for end in span.ends(time)))
     visits = _with_micros(probes).withColumn("period", F.explode(periods))
     placed = _with_micros(points).select(key, "x", "y", copies, time, _period(time, length).alias("period"))
+    # Spark does not count the copies when it sizes up the probes for a broadcast.
     return (
-        points_within(visits, placed, radius, ["period"])
+        points_within(visits.hint("merge"), placed, radius, ["period"], JOIN_BLOCK_CELLS)
         .where(F.col("other_micros").between(*span.ends(time)))
         .groupBy(probes.columns)
         .agg((F.sum("other_copies") - 1).alias("neighbors"), own_copies.alias("copies"))

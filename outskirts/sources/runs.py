@@ -4,7 +4,8 @@ Each run of a job writes its tables into a new subfolder ``run=<n>``. The job's
 has committed all of them, so one that stopped halfway is passed over. A folder has one writer at a time.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from outskirts.sources.filesystem import child_names, path_exists
 
@@ -23,3 +24,31 @@ def latest_run(spark: SparkSession, folder: str, *tables: str) -> str | None:
     """The folder of the newest run that has written all these tables, if there is one."""
     runs = (f"{folder}/run={number}" for number in _run_numbers(spark, folder))
     return next((run for run in runs if all(path_exists(spark, f"{run}/{name}/_SUCCESS") for name in tables)), None)
+
+
+class BatchRuns:
+    """The rows of a feed as they came, copies included, partitioned by ``batch``, ``run`` and the SQL ``bucket``.
+
+    A batch that is written again gets a new run, and only its newest is read, so it counts once without a shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, bucket: str):
+        self.spark, self.path, self.schema, self.bucket = spark, path, schema, bucket
+
+    def _read(self, *runs: str) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, bucket bigint").option("basePath", self.path)
+        return reader.parquet(*runs).drop("batch", "run")
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store a batch, and read it back."""
+        run = new_run(self.spark, f"{self.path}/batch={batch}")
+        rows.withColumn("bucket", F.expr(self.bucket)).write.partitionBy("bucket").parquet(run)
+        return self._read(run).drop("bucket")
+
+    def rows(self) -> DataFrame:
+        """The rows of all batches with their ``bucket``. There must be a batch, and none that was left unfinished."""
+        batches = (f"{self.path}/{name}" for name in child_names(self.spark, self.path) if name.startswith("batch="))
+        runs = {batch: latest_run(self.spark, batch, ".") for batch in batches}
+        if unfinished := [batch for batch, run in runs.items() if run is None]:
+            raise RuntimeError(f"no complete run in {unfinished[0]}: replay the feed into a new folder")
+        return self._read(*runs.values())

@@ -13,17 +13,19 @@ from outskirts.functions.geometry import CELL, bucket, buckets_between
 from outskirts.operators.frames import count_rows, for_each, repeat_rows, stack
 from outskirts.operators.grid import CELL_SIZES_SCHEMA, assign_cells, cell_sizes, outlier_bounds, suspect_probes
 from outskirts.operators.points import extent, parse_lines, usable_points
-from outskirts.operators.skew import lookup_join
+from outskirts.operators.skew import BROADCAST_ROWS, lookup_join
 from outskirts.operators.stencils import PATCH_OF_CELL
 from outskirts.operators.timed import TimeSpan, count_in_time, possible_outliers
 from outskirts.plans.cleaning import sort_lines
 from outskirts.sources.change_logs import DEFAULT_BUCKETS, ChangeLog, buckets_of, hash_bucket
-from outskirts.sources.runs import latest_run, new_run
+from outskirts.sources.runs import BatchRuns, latest_run, new_run
 from outskirts.sources.scratch import materialize
 from outskirts.streaming.feeds import FeedJob, PeriodReports, RunningTotals
 
 # Sliding flags and history are cut down to the square areas of this many radii that a batch comes near.
 AREA_RADII = 8
+# A batch that comes near more areas than this takes larger ones, so that their list can be broadcast.
+MAX_AREAS = BROADCAST_ROWS
 
 
 class PointIntake(RunningTotals):
@@ -108,9 +110,9 @@ class SlidingOutliers(FeedJob):
         super().__init__(spark, folder)
         self.key, self.radius, self.min_neighbors, self.span = key, radius, min_neighbors, TimeSpan(span)
         point = [key, "x", "y", "event_time"]
-        schema = f"{key} bigint, x double, y double, event_time timestamp_ntz, copies bigint"
-        self.history = ChangeLog(spark, f"{folder}/history", schema, point, self._DAY)
-        self.flags = ChangeLog(spark, f"{folder}/flags", f"{schema}, neighbors bigint", point, self._DAY)
+        schema = f"{key} bigint, x double, y double, event_time timestamp_ntz"
+        self.history = BatchRuns(spark, f"{folder}/history", schema, self._DAY)
+        self.flags = ChangeLog(spark, f"{folder}/flags", f"{schema}, copies bigint, neighbors bigint", point, self._DAY)
         self._is_outlier = f"neighbors < {min_neighbors}"
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -123,20 +125,22 @@ class SlidingOutliers(FeedJob):
         for axis in "xy":
             ends = F.col(axis) - self.radius, F.col(axis) + self.radius
             wanted = wanted.withColumn(f"area_{axis}", buckets_between(*ends, side))
-        wanted = materialize(wanted.select(place).distinct())
+        wanted, shift = materialize(wanted.select(place).distinct()), 0
+        while shift < 62 and wanted.count() > MAX_AREAS:
+            wanted = materialize(wanted.withColumns({area: F.shiftright(area, 2) for area in place[1:]}).distinct())
+            shift += 2
         stored = logged.where(F.col("bucket").isin(buckets_of(wanted, "day")))
-        own = dict(zip(place, [F.expr(self._DAY), bucket(F.col("x"), side), bucket(F.col("y"), side)]))
+        own = dict(zip(place, [F.expr(self._DAY), *(F.shiftright(bucket(F.col(axis), side), shift) for axis in "xy")]))
         return lookup_join(stored.withColumns(own), wanted, place, "left_semi").select(stored.columns)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        arrived, reach = materialize(rows), -(-self.span.before // timedelta(days=1))
-        self.history.append(count_rows(arrived, "copies", rows.columns), batch)
+        arrived, reach = self.history.append(rows, batch), -(-self.span.before // timedelta(days=1))
         judged = self.flags.latest(self.near(self.flags.rows(before=batch), arrived, range(reach + 1)))
         suspects = possible_outliers(arrived, self.radius, self.min_neighbors, self.span)
         both = stack(judged.where(self._is_outlier), suspects)
         probes = materialize(both.groupBy(rows.columns).agg(F.max("neighbors").alias("flagged_with")))
-        known = self.history.totals(self.near(self.history.rows(), probes, range(-reach, 1)))
-        counted = count_in_time(probes, materialize(known), self.key, self.radius, self.span)
+        known = self.near(self.history.rows(), probes, range(-reach, 1))
+        counted = count_in_time(probes, known, self.key, self.radius, self.span)
         changes = counted.where(f"coalesce(neighbors != flagged_with, {self._is_outlier})")
         self.flags.append(changes.drop("flagged_with"), batch)
 
