@@ -1,11 +1,13 @@
 """What one task or one Python worker holds must not follow the size of the table."""
 
+import re
 import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 
-from outskirts.operators import tile_joins, tiles
+from outskirts.operators import sweeps, tile_joins, tiles
+from tests.support import physical_plan, rows_of
 
 
 def test_tiles_reach_a_python_worker_in_small_batches(spark):
@@ -31,3 +33,16 @@ def route_to_all_boxes(search, dims, value):
 def test_a_search_for_ranked_distances_needs_little_memory_among_many_boxes():
     visitors, peak_bytes = route_to_all_boxes(tile_joins._Nearest(11, np.less, 1.0), 2, np.inf)
     assert visitors == [1024] * 2048 and peak_bytes < 16 << 20
+
+
+def points_of_a_large_table(spark):
+    """A few points out of a table of 40 MiB, in a session that allows many partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    return session.range(5 << 20).where("id % 1000 = 0").selectExpr("id / 50 AS x", "0D AS y")
+
+
+def test_a_sweep_sums_its_patches_in_more_tasks_as_the_table_grows(spark):
+    bounds = sweeps.sweep_bounds(points_of_a_large_table(spark), [1.0, 2.0], [3])
+    assert re.search(r"share#\d+, 40\), REPARTITION_BY_NUM", physical_plan(bounds))
+    assert rows_of(bounds) == {(radius, 3, 5243, 5243, 0): 1 for radius in (1.0, 2.0)}
