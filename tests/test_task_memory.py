@@ -46,3 +46,8 @@ def test_a_sweep_sums_its_patches_in_more_tasks_as_the_table_grows(spark):
     bounds = sweeps.sweep_bounds(points_of_a_large_table(spark), [1.0, 2.0], [3])
     assert re.search(r"share#\d+, 40\), REPARTITION_BY_NUM", physical_plan(bounds))
     assert rows_of(bounds) == {(radius, 3, 5243, 5243, 0): 1 for radius in (1.0, 2.0)}
+
+
+def test_a_search_for_nearest_points_with_ties_needs_little_memory_among_many_boxes():
+    visitors, peak_bytes = route_to_all_boxes(tile_joins._Nearest(11, np.less_equal, 1.0), 2, np.inf)
+    assert visitors == [1024] * 2048 and peak_bytes < 16 << 20
