@@ -51,3 +51,8 @@ def test_a_sweep_sums_its_patches_in_more_tasks_as_the_table_grows(spark):
 def test_a_search_for_nearest_points_with_ties_needs_little_memory_among_many_boxes():
     visitors, peak_bytes = route_to_all_boxes(tile_joins._Nearest(11, np.less_equal, 1.0), 2, np.inf)
     assert visitors == [1024] * 2048 and peak_bytes < 16 << 20
+
+
+def test_a_capped_count_in_eight_dimensions_needs_little_memory_among_many_boxes():
+    visitors, peak_bytes = route_to_all_boxes(tile_joins._Counting(4), 8, 1.0)
+    assert visitors == [1024] * 2048 and peak_bytes < 16 << 20
