@@ -6,8 +6,9 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from outskirts.operators import sweeps, tile_joins, tiles
-from tests.support import physical_plan, rows_of
+from outskirts.operators import sweeps, tile_joins, tiles, vectors
+from tests import brute_force
+from tests.support import physical_plan, rows_of, vectors_frame
 
 
 def test_tiles_reach_a_python_worker_in_small_batches(spark):
@@ -56,3 +57,11 @@ def test_a_search_for_nearest_points_with_ties_needs_little_memory_among_many_bo
 def test_a_capped_count_in_eight_dimensions_needs_little_memory_among_many_boxes():
     visitors, peak_bytes = route_to_all_boxes(tile_joins._Counting(4), 8, 1.0)
     assert visitors == [1024] * 2048 and peak_bytes < 16 << 20
+
+
+def test_uncapped_counts_stay_exact_when_packs_are_judged_in_parts(spark, tiny_tiles, monkeypatch):
+    monkeypatch.setattr(tile_joins, "_BOX_PAIRS_AT_ONCE", 5)
+    points = np.random.default_rng(0).normal(0, 2, (150, 2)).round(1)
+    counts, sizes = np.unique(brute_force.neighbor_counts(points, 1.0), return_counts=True)
+    found = vectors.neighbor_count_distribution(vectors_frame(spark, points), 2, 1.0)
+    assert rows_of(found) == dict.fromkeys(zip(counts, sizes, sizes.cumsum()), 1)
