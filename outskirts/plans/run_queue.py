@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.parsing import parse_decimal, parse_short_integer
-from outskirts.operators.frames import split_in_order
+from outskirts.operators.frames import partitions_for_growth, split_in_order
 from outskirts.operators.grid import bounds_by_threshold, cell_sizes
 from outskirts.operators.skew import lookup_join
 from outskirts.plans.outlier_reports import load_point_files
@@ -17,6 +17,15 @@ RADIUS_RANGE = (1e-6, 1e6)
 RESULT_SCHEMA = "request_id bigint, status string, n_points bigint, sure_outliers bigint, uncertain_points bigint"
 
 
+def _in_strips(points: DataFrame) -> DataFrame:
+    """Stored points in narrow strips of each file's map, so that a task counts few cells at each of many radii.
+
+    The row number divides a crowd at one position. A scan gives the same numbers when it is retried.
+    """
+    numbered = points.withColumn("row", F.monotonically_increasing_id())
+    return numbered.repartitionByRange(partitions_for_growth(points), "file_id", "x", "row").drop("row")
+
+
 def answer_requests(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """One result per ``request_id``, with the first ``status`` that applies.
 
@@ -38,7 +47,8 @@ def answer_requests(requests: DataFrame, lines: DataFrame) -> DataFrame:
 
     runs = lookup_join(settings, files.where(F.col("bad_lines") == 0), ["file_id"], "left_semi")
     grid = ["file_id", "d"]
-    cells = cell_sizes(lookup_join(points, runs.select(grid).distinct(), ["file_id"]), F.col("d"), by=grid)
+    at_each_radius = lookup_join(_in_strips(points), runs.select(grid).distinct(), ["file_id"])
+    cells = cell_sizes(at_each_radius, F.col("d"), by=grid)
     bounds = materialize(bounds_by_threshold(cells, runs, grid))
 
     status = (

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from outskirts.operators import sweeps, tile_joins, tiles, vectors
+from outskirts.plans import run_queue
 from tests import brute_force
 from tests.support import physical_plan, rows_of, vectors_frame
 
@@ -65,3 +66,19 @@ def test_uncapped_counts_stay_exact_when_packs_are_judged_in_parts(spark, tiny_t
     counts, sizes = np.unique(brute_force.neighbor_counts(points, 1.0), return_counts=True)
     found = vectors.neighbor_count_distribution(vectors_frame(spark, points), 2, 1.0)
     assert rows_of(found) == dict.fromkeys(zip(counts, sizes, sizes.cumsum()), 1)
+
+
+def test_a_task_grids_only_a_strip_of_a_large_file_and_a_part_of_its_crowd(spark, monkeypatch):
+    gridded, cell_sizes = [], run_queue.cell_sizes
+
+    def watched_sizes(points, *arguments, **options):
+        gridded.append(points.selectExpr("spark_partition_id() AS task", "x"))
+        return cell_sizes(points, *arguments, **options)
+
+    monkeypatch.setattr(run_queue, "cell_sizes", watched_sizes)
+    monkeypatch.setattr("outskirts.operators.frames.SOURCE_BYTES_PER_PARTITION", 1)
+    lines = spark.range(0, 8000, 1, 1).selectExpr("1L AS file_id", "concat(id % 2 * (id % 100), ',0') AS raw_line")
+    requests = spark.range(1).selectExpr("id AS request_id", "1L AS file_id", "'0.1' AS arg_d", "'80' AS arg_m")
+    assert rows_of(run_queue.answer_requests(requests, lines)) == {(0, "ok", 8000, 4000, 0): 1}
+    assert gridded[0].groupBy("task").count().groupBy().max("count").first()[0] < 2000
+    assert gridded[0].distinct().count() < 51 + 8
