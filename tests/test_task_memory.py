@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from outskirts.operators import sweeps, tile_joins, tiles, vectors
-from outskirts.plans import run_queue
+from outskirts.plans import outlier_reports, run_queue
 from tests import brute_force
 from tests.support import physical_plan, rows_of, vectors_frame
 
@@ -82,3 +82,10 @@ def test_a_task_grids_only_a_strip_of_a_large_file_and_a_part_of_its_crowd(spark
     assert rows_of(run_queue.answer_requests(requests, lines)) == {(0, "ok", 8000, 4000, 0): 1}
     assert gridded[0].groupBy("task").count().groupBy().max("count").first()[0] < 2000
     assert gridded[0].distinct().count() < 51 + 8
+
+
+def test_the_patches_of_a_report_on_one_file_are_not_merged_into_few_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("outskirts.operators.frames.SOURCE_BYTES_PER_PARTITION", 1)
+    (tmp_path / "points.txt").write_text("0,0\n5,5\n")
+    report = outlier_reports.full_report(spark, str(tmp_path / "points.txt"), 1.0, 3, 5, partitions=1)
+    assert re.search(r"share#\d+, 8\), REPARTITION_BY_NUM", physical_plan(report))
