@@ -6,7 +6,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from outskirts.operators import sweeps, tile_joins, tiles, vectors
+from outskirts.operators import estimates, sweeps, tile_joins, tiles, vectors
 from outskirts.plans import outlier_reports, run_queue
 from tests import brute_force
 from tests.support import physical_plan, rows_of, vectors_frame
@@ -89,3 +89,9 @@ def test_the_patches_of_a_report_on_one_file_are_not_merged_into_few_tasks(spark
     (tmp_path / "points.txt").write_text("0,0\n5,5\n")
     report = outlier_reports.full_report(spark, str(tmp_path / "points.txt"), 1.0, 3, 5, partitions=1)
     assert re.search(r"share#\d+, 8\), REPARTITION_BY_NUM", physical_plan(report))
+
+
+def test_neighbor_estimates_sum_their_patches_in_more_tasks_as_the_table_grows(spark):
+    estimated = estimates.estimate_neighbors(points_of_a_large_table(spark), 30.0)
+    assert re.search(r"share#\d+, 40\), REPARTITION_BY_NUM", physical_plan(estimated))
+    assert rows_of(estimated.select("neighbors")) == {(1,): 2, (2,): 5241}
