@@ -79,7 +79,9 @@ def _rough_distances(probes: np.ndarray, points: np.ndarray) -> tuple[np.ndarray
     rough = np.vstack([-2 * probes, probe_norms, np.ones_like(probe_norms)]).T @ np.vstack(
         [points, np.ones_like(point_norms), point_norms]
     )
-    return rough, 8 * len(probes) * np.finfo(float).eps * (probe_norms + point_norms.max())
+    # Below the smallest normal number, rounding errors no longer shrink with the values.
+    scale = probe_norms + point_norms.max() + np.finfo(float).tiny
+    return rough, 8 * len(probes) * np.finfo(float).eps * scale
 
 
 def upper_distances(points: np.ndarray) -> np.ndarray:

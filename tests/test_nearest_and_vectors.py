@@ -4,7 +4,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ values = st.one_of(st.floats(-1e9, 1e9), st.integers(-3, 3).map(lambda n: n / 10
 
 
 @settings(deadline=None)
+@example(np.random.default_rng(0).random((16, 12)) * 1e-157)
 @given(arrays(float, (16, 12), elements=values))
 def test_fast_arithmetic_and_box_bounds_agree_with_the_plain_sum(coords):
     exact = brute_force.squared_distances(coords.T, coords.T)
