@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.aggregates import total
 from outskirts.operators.frames import add_up, first_rows, repeat_rows
-from outskirts.operators.tile_joins import bound_by_descent, bound_in_own_tile, nearest_candidates
+from outskirts.operators.tile_joins import bound_by_descent, bound_in_own_tile, nearest_among_tiled, nearest_candidates
 from outskirts.operators.tiles import TiledPoints, along_curve, tile_points
 from outskirts.sources.scratch import materialize
 from outskirts.validation import require_integer
@@ -31,7 +31,10 @@ def _axes(dims: int) -> dict[str, Column]:
 def ranked_distances(index: TiledPoints, probes: DataFrame, ranks: dict[str, int], stretch: float = 1.0) -> DataFrame:
     """For probes that are tiled points, the squared distance to the other point of each named rank, or infinity."""
     k = max(ranks.values()) + 1
-    candidates = nearest_candidates(index, probes, k, with_ties=False, stretch=stretch)
+    return _at_ranks(nearest_candidates(index, probes, k, with_ties=False, stretch=stretch), ranks)
+
+
+def _at_ranks(candidates: DataFrame, ranks: dict[str, int]) -> DataFrame:
     distance = F.col("squared_distance")
 
     def at_rank(rank: int) -> Column:
@@ -39,7 +42,7 @@ def ranked_distances(index: TiledPoints, probes: DataFrame, ranks: dict[str, int
         reached = (F.col("place") > rank) | F.col("other_id").isNull()
         return F.min(F.when(reached, distance))
 
-    nearest = first_rows(candidates, k, [distance], ["id"])
+    nearest = first_rows(candidates, max(ranks.values()) + 1, [distance], ["id"])
     return nearest.groupBy("id", "tag").agg(*(at_rank(rank).alias(name) for name, rank in ranks.items()))
 
 
@@ -53,7 +56,7 @@ def neighbor_distances(points: DataFrame, dims: int, stretch: float = 1.0, **ran
         require_integer(name, rank, at_least=1)
     k = max(ranks.values()) + 1
     index = tile_points(points, dims, k)
-    squares = ranked_distances(index, bound_in_own_tile(index, k), ranks, stretch)
+    squares = _at_ranks(nearest_among_tiled(index, k, with_ties=False, stretch=stretch), ranks)
     return squares.select("id", *(F.nullif(F.sqrt(name), F.lit(math.inf)).alias(name) for name in ranks))
 
 
@@ -160,7 +163,7 @@ def local_outlier_factors(points: DataFrame, dims: int, k: int) -> DataFrame:
     # Past the first k + 1 at a position, a point is nobody's neighbor and its own factor is exactly 1.
     axes = _axes(dims)
     index = tile_points(first_rows(points.withColumns(axes), k + 1, ["id"], list(axes)), dims, k + 1)
-    candidates = nearest_candidates(index, bound_in_own_tile(index, k + 1), k + 1, with_ties=True)
+    candidates = nearest_among_tiled(index, k + 1, with_ties=True)
     others = candidates.where(F.col("other_id") != F.col("id"))
     edges = materialize(first_rows(others, k, ["squared_distance", "other_id"], ["id"]))
 

@@ -10,6 +10,7 @@ the same ones again.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import islice
 from typing import NamedTuple, Protocol
 
@@ -48,6 +49,7 @@ _TILES_TOGETHER = 1024
 _CLOSE_TILES = 16
 
 Sieve = Callable[[pa.RecordBatch], pa.RecordBatch]
+ToProbes = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 class Pack(NamedTuple):
@@ -264,24 +266,33 @@ def _route(search: Search, pack: Pack, boxes: Boxes) -> Iterator[tuple[int, Pack
         yield boxes.tiles[box], onward.take(np.flatnonzero(visits[:, box]))
 
 
-def _run(
-    search: Search,
-    index: TiledPoints,
-    probes: DataFrame,
-    value: Column,
-    sample: DataFrame | None = None,
-    sieve: Sieve = lambda hits: hits,
-) -> DataFrame:
-    """The search's hits and, with a null ``other_id``, the values that it reported on the way."""
+def _set_out(search: Search, index: TiledPoints, rows: DataFrame, to_probes: ToProbes = iter) -> DataFrame:
+    """Packs for the topmost boxes, from rows that are, or that ``to_probes`` turns into, the columns of a ``Pack``.
+
+    Probes are made in the worker that packs them, since every further Python step in a task is a process of its own.
+    """
     dims, top = index.dims, index.top
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Pack]]:
-        for batch in rebatch(batches, _ROWS_PER_BATCH):
+        for batch in rebatch(to_probes(batches), _ROWS_PER_BATCH):
             ids, tags, coords, values = batch.columns
             arrivals = Pack(ids.to_numpy(), tags.to_numpy(), to_matrix(coords, len(coords[0])), values.to_numpy())
             for pack in _split_into_packs(arrivals, dims):
                 yield from _route(search, pack, top)
 
+    return rows.mapInArrow(lambda batches: _pack_batches(enter(batches)), _PACK_SCHEMA)
+
+
+def _follow(
+    search: Search,
+    index: TiledPoints,
+    packs: DataFrame,
+    scouts: DataFrame | None = None,
+    sieve: Sieve = lambda hits: hits,
+) -> DataFrame:
+    """The search's hits and, with a null ``other_id``, the values that it reported on the way."""
+    dims = index.dims
+
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Pack]]:
         for pack, tiles, corners, sizes in _unpack(batches, "member_ids", "member_coords", "member_sizes"):
             if len(tiles):
@@ -293,11 +304,6 @@ def _run(
         for pack, ids, coords in _unpack(batches, "member_ids", "member_coords"):
             yield search.scan(pack, ids, coords.reshape(-1, len(ids))) if len(ids) else _hits(pack)
 
-    def packed(rows: DataFrame) -> DataFrame:
-        tag = F.col("tag") if "tag" in rows.columns else F.lit(0)
-        arrivals = rows.select(F.col("id").cast("long"), tag.cast("long"), "coords", value.cast("double"))
-        return arrivals.toDF(*Pack._fields).mapInArrow(lambda batches: _pack_batches(enter(batches)), _PACK_SCHEMA)
-
     def sent_on(arrived: DataFrame) -> DataFrame:
         return arrived.mapInArrow(lambda batches: _pack_batches(descend(batches)), _PACK_SCHEMA)
 
@@ -306,8 +312,7 @@ def _run(
             return packs.join(tiles, "tile", "left")
         return salted_join(packs, tiles, ["tile"], "left", sample=scouts.select("tile", F.explode("ids")))
 
-    # The sample goes ahead of the probes, and shows at each level which tiles will be hot.
-    packs, scouts = packed(probes), None if sample is None else packed(sample)
+    # The scouts go ahead of the probes, and show at each level which tiles will be hot.
     for level in index.upper_levels:
         boxes = level.select("tile", "member_ids", "member_coords", "member_sizes")
         packs = sent_on(meet(packs, scouts, boxes))
@@ -316,24 +321,39 @@ def _run(
     return arrived.mapInArrow(lambda batches: map(sieve, rebatch(finish(batches), _ROWS_PER_BATCH)), _HIT_SCHEMA)
 
 
+def _run(
+    search: Search, index: TiledPoints, probes: DataFrame, value: Column, sample: DataFrame | None = None
+) -> DataFrame:
+    """Search for rows of probes, each of which starts with a ``value``. A ``sample`` of them serves as scouts."""
+
+    def packed(rows: DataFrame) -> DataFrame:
+        tag = F.col("tag") if "tag" in rows.columns else F.lit(0)
+        arrivals = rows.select(F.col("id").cast("long"), tag.cast("long"), "coords", value.cast("double"))
+        return _set_out(search, index, arrivals.toDF(*Pack._fields))
+
+    return _follow(search, index, packed(probes), None if sample is None else packed(sample))
+
+
+def _own_bounds(batches: Iterator[pa.RecordBatch], dims: int, k: int, at_least: float) -> Iterator[pa.RecordBatch]:
+    for ids, flat in _array_rows(batches, "member_ids", "member_coords"):
+        coords = flat.reshape(dims, -1)
+        bounds = kth_smallest(upper_distances(coords), k)
+        ids, tags, coords, bounds = Pack(ids, np.zeros_like(ids), coords, bounds).take(bounds >= at_least)
+        yield pa.record_batch({"id": ids, "tag": tags, "coords": from_matrix(coords), "bound": bounds})
+
+
 def bound_in_own_tile(index: TiledPoints, k: int, at_least: float = 0.0) -> DataFrame:
     """The tiled points, each with a ``bound``: a squared distance that holds ``k`` points, itself included.
 
     This takes no shuffle. Points with a bound below ``at_least`` are left out: with the squared radius there,
     all that remain are those that may have fewer than ``k - 1`` neighbors.
     """
-    dims = index.dims
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, flat in _array_rows(batches, "member_ids", "member_coords"):
-            coords = flat.reshape(dims, -1)
-            bounds = kth_smallest(upper_distances(coords), k)
-            kept = bounds >= at_least
-            yield pa.record_batch({"id": ids[kept], "coords": from_matrix(coords[:, kept]), "bound": bounds[kept]})
-
-    return index.tiles.select("member_ids", "member_coords").mapInArrow(
-        lambda batches: rebatch(measure(batches), _ROWS_PER_BATCH), "id bigint, coords array<double>, bound double"
+    measure = partial(_own_bounds, dims=index.dims, k=k, at_least=at_least)
+    probes = index.tiles.select("member_ids", "member_coords").mapInArrow(
+        lambda batches: rebatch(measure(batches), _ROWS_PER_BATCH),
+        "id bigint, tag bigint, coords array<double>, bound double",
     )
+    return probes.drop("tag")
 
 
 def bound_by_descent(index: TiledPoints, probes: DataFrame, k: int = 1) -> DataFrame:
@@ -373,6 +393,14 @@ def nearest_candidates(
     return _run(search, index, probes, F.col("bound"), sample).withColumnRenamed("value", "squared_distance")
 
 
+def nearest_among_tiled(index: TiledPoints, k: int, with_ties: bool, stretch: float = 1.0) -> DataFrame:
+    """The ``nearest_candidates`` of all tiled points, each starting with its ``bound_in_own_tile``."""
+    search = _Nearest(k, np.less_equal if with_ties else np.less, stretch)
+    measure = partial(_own_bounds, dims=index.dims, k=k, at_least=0.0)
+    packs = _set_out(search, index, index.tiles.select("member_ids", "member_coords"), measure)
+    return _follow(search, index, packs).withColumnRenamed("value", "squared_distance")
+
+
 def nearest_in_cones(index: TiledPoints, k: int, sieve: Sieve) -> DataFrame:
     """Links that cover each tiled point's ``k`` nearest in each cone, with ties, and all points within its range.
 
@@ -399,9 +427,7 @@ def nearest_in_cones(index: TiledPoints, k: int, sieve: Sieve) -> DataFrame:
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches, _TILES_TOGETHER):
-            yield from rebatch(bound_nearby(batch), _ROWS_PER_BATCH)
+            yield from bound_nearby(batch)
 
-    probes = index.tiles.select("tile", "member_ids", "member_coords").mapInArrow(
-        bound, "id bigint, tag bigint, coords array<double>, bound double"
-    )
-    return _run(search, index, probes, F.col("bound"), sieve=sieve).toDF("id", "tile", "other_id", "cost")
+    packs = _set_out(search, index, index.tiles.select("tile", "member_ids", "member_coords"), bound)
+    return _follow(search, index, packs, sieve=sieve).toDF("id", "tile", "other_id", "cost")

@@ -5,8 +5,9 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from outskirts.operators import estimates, sweeps, tile_joins, tiles, vectors
+from outskirts.operators import estimates, nearest, sweeps, tile_joins, tiles, vectors
 from outskirts.plans import outlier_reports, run_queue
 from tests import brute_force
 from tests.support import physical_plan, rows_of, vectors_frame
@@ -95,3 +96,21 @@ def test_neighbor_estimates_sum_their_patches_in_more_tasks_as_the_table_grows(s
     estimated = estimates.estimate_neighbors(points_of_a_large_table(spark), 30.0)
     assert re.search(r"share#\d+, 40\), REPARTITION_BY_NUM", physical_plan(estimated))
     assert rows_of(estimated.select("neighbors")) == {(1,): 2, (2,): 5241}
+
+
+def most_python_steps_in_a_task(result):
+    """The longest chain of Python steps without an exchange between them. Each is a process of its own."""
+    return max(stage.count("MapInArrow") for stage in physical_plan(result).split("Exchange"))
+
+
+def test_local_outlier_factors_bound_their_points_in_the_worker_that_packs_them(spark, monkeypatch):
+    chains, materialize = [], nearest.materialize
+
+    def watched_materialize(rows):
+        chains.append(most_python_steps_in_a_task(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(nearest, "materialize", watched_materialize)
+    factors = nearest.local_outlier_factors(vectors_frame(spark, [(0, 0), (1, 0), (5, 0)]), 2, 1)
+    assert dict(factors.collect()) == pytest.approx({0: 1, 1: 1, 2: 4})
+    assert max(chains) == 2
