@@ -11,6 +11,7 @@ import pyarrow as pa
 
 # Above this many dimensions, a matrix product is faster than adding up one dimension at a time.
 MATRIX_PRODUCT_DIMS = 12
+_MAX_WAITING_BATCHES = 64
 
 
 def to_matrix(vectors: pa.ListArray, dims: int) -> np.ndarray:
@@ -31,7 +32,10 @@ def list_column(arrays: Sequence[np.ndarray]) -> pa.ListArray:
 
 
 def rebatch(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """Join consecutive batches until each has about ``rows`` rows."""
+    """Join consecutive batches until each has about ``rows`` rows.
+
+    A batch of a few rows may be a view that keeps a far larger one in memory, so only a few wait without being copied.
+    """
     waiting, size = [], 0
     for batch in batches:
         waiting.append(batch)
@@ -39,6 +43,8 @@ def rebatch(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordB
         if size >= rows:
             yield pa.concat_batches(waiting)
             waiting, size = [], 0
+        elif len(waiting) >= _MAX_WAITING_BATCHES:
+            waiting = [pa.concat_batches(waiting)]
     if size:
         yield pa.concat_batches(waiting)
 

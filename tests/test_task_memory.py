@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from outskirts.functions import arrays
 from outskirts.operators import estimates, nearest, sweeps, tile_joins, tiles, vectors
 from outskirts.plans import outlier_reports, run_queue
 from tests import brute_force
@@ -114,3 +115,13 @@ def test_local_outlier_factors_bound_their_points_in_the_worker_that_packs_them(
     factors = nearest.local_outlier_factors(vectors_frame(spark, [(0, 0), (1, 0), (5, 0)]), 2, 1)
     assert dict(factors.collect()) == pytest.approx({0: 1, 1: 1, 2: 4})
     assert max(chains) == 2
+
+
+def test_a_few_waiting_hits_do_not_keep_all_their_tiles_in_memory():
+    hits = (pa.record_batch({"id": np.full(8192, tile)[:1]}) for tile in range(2000))
+    tracemalloc.start()
+    joined = list(arrays.rebatch(hits, 1500))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [batch["id"].to_pylist() for batch in joined] == [list(range(1500)), list(range(1500, 2000))]
+    assert peak_bytes < 8 << 20
