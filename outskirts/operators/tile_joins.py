@@ -314,7 +314,8 @@ def _follow(
 
     # The scouts go ahead of the probes, and show at each level which tiles will be hot.
     for level in index.upper_levels:
-        boxes = level.select("tile", "member_ids", "member_coords", "member_sizes")
+        # A broadcast would chain the levels in one task, which then runs a Python worker for each of them.
+        boxes = level.select("tile", "member_ids", "member_coords", "member_sizes").hint("merge")
         packs = sent_on(meet(packs, scouts, boxes))
         scouts = None if scouts is None else sent_on(meet(scouts, None, boxes))
     arrived = meet(packs, scouts, index.tiles.select("tile", "member_ids", "member_coords"))

@@ -125,3 +125,11 @@ def test_a_few_waiting_hits_do_not_keep_all_their_tiles_in_memory():
     tracemalloc.stop()
     assert [batch["id"].to_pylist() for batch in joined] == [list(range(1500)), list(range(1500, 2000))]
     assert peak_bytes < 8 << 20
+
+
+def test_more_levels_of_tiles_put_no_more_python_workers_in_a_task(spark, tiny_tiles):
+    points = spark.range(300).selectExpr("id", "array(id * 0.75D, 0D) AS coords")
+    index = tiles.tile_points(points, 2)
+    counts = tile_joins.count_within(index, tiles.tiled_rows(index), 1.0)
+    assert len(index.upper_levels) >= 2 and most_python_steps_in_a_task(counts) <= 2
+    assert rows_of(counts.select("found")) == {(2,): 2, (3,): 298}
