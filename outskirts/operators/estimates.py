@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from outskirts.functions.aggregates import distinct_sketch, total
 from outskirts.functions.geometry import CELL, cell_columns, radius_column
 from outskirts.operators.blocks import BlockLayout
-from outskirts.operators.frames import add_up, count_rows, for_each, settings_table
+from outskirts.operators.frames import add_up, count_rows, for_each, partitions_for_growth, settings_table
 from outskirts.operators.grid import assign_cells
 from outskirts.operators.skew import salted_join
 from outskirts.operators.stencils import disc, summarize_around
@@ -43,8 +43,8 @@ def estimate_neighbors(points: DataFrame, radius: float) -> DataFrame:
     placed = points.select("*", *cell_columns(radius_column(radius) / CELLS_PER_RADIUS))
     parts = {f"part{number}": area for number, area in enumerate(disc(CELLS_PER_RADIUS))}
     around = summarize_around(count_rows(placed, "cell_size", CELL), **parts)
-    neighbors = sum(map(F.col, parts)) - 1
-    return salted_join(placed, around.select(*CELL, neighbors.alias("neighbors")), CELL).drop(*CELL)
+    estimates = around.select(*CELL, (sum(map(F.col, parts)) - 1).alias("neighbors"))
+    return salted_join(placed, estimates, CELL, partitions=partitions_for_growth(points)).drop(*CELL)
 
 
 def estimate_outlier_share(

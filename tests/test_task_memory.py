@@ -2,6 +2,7 @@
 
 import re
 import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -133,3 +134,14 @@ def test_more_levels_of_tiles_put_no_more_python_workers_in_a_task(spark, tiny_t
     counts = tile_joins.count_within(index, tiles.tiled_rows(index), 1.0)
     assert len(index.upper_levels) >= 2 and most_python_steps_in_a_task(counts) <= 2
     assert rows_of(counts.select("found")) == {(2,): 2, (3,): 298}
+
+
+@pytest.mark.parametrize("crowd", [0, 100], ids=["no hot cell", "a hot cell"])
+def test_points_get_their_estimates_in_more_tasks_as_the_table_grows(spark, tiny_slices, crowd):
+    points = points_of_a_large_table(spark)
+    points.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    points = points.union(points.sparkSession.range(crowd).selectExpr("-99D AS x", "0D AS y"))
+    estimated = estimates.estimate_neighbors(points, 30.0).selectExpr("neighbors", "spark_partition_id()").collect()
+    neighbors, tasks = map(Counter, zip(*estimated))
+    assert neighbors == Counter({1: 2, 2: 5241, 99: crowd})
+    assert len(tasks) >= 40 and max(tasks.values()) < 300
