exact_parameter_sweep: send each point once for all radii

Symptom: On 0.08 GB of pickups the sweep wrote and read 513 MB of shuffle, over six times its input.
Evidence: A point became a separate probe for every radius still in doubt. Probes took 129 and 155 MB in the two tile joins, and their counts 107 MB in 11.7 million rows.
Fix: count_within accepts a list of radii. A point travels once with its largest doubtful radius, each tile counts it at all of them, and its counts are shuffled as one row. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2108 -> 1360 s, shuffle 6.57 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 605 -> 538 MB; at 6 GB of input CPU 12292 -> 6953 s, shuffle 60.37 -> 35.07 GB, spill 4.64 -> 0.05 GB, read 8.74 -> 8.74 GB, longest task 110 -> 84 s, peak JVM execution memory of a task 2015 -> 906 MB; with hot keys, at 1 GB of input CPU 2020 -> 1398 s, shuffle 7.10 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 605 -> 538 MB.

@@ -34,7 +34,7 @@ def sweep_bounds(points: DataFrame, radii: Sequence[float], thresholds: Sequence
 def sweep_outliers(points: DataFrame, radii: Sequence[float], thresholds: Sequence[int]) -> DataFrame:
     """The exact number of outliers for every setting.
 
-    The points are tiled once for all radii, and each is only counted at those its own tile leaves in doubt.
+    The points are tiled once for all radii. Each sets out once, and is counted at those its own tile leaves in doubt.
     """
     settings = _all_settings(points, radii, thresholds)
     radii = sorted(set(radii))
@@ -42,8 +42,7 @@ def sweep_outliers(points: DataFrame, radii: Sequence[float], thresholds: Sequen
     enough = max(*thresholds, 0) + 1
     index = tile_points(planar(points), 2, enough)
     bounded = bound_in_own_tile(index, enough, radii[0] * radii[0]).withColumn("id", F.monotonically_increasing_id())
-    probes = for_each(bounded, tag=range(len(radii))).where(F.col("bound") >= radius * radius)
-    counts = count_within(index, probes, radius, enough).withColumn("d", radius)
+    counts = count_within(index, bounded, radii, enough).withColumn("d", radius)
     histogram = for_each(count_rows(counts, "n_outliers", ["d", "found"]), m=thresholds)
     return add_up(settings, histogram.where(F.col("found") <= F.col("m")).drop("found"), by=["d", "m"])
 
