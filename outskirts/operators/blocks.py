@@ -30,9 +30,12 @@ class BlockLayout:
         key = F.shiftleft(i, 32).bitwiseXOR(j)
         return key.bitwiseXOR(F.xxhash64(*self.by)) if self.by else key
 
-    def sorted_in_blocks(self, points: DataFrame, order: Sequence[str]) -> DataFrame:
-        """The points, with those of each block, or of each slice of it, next to each other in the given order."""
-        slicing = Slicing(largest_groups(sample_rows(points), self._cell["_cell"]))
+    def sorted_in_blocks(self, points: DataFrame, order: Sequence[str], sample: DataFrame | None = None) -> DataFrame:
+        """The points, with those of each block, or of each slice of it, next to each other in the given order.
+
+        For ``sample``, see ``pairs``.
+        """
+        slicing = Slicing(largest_groups(sample_rows(points) if sample is None else sample, self._cell["_cell"]))
         dealt = slicing.deal(points.withColumns({**self._cell, "_block": self._block}), "_cell")
         return dealt.repartition("_block", "_slice").sortWithinPartitions("_block", *order).select(points.columns)
 
@@ -54,7 +57,9 @@ class BlockLayout:
         crowded = F.count("*").over(Window.partitionBy(*self._cell, "_slice", *self.by)) > cap
         return dealt.select(*points.columns, crowded.alias("crowded"))
 
-    def pairs(self, probes: DataFrame, points: DataFrame, by_position: bool = False) -> DataFrame:
+    def pairs(
+        self, probes: DataFrame, points: DataFrame, by_position: bool = False, sample: DataFrame | None = None
+    ) -> DataFrame:
         """Pair each probe with the points closer than the radius, itself included if it is one of them.
 
         A point lies in one block, and a probe visits those that its circle touches. The point's columns are
@@ -62,8 +67,9 @@ class BlockLayout:
         are one row, which has their number as ``other_points``.
 
         Both sides of a hot block are sliced by the same key, so it does not matter which blocks share one.
+        Finding those blocks takes a scan of the points, which their stored ``sample_rows`` saves as ``sample``.
         """
-        slicing, salt = Slicing(largest_groups(sample_rows(points), self._block)), None
+        slicing, salt = Slicing(largest_groups(sample_rows(points) if sample is None else sample, self._block)), None
         if by_position:
             points, salt = count_rows(points, "points", [*self.by, "x", "y"]), F.xxhash64("x", "y")
         visits = slicing.copy(self._visits(probes), "_block")

@@ -22,10 +22,15 @@ from outskirts.validation import require_integer
 
 
 def points_within(
-    probes: DataFrame, points: DataFrame, radius: float, by: Sequence[str] = (), block_cells: int = BLOCK_CELLS
+    probes: DataFrame,
+    points: DataFrame,
+    radius: float,
+    by: Sequence[str] = (),
+    block_cells: int = BLOCK_CELLS,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """The distance join: each probe with the ``other_`` points closer than the radius, itself included."""
-    return BlockLayout(radius, by, block_cells).pairs(probes, points)
+    return BlockLayout(radius, by, block_cells).pairs(probes, points, sample=sample)
 
 
 def neighbor_pairs(points: DataFrame, radius: float) -> DataFrame:
@@ -42,9 +47,9 @@ def neighbor_pairs(points: DataFrame, radius: float) -> DataFrame:
     )
 
 
-def _count(layout: BlockLayout, probes: DataFrame, points: DataFrame) -> DataFrame:
+def _count(layout: BlockLayout, probes: DataFrame, points: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """Add ``neighbors`` to distinct probes that are among the points, and repeat each for its ``_copies``."""
-    counted = layout.pairs(probes, points, by_position=True).groupBy(probes.columns)
+    counted = layout.pairs(probes, points, by_position=True, sample=sample).groupBy(probes.columns)
     return repeat_rows(counted.agg((F.sum("other_points") - 1).alias("neighbors")), "_copies")
 
 
@@ -58,8 +63,20 @@ def capped_neighbor_counts(points: DataFrame, radius: float, cap: int, by: Seque
     return counted.unionByName(marked.where("crowded").select(*points.columns, limit.alias("neighbors")))
 
 
-def outliers(points: DataFrame, radius: float, min_neighbors: int, by: Sequence[str] = ()) -> DataFrame:
-    """The points with fewer than ``min_neighbors`` neighbors, with their count as ``neighbors``."""
+def outliers(
+    points: DataFrame,
+    radius: float,
+    min_neighbors: int,
+    by: Sequence[str] = (),
+    among: DataFrame | None = None,
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    """The points with fewer than ``min_neighbors`` neighbors, with their count as ``neighbors``.
+
+    With ``among``, a subset of the points, only those are judged; all points still count as their neighbors.
+    A stored ``sample_rows`` of the points, given as ``sample``, saves the scan that looks for hot blocks.
+    """
     require_integer("min_neighbors", min_neighbors)
     layout = BlockLayout(radius, by)
-    return _count(layout, layout.sparse_rows(points, min_neighbors), points).where(F.col("neighbors") < min_neighbors)
+    sparse = layout.sparse_rows(points if among is None else among, min_neighbors)
+    return _count(layout, sparse, points, sample).where(F.col("neighbors") < min_neighbors)

@@ -34,10 +34,21 @@ def outlier_rates(points: DataFrame, radius: float, min_neighbors: int, sender:
 
 
 def mark_overall_outliers(
-    flagged: DataFrame, points: DataFrame, radius: float, min_neighbors: int, name: str
+    flagged: DataFrame,
+    points: DataFrame,
+    radius: float,
+    min_neighbors: int,
+    name: str,
+    among: DataFrame | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
-    """Tell, in column ``name``, which points flagged in a narrower sense are outliers among all points."""
-    positions = outliers(points.select("x", "y"), radius, min_neighbors).distinct()
+    """Tell, in column ``name``, which points flagged in a narrower sense are outliers among all points.
+
+    If the flagged points are stored, pass them as ``among`` too: only their positions are then judged, which saves a
+    scan and a shuffle of all points. For ``sample``, see ``outliers``.
+    """
+    judged = None if among is None else among.select("x", "y").distinct()
+    positions = outliers(points.select("x", "y"), radius, min_neighbors, among=judged, sample=sample).distinct()
     marks = positions.select("x", "y", F.lit(True).alias(name))
     return flagged.join(marks, ["x", "y"], "left").fillna(False, [name])
 

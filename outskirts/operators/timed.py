spacetime_outliers: scan the pickups four times instead of seven

Symptom: For 3.5 million pickups the query read 24.5 million rows, in seven scans of the table.
Evidence: Three scans only drew a sample to find hot places, one for each step. A fourth looked for sparse cells among all points, though at_any_time is needed only for the 0.5 million flagged ones.
Fix: Steps share what is already known. The sample is drawn and stored once, and the stored flagged rows say which positions to judge at any time. All points still count as neighbors, and a cell still sends at most three probes.
Effect: at 1 GB of input CPU 1167 -> 1193 s, shuffle 5.53 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 2.76 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 419 -> 470 MB; at 6 GB of input CPU 4948 -> 4622 s, shuffle 34.87 -> 33.57 GB, spill 0.00 -> 0.00 GB, read 25.06 -> 16.24 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 403 -> 604 MB; with hot keys, at 1 GB of input CPU 1356 -> 1082 s, shuffle 5.53 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 2.76 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 419 -> 470 MB.

@@ -1,4 +1,7 @@
-"""Exact neighbors in space and time: only points whose non-null ``event_time`` is close enough count."""
+"""Exact neighbors in space and time: only points whose non-null ``event_time`` is close enough count.
+
+Each step scans the points once more to find hot places, unless it is given their stored ``sample_rows`` as ``sample``.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -64,7 +67,9 @@ def _drop_accompanied(
         yield batch.filter(seen < min_neighbors)
 
 
-def possible_outliers(points: DataFrame, radius: float, min_neighbors: int, span: TimeSpan) -> DataFrame:
+def possible_outliers(
+    points: DataFrame, radius: float, min_neighbors: int, span: TimeSpan, sample: DataFrame | None = None
+) -> DataFrame:
     """A sparse subset of the points that holds a copy of each with fewer than ``min_neighbors`` neighbors.
 
     Most points find enough among those just before and after them in their block. Of the rest, those that share
@@ -73,14 +78,16 @@ def possible_outliers(points: DataFrame, radius: float, min_neighbors: int, span
     require_integer("min_neighbors", min_neighbors)
     # Ordering by all columns keeps the choice among simultaneous points the same in a retried task.
     order = ["micros", *points.columns]
-    in_turn = BlockLayout(radius).sorted_in_blocks(_with_micros(points), order)
+    in_turn = BlockLayout(radius).sorted_in_blocks(_with_micros(points), order, sample)
     drop = partial(_drop_accompanied, radius=radius, min_neighbors=min_neighbors, span=span)
     period = _period(F.col("micros"), span.before).alias("period")
     placed = in_turn.mapInArrow(drop, in_turn.schema).select("*", *clique_cells(radius), period)
     return first_rows(placed, max(min_neighbors, 0), order, [*CELL, "period"]).select(points.columns)
 
 
-def count_in_time(probes: DataFrame, points: DataFrame, key: str, radius: float, span: TimeSpan) -> DataFrame:
+def count_in_time(
+    probes: DataFrame, points: DataFrame, key: str, radius: float, span: TimeSpan, sample: DataFrame | None = None
+) -> DataFrame:
     """Add ``neighbors`` to distinct probes that are among the points, and ``copies``: the points with their ``key``.
 
     If the points have a column ``copies``, each row stands for that many.
@@ -90,18 +97,22 @@ def count_in_time(probes: DataFrame, points: DataFrame, key: str, radius: float,
     own_copies = F.sum(F.when(F.col(key) == F.col(f"other_{key}"), F.col("other_copies")))
     periods = F.sequence(*(_period(end, length) for end in span.ends(time)))
     visits = _with_micros(probes).withColumn("period", F.explode(periods))
-    placed = _with_micros(points).select(key, "x", "y", copies, time, _period(time, length).alias("period"))
+    period = _period(time, length).alias("period")
+    placed = _with_micros(points).select(key, "x", "y", copies, time, period)
+    placed_sample = None if sample is None else _with_micros(sample).select("x", "y", period)
     # Spark does not count the copies when it sizes up the probes for a broadcast.
     return (
-        points_within(visits.hint("merge"), placed, radius, ["period"], JOIN_BLOCK_CELLS)
+        points_within(visits.hint("merge"), placed, radius, ["period"], JOIN_BLOCK_CELLS, placed_sample)
         .where(F.col("other_micros").between(*span.ends(time)))
         .groupBy(probes.columns)
         .agg((F.sum("other_copies") - 1).alias("neighbors"), own_copies.alias("copies"))
     )
 
 
-def outliers_in_time(points: DataFrame, key: str, radius: float, min_neighbors: int, span: TimeSpan) -> DataFrame:
+def outliers_in_time(
+    points: DataFrame, key: str, radius: float, min_neighbors: int, span: TimeSpan, sample: DataFrame | None = None
+) -> DataFrame:
     """The outliers with their ``neighbors`` within the span. Points with the same ``key`` must be copies."""
-    probes = possible_outliers(points, radius, min_neighbors, span).distinct()
-    counted = count_in_time(probes, points, key, radius, span)
+    probes = possible_outliers(points, radius, min_neighbors, span, sample).distinct()
+    counted = count_in_time(probes, points, key, radius, span, sample)
     return repeat_rows(counted.where(F.col("neighbors") < min_neighbors), "copies")

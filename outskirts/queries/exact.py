@@ -9,6 +9,7 @@ from outskirts.functions.geometry import has_position
 from outskirts.operators import neighbors, outlier_summaries, sweeps, vectors
 from outskirts.operators.frames import count_rows, stack
 from outskirts.operators.points import usable_points
+from outskirts.operators.skew import sample_rows
 from outskirts.operators.tiles import planar
 from outskirts.operators.timed import TimeSpan, outliers_in_time
 from outskirts.queries.inputs import (
@@ -23,6 +24,7 @@ from outskirts.queries.inputs import (
     pickup_points,
     plane_points,
 )
+from outskirts.sources.scratch import materialize
 from outskirts.sources.tables import read_table
 
 HALF_DAY = timedelta(hours=12)
@@ -85,8 +87,11 @@ def spacetime_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickups with too few neighbors within twelve hours, and whether they have too few at any time."""
     points = pickup_points(spark, data_dir, "pickup_id", "event_time").where(F.col("event_time").isNotNull())
     settings = PICKUP_RADIUS, TIMED_MIN_NEIGHBORS
-    flagged = outliers_in_time(points, "pickup_id", *settings, TimeSpan(before=HALF_DAY, after=HALF_DAY))
-    marked = outlier_summaries.mark_overall_outliers(flagged, points, *settings, name="at_any_time")
+    span, sample = TimeSpan(before=HALF_DAY, after=HALF_DAY), materialize(sample_rows(points))
+    flagged = materialize(outliers_in_time(points, "pickup_id", *settings, span, sample))
+    marked = outlier_summaries.mark_overall_outliers(
+        flagged, points, *settings, name="at_any_time", among=flagged, sample=sample
+    )
     return marked.select("pickup_id", "neighbors", "at_any_time")
 
 
