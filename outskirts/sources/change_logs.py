@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.operators.frames import add_up
+from outskirts.sources.filesystem import child_names
 from outskirts.sources.tables import read_if_written
 
 DEFAULT_BUCKETS = 8
@@ -48,6 +49,12 @@ class ChangeLog:
         rows = rows if before is None else rows.where(F.col("batch") < before)
         return rows if buckets is None else rows.where(F.col("bucket").isin(list(buckets)))
 
+    def stored_buckets(self) -> set[int]:
+        """The buckets that any batch has written to. The names of the folders tell, so no row is read."""
+        batches = (name for name in child_names(self.spark, self.path) if name.startswith("batch="))
+        names = (name for batch in batches for name in child_names(self.spark, f"{self.path}/{batch}"))
+        return {int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")}
+
     def _values(self, rows: DataFrame) -> list[str]:
         return [name for name in rows.columns if name not in (*self.keys, "batch", "bucket")]
 

@@ -40,10 +40,10 @@ class BatchRuns:
         return reader.parquet(*runs).drop("batch", "run")
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store a batch, and read it back."""
+        """Store a batch, and read it back with its ``bucket``."""
         run = new_run(self.spark, f"{self.path}/batch={batch}")
         rows.withColumn("bucket", F.expr(self.bucket)).write.partitionBy("bucket").parquet(run)
-        return self._read(run).drop("bucket")
+        return self._read(run)
 
     def rows(self) -> DataFrame:
         """The rows of all batches with their ``bucket``. There must be a batch, and none that was left unfinished."""

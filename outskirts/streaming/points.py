@@ -13,7 +13,7 @@ from outskirts.functions.geometry import CELL, bucket, buckets_between
 from outskirts.operators.frames import count_rows, for_each, repeat_rows, stack
 from outskirts.operators.grid import CELL_SIZES_SCHEMA, assign_cells, cell_sizes, outlier_bounds, suspect_probes
 from outskirts.operators.points import extent, parse_lines, usable_points
-from outskirts.operators.skew import BROADCAST_ROWS, lookup_join
+from outskirts.operators.skew import BROADCAST_ROWS, lookup_join, sample_rows
 from outskirts.operators.stencils import PATCH_OF_CELL
 from outskirts.operators.timed import TimeSpan, count_in_time, possible_outliers
 from outskirts.plans.cleaning import sort_lines
@@ -102,6 +102,8 @@ class SlidingOutliers(FeedJob):
     A late row can withdraw a flag, but no row can raise one on an earlier point. So each batch counts again
     only its own points and the flags within their reach. Flags and ``history`` are stored by day; a batch reads
     the days that it needs, and cuts them down to its own areas of the map before anything is shuffled.
+
+    Each batch is sampled once, into ``samples``, so that the history need not be scanned to find its hot places.
     """
 
     _DAY = "unix_date(date(event_time))"
@@ -112,6 +114,7 @@ class SlidingOutliers(FeedJob):
         point = [key, "x", "y", "event_time"]
         schema = f"{key} bigint, x double, y double, event_time timestamp_ntz"
         self.history = BatchRuns(spark, f"{folder}/history", schema, self._DAY)
+        self.samples = BatchRuns(spark, f"{folder}/samples", schema, self._DAY)
         self.flags = ChangeLog(spark, f"{folder}/flags", f"{schema}, copies bigint, neighbors bigint", point, self._DAY)
         self._is_outlier = f"neighbors < {min_neighbors}"
 
@@ -135,12 +138,19 @@ class SlidingOutliers(FeedJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         arrived, reach = self.history.append(rows, batch), -(-self.span.before // timedelta(days=1))
-        judged = self.flags.latest(self.near(self.flags.rows(before=batch), arrived, range(reach + 1)))
-        suspects = possible_outliers(arrived, self.radius, self.min_neighbors, self.span)
+        sample = self.samples.append(sample_rows(arrived).hint("rebalance", "bucket"), batch)
+        # Only rows from the days up to a stored flag can change it. In a feed that runs in order, those are few.
+        flag_days = {day - step for day in self.flags.stored_buckets() for step in range(reach + 1)}
+        in_reach = arrived.where(F.col("bucket").isin(flag_days))
+        judged = self.flags.latest(self.near(self.flags.rows(before=batch), in_reach, range(reach + 1)))
+        suspects = possible_outliers(arrived.drop("bucket"), self.radius, self.min_neighbors, self.span, sample)
         both = stack(judged.where(self._is_outlier), suspects)
         probes = materialize(both.groupBy(rows.columns).agg(F.max("neighbors").alias("flagged_with")))
-        known = self.near(self.history.rows(), probes, range(-reach, 1))
-        counted = count_in_time(probes, known, self.key, self.radius, self.span)
+        # Both tables are cut down to the same areas. A filter on the mark then scans only one of them.
+        logs = (log.rows().withColumn("sampled", F.lit(log is self.samples)) for log in (self.history, self.samples))
+        known = self.near(stack(*logs), probes, range(-reach, 1))
+        points, known_sample = known.where("NOT sampled"), known.where("sampled")
+        counted = count_in_time(probes, points, self.key, self.radius, self.span, known_sample)
         changes = counted.where(f"coalesce(neighbors != flagged_with, {self._is_outlier})")
         self.flags.append(changes.drop("flagged_with"), batch)
 
